@@ -1,0 +1,74 @@
+"""Tables with one row per key that are updated in small steps."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from trendlake.operators.dedup import greatest_by_key
+from trendlake.operators.joins import balanced_join
+from trendlake.sources.tables import Table, WriteId
+
+
+def _agreeing(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return balanced_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A Parquet table whose updates are appended, so that an update writes only the rows it changes.
+
+    Reading keeps the newest version of each key. Null is a key value like any other.
+
+    Attributes:
+        compact_after: After this many merges the table is rewritten without its outdated versions.
+    """
+
+    changes: Table
+    keys: Sequence[str]
+    schema: str
+    compact_after: int = 100
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; none before the first merge.
+
+        With `matching`, only the rows that agree with one of its rows, in all of its columns, are resolved.
+        """
+        folders = self.changes.current_folders()
+        if not folders:
+            return self.changes.spark.createDataFrame([], self.schema).limit(0)
+        versions = self.changes.read(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
+        if matching is None:
+            return self._resolve(versions, len(folders))
+        if set(matching.columns) <= set(self.keys):
+            return self._resolve(_agreeing(versions, matching), len(folders))
+        # Other columns can change, so a key that matched in some version has to be checked again in its newest.
+        candidates = _agreeing(versions, _agreeing(versions, matching).select(*self.keys))
+        return _agreeing(self._resolve(candidates, len(folders)), matching)
+
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, once: WriteId | None = None) -> bool:
+        """Store `upserts` and remove the keys in `deletes`, in one step. No key may occur twice among the two.
+
+        Returns False if the write named `once` had already landed.
+        """
+        rows = self._versioned(upserts)
+        if deletes is not None:
+            tombstones = deletes.select(*self.keys).to(StructType.fromDDL(self.schema))
+            rows = rows.unionByName(self._versioned(tombstones, deleted=True))
+        written = self.changes.append(rows, once)
+        if len(self.changes.current_folders()) > self.compact_after:
+            self.changes.overwrite(self._versioned(self.read()))
+        return written
+
+    def _resolve(self, versions: DataFrame, writes: int) -> DataFrame:
+        newest = greatest_by_key(versions, self.keys, ["_version"]) if writes > 1 else versions
+        return newest.where(~F.col("_deleted")).drop("_version", "_deleted")
+
+    def _versioned(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
+        return rows.select(
+            *StructType.fromDDL(self.schema).names,
+            F.lit(self.changes.version() + 1).cast("long").alias("_version"),
+            F.lit(deleted).alias("_deleted"),
+        )
