@@ -1,0 +1,56 @@
+"""Reports on the channels of an export."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.analytics import channels, charts, gold, network
+from trendlake.sources.export import Export
+
+
+def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's highest views, mean likes and number of videos in Silver."""
+    return gold.channel_performance(Export(spark, folder).silver)
+
+
+def channel_performance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel performance as it stood after each past Silver run."""
+    return gold.channel_performance_history(Export(spark, folder).silver)
+
+
+def channel_top_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's three most viewed videos and their share of its views."""
+    return channels.channel_top_videos(Export(spark, folder).bronze)
+
+
+def channel_daily_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The views that each channel gained per day and per trailing week."""
+    return channels.channel_daily_growth(Export(spark, folder).bronze)
+
+
+def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels ranked by likes per view, leaving out hidden likes."""
+    return channels.channel_engagement(Export(spark, folder).bronze)
+
+
+def channel_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The channels that share a display name."""
+    return charts.channel_name_collisions(Export(spark, folder).polls)
+
+
+def channel_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The display names that belong together because they share videos."""
+    return network.channel_alias_groups(Export(spark, folder).bronze)
+
+
+def co_trending_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The channels that were on the same chart at the same time."""
+    return network.co_trending_channels(Export(spark, folder).polls)
+
+
+def channel_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's PageRank in the network of channels that trend together."""
+    return network.channel_centrality(Export(spark, folder).polls)
+
+
+def channel_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of channels that mostly trend together."""
+    return network.channel_communities(Export(spark, folder).polls)

@@ -1,0 +1,31 @@
+"""Reports on the charts of an export."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.analytics import charts
+from trendlake.sources.export import Export
+
+
+def chart_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries, exits, climbs and falls between a chart's polls."""
+    return charts.chart_movements(Export(spark, folder).polls)
+
+
+def chart_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """How long and how high each video was on each chart."""
+    return charts.chart_tenure(Export(spark, folder).polls)
+
+
+def chart_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Which charts see videos first, and how soon the others follow."""
+    return charts.chart_spread(Export(spark, folder).polls)
+
+
+def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of chart slots per day, with totals."""
+    return charts.category_share(Export(spark, folder).polls)
+
+
+def category_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common tags in each category."""
+    return charts.category_top_tags(Export(spark, folder).polls)

@@ -1,0 +1,66 @@
+"""Runs of the models and sketches on an export. Models are tested on days that they were not trained on."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.analytics import sketches
+from trendlake.jobs.gold import store_report
+from trendlake.models import categories, curves, forecast, likes, retention, topics
+from trendlake.plans.trial import empty_lake, march
+from trendlake.sources.export import Export
+
+
+def forecast_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views six hours ahead, for the hours from March 11 on."""
+    return forecast.forecast_views(Export(spark, folder).bronze, train_until=march(11))
+
+
+def predict_still_trending(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a video trends on the next day too, for March 11 to 13."""
+    return retention.predict_still_trending(Export(spark, folder).bronze, march(11).date(), march(13).date())
+
+
+def estimate_hidden_likes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated likes of the videos that hide them, and of those first seen from March 11 on."""
+    return likes.estimate_hidden_likes(Export(spark, folder).bronze, holdout_from=march(11))
+
+
+def classify_video_category(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for each Bronze video, learnt from the titles archived before March 5."""
+    export = Export(spark, folder)
+    return categories.classify_video_category(export.polls, export.bronze, train_until=march(5))
+
+
+def fit_growth_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """A power law of views against age for each video."""
+    return curves.fit_growth_curves(Export(spark, folder).bronze)
+
+
+def cluster_growth_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Four patterns of growth in the first twelve trending hours."""
+    return curves.cluster_growth_curves(Export(spark, folder).bronze)
+
+
+def similar_growth_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """For each video, the five whose first twelve trending hours were most alike."""
+    return curves.similar_growth_videos(Export(spark, folder).bronze)
+
+
+def title_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten topics of titles and their share of the charts from day to day."""
+    return topics.title_topics(Export(spark, folder).bronze)
+
+
+def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated percentiles of each day's view counts."""
+    return sketches.approx_view_quantiles(Export(spark, folder).bronze)
+
+
+def approx_dominant_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The channels that take the most chart slots, with estimated counts."""
+    return sketches.approx_dominant_channels(Export(spark, folder).bronze)
+
+
+def approx_distinct_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch of each day's videos, and estimate the daily and weekly counts from the stored sketches."""
+    daily = sketches.daily_video_sketches(Export(spark, folder).bronze)
+    return sketches.distinct_video_estimates(store_report(empty_lake(spark), "daily_video_sketches", daily))

@@ -1,0 +1,59 @@
+"""Reports on the health of the data in an export."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.monitoring import bronze, layers, polls, topic
+from trendlake.sources.export import Export
+
+
+def poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chart's failed, unreadable, empty and good responses per day."""
+    return polls.poll_health(Export(spark, folder).responses)
+
+
+def poll_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of over two hours in which a chart was not observed."""
+    return polls.poll_outages(Export(spark, folder).responses)
+
+
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys and value types that messages really carry."""
+    return topic.message_schema_drift(Export(spark, folder).messages)
+
+
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of offsets that are missing from the topic."""
+    return topic.topic_offset_gaps(Export(spark, folder).messages)
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group is behind in each partition."""
+    export = Export(spark, folder)
+    return topic.consumer_lag(export.messages, export.commits)
+
+
+def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze rows that break each quality rule, per day."""
+    return bronze.bronze_quality_report(Export(spark, folder).bronze)
+
+
+def ingest_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly percentiles of the delay between observation and landing."""
+    return bronze.ingest_latency(Export(spark, folder).bronze)
+
+
+def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far observations land behind newer ones, per day."""
+    return bronze.out_of_order_arrivals(Export(spark, folder).bronze)
+
+
+def silver_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far Silver's view counts are behind the newest observations."""
+    export = Export(spark, folder)
+    return layers.silver_staleness(export.bronze, export.silver)
+
+
+def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video's rows in the topic, Bronze and Silver."""
+    export = Export(spark, folder)
+    return layers.reconcile_layers(export.messages, export.bronze, export.silver)

@@ -1,0 +1,95 @@
+"""Runs that move data from API responses to the topic and from the topic to Bronze."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendlake.functions.times import instant
+from trendlake.jobs import publish, replay
+from trendlake.plans.trial import empty_lake, empty_topic, march, split_messages
+from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, WIDE_MESSAGE
+from trendlake.sources.export import Export
+from trendlake.sources.responses import save_polls
+from trendlake.sources.topics import end_offsets
+from trendlake.streaming import ingest
+
+
+def publish_chart_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one message per video in the raw API responses, and read the topic back decoded."""
+    topic = empty_topic(empty_lake(spark))
+    publish.publish_responses(Export(spark, folder).responses, topic)
+    return replay.replay_messages(topic)
+
+
+def flatten_chart_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the polls as JSON files and load those into a flat, typed table with chart positions."""
+    lake = empty_lake(spark)
+    saved, flat = lake.path("landing", "polls"), lake.table("silver", "chart_positions")
+    save_polls(Export(spark, folder).polls, saved)
+    publish.flatten_saved_polls(saved, flat)
+    return flat.read()
+
+
+def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the whole topic into an empty Bronze table."""
+    lake = empty_lake(spark)
+    ingest.ingest_bronze(Export(spark, folder).topic, lake).awaitTermination()
+    return lake.bronze.read()
+
+
+def ingest_bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the Bronze stream on March 16, 17 and 18. Nothing is new on the 17th, and each message lands once."""
+    lake = empty_lake(spark)
+    topic = empty_topic(lake)
+    early, rest = split_messages(spark, folder)
+    topic.mirror(early)
+    ingest.ingest_bronze(topic, lake, clock=march(16)).awaitTermination()
+    ingest.ingest_bronze(topic, lake, clock=march(17)).awaitTermination()
+    topic.mirror(rest)
+    ingest.ingest_bronze(topic, lake, clock=march(18)).awaitTermination()
+    return lake.bronze.read()
+
+
+def ingest_from_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the Bronze stream where the topic ended on March 15, and keep each message's position."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    skipped = export.messages.where(F.col("msg_timestamp") < instant(march(15)))
+    # One number per partition, which is the form in which a Kafka client takes them too.
+    start = dict(end_offsets(skipped).collect())
+    ingest.ingest_bronze(export.topic, lake, start=start, keep=POSITION_COLUMNS).awaitTermination()
+    return lake.bronze.read().select(*POSITION_COLUMNS, *MESSAGE_COLUMNS)
+
+
+def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the Bronze stream on March 16 with two more message keys. Earlier rows read them as null."""
+    lake = empty_lake(spark)
+    topic = empty_topic(lake)
+    early, rest = split_messages(spark, folder)
+    topic.mirror(early)
+    ingest.ingest_bronze(topic, lake).awaitTermination()
+    topic.mirror(rest)
+    ingest.ingest_bronze(topic, lake, schema=WIDE_MESSAGE).awaitTermination()
+    return lake.bronze.read().drop("processing_time")
+
+
+def replay_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode what the consumer group "console" has not read yet, and then move its positions on."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    commits, output = lake.table("state", "consumer_commits"), lake.table("consumed", "console")
+    commits.append(export.commits)
+    replay.consume(export.topic, "console", commits, output)
+    return output.read()
+
+
+def backfill_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the topic's messages that are missing from a copy of Bronze, and return them."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    lake.bronze.append(export.bronze)
+    return replay.backfill_bronze(export.topic, lake)
+
+
+def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the topic into accepted and quarantined messages, and list the latter with their reasons."""
+    lake = empty_lake(spark)
+    quarantine = lake.table("bronze", "quarantined_messages")
+    replay.quarantine_messages(Export(spark, folder).topic, lake.table("bronze", "accepted_messages"), quarantine)
+    return quarantine.read().select(*POSITION_COLUMNS, "reason")

@@ -1,0 +1,116 @@
+"""Runs that refine Bronze into Silver and Gold, and that maintain those tables."""
+
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendlake.analytics import growth, lifecycle
+from trendlake.analytics.silver import STATE_COLUMNS
+from trendlake.functions.times import instant
+from trendlake.jobs import daily, gold, maintenance, silver
+from trendlake.jobs.progress import latest_time
+from trendlake.plans.trial import empty_lake, lake_with_bronze, lake_with_silver, march
+from trendlake.schemas import BRONZE
+from trendlake.sources.export import Export
+
+
+def create_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The first Silver run, on March 15: create the table from each video's first sighting."""
+    lake = lake_with_bronze(spark, folder)
+    silver.refresh_silver(lake, march(15))
+    return lake.silver.read()
+
+
+def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """A later Silver run, on March 15: add the videos that the stored table lacks."""
+    lake = lake_with_silver(spark, folder)
+    silver.refresh_silver(lake, march(15))
+    return lake.silver.read()
+
+
+def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain insert-only merge on March 15 and 16, which lets one unreadable row through each time."""
+    lake = lake_with_silver(spark, folder)
+    silver.refresh_silver_unordered(lake, march(15))
+    silver.refresh_silver_unordered(lake, march(16))
+    return lake.silver.read()
+
+
+def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, in one pass, the Silver table that a run after every day of Bronze would have built."""
+    lake = lake_with_bronze(spark, folder)
+    last_landing = latest_time(lake.bronze, "processing_time") or march(14)
+    silver.catch_up_silver(lake, last_landing + timedelta(days=1))
+    return lake.silver.read()
+
+
+def upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring Silver up to each video's newest observation, and say what happened to each."""
+    return silver.upsert_silver(lake_with_silver(spark, folder), march(15)).select(*STATE_COLUMNS, "outcome")
+
+
+def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the three Gold tables and return them stacked, with each row's table in `gold_table`."""
+    lake = lake_with_silver(spark, folder)
+    gold.refresh_gold(lake)
+    tables = (lake.gold(name).read().select(F.lit(name).alias("gold_table"), "*") for name in gold.GOLD_TABLES)
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
+
+
+def read_gold_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build Gold and read the table that a dashboard calls "Trending Leaderboard"."""
+    lake = lake_with_silver(spark, folder)
+    gold.refresh_gold(lake)
+    return gold.read_gold(lake, "Trending Leaderboard")
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run of March 15, Silver and then Gold. Returns the channel performance table."""
+    lake = lake_with_silver(spark, folder)
+    daily.refresh_all(lake, march(15))
+    return gold.read_gold(lake, "Channel Performance")
+
+
+def responses_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the raw API responses through every layer of an empty lake. Returns the hourly growth table."""
+    lake = empty_lake(spark)
+    daily.responses_to_gold(Export(spark, folder).responses, lake)
+    return gold.read_gold(lake, "Hourly Growth")
+
+
+def incremental_hourly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Store hourly growth up to March 14, merge in what landed since, and return the rows that this changed."""
+    bronze, lake = Export(spark, folder).bronze, empty_lake(spark)
+    old = F.col("processing_time") < instant(march(14))
+    gold.merge_observed_growth(lake, bronze.where(old))
+    return gold.merge_observed_growth(lake, bronze.where(~old))
+
+
+def video_metadata_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the versions of each video's title and channel name."""
+    history = lifecycle.video_metadata_history(Export(spark, folder).bronze)
+    return gold.store_report(empty_lake(spark), "video_metadata_history", history)
+
+
+def dashboard_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the hourly series of twenty videos from each day of first sighting."""
+    sample = growth.dashboard_sample(Export(spark, folder).bronze)
+    return gold.store_report(empty_lake(spark), "dashboard_sample", sample)
+
+
+def compact_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite Bronze by date of observation, with repeated deliveries folded into one row."""
+    lake = lake_with_bronze(spark, folder)
+    compacted = lake.table("bronze", "compacted")
+    maintenance.compact_bronze(lake.bronze, compacted)
+    return compacted.read(f"{BRONZE}, copies BIGINT, obs_date DATE")
+
+
+def expire_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a Bronze table without the rows that landed before March 8, and return the summary of those."""
+    lake = lake_with_bronze(spark, folder)
+    summary = lake.table("bronze", "expired")
+    maintenance.expire_bronze(lake.bronze, summary, march(8), retained=lake.table("bronze", lake.dataset))
+    return maintenance.expired_summary(summary)

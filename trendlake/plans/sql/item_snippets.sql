@@ -1,0 +1 @@
+SELECT * EXCLUDE (id, viewcount, likecount) FROM {{item_texts}}

@@ -1,0 +1,3 @@
+SELECT poll_id, chart_position, video_id AS id, title, channel AS channeltitle, published_at AS publishedat,
+       channel_id AS channelid, category AS categoryid, view_text AS viewcount, like_text AS likecount
+FROM {{poll_items}}

@@ -1,0 +1,180 @@
+"""Runs of the single steps that the jobs are made of, for looking at what one step does to an export."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendlake.analytics.gold import channel_performance
+from trendlake.functions import columns, counters, json, times
+from trendlake.jobs import gold, publish, replay
+from trendlake.operators import dedup
+from trendlake.plans.trial import empty_lake, empty_topic, lake_with_bronze, lake_with_silver, march, split_messages
+from trendlake.schemas import POSITION_COLUMNS, WIDE_MESSAGE
+from trendlake.sources import responses, topics
+from trendlake.sources.export import Export
+from trendlake.sources.messages import decode_messages, encode_messages
+from trendlake.sources.scratch import materialize
+from trendlake.streaming import sinks
+
+
+def _as_text(messages: DataFrame) -> DataFrame:
+    return messages.select(*POSITION_COLUMNS, json.decode_utf8("msg_value").alias("text"))
+
+
+def _item_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.poll_items(Export(spark, folder).polls).select("poll_id", "chart_position", "item.statistics.*")
+
+
+def scan_api_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the polls as JSON files and scan those into one row per listed item, still as text."""
+    saved = empty_lake(spark).path("landing", "polls")
+    responses.save_polls(Export(spark, folder).polls, saved)
+    items = responses.scan_api_items(spark, saved)
+    return items.select("poll_id", "chart_position", "item.id", "item.snippet.*", "item.statistics.*").drop("tags")
+
+
+def flatten_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven message fields of every item in the polls."""
+    return responses.flatten_items(responses.poll_items(Export(spark, folder).polls))
+
+
+def counter_or_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters of every item in the polls as numbers, 0 where they are absent."""
+    items = _item_counters(spark, folder)
+    return items.withColumns({name: counters.counter_or_zero(name) for name in ("viewcount", "likecount")})
+
+
+def cast_counter(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters of every item in the polls as numbers, null where they are absent."""
+    items = _item_counters(spark, folder)
+    return items.withColumns({name: counters.cast_counter(name) for name in ("viewcount", "likecount")})
+
+
+def format_ingested_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation time that each response's messages carry."""
+    ingested_at = times.format_ingested_at("fetched_at").alias("ingested_at")
+    return Export(spark, folder).responses.select("response_id", ingested_at)
+
+
+def encode_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON text of the message for every item in the polls."""
+    return encode_messages(flatten_items(spark, folder)).select(json.decode_utf8("msg_value").alias("text"))
+
+
+def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every item in the polls, and read the topic back decoded."""
+    topic = empty_topic(empty_lake(spark))
+    publish.publish_messages(flatten_items(spark, folder), topic)
+    return replay.replay_messages(topic)
+
+
+def decode_utf8(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message as text, null where it is not UTF-8."""
+    return _as_text(Export(spark, folder).messages)
+
+
+def parse_message(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message's fields, and whether it was `readable` at all."""
+    parsed = Export(spark, folder).messages.select(*POSITION_COLUMNS, json.parse_message("msg_value").alias("message"))
+    return columns.expand_struct(parsed.withColumn("readable", F.col("message").isNotNull()), "message")
+
+
+def expand_struct(spark: SparkSession, folder: str) -> DataFrame:
+    """The snippet of every item in the polls, as columns."""
+    items = responses.poll_items(Export(spark, folder).polls)
+    return columns.expand_struct(items.select("poll_id", "chart_position", "item.snippet"), "snippet").drop("tags")
+
+
+def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message from the start of the topic, decoded."""
+    return replay.replay_messages(Export(spark, folder).topic)
+
+
+def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribe to the topic and store the text of every message."""
+    lake = empty_lake(spark)
+    table, checkpoint = lake.table("bronze", "texts"), lake.checkpoint("texts")
+    sinks.append_stream(_as_text(Export(spark, folder).topic.stream(checkpoint)), table, checkpoint).awaitTermination()
+    return table.read()
+
+
+def start_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages from the positions that the consumer group "archiver" saved."""
+    export = Export(spark, folder)
+    positions = topics.saved_positions(export.commits.where(F.col("group_name") == "archiver"))
+    return _as_text(topics.start_from_offsets(export.messages, materialize(positions)))
+
+
+def append_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the Bronze table into a new one."""
+    lake = empty_lake(spark)
+    rows = Export(spark, folder).stream("bronze_observations")
+    sinks.append_stream(rows, lake.bronze, lake.checkpoint("copy")).awaitTermination()
+    return lake.bronze.read()
+
+
+def resume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the text of the messages before March 16, and then resume from the checkpoint for the rest."""
+    lake = empty_lake(spark)
+    topic, table, checkpoint = empty_topic(lake), lake.table("bronze", "texts"), lake.checkpoint("texts")
+    for messages in split_messages(spark, folder):
+        topic.mirror(messages)
+        sinks.append_stream(_as_text(topic.stream(checkpoint)), table, checkpoint).awaitTermination()
+    return table.read()
+
+
+def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the messages before March 16 with seven columns and the rest with nine."""
+    table = empty_lake(spark).bronze
+    early, rest = split_messages(spark, folder)
+    table.append(decode_messages(early))
+    table.append(decode_messages(rest, WIDE_MESSAGE))
+    return table.read()
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze table, read by its path with the schema that its files have."""
+    return lake_with_bronze(spark, folder).bronze.read()
+
+
+def create_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a table from Silver. A second attempt, with Bronze's rows, finds it and leaves it alone."""
+    export, table = Export(spark, folder), empty_lake(spark).silver
+    table.create_if_absent(export.silver)
+    table.create_if_absent(export.bronze)
+    return table.read()
+
+
+def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the rows and schema of a copy of Silver by the channel performance computed from it."""
+    table = lake_with_silver(spark, folder).silver
+    table.overwrite(channel_performance(table.read()))
+    return table.read()
+
+
+def read_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build Gold and read the table that a dashboard calls "Hourly Growth"."""
+    lake = lake_with_silver(spark, folder)
+    gold.refresh_gold(lake)
+    return gold.read_gold(lake, "Hourly Growth")
+
+
+def parse_published_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The publication time of every Bronze row, as text and parsed."""
+    published = times.parse_published_at("published_at").alias("published")
+    return Export(spark, folder).bronze.select("video_id", "published_at", published)
+
+
+def hour_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour of publication of every Silver row."""
+    hour = times.hour_bucket("published_at").alias("hour")
+    return Export(spark, folder).silver.select("video_id", "published_at", hour)
+
+
+def stamp_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze with the clock of a run on March 15."""
+    return times.stamp_time(Export(spark, folder).bronze, "ingestion_time", march(15))
+
+
+def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze row that landed first for each video, and one for all rows without a video id."""
+    return dedup.dedup_by_key(Export(spark, folder).bronze, ["video_id"], ["processing_time"])

@@ -1,0 +1,89 @@
+"""Runs of the streaming jobs. Each reads a table of the export as a stream to its end and returns the final table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.plans.trial import empty_lake
+from trendlake.schemas import POSITION_COLUMNS
+from trendlake.sources.export import Export
+from trendlake.streaming import audit, channels, ingest, videos
+
+
+def _bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return Export(spark, folder).stream("bronze_observations")
+
+
+def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's distinct messages that name a video."""
+    lake = empty_lake(spark)
+    ingest.dedup_messages(Export(spark, folder).topic, lake).awaitTermination()
+    return ingest.unique_messages_table(lake).read()
+
+
+def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that were diverted for being over an hour behind their partition."""
+    lake = empty_lake(spark)
+    ingest.divert_late_messages(Export(spark, folder).topic, lake).awaitTermination()
+    return ingest.late_messages_table(lake).read().select(*POSITION_COLUMNS, "observed_at", "seconds_behind")
+
+
+def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's newest message in the topic."""
+    lake = empty_lake(spark)
+    videos.upsert_current_videos(Export(spark, folder).topic, lake).awaitTermination()
+    return videos.current_videos_table(lake).read()
+
+
+def stream_new_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The videos in the topic that neither Bronze nor Silver knows."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    videos.announce_new_videos(export.topic, [export.bronze, export.silver], lake).awaitTermination()
+    return videos.new_videos_table(lake).read()
+
+
+def stream_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For each API response, how many of its videos reached the topic within an hour."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    audit.audit_deliveries(export.stream("api_responses"), export.topic, lake).awaitTermination()
+    return audit.delivery_audit_table(lake).read()
+
+
+def stream_hourly_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The extremes of each video's counters per hour."""
+    lake = empty_lake(spark)
+    videos.maintain_hourly_views(_bronze_stream(spark, folder), lake).awaitTermination()
+    return videos.hourly_views_table(lake).read()
+
+
+def stream_view_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """When each video reached 100 thousand, 1 million and 10 million views."""
+    lake = empty_lake(spark)
+    videos.maintain_milestones(_bronze_stream(spark, folder), lake).awaitTermination()
+    return videos.milestones_table(lake).read()
+
+
+def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed videos of every hour."""
+    lake = empty_lake(spark)
+    videos.maintain_leaderboard(_bronze_stream(spark, folder), lake).awaitTermination()
+    return videos.leaderboard_table(lake).read()
+
+
+def stream_trending_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's unbroken spells on the charts."""
+    lake = empty_lake(spark)
+    videos.maintain_spells(_bronze_stream(spark, folder), lake).awaitTermination()
+    return videos.spells_table(lake).read()
+
+
+def stream_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel performance on each video's newest counters."""
+    lake = empty_lake(spark)
+    channels.maintain_channel_performance(_bronze_stream(spark, folder), lake).awaitTermination()
+    return channels.channel_performance_table(lake).read()
+
+
+def stream_channel_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's presence on the charts in six-hour windows that start every two hours."""
+    lake = empty_lake(spark)
+    channels.maintain_channel_activity(_bronze_stream(spark, folder), lake).awaitTermination()
+    return channels.channel_activity_table(lake).read()

@@ -1,0 +1,77 @@
+"""Reports on the videos of an export."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.analytics import gold, growth, lifecycle, silver, titles
+from trendlake.plans.trial import march
+from trendlake.sources.export import Export
+
+
+def trending_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The display columns of every Silver row."""
+    return gold.trending_leaderboard(Export(spark, folder).silver)
+
+
+def top_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten Silver rows with the most views, ranked."""
+    return gold.top_videos(Export(spark, folder).silver)
+
+
+def hourly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver's highest views by hour of publication and video."""
+    return gold.hourly_growth(Export(spark, folder).silver)
+
+
+def publish_slot_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median views by weekday and hour of publication, with subtotals."""
+    return gold.publish_slot_performance(Export(spark, folder).silver)
+
+
+def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's newest observation as of the start of March 8."""
+    return silver.state_as_of(Export(spark, folder).bronze, march(8))
+
+
+def hourly_view_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's views per observed hour, and their change."""
+    return growth.hourly_view_delta(Export(spark, folder).bronze)
+
+
+def hourly_views_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's hourly views, with gaps of up to a day interpolated."""
+    return growth.hourly_views_filled(Export(spark, folder).bronze)
+
+
+def growth_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which a video gained over three times its recent median."""
+    return growth.growth_spikes(Export(spark, folder).bronze)
+
+
+def counter_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The moments at which a video's view count fell."""
+    return growth.counter_drops(Export(spark, folder).bronze)
+
+
+def daily_top_gainers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten fastest-growing videos, with their rank of the day before."""
+    return growth.daily_top_gainers(Export(spark, folder).bronze)
+
+
+def video_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon, how long and in how many spells each video trended."""
+    return lifecycle.video_lifecycle(Export(spark, folder).bronze)
+
+
+def views_at_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's views 6, 24 and 72 hours after publication."""
+    return lifecycle.views_at_age(Export(spark, folder).bronze)
+
+
+def trending_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each day's new videos that is still trending on later days."""
+    return lifecycle.trending_cohorts(Export(spark, folder).bronze)
+
+
+def rising_title_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's twenty fastest-rising title words."""
+    return titles.rising_title_terms(Export(spark, folder).bronze)
