@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.analytics.observations import (
     hourly_views,
     observations,
+    observed_hour,
     readings,
     timed_rows,
     video_hours,
@@ -151,11 +152,13 @@ def dashboard_sample(bronze: DataFrame, per_cohort: int = 20) -> DataFrame:
 
     Videos are drawn by the hash of their id, so the sample is repeatable. `sample_weight` scales it up to the cohort.
     """
-    hourly = hourly_views(observations(bronze))
-    videos = hourly.groupBy("video_id").agg(utc_date(F.min("hour")).alias("cohort_date"))
+    videos = observations(bronze).groupBy("video_id").agg(F.min("obs_date").alias("cohort_date"))
     weights = videos.groupBy("cohort_date").agg(F.greatest(F.count("*") / per_cohort, F.lit(1)).alias("sample_weight"))
     chosen = top_k_per_group(videos, ["cohort_date"], [F.sha2("video_id", 256)], per_cohort)
     # There are at most `per_cohort` chosen videos per calendar day.
-    return hourly.join(F.broadcast(chosen.join(weights, "cohort_date")), "video_id").select(
-        "video_id", "hour", F.col("views").alias("max_views_hour"), "cohort_date", "sample_weight"
+    return (
+        observations(bronze.join(F.broadcast(chosen.join(weights, "cohort_date")), "video_id"))
+        .groupBy("video_id", observed_hour(), "cohort_date", "sample_weight")
+        .agg(F.max("viewcount").alias("max_views_hour"))
+        .select("video_id", "hour", "max_views_hour", "cohort_date", "sample_weight")
     )

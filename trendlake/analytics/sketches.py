@@ -72,6 +72,8 @@ def approx_dominant_channels(bronze: DataFrame, min_share: float = 0.003) -> Dat
         bronze.where(F.col("channel").isNotNull())
         .groupBy(_merge_task())
         .agg(F.count("*").alias("rows"), partial.alias("sketch"))
+        # Grouped, so that no rows give no sketch. Spark cannot read back an empty one.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
         .select(F.inline(frequent).alias("channel", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)

@@ -1,5 +1,7 @@
 """Helpers for building and unpacking columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep a costly expression from being computed twice.
 

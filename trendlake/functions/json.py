@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlake.functions.columns import ColumnOrName, column
+from trendlake.functions.columns import ColumnOrName, column, with_value
 from trendlake.schemas import MESSAGE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON string up to its closing quote.
+_OPEN_STRING = r'("(?:[^"\\]++|\\.)*+)'
+
 
 def encode_json(*fields: ColumnOrName) -> Column:
     """The fields as one UTF-8 JSON object. Null fields are written, so every object has the same keys."""
@@ -27,7 +30,7 @@ def parse_object(text: ColumnOrName, data_type: str) -> Column:
     the text was a single, complete value.
     """
     values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{data_type}>", _STANDARD_JSON)
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    return with_value(values, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
 
 
 def parse_message(value: ColumnOrName, schema: str = MESSAGE) -> Column:
@@ -38,14 +41,26 @@ def parse_message(value: ColumnOrName, schema: str = MESSAGE) -> Column:
     return parse_object(decode_utf8(value), f"STRUCT<{schema}>")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+def _type_of(marked: Column) -> Column:
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
+        F.when(marked.isNull(), "null")
+        .when(marked.endswith(" "), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def object_shape(text: ColumnOrName) -> Column:
+    """The `json_key` and `json_type` of every top-level field of a JSON object, or null if the text is no object.
+
+    Spark reads both 12 and "12" into a string as 12. To tell them apart, every string first gets a trailing space.
+    """
+    marked = F.regexp_replace(text, _OPEN_STRING + '"', '$1 "')
+
+    def describe(field: Column) -> Column:
+        key = F.left(field["key"], F.length(field["key"]) - 1)
+        return F.struct(key.alias("json_key"), _type_of(field["value"]).alias("json_type"))
+
+    return F.transform(F.map_entries(parse_object(marked, "MAP<STRING, STRING>")), describe)

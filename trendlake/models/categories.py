@@ -35,7 +35,8 @@ def _classify(training: DataFrame, videos: DataFrame) -> DataFrame:
     ).fit(training.withColumn("terms", terms))
     labels, vectorizer, classifier = model.stages
     predicted = classifier.transform(vectorizer.transform(videos.withColumn("terms", terms)))
-    return IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels).transform(predicted)
+    to_category = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+    return to_category.transform(predicted)
 
 
 def classify_video_category(polls: DataFrame, bronze: DataFrame, train_until: datetime) -> DataFrame:

@@ -1,12 +1,13 @@
 """The shapes in which videos gain views: fitted, compared and grouped."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import observations, readings
 from trendlake.functions.times import HOUR, add_seconds, parse_published_at, seconds_between, utc_date
+from trendlake.models.clustering import with_cluster
+from trendlake.operators.joins import balanced_join
 from trendlake.operators.neighbours import nearest_neighbours
 from trendlake.sources.scratch import materialize
 
@@ -57,11 +58,10 @@ def early_curves(bronze: DataFrame) -> DataFrame:
 
     def gain(hours: int) -> Column:
         age = seconds_between("earliest", "observed_at")
-        return F.max(F.when(age <= hours * HOUR, F.col("views"))) - F.max(F.when(age == 0, F.col("views")))
+        return F.max(F.when(age <= hours * HOUR, F.col("viewcount"))) - F.max(F.when(age == 0, F.col("viewcount")))
 
     return (
-        readings(observed)
-        .join(materialize(first_days), ["video_id", "obs_date"])
+        balanced_join(observed, materialize(first_days.drop("latest")), ["video_id", "obs_date"])
         .groupBy("video_id")
         .agg(*(F.try_divide(gain(hours), gain(_CURVE_HOURS)).alias(name) for name, hours in _SHARES.items()))
         .dropna()
@@ -76,11 +76,5 @@ def similar_growth_videos(bronze: DataFrame, k: int = 5) -> DataFrame:
 def cluster_growth_curves(bronze: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Group the `early_curves` by k-means. Cluster 0 has the slowest starters and the last the fastest."""
     curves = materialize(early_curves(bronze))
-    if curves.isEmpty():
-        return curves.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(curves)
-    model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(points)
-    pace = [sum(centre) for centre in model.clusterCenters()]
-    by_pace = F.lit(sorted(range(len(pace)), key=pace.__getitem__))
-    cluster_id = (F.array_position(by_pace, F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select(*curves.columns, cluster_id.alias("cluster_id"))
+    return with_cluster(points, "cluster_id", clusters, seed).drop("features")

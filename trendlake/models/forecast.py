@@ -25,7 +25,8 @@ def _pace(hours: int) -> Column:
     """Views per hour over the last `hours` clock hours, by the times of the readings. Falls count as no growth."""
     recent = video_hours_between(-hours, -1)
     gained = F.col("views").cast("double") - F.first("views").over(recent)
-    return F.greatest(F.try_divide(gained * HOUR, seconds_between(F.first("read_at").over(recent), "read_at")), F.lit(0))
+    elapsed = seconds_between(F.first("read_at").over(recent), "read_at")
+    return F.greatest(F.try_divide(gained * HOUR, elapsed), F.lit(0))
 
 
 def _log_ratio(value: Column, base: Column) -> Column:

@@ -23,7 +23,8 @@ _ASSUMED_LIKES_PER_VIEW = 0.03
 def _current_videos(bronze: DataFrame, holdout_from: datetime) -> DataFrame:
     """Each viewed video's newest counters and channel. Its `role` is null if it may be learnt from."""
     named = F.when(F.col("channel").isNotNull(), F.struct("observed_at", "channel"))
-    role = F.when(F.zeroifnull("likecount") <= 0, "hidden").when(F.col("first_seen") >= instant(holdout_from), "holdout")
+    is_new = F.col("first_seen") >= instant(holdout_from)
+    role = F.when(F.zeroifnull("likecount") <= 0, "hidden").when(is_new, "holdout")
     return (
         observations(bronze)
         .groupBy("video_id")

@@ -7,13 +7,13 @@ iteration; see Halko et al., "Finding Structure with Randomness", 2011. Titles a
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, Normalizer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import observations
 from trendlake.functions.text import title_terms
+from trendlake.models.clustering import with_cluster
 from trendlake.operators.joins import balanced_join
 from trendlake.operators.ranking import top_k_per_group
 from trendlake.sources.scratch import materialize, materialize_and_measure
@@ -60,9 +60,9 @@ def _cluster_titles(words: DataFrame, topics: int, seed: int) -> DataFrame:
         PCA(k=topics - 1, inputCol="vector", outputCol="main_axes"),
         StandardScaler(withMean=True, inputCol="main_axes", outputCol="whitened"),
         Normalizer(inputCol="whitened", outputCol="features"),
-        KMeans(k=topics, seed=seed, tol=1e-2, predictionCol="topic_id"),
     ]
-    return materialize(Pipeline(stages=stages).fit(vectors).transform(vectors).select("title", "topic_id"))
+    points = materialize(Pipeline(stages=stages).fit(vectors).transform(vectors).select("title", "features"))
+    return with_cluster(points, "topic_id", topics, seed).drop("features")
 
 
 def _labels(words: DataFrame, assigned: DataFrame) -> DataFrame:

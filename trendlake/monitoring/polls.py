@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.columns import evaluated_once
 from trendlake.functions.times import HOUR, seconds_between, time_bucket, utc_date
 from trendlake.sources.responses import HTTP_OK, parse_reply
 
@@ -14,7 +13,6 @@ def poll_health(responses: DataFrame) -> DataFrame:
     items = F.zeroifnull(F.array_size("reply.items"))
     return (
         responses.withColumn("reply", parse_reply())
-        .withColumn("reply", evaluated_once(F.col("reply")))
         .groupBy("chart_id", utc_date("fetched_at").alias("poll_date"))
         .agg(
             F.count_if(F.col("http_status").isNull()).alias("timeouts"),

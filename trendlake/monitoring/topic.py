@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlake.functions.columns import evaluated_once
-from trendlake.functions.json import decode_utf8, json_type, parse_message, parse_object
+from trendlake.functions.json import decode_utf8, object_shape, parse_message
 from trendlake.functions.times import parse_ingested_at, parse_published_at
 from trendlake.operators.running import earlier, with_running
 from trendlake.schemas import MESSAGE
@@ -32,19 +31,16 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 def message_schema_drift(messages: DataFrame, schema: str = MESSAGE) -> DataFrame:
     """Every top-level key and JSON type that messages carry, since when, and whether `schema` keeps the key."""
-    shapes = F.transform(
-        F.map_entries("fields"),
-        lambda field: F.struct(field["key"].alias("json_key"), json_type(field["value"]).alias("json_type")),
-    )
+    first, last = F.min("msg_timestamp").alias("first_seen"), F.max("msg_timestamp").alias("last_seen")
     return (
-        messages.withColumn("fields", parse_object(decode_utf8("msg_value"), "MAP<STRING, VARIANT>"))
-        .withColumn("fields", evaluated_once(F.col("fields")))
-        .select("msg_timestamp", F.inline(F.array_distinct(shapes)))
+        messages.groupBy(object_shape(decode_utf8("msg_value")).alias("shape"))
+        .agg(F.count("*").alias("messages"), first, last)
+        .select("*", F.inline(F.array_distinct("shape")))
         .groupBy("json_key", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("in_schema", F.col("json_key").isin(StructType.fromDDL(schema).names))
     )

@@ -57,9 +57,9 @@ def _search_areas(gridded: DataFrame, axes: Sequence[str], wanted: int) -> DataF
         .agg(F.count("*").alias("points"), *bounds)
         .where((F.col("points") >= wanted) | (F.col("level") == 0))
     )
-    to_far_corner = (F.greatest(F.col(axis) - F.col(f"{axis}_min"), F.col(f"{axis}_max") - F.col(axis)) for axis in axes)
+    far_corner = (F.greatest(F.col(axis) - F.col(f"{axis}_min"), F.col(f"{axis}_max") - F.col(axis)) for axis in axes)
     # Slightly widened, so that rounding cannot exclude a point on the boundary.
-    radius = (_length(to_far_corner) * (1 + 1e-9)).alias("radius")
+    radius = (_length(far_corner) * (1 + 1e-9)).alias("radius")
     radii = balanced_join(gridded, full_cells, _cell_keys(axes)).select(*axes, "level", radius)
     areas = greatest_by_key(radii, axes, ["level"])
     for axis in axes:

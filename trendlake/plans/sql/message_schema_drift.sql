@@ -7,6 +7,7 @@ SELECT json_key,
             WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE lower(kind) END AS json_type,
        count(*) AS messages, min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen,
-       json_key IN ('video_id', 'title', 'channel', 'published_at', 'viewCount', 'likeCount', 'ingested_at') AS in_schema
+       json_key IN ('video_id', 'title', 'channel', 'published_at', 'viewCount', 'likeCount', 'ingested_at')
+           AS in_schema
 FROM fields
 GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT video_id, milestone::BIGINT AS milestone, observed_at AS reached_at, views, first_seen < observed_at AS seen_below
+SELECT video_id, milestone::BIGINT AS milestone, observed_at AS reached_at, views,
+       first_seen < observed_at AS seen_below
 FROM (
     SELECT *, unnest([100000, 1000000, 10000000]) AS milestone
     FROM (SELECT *, min(observed_at) OVER (PARTITION BY video_id) AS first_seen FROM {{readings}}))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from trendlake.operators.dedup import greatest_by_key
 from trendlake.operators.joins import balanced_join
-from trendlake.sources.tables import Table, WriteId
+from trendlake.sources.tables import Table, WriteId, no_rows
 
 
 def _agreeing(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ class KeyedTable:
         """
         folders = self.changes.current_folders()
         if not folders:
-            return self.changes.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.changes.spark, self.schema)
         versions = self.changes.read(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
         if matching is None:
             return self._resolve(versions, len(folders))

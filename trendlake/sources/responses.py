@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.columns import evaluated_once
 from trendlake.functions.counters import counter_or_zero
 from trendlake.functions.json import parse_object
 from trendlake.functions.times import format_ingested_at
@@ -27,12 +26,9 @@ def parse_reply() -> Column:
 
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per listed `item` of the raw responses that succeeded and can be read."""
-    request = ("response_id", "chart_id", "fetched_at")
     return (
         responses.where(F.col("http_status") == HTTP_OK)
-        .select(*request, parse_reply().alias("reply"))
-        .select(*request, evaluated_once(F.col("reply")).alias("reply"))
-        .select(*request, F.explode("reply.items").alias("item"))
+        .select("response_id", "chart_id", "fetched_at", F.explode(parse_reply()["items"]).alias("item"))
         .withColumn("item", F.from_json("item", API_ITEM))
     )
 

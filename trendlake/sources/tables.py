@@ -32,6 +32,11 @@ class WriteId(NamedTuple):
     sequence: int
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Stands for a table that does not exist yet. The optimizer knows that it is empty and drops it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _number(name: str) -> int:
     numbered = _NUMBERED.match(name)
     return int(numbered[2]) if numbered else 0
@@ -54,13 +59,18 @@ class Table:
         Without `schema`, the schemas of all files are merged, so older rows show later columns as null. Passing one
         saves reading every file's footer.
         """
-        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+
+        def load(names: list[str], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+            return reader.options(**options).parquet(*(f"{self.path}/{name}" for name in names))
+
         current = self.current_folders()
-        if not any(map(_number, current)):
-            return reader.parquet(self.path)
-        base = [f"{self.path}/{name}" for name in current if not name.startswith("batch=")]
-        batches = [f"{self.path}/{name}" for name in current if name.startswith("batch=")]
-        parts = [reader.parquet(*paths) for paths in (base, batches) if paths]
+        snapshot, batches = ([name for name in current if name.startswith(kind)] for kind in ("snapshot=", "batch="))
+        if not snapshot and not batches:
+            return load([""])
+        parts = [load(names) for names in (snapshot, batches) if names]
+        if taken_over := [name for name in current if not _number(name)]:
+            parts.insert(0, load(taken_over, basePath=self.path))
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def stream(self, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:

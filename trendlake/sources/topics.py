@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.schemas import ENVELOPE
 from trendlake.sources import files
 from trendlake.sources.scratch import materialize
-from trendlake.sources.tables import Table
+from trendlake.sources.tables import Table, WriteId
 
 # Where a stream begins on its first start. A mapping gives the first offset to read in each partition.
 StartOffsets = Literal["earliest", "latest"] | Mapping[int, int]
@@ -51,7 +51,7 @@ class FolderTopic:
     path: str
     name: str | None = None
 
-    def publish(self, values: DataFrame) -> None:
+    def publish(self, values: DataFrame, once: WriteId | None = None) -> None:
         """Append each `msg_value` as an unkeyed message. Every writing task continues one partition."""
         numbered = values.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
@@ -67,13 +67,13 @@ class FolderTopic:
                 .withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset"))
                 .drop("next_offset")
             )
-        self.mirror(numbered)
+        self.mirror(numbered, once)
 
-    def mirror(self, messages: DataFrame) -> None:
+    def mirror(self, messages: DataFrame, once: WriteId | None = None) -> None:
         """Append messages that already have their envelopes, such as those read from another topic."""
         if self.name is None:
             raise ValueError("Writing to a topic folder needs a topic name")
-        self._table.append(messages.withColumn("topic", F.lit(self.name)))
+        self._table.append(messages.withColumn("topic", F.lit(self.name)), once)
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -113,8 +113,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, values: DataFrame) -> None:
-        """Send each `msg_value` as an unkeyed message. A retried task may send some twice."""
+    def publish(self, values: DataFrame, once: WriteId | None = None) -> None:
+        """Send each `msg_value` as an unkeyed message. Retries may repeat some, as the connector ignores `once`."""
         writer = values.select(F.col("msg_value").alias("value")).write.format("kafka")
         writer.options(**self._options(topic=self.name)).save(mode="append")
 

@@ -50,7 +50,8 @@ def _ledger_entries(responses: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _fold(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Of all messages about one sighting, only the nearest on either side of it can decide the verdict."""
-    return entries.groupBy(*keys).agg(F.max("sent_before").alias("sent_before"), F.min("sent_after").alias("sent_after"))
+    nearest = (F.max("sent_before").alias("sent_before"), F.min("sent_after").alias("sent_after"))
+    return entries.groupBy(*keys).agg(*nearest)
 
 
 def _verdicts(ledger: DataFrame, changed: DataFrame, tolerance_seconds: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams from the topic into Bronze and its sibling tables."""
+"""Streams into the topic, and from the topic into Bronze and its sibling tables."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,11 +12,21 @@ from trendlake.functions.times import HOUR, seconds_between, stamp_time
 from trendlake.operators.running import earlier, with_running
 from trendlake.schemas import MESSAGE, MESSAGE_COLUMNS, POSITION_COLUMNS
 from trendlake.sources.lake import AnyTable, Lake
-from trendlake.sources.messages import decode_messages
+from trendlake.sources.messages import decode_messages, encode_messages
+from trendlake.sources.responses import flatten_items, response_items
 from trendlake.sources.scratch import materialized
 from trendlake.sources.tables import WriteId
 from trendlake.sources.topics import StartOffsets, Topic, offset_block
-from trendlake.streaming.sinks import append_stream, process_stream
+from trendlake.streaming.sinks import append_stream, process_stream, start_stream
+
+
+def publish_response_stream(responses: DataFrame, topic: Topic, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Publish one message per listed video as raw API responses arrive."""
+
+    def publish(batch: DataFrame, once: WriteId) -> None:
+        topic.publish(encode_messages(batch), once)
+
+    return start_stream(flatten_items(response_items(responses)), publish, lake.checkpoint("publish"), every)
 
 
 def ingest_bronze(

@@ -27,14 +27,20 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-BatchWriter = Callable[[DataFrame, WriteId], object]
+BatchWriter = Callable[[DataFrame, WriteId], bool | None]
 
 
-def _start(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start_stream(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Call `write` with the new or changed rows of each micro-batch.
+
+    It should read them once, or return False without reading them if they have landed before.
+    """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        write(batch, WriteId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        if write(batch, WriteId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)) is False:
+            # A stream's state only advances if the batch is computed.
+            batch.write.format("noop").save(mode="append")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     with default_settings(spark, _STATE_SETTINGS):
@@ -43,18 +49,14 @@ def _start(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str |
 
 def append_stream(stream: DataFrame, table: AnyTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every row of a stream to a table exactly once. Starting it again resumes from the checkpoint."""
-    return _start(stream, table.append, checkpoint, every)
+    return start_stream(stream, table.append, checkpoint, every)
 
 
-def upsert_stream(aggregates: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def upsert_stream(
+    aggregates: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, by merging the groups that each micro-batch changes."""
-
-    def merge(changed: DataFrame, once: WriteId) -> None:
-        if not table.merge(changed, once=once):
-            # The stream's state only advances if the batch is computed.
-            changed.write.format("noop").save(mode="append")
-
-    return _start(aggregates, merge, checkpoint, every)
+    return start_stream(aggregates, lambda changed, once: table.merge(changed, once=once), checkpoint, every)
 
 
 def process_stream(
@@ -74,7 +76,7 @@ def process_stream(
         with materialized(stream.sparkSession, reduce_batch(batch)) as rows:
             write(rows, once)
 
-    return _start(stream, write_batch, checkpoint, every)
+    return start_stream(stream, write_batch, checkpoint, every)
 
 
 def not_older_than(batch: DataFrame, time: str) -> Column:

@@ -16,7 +16,7 @@ from trendlake.operators.ranking import top_k_per_group
 from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import Lake
 from trendlake.sources.messages import decode_messages
-from trendlake.sources.tables import WriteId
+from trendlake.sources.tables import WriteId, no_rows
 from trendlake.sources.topics import Topic
 from trendlake.streaming.sinks import process_stream, upsert_stream
 
@@ -54,7 +54,8 @@ def announce_new_videos(
     """
     checkpoint = lake.checkpoint("new_videos")
     known_ids = lake.table("state", "known_videos")
-    known_ids.create_if_absent(reduce(DataFrame.union, (table.select("video_id") for table in known)).distinct())
+    ids = (table.select("video_id") for table in known)
+    known_ids.create_if_absent(reduce(DataFrame.union, ids, no_rows(lake.spark, "video_id STRING")).distinct())
     mentions = (
         decode_messages(topic.stream(checkpoint), "video_id STRING", keep=["msg_timestamp"])
         .where(F.col("video_id").isNotNull())
@@ -71,7 +72,9 @@ def announce_new_videos(
 
 def hourly_views_table(lake: Lake) -> KeyedTable:
     """The extremes of each video's counters per hour."""
-    schema = "video_id STRING, hour TIMESTAMP, observations BIGINT, min_views BIGINT, max_views BIGINT, max_likes BIGINT"
+    schema = """
+        video_id STRING, hour TIMESTAMP, observations BIGINT, min_views BIGINT, max_views BIGINT, max_likes BIGINT
+    """
     return lake.keyed("gold", "hourly_views", ["video_id", "hour"], schema)
 
 
