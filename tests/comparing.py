@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -29,11 +28,6 @@ def records_of(frame: DataFrame) -> list[dict]:
     return [dict(zip(names, row)) for row in rows_of(frame)]
 
 
-def at(text: str) -> datetime:
-    """A time in March 2024, from text such as "02 10:30"."""
-    return datetime.fromisoformat(f"2024-03-{text}")
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -69,11 +63,13 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the columns, types and rows of a statement on an export."""
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
+    """The frame has the columns, types and rows of a statement on an export. Returns the number of rows."""
     with open_export(folder) as connection:
         result = connection.execute(sql)
         expected_columns = [(name, str(data_type)) for name, data_type, *_ in result.description]
         columns = [(name, _SQL_TYPES.get(data_type, data_type.upper())) for name, data_type in frame.dtypes]
         assert columns == expected_columns, f"{columns} != {expected_columns}"
-        assert_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert_rows(frame, expected)
+    return len(expected)
