@@ -13,13 +13,13 @@ DAY = 24 * HOUR
 # The exact shapes of the two time texts in a message: 2024-03-01 10:20:30 and 2024-03-01T10:20:30Z.
 _INGESTED_AT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _PUBLISHED_AT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_DATE_AND_TIME_LENGTH = 19
 
 
 def _parse_utc(text: Column, shape: str) -> Column:
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
-    return F.when(text.rlike(shape), F.timestamp_seconds(since_epoch.cast("long")))
+    # A cast is much faster than parsing by pattern, but lenient, hence the check of the shape.
+    wall_clock = text.substr(1, _DATE_AND_TIME_LENGTH).try_cast("timestamp_ntz")
+    return F.when(text.rlike(shape), F.timestamp_seconds(F.unix_timestamp(wall_clock)))
 
 
 def parse_ingested_at(text: ColumnOrName) -> Column:
@@ -34,7 +34,8 @@ def parse_published_at(text: ColumnOrName) -> Column:
 
 def format_ingested_at(time: ColumnOrName) -> Column:
     """Write a timestamp the way messages carry it: whole seconds and no zone."""
-    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_EPOCH)).cast("string")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
 def time_bucket(time: ColumnOrName, seconds: int) -> Column:

@@ -35,7 +35,7 @@ def consume(topic: Topic, group: str, commits: AnyTable, output: AnyTable, clock
     unread, last_commit, last_own_commit = topic.read(), 0, 0
     if commits.exists():
         log, own = commits.read(COMMIT), F.col("group_name") == group
-        unread = start_from_offsets(unread, materialize(saved_positions(log.where(own))))
+        unread = start_from_offsets(unread, saved_positions(log.where(own)))
         last_commit, last_own_commit = log.select(
             F.zeroifnull(F.max("commit_id")), F.zeroifnull(F.max(F.when(own, F.col("commit_id"))))
         ).first()
@@ -63,7 +63,8 @@ def backfill_bronze(topic: Topic, lake: Lake, clock: datetime | None = None) ->
     Bronze keeps no offsets, so messages are matched by their fields. Those without a video id are left out.
     """
     sent = materialize(replay_messages(topic).where(F.col("video_id").isNotNull()))
-    # Bronze reaches much further back than the topic. Only its days that the topic has too are compared.
+    # Bronze reaches much further back than the topic. Only the topic's days are compared, and the
+    # calendar bounds their number.
     day = utc_date(parse_ingested_at("ingested_at")).alias("day")
     days = F.broadcast(sent.select(day).distinct())
     landed = balanced_join(lake.bronze.read(BRONZE).select("*", day), days, ["day"], "left_semi")

@@ -7,6 +7,8 @@ discounts the links that a node's size alone explains, so a hub does not pull ev
 Here all nodes move at once, which can overshoot. A sweep that lowers modularity is undone and tried with fewer nodes.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ from trendlake.sources.scratch import materialize, materialize_and_measure
 _MIN_IMPROVEMENT = 0.005
 
 
+class _Assessment(NamedTuple):
+    """An assignment: its `members` with the community that each would do `best` in, and how many that would move."""
+
+    members: DataFrame
+    modularity: float
+    movers: int
+
+
 def _relabel(edges: DataFrame, end: str, members: DataFrame) -> DataFrame:
     """Replace the node in column `end` by its community."""
     labelled = balanced_join(edges, members.select(F.col("node").alias(end), F.col("community").alias("_to")), [end])
@@ -33,8 +43,7 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return nodes.withColumn("community", F.col("node"))
 
 
-def _assess(edges: DataFrame, members: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
-    """The members with the community that each would do `best` in, and their modularity as they are."""
+def _assess(edges: DataFrame, members: DataFrame, total_weight: float) -> _Assessment:
     staying = members.select(F.col("node").alias("src"), F.col("community").alias("dst"), F.lit(0).alias("weight"))
     options = _add_weights(_relabel(edges, "dst", members).unionByName(staying)).toDF("node", "option", "weight")
     volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
@@ -51,26 +60,29 @@ def _assess(edges: DataFrame, members: DataFrame, total_weight: float) -> tuple[
         .groupBy(*members.columns)
         .agg(F.max(F.struct(gain, own, "option"))["option"].alias("best"), F.max(F.when(own, excess)).alias("excess")),
         modularity=F.sum("excess") / total_weight,
+        movers=F.count_if(F.col("best") != F.col("community")),
     )
-    return assessed.drop("excess"), measured["modularity"]
+    return _Assessment(assessed.drop("excess"), **measured)
 
 
 def _move_nodes(edges: DataFrame, members: DataFrame, total_weight: float, sweeps: int) -> tuple[DataFrame, float]:
     """The members after up to `sweeps` sweeps, and the modularity that this gained."""
-    assessed, initial = _assess(edges, members, total_weight)
-    modularity, one_in = initial, 1
+    initial = current = _assess(edges, members, total_weight)
+    one_in = 1
     for sweep in range(sweeps):
+        if not current.movers:
+            break
         moves = F.pmod(F.xxhash64("node", F.lit(sweep)), one_in) == 0
-        moved = assessed.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
-        attempt, reached = _assess(edges, moved.drop("best"), total_weight)
-        change = reached - modularity
+        moved = current.members.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+        attempt = _assess(edges, moved.drop("best"), total_weight)
+        change = attempt.modularity - current.modularity
         if change > 0:
-            assessed, modularity = attempt, reached
+            current = attempt
         else:
             one_in *= 2
         if abs(change) < _MIN_IMPROVEMENT:
             break
-    return assessed.drop("best"), modularity - initial
+    return current.members.drop("best"), current.modularity - initial.modularity
 
 
 def communities(edges: DataFrame, sweeps: int = 6) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins by column name with explicit handling of null keys."""
+"""Joins that are explicit about null keys, hot keys and what is broadcast."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count a narrow table and mark it for broadcast if it is small enough. A larger one is joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on `keys` whose hot keys can be split over many tasks. Null equals null.
 

@@ -12,7 +12,6 @@ from trendlake.schemas import POSITION_COLUMNS, WIDE_MESSAGE
 from trendlake.sources import responses, topics
 from trendlake.sources.export import Export
 from trendlake.sources.messages import decode_messages, encode_messages
-from trendlake.sources.scratch import materialize
 from trendlake.streaming import sinks
 
 
@@ -101,7 +100,7 @@ def start_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """The messages from the positions that the consumer group "archiver" saved."""
     export = Export(spark, folder)
     positions = topics.saved_positions(export.commits.where(F.col("group_name") == "archiver"))
-    return _as_text(topics.start_from_offsets(export.messages, materialize(positions)))
+    return _as_text(topics.start_from_offsets(export.messages, positions))
 
 
 def append_stream(spark: SparkSession, folder: str) -> DataFrame:

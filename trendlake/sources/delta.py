@@ -26,9 +26,10 @@ class DeltaTable:
         rows = self.spark.read.format("delta").load(self.path)
         return rows.to(StructType.fromDDL(schema)) if schema else rows
 
-    def stream(self, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream(self, schema: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The appended rows as a stream."""
-        reader = self.spark.readStream.format("delta").options(skipChangeCommits=True, maxBytesPerTrigger=batch_bytes)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {"maxFilesPerTrigger": 2**31 - 1}
+        reader = self.spark.readStream.format("delta").options(skipChangeCommits=True, **limit)
         return reader.load(self.path).to(StructType.fromDDL(schema))
 
     def append(self, rows: DataFrame, once: WriteId | None = None) -> bool:

@@ -16,21 +16,20 @@ HTTP_OK = 200
 _JSON_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
-def parse_reply() -> Column:
-    """`response_body` as a struct with `items`, or null if it is no complete JSON object.
-
-    The items stay JSON text, so that one of the wrong shape cannot spoil the list.
-    """
-    return parse_object("response_body", "STRUCT<items: ARRAY<STRING>>")
+def parse_reply(item_type: str = "STRING") -> Column:
+    """`response_body` as a struct with `items`, by default as JSON text. Null if it is no complete JSON object."""
+    return parse_object("response_body", f"STRUCT<items: ARRAY<{item_type}>>")
 
 
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per listed `item` of the raw responses that succeeded and can be read."""
-    return (
-        responses.where(F.col("http_status") == HTTP_OK)
-        .select("response_id", "chart_id", "fetched_at", F.explode(parse_reply()["items"]).alias("item"))
-        .withColumn("item", F.from_json("item", API_ITEM))
+    # An element that is no object spoils the whole typed list. Only then are the elements parsed one by one.
+    items = F.coalesce(
+        parse_reply(f"STRUCT<{API_ITEM}>")["items"],
+        F.transform(parse_reply()["items"], lambda item: F.from_json(item, API_ITEM)),
     )
+    succeeded = responses.where(F.col("http_status") == HTTP_OK)
+    return succeeded.select("response_id", "chart_id", "fetched_at", F.explode(items).alias("item"))
 
 
 def poll_items(polls: DataFrame) -> DataFrame:

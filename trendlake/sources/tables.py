@@ -73,14 +73,15 @@ class Table:
             parts.insert(0, load(taken_over, basePath=self.path))
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
-    def stream(self, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream(self, schema: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The appended rows as a stream. Overwrites are not followed, as they would deliver old rows again."""
         if files.is_file(self.spark, self.path):
             # Spark only streams a single file if it is named by a pattern.
             pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         else:
             pattern = f"{self.path}/{{batch=*,part-*,*.parquet}}"
-        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self.spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
     def append(self, rows: DataFrame, once: WriteId | None = None) -> bool:
         """Add rows, which may bring new columns. Returns False if the write named `once` had already landed."""

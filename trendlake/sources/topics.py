@@ -8,10 +8,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import balanced_join, broadcast_if_small
 from trendlake.schemas import ENVELOPE
 from trendlake.sources import files
 from trendlake.sources.scratch import materialize
-from trendlake.sources.tables import Table, WriteId
+from trendlake.sources.tables import DEFAULT_BATCH_BYTES, Table, WriteId
 
 # Where a stream begins on its first start. A mapping gives the first offset to read in each partition.
 StartOffsets = Literal["earliest", "latest"] | Mapping[int, int]
@@ -36,11 +37,15 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
+def _with_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    per_partition = broadcast_if_small(positions.select("msg_partition", "next_offset"))
+    return balanced_join(messages, per_partition, ["msg_partition"], "left")
+
+
 def start_from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's `next_offset`. Partitions without a position are kept whole."""
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    positioned = messages.join(positions.select("msg_partition", "next_offset"), "msg_partition", "left")
-    return positioned.where(unread).drop("next_offset")
+    return _with_positions(messages, positions).where(unread).drop("next_offset")
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class FolderTopic:
         )
         if self._table.exists():
             numbered = (
-                numbered.join(materialize(end_offsets(self.read())), "msg_partition", "left")
+                _with_positions(numbered, materialize(end_offsets(self.read())))
                 .withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset"))
                 .drop("next_offset")
             )
@@ -79,13 +84,19 @@ class FolderTopic:
         """All messages that the topic holds now."""
         return self._own(self._table.read(ENVELOPE))
 
-    def stream(self, checkpoint: str, start: StartOffsets = "earliest") -> DataFrame:
-        """The messages as a stream. `start` is saved with the checkpoint and ignored once the stream has begun."""
+    def stream(self, checkpoint: str, start: StartOffsets = "earliest", in_order: bool = False) -> DataFrame:
+        """The messages as a stream.
+
+        Args:
+            start: Is saved with the checkpoint, and ignored once the stream has begun.
+            in_order: No micro-batch may hold lower offsets of a partition than an earlier one. Files say nothing
+                about their order, so each micro-batch then takes all that are there.
+        """
         saved = Table(self.spark, f"{checkpoint}/start_offsets")
         begun = saved.exists() or files.exists(self.spark, f"{checkpoint}/metadata")
         if not begun and start != "earliest":
             saved.append(self._positions(start))
-        messages = self._own(self._table.stream(ENVELOPE))
+        messages = self._own(self._table.stream(ENVELOPE, None if in_order else DEFAULT_BATCH_BYTES))
         if not saved.exists():
             return messages
         return start_from_offsets(messages, saved.read("msg_partition BIGINT, next_offset BIGINT"))
@@ -123,8 +134,8 @@ class KafkaTopic:
         options = self._options(subscribe=self.name, startingOffsets="earliest")
         return self._envelopes(self.spark.read.format("kafka").options(**options).load())
 
-    def stream(self, checkpoint: str, start: StartOffsets = "earliest") -> DataFrame:
-        """The messages as a stream. The connector saves `start` in the checkpoint, and wants every partition in it."""
+    def stream(self, checkpoint: str, start: StartOffsets = "earliest", in_order: bool = False) -> DataFrame:
+        """The messages as a stream, always in order. The connector saves `start`, and wants every partition in it."""
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
         options = self._options(subscribe=self.name, startingOffsets=offsets)
         return self._envelopes(self.spark.readStream.format("kafka").options(**options).load())

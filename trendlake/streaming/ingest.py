@@ -119,5 +119,5 @@ def divert_late_messages(
         seen = messages.select(*before.columns).unionByName(before).groupBy("msg_partition")
         progress.merge(seen.agg(*(F.max(name).alias(name) for name in ("msg_offset", "observed_at"))), once=once)
 
-    decoded = with_observed_at(decode_messages(topic.stream(checkpoint), keep=POSITION_COLUMNS))
+    decoded = with_observed_at(decode_messages(topic.stream(checkpoint, in_order=True), keep=POSITION_COLUMNS))
     return process_stream(decoded, route, checkpoint, every)
