@@ -77,6 +77,17 @@ def test_daily_runs_insert_videos_once_and_never_update_them(second_day):
     assert_rows(top_videos(silver).select("rank", "video_id"), [(1, "d"), (2, "b"), (3, "c"), (4, "a")])
 
 
+def test_incremental_runs_give_the_same_tables_without_reading_old_files(lake):
+    land(lake, FIRST_DAY_ROWS)
+    refresh_all(lake, incremental=True)
+    for old_file in Path(lake.bronze.path).rglob("*.parquet"):
+        old_file.write_text("made up to fail any job that reads it")
+    land(lake, SECOND_DAY_ROWS)
+    with interrupted_before_write(1):
+        refresh_all(lake, incremental=True)
+    assert_gold_is_complete(lake)
+
+
 def test_history_reports_on_the_example(spark):
     bronze = bronze_frame(spark, *FIRST_DAY_ROWS, *SECOND_DAY_ROWS)
     assert_rows(counters(state_as_of(bronze, at("02 10:59:59"))), [("a", 150, 12), ("b", 300, 0)])

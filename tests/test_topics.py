@@ -13,8 +13,9 @@ from tests.failing import Interrupted, interrupted_before_write
 from trendlake import FolderTopic
 from trendlake.jobs.publish import publish_messages, publish_responses
 from trendlake.jobs.replay import backfill_bronze, consume, quarantine_messages, replay_messages
+from trendlake.monitoring.recovery import recovered_messages
 from trendlake.monitoring.topic import message_schema_drift, topic_offset_gaps
-from trendlake.schemas import RESPONSE
+from trendlake.schemas import MESSAGE_COLUMNS, RESPONSE
 from trendlake.sources.topics import open_topic
 from trendlake.streaming.ingest import ingest_bronze
 
@@ -103,6 +104,24 @@ def test_schema_drift_copes_with_repeated_keys_and_huge_numbers(spark):
     )
 
 
+def test_only_unambiguous_faults_are_repaired(spark):
+    values = [
+        message(A),
+        message(A).replace(b"viewCount", b"ViewCount"),
+        message(A, viewCount="5", likeCount=1.5),
+        message(A, ingested_at="2024-03-02T10:00:00"),
+        message(A, published_at="2024-03-01T10:15:00.250+02:00"),
+        message(A, published_at="2024-03-01T08:15:00"),
+        message(A, likeCount=None),
+        message(A, likeCount=-0.5),
+        message(A)[:-1],
+    ]
+    reasons = ["bad_counter", "bad_counter", "bad_ingested_at", "bad_published_at"]
+    meant = [A[name] for name in MESSAGE_COLUMNS]
+    expected = [(0, offset, reason, *meant) for offset, reason in enumerate(reasons, 1)]
+    assert_rows(recovered_messages(envelopes(spark, values)), expected)
+
+
 class TestKafka:
     """What is asked of Spark's Kafka connector. The connector itself is replaced, as no broker is at hand."""
 

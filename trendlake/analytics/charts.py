@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.analytics.observations import video_hours_between
+from trendlake.functions.counters import cast_counter
 from trendlake.functions.text import normalise_tag
 from trendlake.functions.times import HOUR, hour_bucket, seconds_between, utc_date
 from trendlake.operators.dedup import dedup_by_key
 from trendlake.operators.joins import balanced_join
 from trendlake.operators.ranking import exact_median, top_k_per_group
 from trendlake.operators.running import Running, earlier, later, with_running
+from trendlake.sources.responses import poll_items
 
 _SLOT_FIELDS = {
     "video_id": "id",
@@ -90,6 +93,25 @@ def chart_spread(polls: DataFrame) -> DataFrame:
     )
 
 
+def chart_position_growth(polls: DataFrame) -> DataFrame:
+    """By a video's best position on any chart in one hour: the median share by which its views grew in the next."""
+    items = poll_items(polls).select(
+        F.col("item.id").alias("video_id"),
+        hour_bucket("fetched_at").alias("hour"),
+        "chart_position",
+        cast_counter("item.statistics.viewcount").alias("views"),
+    )
+    hours = (
+        items.where(F.col("video_id").isNotNull() & (F.col("views") > 0))
+        .groupBy("video_id", "hour")
+        .agg(F.min("chart_position").alias("chart_position"), F.max("views").alias("views"))
+        .withColumn("growth", F.max("views").over(video_hours_between(1, 1)) / F.col("views") - 1)
+    )
+    return exact_median(hours, ["chart_position"], "growth").select(
+        "chart_position", F.col("size").alias("video_hours"), F.col("median").alias("median_growth")
+    )
+
+
 def category_share(polls: DataFrame) -> DataFrame:
     """Each category's slots, videos and channels per day. Null marks the daily and overall totals."""
     listed = (

@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import observations, observed_hour, timed_rows
-from trendlake.functions.times import HOUR, add_seconds, parse_published_at, seconds_between, time_bucket, utc_date
+from trendlake.functions.times import (
+    HOUR,
+    add_seconds,
+    hours_between,
+    parse_published_at,
+    seconds_between,
+    time_bucket,
+    utc_date,
+)
 from trendlake.operators.dedup import greatest_by_key
 from trendlake.operators.intervals import merge_intervals
 from trendlake.operators.joins import balanced_join
 from trendlake.operators.running import earlier, later, with_running
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import materialize, materialize_and_measure
 
 # A video that is not seen for this long has left the charts.
 SPELL_GAP = 3 * HOUR
@@ -54,6 +62,28 @@ def video_lifecycle(bronze: DataFrame) -> DataFrame:
     )
 
 
+def trending_survival(bronze: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of spells that outlast each number of whole `hours`.
+
+    A plain average would count the spells that are still running as short. Here they are `censored`: at risk for as
+    long as they were watched, but never ended. Spells that may have begun before the history does are left out.
+    """
+    spells, history = materialize_and_measure(
+        merge_spells(spell_pieces(observations(bronze))).select("spell_start", "spell_end"),
+        start=F.zeroifnull(F.unix_seconds(F.min("spell_start"))),
+        end=F.zeroifnull(F.unix_seconds(F.max("spell_end"))),
+    )
+    is_over = F.unix_seconds("spell_end") + SPELL_GAP <= history["end"]
+    # The windows run over one row per hour of the history at most.
+    return (
+        spells.where(F.unix_seconds("spell_start") - SPELL_GAP >= history["start"])
+        .groupBy(hours_between("spell_start", "spell_end").alias("hours"))
+        .agg(F.count_if(is_over).alias("ended"), F.count_if(~is_over).alias("censored"))
+        .withColumn("at_risk", F.sum(F.col("ended") + F.col("censored")).over(Window.orderBy(F.desc("hours"))))
+        .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.orderBy("hours")))
+    )
+
+
 def views_at_age(bronze: DataFrame, ages: Sequence[int] = (6, 24, 72), tolerance_hours: int = 3) -> DataFrame:
     """Each video's views at fixed ages in hours, so that old and new videos can be compared.
 

@@ -1,9 +1,9 @@
-"""Words in the titles of trending videos."""
+"""The titles of trending videos: their words, and what follows when they are edited."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.analytics.observations import observations
+from trendlake.analytics.observations import observations, observed_hour, video_hours_between
 from trendlake.functions.text import title_terms
 from trendlake.operators.ranking import top_k_per_group
 
@@ -24,3 +24,33 @@ def rising_title_terms(bronze: DataFrame, k: int = 20) -> DataFrame:
     )
     ranked = top_k_per_group(rising, ["obs_date"], [rise.desc(), "term"], k)
     return ranked.select("obs_date", "rank", "term", "videos", "previous_videos")
+
+
+def title_change_impact(bronze: DataFrame, span_hours: int = 3) -> DataFrame:
+    """For each hour that a video ended with a new title: the views it gained in the hours before and after.
+
+    The hour of the edit counts for neither side. A gain is null unless both ends of its span were observed, and
+    `lift` is the ratio of the two gains.
+    """
+
+    def at(name: str, hours_later: int) -> Column:
+        return F.max(name).over(video_hours_between(hours_later, hours_later))
+
+    titled_at = F.when(F.col("title").isNotNull(), F.struct("last_seen", "title"))
+    return (
+        observations(bronze)
+        .groupBy("video_id", observed_hour(), "title")
+        .agg(F.max("viewcount").alias("views"), F.max("observed_at").alias("last_seen"))
+        .groupBy("video_id", "hour")
+        .agg(F.max("views").alias("views"), F.max(titled_at)["title"].alias("title"))
+        .select(
+            "video_id",
+            "hour",
+            at("title", -1).alias("old_title"),
+            F.col("title").alias("new_title"),
+            (at("views", -1) - at("views", -1 - span_hours)).alias("gain_before"),
+            (at("views", span_hours) - F.col("views")).alias("gain_after"),
+        )
+        .where(F.col("old_title") != F.col("new_title"))
+        .withColumn("lift", F.when(F.col("gain_before") > 0, F.col("gain_after") / F.col("gain_before")))
+    )

@@ -18,7 +18,12 @@ from trendlake.sources.tables import Table
 from trendlake.sources.topics import StartOffsets
 from trendlake.streaming import ingest
 
-_SILVER_MODES = {"insert": silver.refresh_silver, "upsert": silver.upsert_silver, "catch-up": silver.catch_up_silver}
+_SILVER_MODES = {
+    "insert": silver.refresh_silver,
+    "incremental": silver.refresh_silver_incrementally,
+    "upsert": silver.upsert_silver,
+    "catch-up": silver.catch_up_silver,
+}
 
 
 def _start_offsets(text: str) -> StartOffsets:
@@ -45,6 +50,7 @@ _OPTIONS = {
     "--start": dict(type=_start_offsets, default="earliest", help='earliest, latest or offsets such as {"0": 1200}'),
     "--wide": dict(action="store_true", help="also store commentCount and chart_id"),
     "--mode": dict(choices=_SILVER_MODES, default="insert", help="how to merge (default: insert)"),
+    "--incremental": dict(action="store_true", help="read only the Bronze files that are new since the last such run"),
     "--retry-delay": dict(type=float, default=180, help="seconds before a failed stage is retried (default: 180)"),
     "--rows": dict(type=int, default=20, help="number of rows to print (default: 20)"),
     "--output": dict(help="store the result as a table at this path instead of printing it"),
@@ -92,7 +98,8 @@ def _gold(context: Context) -> None:
 
 def _daily(context: Context) -> None:
     """Refresh Silver and then Gold, retrying a failed stage once."""
-    daily.refresh_all(context.lake, context.args.clock, retry_delay_seconds=context.args.retry_delay)
+    args = context.args
+    daily.refresh_all(context.lake, args.clock, incremental=args.incremental, retry_delay_seconds=args.retry_delay)
 
 
 def _end_to_end(context: Context) -> None:
@@ -163,7 +170,7 @@ _COMMANDS: dict[str, tuple[Callable[[Context], None], tuple[str, ...]]] = {
     "consume": (_consume, ("group", *_TOPIC, *_LAKE)),
     "silver": (_silver, (*_LAKE, "--clock", "--mode")),
     "gold": (_gold, _LAKE),
-    "daily": (_daily, (*_LAKE, "--clock", "--retry-delay")),
+    "daily": (_daily, (*_LAKE, "--clock", "--incremental", "--retry-delay")),
     "end-to-end": (_end_to_end, ("--responses", *_LAKE, "--clock")),
     "show": (_show, ("label", *_LAKE, "--rows")),
     "flatten": (_flatten, ("folder", *_LAKE)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from trendlake.jobs.gold import refresh_gold
 from trendlake.jobs.publish import publish_responses
-from trendlake.jobs.silver import refresh_silver
+from trendlake.jobs.silver import refresh_silver, refresh_silver_incrementally
 from trendlake.sources.lake import Lake
 from trendlake.sources.topics import FolderTopic
 from trendlake.streaming.ingest import ingest_bronze
@@ -27,12 +27,23 @@ def _run_stage(name: str, stage: Callable[[], None], retries: int, retry_delay_s
     return stage()
 
 
-def refresh_all(lake: Lake, clock: datetime | None = None, retries: int = 1, retry_delay_seconds: float = 0) -> None:
+def refresh_all(
+    lake: Lake,
+    clock: datetime | None = None,
+    *,
+    incremental: bool = False,
+    retries: int = 1,
+    retry_delay_seconds: float = 0,
+) -> None:
     """The daily run: refresh Silver and then, only if that succeeded, Gold.
 
     Both stages can be repeated safely, so a failed one is retried and a stopped run is repaired by the next.
+
+    Args:
+        incremental: Read only the part of Bronze that is new since the last incremental run.
     """
-    _run_stage("Silver", lambda: refresh_silver(lake, clock), retries, retry_delay_seconds)
+    silver_stage = refresh_silver_incrementally if incremental else refresh_silver
+    _run_stage("Silver", lambda: silver_stage(lake, clock), retries, retry_delay_seconds)
     _run_stage("Gold", lambda: refresh_gold(lake), retries, retry_delay_seconds)
 
 

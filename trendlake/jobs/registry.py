@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.analytics import channels, charts, gold, growth, lifecycle, network, silver, sketches, titles
 from trendlake.models import categories, curves, forecast, likes, retention, topics
-from trendlake.monitoring import bronze, layers, polls, topic
+from trendlake.monitoring import bronze, layers, polls, recovery, topic
 from trendlake.streaming import audit, ingest, videos
 from trendlake.streaming import channels as live_channels
 
@@ -31,13 +31,16 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         lifecycle.views_at_age,
         lifecycle.trending_cohorts,
         lifecycle.video_metadata_history,
+        lifecycle.trending_survival,
         titles.rising_title_terms,
+        titles.title_change_impact,
         channels.channel_top_videos,
         channels.channel_daily_growth,
         channels.channel_engagement,
         charts.chart_movements,
         charts.chart_tenure,
         charts.chart_spread,
+        charts.chart_position_growth,
         charts.category_share,
         charts.category_top_tags,
         charts.channel_name_collisions,
@@ -54,7 +57,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         topic.message_schema_drift,
         topic.topic_offset_gaps,
         topic.consumer_lag,
+        recovery.recovered_messages,
         bronze.bronze_quality_report,
+        bronze.bronze_landing_gaps,
         bronze.ingest_latency,
         bronze.out_of_order_arrivals,
         layers.silver_staleness,

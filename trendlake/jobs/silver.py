@@ -14,6 +14,7 @@ from trendlake.operators.joins import unmatched_rows
 from trendlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.scratch import materialize
+from trendlake.streaming.sinks import start_stream
 
 
 def merge_insert_only(source: DataFrame, target: AnyTable, keys: Sequence[str]) -> None:
@@ -26,10 +27,26 @@ def merge_insert_only(source: DataFrame, target: AnyTable, keys: Sequence[str])
         target.append(unmatched_rows(source, stored_keys, keys))
 
 
+def _insert_videos(videos: DataFrame, lake: Lake, clock: datetime | None) -> None:
+    merge_insert_only(stamp_time(videos, "ingestion_time", clock), lake.silver, ["video_id"])
+
+
 def refresh_silver(lake: Lake, clock: datetime | None = None) -> None:
     """Add the first sighting of every video in Bronze that Silver does not have yet. Safe to run again."""
-    videos = first_sightings(lake.bronze.read(BRONZE))
-    merge_insert_only(stamp_time(videos, "ingestion_time", clock), lake.silver, ["video_id"])
+    _insert_videos(first_sightings(lake.bronze.read(BRONZE)), lake, clock)
+
+
+def refresh_silver_incrementally(lake: Lake, clock: datetime | None = None) -> None:
+    """`refresh_silver`, reading only the Bronze files that earlier incremental runs have not read.
+
+    The result is the same, since every video in those files is in Silver already. But the cost follows the day's
+    new rows instead of the whole history.
+    """
+    start_stream(
+        lake.bronze.stream(BRONZE, batch_bytes=None),
+        lambda new_rows, _: _insert_videos(first_sightings(new_rows), lake, clock),
+        lake.checkpoint(f"{lake.dataset}_to_silver"),
+    ).awaitTermination()
 
 
 def refresh_silver_unordered(lake: Lake, clock: datetime | None = None) -> None:
@@ -37,8 +54,7 @@ def refresh_silver_unordered(lake: Lake, clock: datetime | None = None) -> None:
 
     Every run therefore adds one more row without a video id, as long as Bronze has unreadable rows.
     """
-    videos = typed(dedup_by_key(lake.bronze.read(BRONZE), ["video_id"]))
-    merge_insert_only(stamp_time(videos, "ingestion_time", clock), lake.silver, ["video_id"])
+    _insert_videos(typed(dedup_by_key(lake.bronze.read(BRONZE), ["video_id"])), lake, clock)
 
 
 def catch_up_silver(lake: Lake, clock: datetime | None = None) -> None:

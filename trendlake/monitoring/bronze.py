@@ -10,6 +10,7 @@ from trendlake.functions.times import (
     parse_ingested_at,
     parse_published_at,
     seconds_between,
+    time_bucket,
     utc_date,
 )
 from trendlake.operators.ranking import order_statistics, percentile_position
@@ -80,3 +81,13 @@ def out_of_order_arrivals(bronze: DataFrame) -> DataFrame:
         F.sum(F.when(lateness > HOUR, F.col("count")).otherwise(0)).alias("over_one_hour"),
         F.max(F.when(lateness > 0, lateness)).alias("max_lateness_seconds"),
     )
+
+
+def bronze_landing_gaps(bronze: DataFrame, min_gap_seconds: int = HOUR // 2) -> DataFrame:
+    """The periods longer than `min_gap_seconds` in which nothing landed: the stream was down, so backfill them."""
+    buckets = bronze.groupBy(time_bucket("processing_time", min_gap_seconds).alias("bucket")).agg(
+        F.min("processing_time").alias("next_landing"), F.max("processing_time").alias("last")
+    )
+    neighbours = with_running(buckets, [], ["bucket"], utc_date("bucket"), last_landing=earlier(F.max, "last"))
+    gap = seconds_between("last_landing", "next_landing")
+    return neighbours.where(gap > min_gap_seconds).select("last_landing", "next_landing", gap.alias("gap_seconds"))

@@ -12,12 +12,11 @@ from trendlake.sources.scratch import materialize
 from trendlake.sources.topics import offset_block, saved_positions
 
 
-def _fault(message: Column) -> Column:
+def field_fault(message: Column) -> Column:
+    """The first thing that is wrong with the fields of a parsed message, or null."""
     counters_valid = (message["viewCount"] >= 0) & (message["likeCount"] >= 0)
     return (
-        F.when(F.zeroifnull(F.length("msg_value")) == 0, "empty")
-        .when(message.isNull(), "malformed")
-        .when(F.zeroifnull(F.length(message["video_id"])) == 0, "no_video_id")
+        F.when(F.zeroifnull(F.length(message["video_id"])) == 0, "no_video_id")
         .when(~counters_valid.eqNullSafe(True), "bad_counter")
         .when(parse_ingested_at(message["ingested_at"]).isNull(), "bad_ingested_at")
         .when(parse_published_at(message["published_at"]).isNull(), "bad_published_at")
@@ -26,7 +25,12 @@ def _fault(message: Column) -> Column:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Add the parsed `message` and the first `reason` to reject it, which is null for a good one."""
-    return messages.withColumn("message", parse_message("msg_value")).withColumn("reason", _fault(F.col("message")))
+    reason = (
+        F.when(F.zeroifnull(F.length("msg_value")) == 0, "empty")
+        .when(F.col("message").isNull(), "malformed")
+        .otherwise(field_fault(F.col("message")))
+    )
+    return messages.withColumn("message", parse_message("msg_value")).withColumn("reason", reason)
 
 
 def message_schema_drift(messages: DataFrame, schema: str = MESSAGE) -> DataFrame:

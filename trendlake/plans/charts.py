@@ -29,3 +29,8 @@ def category_share(spark: SparkSession, folder: str) -> DataFrame:
 def category_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most common tags in each category."""
     return charts.category_top_tags(Export(spark, folder).polls)
+
+
+def chart_position_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The median growth of views in the hour after each chart position."""
+    return charts.chart_position_growth(Export(spark, folder).polls)

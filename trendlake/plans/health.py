@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.monitoring import bronze, layers, polls, topic
+from trendlake.monitoring import bronze, layers, polls, recovery, topic
 from trendlake.sources.export import Export
 
 
@@ -57,3 +57,13 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Every video's rows in the topic, Bronze and Silver."""
     export = Export(spark, folder)
     return layers.reconcile_layers(export.messages, export.bronze, export.silver)
+
+
+def bronze_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of over half an hour in which nothing landed in Bronze."""
+    return bronze.bronze_landing_gaps(Export(spark, folder).bronze)
+
+
+def recovered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The faulty messages that can be repaired, as they were meant."""
+    return recovery.recovered_messages(Export(spark, folder).messages)

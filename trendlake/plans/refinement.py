@@ -30,6 +30,16 @@ def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver.read()
 
 
+def incremental_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver runs on March 14 and 15, of which the second reads only the rows that landed in between."""
+    bronze, lake = Export(spark, folder).bronze, empty_lake(spark)
+    old = F.col("processing_time") < instant(march(14))
+    for landed, clock in ((old, march(14)), (~old, march(15))):
+        lake.bronze.append(bronze.where(landed))
+        silver.refresh_silver_incrementally(lake, clock)
+    return lake.silver.read()
+
+
 def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     """The plain insert-only merge on March 15 and 16, which lets one unreadable row through each time."""
     lake = lake_with_silver(spark, folder)

@@ -1,0 +1,6 @@
+SELECT lag(processing_time) OVER landings AS last_landing, processing_time AS next_landing,
+       date_diff('second', lag(date_trunc('second', processing_time)) OVER landings,
+                 date_trunc('second', processing_time)) AS gap_seconds
+FROM {{bronze_rows}}
+WINDOW landings AS (ORDER BY processing_time)
+QUALIFY gap_seconds > 1800

@@ -75,3 +75,13 @@ def trending_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def rising_title_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's twenty fastest-rising title words."""
     return titles.rising_title_terms(Export(spark, folder).bronze)
+
+
+def title_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The views that videos gained in the three hours before and after an edit of their title."""
+    return titles.title_change_impact(Export(spark, folder).bronze)
+
+
+def trending_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of spells on the charts that outlast each number of hours."""
+    return lifecycle.trending_survival(Export(spark, folder).bronze)
