@@ -50,14 +50,14 @@ def test_null_keys_in_joins(spark):
 
 
 @FEW_EXAMPLES
-@given(pairs=st.lists(st.tuples(KEYS, SMALL), min_size=20), block_size=st.sampled_from([1, 4, 1000]))
+@given(pairs=st.lists(st.tuples(KEYS, SMALL), min_size=20), block_size=st.sampled_from([None, 1, 4, 1000]))
 def test_running_aggregates_cross_blocks(spark, pairs, block_size):
     rows = [(key, step, value) for step, (key, value) in enumerate(pairs)]
     result = with_running(
         frame(spark, rows, TRIPLE),
         ["key"],
         ["first"],
-        F.floor(F.col("first") / block_size),
+        F.floor(F.col("first") / block_size) if block_size else None,
         total=earlier(F.sum, "second"),
         previous=earlier(F.max, "first"),
         coming_low=later(F.min, "second"),

@@ -87,12 +87,16 @@ def test_branches_share_one_scan(export, report):
     assert executed_plan_of(report(export.bronze)).count("FileScan") == 1
 
 
-def test_one_long_sequence_is_spread_over_tasks(spark, settings):
+@pytest.mark.parametrize("given_blocks", [True, False])
+def test_one_long_sequence_is_spread_over_tasks(spark, settings, given_blocks):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(100_000).withColumn("key", F.lit("hot"))
-    running = with_running(rows, ["key"], ["id"], F.floor(F.col("id") / 1000), total=earlier(F.sum, "id"))
-    per_task = running.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
-    assert per_task.agg(F.max("rows")).first()[0] < 25_000
+    # Some 400 blocks either way, which is enough for hashing to deal them out evenly.
+    size, block = (400_000, F.floor(F.col("id") / 1000)) if given_blocks else (1_600_000, None)
+    rows = spark.range(size).withColumn("key", F.lit("hot"))
+    running = with_running(rows, ["key"], ["id"], block, total=earlier(F.sum, "id"))
+    right = F.count_if(F.expr("total = id * (id - 1) DIV 2"))
+    per_task = [count for _, count in running.groupBy(F.spark_partition_id()).agg(right).collect()]
+    assert sum(per_task) == size - 1 and max(per_task) < size / 4
 
 
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, settings):

@@ -34,7 +34,7 @@ def _polls_in_order(polls: DataFrame, **neighbours: Running) -> DataFrame:
     """The polls that list any video, as arrays of `ids`, with aggregates over their chart's other polls."""
     lists = polls.select("chart_id", "fetched_at", "poll_id", F.col("chart_items.id").alias("ids"))
     listing = lists.where(F.array_max("ids").isNotNull())
-    return with_running(listing, ["chart_id"], ["fetched_at", "poll_id"], hour_bucket("fetched_at"), **neighbours)
+    return with_running(listing, ["chart_id"], ["fetched_at", "poll_id"], **neighbours)
 
 
 def _position_in(ids: str) -> Column:

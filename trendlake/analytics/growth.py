@@ -12,6 +12,7 @@ from trendlake.analytics.observations import (
     video_hours,
     video_hours_between,
 )
+from trendlake.functions.counters import array_median
 from trendlake.functions.times import HOUR, add_seconds, hours_between, utc_date
 from trendlake.operators.ranking import top_k_per_group
 from trendlake.operators.running import earlier, with_running
@@ -80,13 +81,11 @@ def growth_spikes(bronze: DataFrame, factor: float = 3, lookback_hours: int = 12
 
     Only gains between adjacent clock hours count, and `min_history` of them must lie in the lookback.
     """
-    history = F.col("history")
-    lower, upper = (F.get(history, ((F.size(history) - back) / 2).cast("int")) for back in (1, 0))
     return (
         hourly_views(observations(bronze))
         .withColumn("gain", F.when(hours_elapsed() == 1, view_change()))
-        .withColumn("history", F.sort_array(F.collect_list("gain").over(video_hours_between(-lookback_hours, -1))))
-        .withColumn("baseline", F.when(F.size(history) >= min_history, lower / 2 + upper / 2))
+        .withColumn("history", F.collect_list("gain").over(video_hours_between(-lookback_hours, -1)))
+        .withColumn("baseline", F.when(F.size("history") >= min_history, array_median("history")))
         .where((F.col("baseline") > 0) & (F.col("gain") > F.col("baseline") * factor))
         .select("video_id", "hour", "gain", "baseline")
     )

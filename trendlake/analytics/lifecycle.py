@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.analytics.observations import observations, observed_hour, timed_rows
+from trendlake.analytics.observations import observations, observed_hour, timed_rows, views_on_days
 from trendlake.functions.times import (
     HOUR,
     add_seconds,
@@ -17,7 +17,6 @@ from trendlake.functions.times import (
 )
 from trendlake.operators.dedup import greatest_by_key
 from trendlake.operators.intervals import merge_intervals
-from trendlake.operators.joins import balanced_join
 from trendlake.operators.running import earlier, later, with_running
 from trendlake.sources.scratch import materialize, materialize_and_measure
 
@@ -96,9 +95,9 @@ def views_at_age(bronze: DataFrame, ages: Sequence[int] = (6, 24, 72), tolerance
     since = add_seconds(until, -tolerance_hours * HOUR)
     target_days = targets.withColumn("obs_date", F.explode(F.sequence(utc_date(since), utc_date(until))))
     in_time = (
-        balanced_join(observed.drop("published_at"), target_days, ["video_id", "obs_date"])
+        views_on_days(observed, target_days)
         .where(F.col("observed_at").between(since, until))
-        .select("video_id", "age_hours", "observed_at", F.col("viewcount").alias("views"))
+        .select("video_id", "age_hours", "observed_at", "views")
     )
     last = greatest_by_key(in_time, ["video_id", "age_hours"], ["observed_at"])
     return targets.join(last, ["video_id", "age_hours"], "left").drop("published_at")

@@ -19,3 +19,9 @@ def counter_or_zero(counter: ColumnOrName) -> Column:
 def wide_sum(counter: ColumnOrName) -> Column:
     """Sum counters for use in a ratio: a double that neither overflows nor depends on the order of the rows."""
     return F.sum(column(counter).cast("decimal(20,0)")).cast("double")
+
+
+def array_median(numbers: ColumnOrName) -> Column:
+    """The median of a short array without nulls, null if it is empty. Spark's own median takes no sliding window."""
+    lower, upper = (F.get(F.sort_array(numbers), ((F.size(numbers) - back) / 2).cast("int")) for back in (1, 0))
+    return lower / 2 + upper / 2

@@ -59,7 +59,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         topic.consumer_lag,
         recovery.recovered_messages,
         bronze.bronze_quality_report,
-        bronze.bronze_landing_gaps,
+        bronze.bronze_volume_drops,
         bronze.ingest_latency,
         bronze.out_of_order_arrivals,
         layers.silver_staleness,

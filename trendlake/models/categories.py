@@ -21,7 +21,11 @@ def _archived_titles(polls: DataFrame) -> DataFrame:
 
 
 def _classify(training: DataFrame, videos: DataFrame) -> DataFrame:
-    """Add the `predicted_category` of a naive Bayes model on the words of the title."""
+    """Add the `predicted_category` of a naive Bayes model on the words of the title.
+
+    The complement variant (Rennie et al., 2003) does not favour large categories, and is far more accurate than the
+    plain one while a category has few titles.
+    """
     if training.isEmpty():
         return videos.withColumn("predicted_category", F.lit(None).cast("string"))
     # The empty term is in every title. It keeps the vocabulary from being empty if no title has a letter.
@@ -30,7 +34,7 @@ def _classify(training: DataFrame, videos: DataFrame) -> DataFrame:
         stages=[
             StringIndexer(inputCol="training_category", outputCol="label", stringOrderType="alphabetAsc"),
             CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(),
+            NaiveBayes(modelType="complement", smoothing=0.5),
         ]
     ).fit(training.withColumn("terms", terms))
     labels, vectorizer, classifier = model.stages

@@ -4,10 +4,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.analytics.observations import observations, readings
+from trendlake.analytics.observations import observations, readings, views_on_days
 from trendlake.functions.times import HOUR, add_seconds, parse_published_at, seconds_between, utc_date
 from trendlake.models.clustering import with_cluster
-from trendlake.operators.joins import balanced_join
 from trendlake.operators.neighbours import nearest_neighbours
 from trendlake.sources.scratch import materialize
 
@@ -58,10 +57,10 @@ def early_curves(bronze: DataFrame) -> DataFrame:
 
     def gain(hours: int) -> Column:
         age = seconds_between("earliest", "observed_at")
-        return F.max(F.when(age <= hours * HOUR, F.col("viewcount"))) - F.max(F.when(age == 0, F.col("viewcount")))
+        return F.max(F.when(age <= hours * HOUR, F.col("views"))) - F.max(F.when(age == 0, F.col("views")))
 
     return (
-        balanced_join(observed, materialize(first_days.drop("latest")), ["video_id", "obs_date"])
+        views_on_days(observed, first_days.drop("latest"))
         .groupBy("video_id")
         .agg(*(F.try_divide(gain(hours), gain(_CURVE_HOURS)).alias(name) for name, hours in _SHARES.items()))
         .dropna()

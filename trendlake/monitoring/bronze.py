@@ -1,16 +1,18 @@
 """The health of Bronze: what lands in it, how late and in what order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import observations, with_observed_at
+from trendlake.functions.counters import array_median
 from trendlake.functions.times import (
     HOUR,
+    add_seconds,
     hour_bucket,
+    hours_between,
     parse_ingested_at,
     parse_published_at,
     seconds_between,
-    time_bucket,
     utc_date,
 )
 from trendlake.operators.ranking import order_statistics, percentile_position
@@ -83,11 +85,25 @@ def out_of_order_arrivals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def bronze_landing_gaps(bronze: DataFrame, min_gap_seconds: int = HOUR // 2) -> DataFrame:
-    """The periods longer than `min_gap_seconds` in which nothing landed: the stream was down, so backfill them."""
-    buckets = bronze.groupBy(time_bucket("processing_time", min_gap_seconds).alias("bucket")).agg(
-        F.min("processing_time").alias("next_landing"), F.max("processing_time").alias("last")
+def bronze_volume_drops(bronze: DataFrame, max_share: float = 0.25, lookback_hours: int = 24) -> DataFrame:
+    """The hours in which less than `max_share` of the usual number of rows landed. They call for a backfill.
+
+    Stragglers keep landing during an outage, so looking for silence would miss it. Usual is the median of the hours
+    before, and an hour without any row counts as 0.
+    """
+    # The windows run over one row per hour of the history.
+    in_order = Window.orderBy(F.unix_seconds("landed_hour"))
+    hours_to_next = F.coalesce(hours_between("landed_hour", F.lead("landed_hour").over(in_order)), F.lit(1))
+    return (
+        bronze.groupBy(hour_bucket("processing_time").alias("landed_hour"))
+        .count()
+        .withColumn("steps", F.sequence(F.lit(0), hours_to_next - 1))
+        .withColumn("step", F.explode("steps"))
+        .select(
+            add_seconds("landed_hour", F.col("step") * HOUR).alias("landed_hour"),
+            F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("row_count"),
+        )
+        .withColumn("recent", F.collect_list("row_count").over(in_order.rowsBetween(-lookback_hours, -1)))
+        .select("landed_hour", "row_count", array_median("recent").alias("usual_rows"))
+        .where(F.col("row_count") < F.col("usual_rows") * max_share)
     )
-    neighbours = with_running(buckets, [], ["bucket"], utc_date("bucket"), last_landing=earlier(F.max, "last"))
-    gap = seconds_between("last_landing", "next_landing")
-    return neighbours.where(gap > min_gap_seconds).select("last_landing", "next_landing", gap.alias("gap_seconds"))

@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of megabytes, for rows of a few ids and numbers.
+MAX_BROADCAST_ROWS = 1_000_000
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is small enough. A larger one is joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+def is_small(rows: DataFrame) -> bool:
+    """Count a narrow table to see whether it can be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if it `is_small`. A larger one is joined by shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import ColumnOrName, column
+from trendlake.sources.scratch import materialize
+
+_ROWS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -37,15 +40,21 @@ def later(combine: Callable[[str], Column], value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **aggregates: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None, **aggregates: Running
 ) -> DataFrame:
     """Add one column per aggregate. It is null where the key has no rows on that side.
 
     Args:
         keys: The columns that identify a sequence; none for a single sequence.
         order: The columns that order a sequence.
-        block: Cuts a sequence into pieces, such as days. It must never fall along `order`.
+        block: Cuts a sequence into pieces, such as days. It must never fall along `order`. Where nothing in the data
+            bounds the size of a piece, leave it out: the rows are then sorted and cut evenly, at one more shuffle.
     """
+    if block is None:
+        # Stored, because a retried task would draw other bounds for the sort and number the rows differently.
+        place = F.monotonically_increasing_id()
+        rows = materialize(rows.orderBy(*keys, *order).withColumn("_block", F.floor(place / _ROWS_PER_BLOCK)))
+        block = F.col("_block")
 
     def accumulated(partition: Sequence[str], leading: Sequence[Column], by: Sequence[str]) -> dict[str, Column]:
         frame = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)

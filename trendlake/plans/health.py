@@ -59,9 +59,9 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.reconcile_layers(export.messages, export.bronze, export.silver)
 
 
-def bronze_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods of over half an hour in which nothing landed in Bronze."""
-    return bronze.bronze_landing_gaps(Export(spark, folder).bronze)
+def bronze_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which less than a quarter of the usual number of rows landed in Bronze."""
+    return bronze.bronze_volume_drops(Export(spark, folder).bronze)
 
 
 def recovered_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,10 @@
+WITH landed AS (
+    SELECT date_trunc('hour', processing_time) AS landed_hour, count(*) AS landed_rows FROM {{bronze_rows}} GROUP BY ALL
+), hours AS (
+    SELECT unnest(generate_series(min(landed_hour), max(landed_hour), INTERVAL 1 HOUR)) AS landed_hour FROM landed
+)
+SELECT landed_hour, coalesce(landed_rows, 0) AS row_count,
+       median(coalesce(landed_rows, 0)::DOUBLE) OVER last_day AS usual_rows
+FROM hours LEFT JOIN landed USING (landed_hour)
+WINDOW last_day AS (ORDER BY landed_hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+QUALIFY row_count < usual_rows / 4

@@ -23,8 +23,8 @@ _ROW_IN_TASK = 2**33 - 1
 
 
 def offset_block(offset: str) -> Column:
-    """Cut a partition, which can be of any size, into runs of 65,536 offsets."""
-    return F.shiftright(offset, 16)
+    """Cut a partition, which can be of any size, into runs of 16,384 offsets."""
+    return F.shiftright(offset, 14)
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.analytics.observations import timed_rows
 from trendlake.functions.times import HOUR, add_seconds, time_bucket
-from trendlake.operators.joins import balanced_join
+from trendlake.operators.joins import balanced_join, broadcast_if_small
 from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import Lake
 from trendlake.sources.messages import decode_messages
@@ -57,7 +57,7 @@ def _fold(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 def _verdicts(ledger: DataFrame, changed: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The audit rows of the responses that were fetched in a second about which `changed` has news."""
-    seconds = changed.select("observed_at").distinct()
+    seconds = broadcast_if_small(changed.select("observed_at").distinct())
     concerned = balanced_join(ledger.where(F.col("video_id").isNotNull()), seconds, ["observed_at"], "left_semi")
     expectations = concerned.where(F.col("response_id").isNotNull()).select(*_SIGHTING, *_REQUEST).distinct()
     arrivals = _fold(concerned.where(F.col("response_id").isNull()), _SIGHTING)
