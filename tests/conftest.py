@@ -15,6 +15,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

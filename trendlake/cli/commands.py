@@ -104,7 +104,7 @@ def _daily(context: Context) -> None:
 
 def _end_to_end(context: Context) -> None:
     """Take API responses through a topic folder, Bronze and Silver to Gold."""
-    daily.responses_to_gold(context.responses.read(RESPONSE), context.lake, context.args.clock)
+    daily.responses_to_gold(context.responses.stream(RESPONSE), context.lake, context.args.clock)
 
 
 def _show(context: Context) -> None:

@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from trendlake.jobs.gold import refresh_gold
-from trendlake.jobs.publish import publish_responses
 from trendlake.jobs.silver import refresh_silver, refresh_silver_incrementally
 from trendlake.sources.lake import Lake
 from trendlake.sources.topics import FolderTopic
-from trendlake.streaming.ingest import ingest_bronze
+from trendlake.streaming.ingest import ingest_bronze, publish_response_stream
 
 _log = logging.getLogger(__name__)
 
@@ -48,8 +47,8 @@ def refresh_all(
 
 
 def responses_to_gold(responses: DataFrame, lake: Lake, clock: datetime | None = None) -> None:
-    """Take raw API responses through a topic folder, Bronze and Silver to Gold, all under the lake's base path."""
+    """Take a stream of raw API responses through a topic folder, Bronze and Silver to Gold, under one base path."""
     topic = FolderTopic(lake.spark, lake.path("topics", lake.dataset), lake.dataset)
-    publish_responses(responses, topic)
+    publish_response_stream(responses, topic, lake).awaitTermination()
     ingest_bronze(topic, lake, clock=clock).awaitTermination()
     refresh_all(lake, clock)

@@ -86,7 +86,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 def responses_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Take the raw API responses through every layer of an empty lake. Returns the hourly growth table."""
     lake = empty_lake(spark)
-    daily.responses_to_gold(Export(spark, folder).responses, lake)
+    daily.responses_to_gold(Export(spark, folder).stream("api_responses"), lake)
     return gold.read_gold(lake, "Hourly Growth")
 
 
