@@ -18,7 +18,8 @@ from trendlake.jobs.daily import refresh_all
 from trendlake.jobs.gold import merge_observed_growth, observed_growth_table, read_gold
 from trendlake.jobs.maintenance import compact_bronze, expire_bronze, expired_summary
 from trendlake.jobs.silver import catch_up_silver, refresh_silver, upsert_silver
-from trendlake.plans import ingestion, refinement
+from trendlake.plans.ingestion import runs as ingestion
+from trendlake.plans.refinement import runs as refinement
 from trendlake.plans.sql import statement
 
 ALPHA = {"title": "Alpha", "processing_time": at("02 11:00")}

@@ -20,7 +20,7 @@ from trendlake.models.forecast import forecast_views
 from trendlake.models.likes import estimate_hidden_likes
 from trendlake.models.retention import predict_still_trending
 from trendlake.models.topics import NO_TOPIC, title_topics
-from trendlake.plans import estimates
+from trendlake.plans.estimates import runs as estimates
 from trendlake.plans.sql import statement
 from trendlake.sources.export import Export
 

@@ -52,12 +52,12 @@ def feed(parts, deliver, start):
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
-        (videos.maintain_hourly_views, videos.hourly_views_table, "hourly_view_statistics"),
-        (videos.maintain_milestones, videos.milestones_table, "view_milestones"),
-        (videos.maintain_leaderboard, videos.leaderboard_table, "hourly_leaderboard"),
+        (videos.maintain_hourly_views, videos.hourly_views_table, "stream_hourly_views"),
+        (videos.maintain_milestones, videos.milestones_table, "stream_view_milestones"),
+        (videos.maintain_leaderboard, videos.leaderboard_table, "stream_leaderboard"),
         (videos.maintain_spells, videos.spells_table, "trending_spells"),
-        (channels.maintain_channel_performance, channels.channel_performance_table, "live_channel_performance"),
-        (channels.maintain_channel_activity, channels.channel_activity_table, "channel_activity"),
+        (channels.maintain_channel_performance, channels.channel_performance_table, "stream_channel_performance"),
+        (channels.maintain_channel_activity, channels.channel_activity_table, "stream_channel_activity"),
     ],
 )
 def test_tables_from_the_bronze_stream(spark, odd_export, lake, job, table, expected):
@@ -71,8 +71,8 @@ def test_tables_from_the_bronze_stream(spark, odd_export, lake, job, table, expe
     ("job", "table", "expected"),
     [
         (ingest.ingest_bronze, lambda lake: lake.bronze, "message_fields"),
-        (ingest.dedup_messages, ingest.unique_messages_table, "unique_messages"),
-        (videos.upsert_current_videos, videos.current_videos_table, "current_videos"),
+        (ingest.dedup_messages, ingest.unique_messages_table, "stream_dedup_messages"),
+        (videos.upsert_current_videos, videos.current_videos_table, "stream_silver_upsert"),
     ],
 )
 def test_tables_from_the_topic(spark, odd_export, lake, topic, job, table, expected):
@@ -84,7 +84,7 @@ def test_new_videos(spark, odd_export, lake, topic):
     export = Export(spark, odd_export)
     parts = instalments(spark, odd_export, "topic_messages")
     feed(parts, topic.mirror, lambda: videos.announce_new_videos(topic, [export.bronze, export.silver], lake))
-    assert_matches_sql(videos.new_videos_table(lake).read(), odd_export, statement("new_videos"))
+    assert_matches_sql(videos.new_videos_table(lake).read(), odd_export, statement("stream_new_videos"))
 
 
 def test_every_message_is_either_timely_or_late(spark, odd_export, lake, topic):
@@ -92,7 +92,7 @@ def test_every_message_is_either_timely_or_late(spark, odd_export, lake, topic):
     feed(parts, topic.mirror, lambda: ingest.divert_late_messages(topic, lake))
     late, timely = ingest.late_messages_table(lake).read(), ingest.timely_messages_table(lake).read()
     verdicts = late.select(*POSITION_COLUMNS, "observed_at", "seconds_behind")
-    assert_matches_sql(verdicts, odd_export, statement("late_messages"))
+    assert_matches_sql(verdicts, odd_export, statement("stream_late_messages"))
     both = timely.select(*MESSAGE_COLUMNS).union(late.select(*MESSAGE_COLUMNS))
     assert_matches_sql(both, odd_export, statement("message_fields"))
 
@@ -106,7 +106,7 @@ def test_either_side_of_the_audit_may_come_first(spark, odd_export, lake, topic)
 
     parts = zip(instalments(spark, odd_export, "api_responses"), instalments(spark, odd_export, "topic_messages"))
     feed(parts, deliver, lambda: audit.audit_deliveries(responses.stream(RESPONSE), topic, lake))
-    assert_matches_sql(audit.delivery_audit_table(lake).read(), odd_export, statement("delivery_audit"))
+    assert_matches_sql(audit.delivery_audit_table(lake).read(), odd_export, statement("stream_delivery_audit"))
 
 
 def test_streamed_responses_are_published_once(spark, odd_export, lake, topic):

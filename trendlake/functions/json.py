@@ -8,8 +8,8 @@ from trendlake.schemas import MESSAGE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A JSON string up to its closing quote.
-_OPEN_STRING = r'("(?:[^"\\]++|\\.)*+)'
+# A JSON string and its closing quote. A cut-off one matches too, so that no text is scanned twice.
+_STRING = r'("(?:[^"\\]++|\\.)*+)("?)'
 
 
 def encode_json(*fields: ColumnOrName) -> Column:
@@ -57,7 +57,7 @@ def object_shape(text: ColumnOrName) -> Column:
 
     Spark reads both 12 and "12" into a string as 12. To tell them apart, every string first gets a trailing space.
     """
-    marked = F.regexp_replace(text, _OPEN_STRING + '"', '$1 "')
+    marked = F.regexp_replace(text, _STRING, "$1 $2")
 
     def describe(field: Column) -> Column:
         key = F.left(field["key"], F.length(field["key"]) - 1)

@@ -2,5 +2,5 @@
 
 An export is read-only (see `trendlake.sources.export`), so a run that stores tables gets a lake of its own in
 scratch space and returns what it reads back from there. That makes these runs a safe way to try a job on real data.
-The `sql` folder states what they return in DuckDB's SQL, and the tests compare the two.
+The `.sql` files beside the runs state what they return, and the tests compare the two.
 """

@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.plans import channels, charts, estimates, health, ingestion, refinement, steps, streams, videos
+from trendlake.plans.channels import runs as channels
+from trendlake.plans.charts import runs as charts
+from trendlake.plans.estimates import runs as estimates
+from trendlake.plans.health import runs as health
+from trendlake.plans.ingestion import runs as ingestion
+from trendlake.plans.refinement import runs as refinement
+from trendlake.plans.steps import runs as steps
+from trendlake.plans.streams import runs as streams
+from trendlake.plans.videos import runs as videos
 
 Run = Callable[[SparkSession, str], DataFrame]
 

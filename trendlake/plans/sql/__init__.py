@@ -1,19 +1,20 @@
 """What the runs return, stated in DuckDB's SQL over views that are named like the export's tables.
 
-The statements are written for plainness, not for scale, so that they check the Spark code by another route.
+Each statement lies beside its run; this folder holds the subqueries that they share. They are written for plainness,
+not for scale, so that they check the Spark code by another route.
 """
 
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 
-# A run's statement has the run's name, except where it is shared or is named after the table that a stream keeps.
-_STATEMENT_OF_RUN = {
+# A run's statement has the run's name, except where several share one.
+_SHARED_STATEMENTS = {
     "append_evolving": "bronze_schema_evolution",
     "append_stream": "bronze_rows",
     "create_if_absent": "silver_rows",
     "decode_utf8": "message_texts",
-    "expand_struct": "item_snippets",
     "flatten_items": "item_messages",
     "overwrite_table": "channel_performance",
     "publish_messages": "item_messages",
@@ -23,28 +24,24 @@ _STATEMENT_OF_RUN = {
     "resume_stream": "message_texts",
     "scan_api_items": "item_texts",
     "scan_table": "bronze_rows",
-    "stream_channel_activity": "channel_activity",
-    "stream_channel_performance": "live_channel_performance",
-    "stream_dedup_messages": "unique_messages",
-    "stream_delivery_audit": "delivery_audit",
-    "stream_hourly_views": "hourly_view_statistics",
-    "stream_late_messages": "late_messages",
-    "stream_leaderboard": "hourly_leaderboard",
     "stream_messages": "message_texts",
-    "stream_new_videos": "new_videos",
-    "stream_silver_upsert": "current_videos",
     "stream_trending_spells": "trending_spells",
-    "stream_view_milestones": "view_milestones",
 }
 
 
+@cache
+def _texts() -> dict[str, str]:
+    folders = (entry for entry in resources.files("trendlake.plans").iterdir() if entry.is_dir())
+    files = (file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, with every `{{other}}` replaced by that statement as a subquery."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", _texts()[name])
 
 
 def statement_for(run: Callable) -> str | None:
     """The statement of what a run returns, or None if its result is not fixed or SQL cannot state it."""
-    name = _STATEMENT_OF_RUN.get(run.__name__, run.__name__)
-    return statement(name) if resources.files(__name__).joinpath(f"{name}.sql").is_file() else None
+    name = _SHARED_STATEMENTS.get(run.__name__, run.__name__)
+    return statement(name) if name in _texts() else None

@@ -7,6 +7,7 @@ needs a file system with atomic renames, as streaming checkpoints do. Nothing ma
 job overwrites it. Where that is too weak, use `DeltaTable`.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -19,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.sources import files
 
-_NUMBERED = re.compile(r"(batch|snapshot)=(\d+)")
+_log = logging.getLogger(__name__)
+
+_BATCH = re.compile(r"batch=(\d{10})-.+")
+_SNAPSHOT = re.compile(r"snapshot=(\d{10})")
 
 # Keeps a stream that has fallen behind from taking its whole backlog as one micro-batch.
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -38,7 +42,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _number(name: str) -> int:
-    numbered = _NUMBERED.match(name)
+    """The number of the write that made a folder, 0 for what another tool wrote."""
+    numbered = _BATCH.fullmatch(name) or _SNAPSHOT.fullmatch(name)
     return int(numbered[2]) if numbered else 0
 
 
@@ -65,7 +70,7 @@ class Table:
             return reader.options(**options).parquet(*(f"{self.path}/{name}" for name in names))
 
         current = self.current_folders()
-        snapshot, batches = ([name for name in current if name.startswith(kind)] for kind in ("snapshot=", "batch="))
+        snapshot, batches = (list(filter(kind.fullmatch, current)) for kind in (_SNAPSHOT, _BATCH))
         if not snapshot and not batches:
             return load([""])
         parts = [load(names) for names in (snapshot, batches) if names]
@@ -75,6 +80,8 @@ class Table:
 
     def stream(self, schema: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The appended rows as a stream. Overwrites are not followed, as they would deliver old rows again."""
+        if not files.exists(self.spark, self.path):
+            _log.warning("Streaming from %s, which does not exist yet", self.path)
         if files.is_file(self.spark, self.path):
             # Spark only streams a single file if it is named by a pattern.
             pattern = f"{self.path[:-1]}[{self.path[-1]}]"
@@ -85,9 +92,8 @@ class Table:
 
     def append(self, rows: DataFrame, once: WriteId | None = None) -> bool:
         """Add rows, which may bring new columns. Returns False if the write named `once` had already landed."""
-        names = self._names()
         label = f"{quote(once.writer, safe='')}-{once.sequence}" if once else uuid.uuid4().hex
-        if any(name.partition("-")[2] == label for name in names):
+        if any(name.partition("-")[2] == label for name in self._names()):
             return False
         self._write_folder(rows, f"batch={self.version() + 1:010d}-{label}")
         return True
@@ -107,7 +113,7 @@ class Table:
     def current_folders(self) -> list[str]:
         """The names under `path` that hold the current rows. The others can be archived once no job reads them."""
         names = self._names()
-        newest = max((_number(name) for name in names if name.startswith("snapshot=")), default=0)
+        newest = max(map(_number, filter(_SNAPSHOT.fullmatch, names)), default=0)
         return sorted((name for name in names if _number(name) >= newest), key=_number)
 
     def _names(self) -> list[str]:
