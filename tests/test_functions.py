@@ -93,6 +93,7 @@ def test_only_one_complete_object_is_a_message(check):
         *(whole + tail for tail in (b"x", b"}", b"]", b",", b",null", whole, b"," + whole + b"]")),
         *(None, b"null", b"7", b'""', b"[" + whole + b"]", b'{"title": "\xff"}', b"{'title': 'a'}", b'{"a": NaN}'),
         *(b'{"title": "a",}', b'{"title": "a\tb"}', b'{"title": "\\x"}', b'{"viewCount": 01}'),
+        *(b'{"title": "a\n, "video_id": "b"}', b'{"title": {]}, "video_id": "b"}'),
     ]
     check(parse_message, "BINARY", dict.fromkeys(broken))
 

@@ -11,6 +11,7 @@ from trendlake.operators.dedup import dedup_by_key
 from trendlake.operators.joins import balanced_join
 from trendlake.operators.ranking import exact_median, top_k_per_group
 from trendlake.operators.running import Running, earlier, later, with_running
+from trendlake.operators.totals import ensure_grand_total
 from trendlake.sources.responses import poll_items
 
 _SLOT_FIELDS = {
@@ -125,7 +126,8 @@ def category_share(polls: DataFrame) -> DataFrame:
         F.count_distinct("video_id").alias("videos"),
         F.count_distinct("channel_id").alias("channels"),
     )
-    return totals.withColumn("slot_share", F.col("slots") / F.max("slots").over(Window.partitionBy("poll_date")))
+    shares = totals.withColumn("slot_share", F.col("slots") / F.max("slots").over(Window.partitionBy("poll_date")))
+    return ensure_grand_total(shares, ["poll_date", "category"], slots=0, videos=0, channels=0, slot_share=1.0)
 
 
 def category_top_tags(polls: DataFrame, k: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ from trendlake.functions.counters import wide_sum
 from trendlake.functions.times import HOUR, hour_bucket, second_of_day, utc_date
 from trendlake.operators.dedup import greatest_by_key
 from trendlake.operators.ranking import exact_median, top_k
+from trendlake.operators.totals import ensure_grand_total
 
 
 def channel_performance(silver: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def publish_slot_performance(silver: DataFrame) -> DataFrame:
         F.explode(F.array(hour, F.lit(None))).alias("publish_hour"),
         "viewcount",
     )
-    return exact_median(slots, ["publish_weekday", "publish_hour"], "viewcount").withColumnsRenamed(
+    keys = ["publish_weekday", "publish_hour"]
+    return ensure_grand_total(exact_median(slots, keys, "viewcount"), keys, size=0).withColumnsRenamed(
         {"size": "videos", "mean": "avg_views", "median": "median_views"}
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.columns import ColumnOrName, column, with_value
 from trendlake.schemas import MESSAGE
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 # A JSON string and its closing quote. A cut-off one matches too, so that no text is scanned twice.
 _STRING = r'("(?:[^"\\]++|\\.)*+)("?)'
@@ -26,11 +26,19 @@ def parse_object(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one JSON object into a struct or map type. Anything else gives null.
 
     `from_json` alone ignores whatever follows the object, and its result for broken text looks like that for `{}`.
-    Parsing `[<text>,null]` tells these apart in the same pass: the closing null is only reached in second place if
-    the text was a single, complete value.
+    Parsing the list `[<text>,null]` tells these apart in the same pass: its null is only found in second place if the
+    text was a single, complete value.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{data_type}>", _STANDARD_JSON)
-    return with_value(values, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
+    wrapped = F.concat(F.lit('{"list":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"list ARRAY<{data_type}>, faulty STRING", _STRICT_JSON)
+
+    def only_object(result: Column) -> Column:
+        values, faulty = result["list"], result["faulty"]
+        # Spark skips a value of the wrong type, but also some with broken syntax. A second look tells which it was.
+        well_formed = faulty.isNull() | F.try_parse_json(faulty).isNotNull()
+        return F.when((F.size(values) == 2) & F.get(values, 1).isNull() & well_formed, F.get(values, 0))
+
+    return with_value(parsed, only_object)
 
 
 def parse_message(value: ColumnOrName, schema: str = MESSAGE) -> Column:

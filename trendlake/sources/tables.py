@@ -44,7 +44,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def _number(name: str) -> int:
     """The number of the write that made a folder, 0 for what another tool wrote."""
     numbered = _BATCH.fullmatch(name) or _SNAPSHOT.fullmatch(name)
-    return int(numbered[2]) if numbered else 0
+    return int(numbered[1]) if numbered else 0
 
 
 @dataclass(frozen=True)
