@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at
+from tests.building import at, frame
 from trendlake.analytics import charts, gold, growth, silver
 from trendlake.jobs.registry import REPORTS
 from trendlake.operators.joins import balanced_join
@@ -14,6 +14,7 @@ from trendlake.operators.running import earlier, with_running
 from trendlake.sources import files
 from trendlake.sources.export import Export
 from trendlake.sources.messages import decode_messages
+from trendlake.sources.topics import start_from_offsets
 
 INPUTS = {"bronze", "silver", "polls", "responses", "messages", "commits"}
 
@@ -72,6 +73,12 @@ def test_time_travel_filters_in_the_scan(export):
     assert "LessThanOrEqual(ingested_at,2024-03-08 00:00:00)" in plan
 
 
+def test_saved_positions_filter_in_the_scan(spark, export):
+    positions = frame(spark, [(7, 500)], "msg_partition BIGINT, next_offset BIGINT")
+    plan = plan_of(start_from_offsets(export.messages, positions))
+    assert "Or(Not(EqualTo(msg_partition,7)),GreaterThanOrEqual(msg_offset,500))" in plan
+
+
 def test_filters_do_not_repeat_parsing(export):
     assert plan_of(decode_messages(export.messages).dropna()).count("from_json") == 1
     assert plan_of(growth.hourly_view_delta(export.bronze)).count("RLIKE") == 1

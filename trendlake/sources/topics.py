@@ -3,6 +3,8 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ from trendlake.sources.tables import DEFAULT_BATCH_BYTES, Table, WriteId
 # Where a stream begins on its first start. A mapping gives the first offset to read in each partition.
 StartOffsets = Literal["earliest", "latest"] | Mapping[int, int]
 
+_MAX_FILTERED_PARTITIONS = 64
+# The `msg_timestamp_type` of a time that the topic, not the sender, has set.
 _APPEND_TIME = 1
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -43,9 +47,16 @@ def _with_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def start_from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after their partition's `next_offset`. Partitions without a position are kept whole."""
-    unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return _with_positions(messages, positions).where(unread).drop("next_offset")
+    """The messages at or after their partition's `next_offset`. Partitions without a position are kept whole.
+
+    A few positions become a filter, which lets the scan skip the files that have been read. More of them are joined.
+    """
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    few = positions.select("msg_partition", "next_offset").take(_MAX_FILTERED_PARTITIONS + 1)
+    if len(few) <= _MAX_FILTERED_PARTITIONS:
+        unread = ((partition != number) | (offset >= next_offset) for number, next_offset in few)
+        return messages.where(reduce(and_, unread, F.lit(True)))
+    return _with_positions(messages, positions).where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
 
 
 @dataclass(frozen=True)
