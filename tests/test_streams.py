@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched and wherever they are stopped."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -80,6 +81,16 @@ def test_tables_from_the_topic(spark, odd_export, lake, topic, job, table, expec
     assert_matches_sql(table(lake).read().drop("processing_time"), odd_export, statement(expected))
 
 
+def test_a_backlog_is_cut_into_batches_and_compacted_on_the_way(spark, odd_export, lake, monkeypatch):
+    table = replace(videos.spells_table(lake), compact_after=2)
+    monkeypatch.setattr(videos, "spells_table", lambda _: table)
+    lake.bronze.append(Export(spark, odd_export).bronze.repartition(4))
+    query = videos.maintain_spells(lake.bronze.stream(BRONZE, batch_bytes=1), lake)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 3 and len(table.changes.current_folders()) == 2
+    assert_matches_sql(table.read(), odd_export, statement("trending_spells"))
+
+
 def test_new_videos(spark, odd_export, lake, topic):
     export = Export(spark, odd_export)
     parts = instalments(spark, odd_export, "topic_messages")

@@ -125,14 +125,14 @@ def test_only_unambiguous_faults_are_repaired(spark):
 class TestKafka:
     """What is asked of Spark's Kafka connector. The connector itself is replaced, as no broker is at hand."""
 
-    SERVERS = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    CONNECTION = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
     RECORD = """
         key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT
     """
 
     @pytest.fixture
     def kafka(self, spark):
-        return open_topic(spark, "kafka://broker.invalid:9092", "charts")
+        return open_topic(spark, "kafka://broker.invalid:9092?kafka.security.protocol=SSL", "charts")
 
     @staticmethod
     def recording_options(builder):
@@ -150,7 +150,8 @@ class TestKafka:
         records = frame(spark, [(None, b"{}", "charts", 2, 7, at("02 10:00"), 1)], self.RECORD)
         with self.recording_options(reader) as options, patch.object(reader, "load", return_value=records):
             messages = read(kafka)
-        assert options.call_args.kwargs == {**self.SERVERS, "subscribe": "charts", "startingOffsets": offsets}
+        reading = {"subscribe": "charts", "startingOffsets": offsets, "maxRecordsPerPartition": "2000000"}
+        assert options.call_args.kwargs == {**self.CONNECTION, **reading}
         expected = envelopes(spark, [b"{}"], partition=2, first=7)
         assert (messages.dtypes, records_of(messages)) == (expected.dtypes, records_of(expected))
 
@@ -161,5 +162,5 @@ class TestKafka:
         ):
             kafka.publish(envelopes(spark, [b"{}"]))
         sent = save.call_args.args[0]._df
-        assert options.call_args.kwargs == {**self.SERVERS, "topic": "charts"}
+        assert options.call_args.kwargs == {**self.CONNECTION, "topic": "charts"}
         assert (sent.columns, rows_of(sent)) == (["value"], [(b"{}",)])

@@ -41,8 +41,8 @@ _OPTIONS = {
     "--base": dict(required=True, help="base path of the lake"),
     "--dataset": dict(default="videos", help="name of the Bronze and Silver tables (default: videos)"),
     "--format": dict(choices=TABLE_FORMATS, default="parquet", help="table format (default: parquet)"),
-    "--source": dict(help="kafka://host:port, or a folder that holds the topic"),
-    "--topic": dict(default="videos", help="name of the topic (default: videos)"),
+    "--source": dict(help="kafka://host:port[?option=value], or a folder that holds the topic"),
+    "--topic": dict(help="name of the topic; a folder that holds only one needs none"),
     "--responses": dict(help="Parquet table of raw API responses"),
     "--polls": dict(help="Parquet table of nested polls"),
     "--clock": dict(type=datetime.fromisoformat, help="time of the run, in UTC (default: now)"),

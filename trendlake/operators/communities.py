@@ -44,6 +44,7 @@ def _singletons(edges: DataFrame) -> DataFrame:
 
 
 def _assess(edges: DataFrame, members: DataFrame, total_weight: float) -> _Assessment:
+    """Weigh, for every node, staying against joining each community that it has an edge to."""
     staying = members.select(F.col("node").alias("src"), F.col("community").alias("dst"), F.lit(0).alias("weight"))
     options = _add_weights(_relabel(edges, "dst", members).unionByName(staying)).toDF("node", "option", "weight")
     volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
+from pathlib import PurePosixPath
 from typing import Literal
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def start_from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a folder. With a `name`, only that topic's messages are read."""
+    """Messages in a folder. With a `name`, topics can share the folder; without, all of it is one topic."""
 
     spark: SparkSession
     path: str
@@ -87,9 +89,7 @@ class FolderTopic:
 
     def mirror(self, messages: DataFrame, once: WriteId | None = None) -> None:
         """Append messages that already have their envelopes, such as those read from another topic."""
-        if self.name is None:
-            raise ValueError("Writing to a topic folder needs a topic name")
-        self._table.append(messages.withColumn("topic", F.lit(self.name)), once)
+        self._table.append(messages.withColumn("topic", F.lit(self.name or PurePosixPath(self.path).name)), once)
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -142,15 +142,19 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._reader_options("earliest")
         return self._envelopes(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, checkpoint: str, start: StartOffsets = "earliest", in_order: bool = False) -> DataFrame:
         """The messages as a stream, always in order. The connector saves `start`, and wants every partition in it."""
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
-        options = self._options(subscribe=self.name, startingOffsets=offsets)
+        options = self._reader_options(offsets)
         return self._envelopes(self.spark.readStream.format("kafka").options(**options).load())
 
+    def _reader_options(self, offsets: str) -> dict[str, str]:
+        # Without a limit the connector reads each partition, however large, in one task.
+        return self._options(subscribe=self.name, startingOffsets=offsets, maxRecordsPerPartition="2000000")
+
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **specific, **self.options}
 
@@ -170,8 +174,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, location: str, name: str) -> Topic:
-    """The topic `name` at `kafka://host:port[,host:port]`, or in the folder at any other location."""
-    if location.startswith("kafka://"):
-        return KafkaTopic(spark, location.removeprefix("kafka://"), name)
-    return FolderTopic(spark, location, name)
+def open_topic(spark: SparkSession, location: str, name: str | None = None) -> Topic:
+    """The topic at `kafka://host:port[,host:port][?option=value&...]`, or in the folder at any other location."""
+    if not location.startswith("kafka://"):
+        return FolderTopic(spark, location, name)
+    if name is None:
+        raise ValueError("A Kafka source needs a topic name")
+    servers, _, options = location.removeprefix("kafka://").partition("?")
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
