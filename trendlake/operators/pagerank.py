@@ -11,7 +11,7 @@ _EDGES_PER_SHARD = 5_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _shards() -> Column:
+def _shard_count() -> Column:
     return F.ceil(F.col("neighbours") / _EDGES_PER_SHARD)
 
 
@@ -19,15 +19,26 @@ def _degree() -> tuple[Column, Column]:
     return F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
 
 
-def _pass_scores(scores: DataFrame, sharded_edges: DataFrame, base: float, damping: float) -> DataFrame:
+def _edge_shards(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """One row of `links` per node and shard. They stay where they are, and only the scores travel."""
+    return (
+        balanced_join(edges, degrees.withColumnRenamed("node", "src"), ["src"])
+        .withColumn("shard", F.pmod(F.xxhash64("dst"), _shard_count()))
+        .repartition("src", "shard")
+        .groupBy("src", "shard")
+        .agg(F.collect_list(F.struct(F.col("dst").alias("node"), "weight")).alias("links"))
+    )
+
+
+def _pass_scores(scores: DataFrame, shards: DataFrame, base: float, damping: float) -> DataFrame:
     offers = scores.select(
         F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0), _shards() - 1)).alias("shard"),
+        F.explode(F.sequence(F.lit(0), _shard_count() - 1)).alias("shard"),
         (F.col("score") / F.col("strength")).alias("per_weight"),
     )
     score = base + damping * F.sum(F.col("per_weight") * F.col("weight"))
-    received = sharded_edges.join(offers, ["src", "shard"]).groupBy(F.col("dst").alias("node"))
-    return received.agg(*_degree(), score.alias("score"))
+    received = shards.join(offers, ["src", "shard"]).select("per_weight", F.inline("links"))
+    return received.groupBy("node").agg(*_degree(), score.alias("score"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -43,23 +54,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         isolated=F.count_if(F.col("neighbours") == 0),
     )
     uniform = 1 / max(counts["nodes"], 1)
-    sharded_edges = (
-        balanced_join(edges, degrees.withColumnRenamed("node", "src"), ["src"])
-        .select("src", "dst", "weight", F.pmod(F.xxhash64("dst"), _shards()).alias("shard"))
-        .repartition("src", "shard")
-        .sortWithinPartitions("src", "shard")
-        .persist()
-    )
+    shards = _edge_shards(edges, degrees).persist()
     try:
         # Isolated nodes share their score with everyone and all have the same, so one number tracks them.
         base = uniform
         scores = degrees.where(F.col("neighbours") > 0).withColumn("score", F.lit(uniform))
         for iteration in range(1, iterations + 1):
             base = (1 - damping + damping * base * counts["isolated"]) * uniform
-            scores = _pass_scores(scores, sharded_edges, base, damping)
+            scores = _pass_scores(scores, shards, base, damping)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
-        sharded_edges.unpersist()
+        shards.unpersist()
     isolated = degrees.where(F.col("neighbours") == 0).withColumn("score", F.lit(base))
     return scores.unionByName(isolated).drop("strength")
