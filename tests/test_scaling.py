@@ -66,6 +66,9 @@ def test_scans_read_only_what_they_need(export):
     assert "array<struct<id:string,snippet:struct<channelid:string,categoryid:string>>>" in plan_of(
         charts.category_share(export.polls)
     )
+    assert "array<struct<id:string,statistics:struct<viewcount:string>>>" in plan_of(
+        charts.chart_position_growth(export.polls)
+    )
 
 
 def test_time_travel_filters_in_the_scan(export):

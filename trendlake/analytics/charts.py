@@ -12,7 +12,6 @@ from trendlake.operators.joins import balanced_join
 from trendlake.operators.ranking import exact_median, top_k_per_group
 from trendlake.operators.running import Running, earlier, later, with_running
 from trendlake.operators.totals import ensure_grand_total
-from trendlake.sources.responses import poll_items
 
 _SLOT_FIELDS = {
     "video_id": "id",
@@ -21,13 +20,18 @@ _SLOT_FIELDS = {
     "channel_id": "snippet.channelid",
     "category": "snippet.categoryid",
     "tags": "snippet.tags",
+    "viewcount": "statistics.viewcount",
 }
 
 
 def chart_slots(polls: DataFrame, *fields: str) -> DataFrame:
-    """One row per listed item that has a `video_id`, with the named fields. Only those are read from storage."""
+    """The listed items that have a `video_id`, with their `chart_position` and the named fields.
+
+    Only those fields are read from storage. Exploding whole items would read titles and tags every time.
+    """
     lists = (F.col(f"chart_items.{_SLOT_FIELDS[name]}").alias(name) for name in ("video_id", *fields))
-    slots = polls.select("chart_id", "fetched_at", F.inline(F.arrays_zip(*lists)))
+    items = polls.select("chart_id", "fetched_at", F.posexplode(F.arrays_zip(*lists)).alias("index", "item"))
+    slots = items.select("chart_id", "fetched_at", (F.col("index") + 1).alias("chart_position"), "item.*")
     return slots.where(F.col("video_id").isNotNull())
 
 
@@ -96,15 +100,11 @@ def chart_spread(polls: DataFrame) -> DataFrame:
 
 def chart_position_growth(polls: DataFrame) -> DataFrame:
     """By a video's best position on any chart in one hour: the median share by which its views grew in the next."""
-    items = poll_items(polls).select(
-        F.col("item.id").alias("video_id"),
-        hour_bucket("fetched_at").alias("hour"),
-        "chart_position",
-        cast_counter("item.statistics.viewcount").alias("views"),
-    )
     hours = (
-        items.where(F.col("video_id").isNotNull() & (F.col("views") > 0))
-        .groupBy("video_id", "hour")
+        chart_slots(polls, "viewcount")
+        .withColumn("views", cast_counter("viewcount"))
+        .where(F.col("views") > 0)
+        .groupBy("video_id", hour_bucket("fetched_at").alias("hour"))
         .agg(F.min("chart_position").alias("chart_position"), F.max("views").alias("views"))
         .withColumn("growth", F.max("views").over(video_hours_between(1, 1)) / F.col("views") - 1)
     )

@@ -69,7 +69,8 @@ def process_stream(
     """Hand each micro-batch, after `reduce_batch`, to a function that may read it often and join it with tables.
 
     The batch is computed once and read back in the caller's session. There its size is known, and adaptive execution,
-    which Spark turns off inside stateful streams, can split skewed joins.
+    which Spark turns off inside stateful streams, can split skewed joins. Spark cannot see which columns
+    `reduce_batch` uses, so `stream` should have no others.
     """
 
     def write_batch(batch: DataFrame, once: WriteId) -> None:

@@ -145,7 +145,7 @@ def maintain_leaderboard(bronze: DataFrame, lake: Lake, every: str | None = None
         leaders = table.read(matching=challengers.select("hour"))
         table.merge(_hourly_leaders(leaders.unionByName(challengers), k), once=once)
 
-    rows = observations(bronze).select("*", observed_hour())
+    rows = observations(bronze).select(observed_hour(), "video_id", "title", "viewcount", "likecount")
     checkpoint = lake.checkpoint("hourly_leaderboard")
     return process_stream(rows, rerank, checkpoint, every, reduce_batch=lambda batch: _hourly_leaders(batch, k))
 
@@ -169,5 +169,5 @@ def maintain_spells(bronze: DataFrame, lake: Lake, every: str | None = None) ->
         spells = merge_spells(stored.unionByName(pieces))
         table.merge(missing_rows(spells, stored), deletes=unmatched_rows(stored, spells, table.keys), once=once)
 
-    checkpoint = lake.checkpoint("trending_spells")
-    return process_stream(observations(bronze), extend, checkpoint, every, reduce_batch=spell_pieces)
+    rows = observations(bronze).select("video_id", "observed_at", "viewcount")
+    return process_stream(rows, extend, lake.checkpoint("trending_spells"), every, reduce_batch=spell_pieces)
