@@ -35,7 +35,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-7)
+        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-10)
     return found == expected
 
 

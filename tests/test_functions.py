@@ -102,7 +102,7 @@ _TEXT = st.none() | st.text()
 _COUNTER = st.none() | st.integers(-(2**63), 2**63 - 1)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(rows=st.lists(st.tuples(_TEXT, _TEXT, _TEXT, _TEXT, _COUNTER, _COUNTER, _TEXT), min_size=10))
 def test_messages_survive_the_round_trip(spark, rows):
     values = [value for (value,) in rows_of(encode_messages(frame(spark, rows, MESSAGE.lower())))]

@@ -26,6 +26,16 @@ def shared_polls(line_ups):
     return names, weights
 
 
+def plain_centrality(line_ups):
+    """Each channel with its number of neighbours and its PageRank, by matrix products."""
+    names, weights = shared_polls(line_ups)
+    split = np.where(weights.any(axis=1, keepdims=True), weights, 1)
+    scores = np.full(len(names), 1 / len(names))
+    for _ in range(20):
+        scores = 0.15 / len(names) + 0.85 * scores @ (split / split.sum(axis=1, keepdims=True))
+    return zip(names, (weights > 0).sum(axis=1).tolist(), scores.tolist())
+
+
 def test_components_of_a_random_graph(spark):
     random = Random(1)
     edges = [(random.randrange(400), random.randrange(400)) for _ in range(260)] + [(7, 7), (1, 2), (2, 1)]
@@ -50,13 +60,13 @@ def test_centrality_with_a_sharded_hub_and_isolated_channels(spark, monkeypatch)
     random = Random(2)
     line_ups = [["hub", None, *(f"c{random.randrange(30)}" for _ in range(3))] for _ in range(40)]
     line_ups += [["alone", "alone"], ["apart"], [], ["left", "right"], ["left", "right"]]
-    names, weights = shared_polls(line_ups)
-    split = np.where(weights.any(axis=1, keepdims=True), weights, 1)
-    scores = np.full(len(names), 1 / len(names))
-    for _ in range(20):
-        scores = 0.15 / len(names) + 0.85 * scores @ (split / split.sum(axis=1, keepdims=True))
-    expected = zip(names, (weights > 0).sum(axis=1).tolist(), scores.tolist())
-    assert_rows(channel_centrality(poll_frame(spark, line_ups)), expected)
+    assert_rows(channel_centrality(poll_frame(spark, line_ups)), plain_centrality(line_ups))
+
+
+def test_centrality_of_the_sample(spark, sample_export):
+    polls = Export(spark, sample_export).polls
+    line_ups = [line_up for (line_up,) in rows_of(polls.select("chart_items.snippet.channelid"))]
+    assert_rows(channel_centrality(polls), plain_centrality(line_ups))
 
 
 def test_a_hub_does_not_merge_planted_communities(spark):

@@ -37,17 +37,25 @@ def large_sample(spark, data_dir):
     return Export(spark, f"{data_dir}/sf0.1")
 
 
+@pytest.mark.parametrize("export", ["odd_export", "sample_export"])
+@pytest.mark.parametrize(
+    ("run", "cases"),
+    [
+        (estimates.forecast_views, "forecast_cases"),
+        (estimates.predict_still_trending, "still_trending_cases"),
+        (estimates.estimate_hidden_likes, "hidden_like_cases"),
+        (estimates.classify_video_category, "category_cases"),
+    ],
+)
+def test_models_score_exactly_their_cases(spark, request, export, run, cases):
+    folder = request.getfixturevalue(export)
+    scored = run(spark, folder)
+    *facts, score = scored.columns
+    assert assert_matches_sql(scored.where(F.col(score).isNotNull()).select(facts), folder, statement(cases)) > 0
+
+
 def test_forecasts_beat_no_change_and_ignore_the_future(sample):
     forecasts = records_of(forecast_views(sample.bronze, CUTOFF))
-    cases = f"""
-        WITH hours AS ({statement("hourly_views")})
-        SELECT this.video_id, this.hour, this.views, ahead.views
-        FROM hours this
-        JOIN hours past ON past.video_id = this.video_id AND past.hour = this.hour - INTERVAL 1 HOUR
-        LEFT JOIN hours ahead ON ahead.video_id = this.video_id AND ahead.hour = this.hour + INTERVAL 6 HOUR
-        WHERE this.hour >= TIMESTAMP '{CUTOFF}'
-    """
-    assert Counter(tuple(row.values())[:4] for row in forecasts) == Counter(sql_rows(sample.folder, cases))
     assert all(0 <= row["predicted_views"] < math.inf for row in forecasts)
 
     def median_error(guess):
@@ -93,16 +101,8 @@ def test_like_estimates_beat_one_overall_rate_and_ignore_own_likes(sample):
 
 def test_categories_of_unseen_videos(large_sample):
     videos = rows_of(classify_video_category(large_sample.polls, large_sample.bronze, at("05 00:00")))
-    expected = f"""
-        SELECT video_id, min(title), known
-        FROM bronze_observations
-        LEFT JOIN (
-            SELECT video_id, min(category) AS known, min(fetched_at) AS listed
-            FROM ({statement("poll_items")}) GROUP BY ALL) USING (video_id)
-        WHERE video_id NOTNULL AND title NOTNULL AND (known ISNULL OR listed >= TIMESTAMP '2024-03-05')
-        GROUP BY ALL
-    """
-    assert Counter(video[:3] for video in videos) == Counter(sql_rows(large_sample.folder, expected))
+    expected = sql_rows(large_sample.folder, statement("category_cases"))
+    assert Counter(video[:3] for video in videos) == Counter(expected)
     assert np.mean([known == predicted for _, _, known, predicted in videos if known]) > 0.65
 
     earlier_polls = large_sample.polls.where(F.col("fetched_at") < instant(at("05 00:00")))

@@ -14,7 +14,7 @@ from trendlake.operators.joins import balanced_join, missing_rows, unmatched_row
 from trendlake.operators.ranking import exact_median, order_statistics, percentile_position, with_rank
 from trendlake.operators.running import earlier, later, with_running
 
-FEW_EXAMPLES = settings(max_examples=8, deadline=None)
+FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True)
 
 KEYS = st.sampled_from([None, "a", "A"])
 SMALL = st.none() | st.integers(-3, 3)

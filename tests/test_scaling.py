@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from trendlake.analytics import charts, gold, growth, silver
-from trendlake.jobs.registry import REPORTS
+from trendlake.jobs.registry import REPORTS, STREAMS
 from trendlake.operators.joins import balanced_join
 from trendlake.operators.running import earlier, with_running
 from trendlake.sources import files
@@ -71,6 +71,24 @@ def test_scans_read_only_what_they_need(export):
     )
 
 
+def last_plan_of(query):
+    query.awaitTermination()
+    return query._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "name", ["hourly_views", "view_milestones", "trending_spells", "live_channel_performance", "channel_activity"]
+)
+def test_streams_of_counters_do_not_read_titles(export, lake, name):
+    plan = last_plan_of(STREAMS[name](export.stream("bronze_observations"), lake))
+    assert "title" not in re.search("ReadSchema: .*", plan)[0]
+
+
+@pytest.mark.parametrize("name", ["unique_messages", "current_videos", "late_messages"])
+def test_streams_parse_each_message_once(export, lake, name):
+    assert last_plan_of(STREAMS[name](export.topic, lake)).count("from_json(") == 1
+
+
 def test_time_travel_filters_in_the_scan(export):
     plan = plan_of(silver.state_as_of(export.bronze, at("08 00:00")))
     assert "LessThanOrEqual(ingested_at,2024-03-08 00:00:00)" in plan
