@@ -4,11 +4,22 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from trendlake.session import default_settings
 from trendlake.sources import files
 
+# Once rows are stored, nothing reads the shuffles behind them again. Spark would keep those until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="trendlake-")).as_uri()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without configuring one."""
@@ -16,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlake-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -32,7 +42,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    files.write_parquet(rows, f"{folder}/rows")
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        files.write_parquet(rows, f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
