@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from trendlake.sources.scratch import materialize
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of settings as a constant in the plan. Unlike `createDataFrame`, it needs no Python on the executors."""
@@ -16,8 +18,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def whole_text() -> Column:
-    """A document's text, with null as empty."""
-    return F.coalesce("text", F.lit(""))
+    """A document's text, with null as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -31,3 +33,16 @@ def boxed(docs: DataFrame, **derived: Column) -> DataFrame:
     Inside the struct, the caller's columns cannot clash with an operator's working columns.
     """
     return docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in derived.items()))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """`boxed` documents with their `whole_text` as `text` and a unique `row` that ascends with id (nulls last), then text.
+
+    Ids that are unique and filled serve as they are. Otherwise nothing tells the rows apart, so they are sorted,
+    numbered and stored.
+    """
+    ambiguous = docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull())
+    if ambiguous.isEmpty():
+        return boxed(docs, row=F.col("doc_id").cast("long"), text=whole_text())
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text")
+    return materialize(boxed(ordered, row=F.monotonically_increasing_id(), text=whole_text()))

@@ -1,11 +1,20 @@
 """Ready-made runs of the operators on a corpus: a folder with `documents`, `pages` and `labels` as `<table>.parquet`."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.llm.html_extraction import extract_main_text
 from trendlake.llm.licenses import scan_licenses
+from trendlake.llm.line_dedup import line_dedup_report
 from trendlake.llm.mixing import cyclic_weights, plan_mixture
+from trendlake.llm.packing import pack_documents
+from trendlake.llm.quality_classifier import fit_quality_model, score_quality
 from trendlake.llm.quality_rules import BASE_RULES, quality_report
+from trendlake.llm.simhash import simhash_groups
+from trendlake.llm.token_files import read_token_files, write_token_files
+from trendlake.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -15,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, table: str = "documents") -> Da
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in `folder`, by default the one that the environment names as TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licenses. The `base` columns cover only the places that name a license outright."""
     return scan_licenses(read_table(spark, folder)).select(
@@ -50,3 +64,59 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder)
     plan = plan_mixture(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat or resemble an earlier one, and how many those were."""
+    report = line_dedup_report(read_table(spark, folder))
+    return report.select("doc_id", "text", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash over shingles of four words, and the least id that steps of up to four bits reach."""
+    groups = simhash_groups(read_table(spark, folder), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequences of up to 4096 tokens that the documents are cut into, with a checksum in place of their ids."""
+    return training_sequences(read_table(spark, folder)).drop("ids")
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Documents packed with the word-end vocabulary. Each piece is a whole sequence, so its `offset` there is 0."""
+    return pack_documents(docs, vocabulary_file("word_bpe_49k.json"), end_id=2, max_length=4096).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+        "batch_id",
+        "ids",
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token files in scratch space, and report on each from what is read back."""
+    output = scratch_folder(spark)
+    write_token_files(read_table(spark, folder), output, vocabulary_file("byte_bpe_50k.json"), end_id=0)
+    return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_words")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score from a model that has not seen the labels of a `held_out` quarter of the documents."""
+    docs = read_table(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "log_odds"
+    )
