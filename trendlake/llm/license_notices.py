@@ -56,7 +56,6 @@ LICENSE_NOTICES = (
         "hereby granted",
     ),
     Notice("lgpl", "lesser", "under the terms of the GNU Lesser General Public License"),
-    Notice("mit", "released mit license", "Released under the MIT License"),
     Notice(
         "mit",
         "charge",
