@@ -79,6 +79,10 @@ def test_one_bad_field_leaves_the_others(check):
         b' {"id": "\\u00e9\\ud83c\\udf89"}\n': {"id": "é🎉", "n": None},
         b'{"ID": "a", "n": -1}': {"id": None, "n": -1},
         b'{"id": [1, true], "n": null}': {"id": "[1,true]", "n": None},
+        b'{"id": "a", "n": "5", "x": 1, "x": 2}': {"id": "a", "n": None},
+        b'{"id": 12345678901234567890.123, "n": 2}': {"id": "12345678901234567890.123", "n": 2},
+        b'{"id": [1e2, -0.10, {"a": "b:1.50"}]}': {"id": '[1e2,-0.10,{"a":"b:1.50"}]', "n": None},
+        b'{"id": "\\", 1.50", "x": 2.5}': {"id": '", 1.50', "n": None},
         b"{}": {"id": None, "n": None},
     }
     for bad in (b'"12"', b'""', b"1.5", b"9223372036854775808", b'{"n": 1}', b"[1]", b"true"):
@@ -91,6 +95,8 @@ def test_only_one_complete_object_is_a_message(check):
     broken = [
         *(whole[:length] for length in range(len(whole))),
         *(whole + tail for tail in (b"x", b"}", b"]", b",", b",null", whole, b"," + whole + b"]")),
+        *(whole + tail for tail in (b",null]} junk", b',null],"x":[1', b',{}]} junk', b'],"list":[{}')),
+        *(b'{"a": 1, 1.5: 2}', b'{"a": 1.}', b'{"a": 01.5}', b'{"a": 1.5.5}', b'{"a": 1e}'),
         *(None, b"null", b"7", b'""', b"[" + whole + b"]", b'{"title": "\xff"}', b"{'title': 'a'}", b'{"a": NaN}'),
         *(b'{"title": "a",}', b'{"title": "a\tb"}', b'{"title": "\\x"}', b'{"viewCount": 01}'),
         *(b'{"title": "a\n, "video_id": "b"}', b'{"title": {]}, "video_id": "b"}'),

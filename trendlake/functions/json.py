@@ -1,7 +1,10 @@
 """Encoding and strict decoding of JSON objects."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from trendlake.functions.columns import ColumnOrName, column, with_value
 from trendlake.schemas import MESSAGE
@@ -11,6 +14,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # A JSON string and its closing quote. A cut-off one matches too, so that no text is scanned twice.
 _STRING = r'("(?:[^"\\]++|\\.)*+)("?)'
 
+# Everything up to the next number with a fraction or an exponent that is outside a string and no key, and that number.
+_NEXT_DECIMAL = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+# A quick test that nearly all texts without such a number fail.
+_MAY_HAVE_DECIMAL = r"[:,\[]\s*+-?\d++[.eE]"
+
+# Drawn anew by every process, so that no text can imitate what it marks.
+_MARK = f"m{secrets.token_hex(8)}"
+
 
 def encode_json(*fields: ColumnOrName) -> Column:
     """The fields as one UTF-8 JSON object. Null fields are written, so every object has the same keys."""
@@ -22,31 +36,65 @@ def decode_utf8(value: ColumnOrName) -> Column:
     return F.try_validate_utf8(column(value).cast("string"))
 
 
+def quote_decimals(text: Column, mark: str = "") -> Column:
+    """Turn the numbers with a fraction or an exponent in JSON text into strings, with `mark` on either side."""
+
+    def quoted(json: Column) -> Column:
+        replaced = F.regexp_replace(json, _NEXT_DECIMAL, f'$1"{mark}$2{mark}"')
+        return F.when(json.rlike(_MAY_HAVE_DECIMAL), replaced).otherwise(json)
+
+    return with_value(text, quoted)
+
+
+def _parse_marked_list(text: Column, element: DataType) -> Column:
+    """Parse `[<text>, <a marked object>]` into a struct of that list and, if anything was wrong, the `faulty` text."""
+    if isinstance(element, StructType):
+        element = StructType([*element, StructField(_MARK, StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    return F.from_json(wrapped, StructType().add(_MARK, ArrayType(element)).add("faulty", "string"), _STRICT_JSON)
+
+
 def parse_object(text: ColumnOrName, data_type: str) -> Column:
-    """Parse text that is exactly one JSON object into a struct or map type. Anything else gives null.
+    """Parse text that is exactly one JSON object into a struct or a map of strings. Anything else gives null.
 
     `from_json` alone ignores whatever follows the object, and its result for broken text looks like that for `{}`.
-    Parsing the list `[<text>,null]` tells these apart in the same pass: its null is only found in second place if the
-    text was a single, complete value.
+    Parsing a list of the text and a mark tells these apart in the same pass: the mark is only found in second place if
+    the text was a single, complete value. Of a key that a struct's object repeats, the last value counts.
     """
-    wrapped = F.concat(F.lit('{"list":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"list ARRAY<{data_type}>, faulty STRING", _STRICT_JSON)
+    text, element = column(text), DataType.fromDDL(data_type)
 
     def only_object(result: Column) -> Column:
-        values, faulty = result["list"], result["faulty"]
-        # Spark skips a value of the wrong type, but also some with broken syntax. A second look tells which it was.
-        well_formed = faulty.isNull() | F.try_parse_json(faulty).isNotNull()
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull() & well_formed, F.get(values, 0))
+        value, end = (F.get(result[_MARK], place) for place in (0, 1))
+        # Spark skips a value of the wrong type, but also some with broken syntax. Only then is a second look needed,
+        # which asks for no value and so can only fail on syntax.
+        well_formed = result["faulty"].isNull() | with_value(
+            _parse_marked_list(text, StructType()), lambda again: again["faulty"].isNull()
+        )
+        unmarked = value.dropFields(_MARK) if isinstance(element, StructType) else value
+        return F.when(end[_MARK].isNotNull() & well_formed, unmarked)
 
-    return with_value(parsed, only_object)
+    return with_value(_parse_marked_list(text, element), only_object)
 
 
 def parse_message(value: ColumnOrName, schema: str = MESSAGE) -> Column:
-    """Parse a message's bytes into a struct, which is null if they are no UTF-8 JSON object.
+    """Parse a message's bytes into a struct of strings and integers, which is null if they are no UTF-8 JSON object.
 
-    Keys outside `schema` are ignored. A missing key or a value of the wrong type makes only that field null.
+    Keys outside `schema` are ignored. A missing key or a value of the wrong type makes only that field null. A string
+    field takes any other value as its JSON text. Spark would round the decimal numbers in it, so those pass through the
+    parser as marked strings.
     """
-    return parse_object(decode_utf8(value), f"STRUCT<{schema}>")
+
+    def unmarked(text: Column) -> Column:
+        return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
+
+    def restored(message: Column) -> Column:
+        fields = (
+            (unmarked(message[field.name]) if field.dataType == StringType() else message[field.name]).alias(field.name)
+            for field in StructType.fromDDL(schema)
+        )
+        return F.when(message.isNotNull(), F.struct(*fields))
+
+    return with_value(parse_object(quote_decimals(decode_utf8(value), _MARK), f"STRUCT<{schema}>"), restored)
 
 
 def _type_of(marked: Column) -> Column:
