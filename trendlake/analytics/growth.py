@@ -14,8 +14,10 @@ from trendlake.analytics.observations import (
 )
 from trendlake.functions.counters import array_median
 from trendlake.functions.times import HOUR, add_seconds, hours_between, utc_date
+from trendlake.operators.joins import balanced_join, broadcast_if_small
 from trendlake.operators.ranking import top_k_per_group
 from trendlake.operators.running import earlier, with_running
+from trendlake.sources.scratch import materialize
 
 
 def view_change(views: str = "views") -> Column:
@@ -137,9 +139,8 @@ def daily_top_gainers(bronze: DataFrame, k: int = 10) -> DataFrame:
     beaten = (F.col("rival_gain") > F.col("previous_gain")) | (
         (F.col("rival_gain") == F.col("previous_gain")) & (F.col("rival_id") < F.col("video_id"))
     )
-    # There are at most `k` leaders per calendar day.
     previous_ranks = (
-        rivals.join(F.broadcast(leaders.where(F.col("previous_gain").isNotNull())), "obs_date")
+        balanced_join(rivals, leaders.where(F.col("previous_gain").isNotNull()), ["obs_date"])
         .groupBy("obs_date", "rank")
         .agg((F.count_if(beaten) + 1).alias("previous_rank"))
     )
@@ -154,9 +155,9 @@ def dashboard_sample(bronze: DataFrame, per_cohort: int = 20) -> DataFrame:
     videos = observations(bronze).groupBy("video_id").agg(F.min("obs_date").alias("cohort_date"))
     weights = videos.groupBy("cohort_date").agg(F.greatest(F.count("*") / per_cohort, F.lit(1)).alias("sample_weight"))
     chosen = top_k_per_group(videos, ["cohort_date"], [F.sha2("video_id", 256)], per_cohort)
-    # There are at most `per_cohort` chosen videos per calendar day.
+    weighted = broadcast_if_small(materialize(chosen.join(weights, "cohort_date")))
     return (
-        observations(bronze.join(F.broadcast(chosen.join(weights, "cohort_date")), "video_id"))
+        observations(balanced_join(bronze, weighted, ["video_id"]))
         .groupBy("video_id", observed_hour(), "cohort_date", "sample_weight")
         .agg(F.max("viewcount").alias("max_views_hour"))
         .select("video_id", "hour", "max_views_hour", "cohort_date", "sample_weight")

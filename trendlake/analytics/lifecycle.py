@@ -65,12 +65,14 @@ def trending_survival(bronze: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate of the share of spells that outlast each number of whole `hours`.
 
     A plain average would count the spells that are still running as short. Here they are `censored`: at risk for as
-    long as they were watched, but never ended. Spells that may have begun before the history does are left out.
+    long as they were watched, but never ended. Spells that may have begun before the history does are left out. It ends
+    with the last observation, but none counts as later than its landing, because some pollers' clocks run ahead.
     """
+    pieces = spell_pieces(observations(bronze), F.max(F.least("observed_at", "processing_time")).alias("watched_to"))
     spells, history = materialize_and_measure(
-        merge_spells(spell_pieces(observations(bronze))).select("spell_start", "spell_end"),
+        merge_spells(pieces, F.max("watched_to").alias("watched_to")).select("spell_start", "spell_end", "watched_to"),
         start=F.zeroifnull(F.unix_seconds(F.min("spell_start"))),
-        end=F.zeroifnull(F.unix_seconds(F.max("spell_end"))),
+        end=F.zeroifnull(F.unix_seconds(F.max("watched_to"))),
     )
     is_over = F.unix_seconds("spell_end") + SPELL_GAP <= history["end"]
     # The windows run over one row per hour of the history at most.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.columns import evaluated_once
 from trendlake.functions.times import HOUR, hour_bucket, parse_ingested_at, utc_date
 from trendlake.operators.dedup import greatest_by_key
-from trendlake.operators.joins import is_small
+from trendlake.operators.joins import broadcast_if_small
 from trendlake.sources.scratch import materialize
 
 
@@ -48,15 +48,12 @@ def readings(observed: DataFrame) -> DataFrame:
 
 
 def views_on_days(observed: DataFrame, video_days: DataFrame) -> DataFrame:
-    """Join rows about a `video_id` and `obs_date` with that day's `observed_at` and `views`.
+    """Join rows about a `video_id` and `obs_date` with that day's `readings`.
 
-    If they can be broadcast, no observation is shuffled, and a second may come more than once. Otherwise the
-    observations are reduced to `readings` first, so that no key of the join holds more than a day's seconds.
+    Other days are dropped before the observations are reduced, and no key of the join holds more than a day's seconds.
     """
-    days, key = materialize(video_days), ["video_id", "obs_date"]
-    if is_small(days):
-        return observed.select(*key, "observed_at", F.col("viewcount").alias("views")).join(F.broadcast(days), key)
-    return readings(observed).join(days, key)
+    days, key = broadcast_if_small(materialize(video_days)), ["video_id", "obs_date"]
+    return readings(observed.join(days, key, "left_semi")).join(days, key)
 
 
 def latest_observations(observed: DataFrame, *columns: str) -> DataFrame:

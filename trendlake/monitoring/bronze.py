@@ -1,15 +1,19 @@
 """The health of Bronze: what lands in it, how late and in what order."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import observations, with_observed_at
+from trendlake.functions.columns import with_value
 from trendlake.functions.counters import array_median
 from trendlake.functions.times import (
     HOUR,
     add_seconds,
     hour_bucket,
     hours_between,
+    instant,
     parse_ingested_at,
     parse_published_at,
     seconds_between,
@@ -73,7 +77,6 @@ def out_of_order_arrivals(bronze: DataFrame) -> DataFrame:
         observations(bronze).groupBy("video_id", "processing_time", "observed_at").count(),
         ["video_id"],
         ["processing_time", "observed_at"],
-        utc_date("processing_time"),
         newest=earlier(F.max, "observed_at"),
     )
     lateness = seconds_between("observed_at", "newest")
@@ -85,25 +88,48 @@ def out_of_order_arrivals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def bronze_volume_drops(bronze: DataFrame, max_share: float = 0.25, lookback_hours: int = 24) -> DataFrame:
-    """The hours in which less than `max_share` of the usual number of rows landed. They call for a backfill.
-
-    Stragglers keep landing during an outage, so looking for silence would miss it. Usual is the median of the hours
-    before, and an hour without any row counts as 0.
-    """
-    # The windows run over one row per hour of the history.
-    in_order = Window.orderBy(F.unix_seconds("landed_hour"))
-    hours_to_next = F.coalesce(hours_between("landed_hour", F.lead("landed_hour").over(in_order)), F.lit(1))
+def _hourly_volumes(bronze: DataFrame, until: Column) -> DataFrame:
+    """The `row_count` of every `landed_hour` from the first to the one before `until`, silent hours included."""
+    following = F.coalesce(F.lead("landed_hour").over(Window.orderBy("landed_hour")), until)
     return (
-        bronze.groupBy(hour_bucket("processing_time").alias("landed_hour"))
+        bronze.where(F.col("processing_time") < until)
+        .groupBy(hour_bucket("processing_time").alias("landed_hour"))
         .count()
-        .withColumn("steps", F.sequence(F.lit(0), hours_to_next - 1))
+        .withColumn("steps", F.sequence(F.lit(0), hours_between("landed_hour", following) - 1))
         .withColumn("step", F.explode("steps"))
         .select(
             add_seconds("landed_hour", F.col("step") * HOUR).alias("landed_hour"),
             F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("row_count"),
         )
-        .withColumn("recent", F.collect_list("row_count").over(in_order.rowsBetween(-lookback_hours, -1)))
-        .select("landed_hour", "row_count", array_median("recent").alias("usual_rows"))
-        .where(F.col("row_count") < F.col("usual_rows") * max_share)
     )
+
+
+def bronze_volume_drops(
+    bronze: DataFrame, clock: datetime | None = None, max_share: float = 0.25, lookback_hours: int = 24
+) -> DataFrame:
+    """The whole hours before `clock` in which less than `max_share` of the usual rows landed. They call for a backfill.
+
+    Stragglers keep landing during an outage, so looking for silence would miss it. Usual is the median of the last
+    `lookback_hours` healthy hours, so an outage of any length is reported in full, also while it lasts. The first three
+    hours of the history count as healthy.
+    """
+    start = F.struct(
+        F.array().cast("array<bigint>").alias("healthy"),
+        F.array().cast("array<struct<landed_hour: timestamp, row_count: bigint, usual_rows: double>>").alias("drops"),
+    )
+
+    def judge(so_far: Column, hour: Column) -> Column:
+        healthy, drops = so_far["healthy"], so_far["drops"]
+        as_healthy = so_far.withField("healthy", F.slice(F.array_prepend(healthy, hour["row_count"]), 1, lookback_hours))
+        return with_value(
+            F.when(F.size(healthy) >= min(3, lookback_hours), array_median(healthy)),
+            lambda usual: F.when(
+                hour["row_count"] < usual * max_share,
+                so_far.withField("drops", F.concat(drops, F.array(hour.withField("usual_rows", usual)))),
+            ).otherwise(as_healthy),
+        )
+
+    # Each verdict depends on the earlier ones. There is one small entry per hour of the history, whatever its rows.
+    hours = F.sort_array(F.collect_list(F.struct("landed_hour", "row_count")))
+    history = _hourly_volumes(bronze, hour_bucket(instant(clock))).agg(hours.alias("hours"))
+    return history.select(F.inline(F.aggregate("hours", start, judge)["drops"]))

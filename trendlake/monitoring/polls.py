@@ -3,24 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.json import parse_object
 from trendlake.functions.times import HOUR, seconds_between, time_bucket, utc_date
 from trendlake.sources.responses import HTTP_OK, parse_reply
 
 
 def poll_health(responses: DataFrame) -> DataFrame:
-    """Per chart and day: the responses by outcome, each counted once, and the items in the good ones."""
+    """Per chart and day: the responses by outcome, each counted once, and the items in the good ones.
+
+    A chart is empty if `items` is missing, null or an empty list. Any other value is good, and only a list has items.
+    """
     ok = F.col("http_status") == HTTP_OK
-    items = F.zeroifnull(F.array_size("reply.items"))
+    # A value that is no list reads as a null list, so only then is the reply parsed again, with `items` as text.
+    has_other_value = parse_object("response_body", "STRUCT<items: STRING>")["items"].isNotNull()
+    filled = F.coalesce(F.array_size("reply.items") > 0, has_other_value)
     return (
         responses.withColumn("reply", parse_reply())
+        .withColumn("filled", filled)
         .groupBy("chart_id", utc_date("fetched_at").alias("poll_date"))
         .agg(
             F.count_if(F.col("http_status").isNull()).alias("timeouts"),
             F.count_if(~ok).alias("http_errors"),
             F.count_if(ok & F.col("reply").isNull()).alias("unreadable"),
-            F.count_if(ok & F.col("reply").isNotNull() & (items == 0)).alias("empty_charts"),
-            F.count_if(ok & (items > 0)).alias("good"),
-            F.sum(F.when(ok, items).otherwise(0)).alias("item_count"),
+            F.count_if(ok & F.col("reply").isNotNull() & ~F.col("filled")).alias("empty_charts"),
+            F.count_if(ok & F.col("filled")).alias("good"),
+            F.sum(F.zeroifnull(F.when(ok, F.array_size("reply.items")))).alias("item_count"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.columns import evaluated_once, expand_struct
 from trendlake.functions.counters import cast_counter
-from trendlake.functions.json import decode_utf8, parse_object
+from trendlake.functions.json import decode_utf8, parse_object, quote_decimals
 from trendlake.functions.times import format_ingested_at
 from trendlake.monitoring.topic import field_fault, validate_messages
 from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS
@@ -19,7 +19,7 @@ def _in_any_case(name: str) -> Column:
 
 
 def _counter(text: Column) -> Column:
-    return cast_counter(F.floor(text.try_cast("decimal(38,18)")))
+    return cast_counter(F.regexp_replace(text, r"(?<=\d)\.0+\z", ""))
 
 
 def _publication_time(text: Column) -> Column:
@@ -38,16 +38,16 @@ _REPAIRS = {
 def recovered_messages(messages: DataFrame) -> DataFrame:
     """The faulty messages that are valid once repaired, with the `reason` that they were rejected for.
 
-    Repaired are keys in the wrong case, quoted and fractional counters, publication times with fractions or an
-    offset, and observation times with a "T". Nothing that is missing is guessed. Takes the topic's messages or the
-    quarantine table.
+    Repaired are keys in the wrong case, whole counters that are quoted or written like 5.0, publication times with
+    fractions or an offset, and observation times with a "T". Nothing that is missing is guessed, and no counter is
+    rounded. Takes the topic's messages or the quarantine table.
     """
     repaired = (_REPAIRS.get(name, lambda text: text)(_in_any_case(name)).alias(name) for name in MESSAGE_COLUMNS)
     recovered = (
         validate_messages(messages)
         .withColumn("reason", evaluated_once(F.col("reason")))
         .where(F.col("reason").isNotNull())
-        .withColumn("fields", parse_object(decode_utf8("msg_value"), "MAP<STRING, STRING>"))
+        .withColumn("fields", parse_object(quote_decimals(decode_utf8("msg_value")), "MAP<STRING, STRING>"))
         .select(*POSITION_COLUMNS, "reason", evaluated_once(F.struct(*repaired)).alias("message"))
         .where(field_fault(F.col("message")).isNull())
     )

@@ -3,7 +3,7 @@ WITH outcomes AS (
            CASE WHEN http_status IS NULL THEN 'timeout'
                 WHEN http_status <> 200 THEN 'error'
                 WHEN body IS NULL THEN 'unreadable'
-                WHEN items = 0 THEN 'empty'
+                WHEN items = 0 AND coalesce(json_type(body, '$.items'), 'NULL') IN ('NULL', 'ARRAY') THEN 'empty'
                 ELSE 'good' END AS outcome
     FROM {{response_bodies}}
 )

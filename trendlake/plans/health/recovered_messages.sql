@@ -15,8 +15,8 @@ WITH fields AS (
            CASE WHEN regexp_matches(field['published_at'], 'T.*(Z|[+-]\d\d:\d\d)$')
                 THEN strftime(make_timestamp(epoch_us(try_cast(field['published_at'] AS TIMESTAMPTZ))),
                               '%Y-%m-%dT%H:%M:%SZ') END AS published_at,
-           try_cast(regexp_extract(field['viewcount'], '^(\d+)(\.\d+)?$', 1) AS BIGINT) AS viewcount,
-           try_cast(regexp_extract(field['likecount'], '^(\d+)(\.\d+)?$', 1) AS BIGINT) AS likecount,
+           try_cast(regexp_extract(field['viewcount'], '^(\d+)(\.0+)?$', 1) AS BIGINT) AS viewcount,
+           try_cast(regexp_extract(field['likecount'], '^(\d+)(\.0+)?$', 1) AS BIGINT) AS likecount,
            replace(field['ingested_at'], 'T', ' ') AS ingested_at
     FROM texts
 )

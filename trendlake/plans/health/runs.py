@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.monitoring import bronze, layers, polls, recovery, topic
+from trendlake.plans.trial import march
 from trendlake.sources.export import Export
 
 
@@ -60,8 +61,8 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which less than a quarter of the usual number of rows landed in Bronze."""
-    return bronze.bronze_volume_drops(Export(spark, folder).bronze)
+    """The hours before March 15 in which less than a quarter of the usual number of rows landed in Bronze."""
+    return bronze.bronze_volume_drops(Export(spark, folder).bronze, march(15))
 
 
 def recovered_messages(spark: SparkSession, folder: str) -> DataFrame:
