@@ -2,17 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.charts import chart_slots
 from trendlake.functions.text import title_terms
 from trendlake.functions.times import instant
 from trendlake.operators.joins import balanced_join
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import materialize, materialize_and_measure
+
+_SMOOTHING = 0.5
 
 
 def _archived_titles(polls: DataFrame) -> DataFrame:
@@ -24,23 +23,30 @@ def _classify(training: DataFrame, videos: DataFrame) -> DataFrame:
     """Add the `predicted_category` of a naive Bayes model on the words of the title.
 
     The complement variant (Rennie et al., 2003) does not favour large categories, and is far more accurate than the
-    plain one while a category has few titles.
+    plain one while a category has few titles. The model is a table of counts that titles are joined with, so the
+    vocabulary can be of any size.
     """
-    if training.isEmpty():
-        return videos.withColumn("predicted_category", F.lit(None).cast("string"))
-    # The empty term is in every title. It keeps the vocabulary from being empty if no title has a letter.
-    terms = F.array_append(title_terms("title"), "")
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="training_category", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(modelType="complement", smoothing=0.5),
-        ]
-    ).fit(training.withColumn("terms", terms))
-    labels, vectorizer, classifier = model.stages
-    predicted = classifier.transform(vectorizer.transform(videos.withColumn("terms", terms)))
-    to_category = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return to_category.transform(predicted)
+    # The empty term is in every title, so that every category is scored even if none of the words is known.
+    term = F.explode(F.array_append(title_terms("title"), "")).alias("term")
+    uses, overall = materialize_and_measure(
+        training.select(F.col("training_category").alias("category"), term).groupBy("category", "term").count(),
+        mass=F.sum("count") + _SMOOTHING * F.count_distinct("term"),
+    )
+    # A term speaks for a category as much as leaving that category out makes it rarer.
+    everywhere = uses.groupBy("term").agg((F.sum("count") + _SMOOTHING).alias("everywhere"))
+    evidence = balanced_join(uses, everywhere, ["term"]).select(
+        "term", "category", F.log(F.col("everywhere") / (F.col("everywhere") - F.col("count"))).alias("evidence")
+    )
+    others = uses.groupBy("category").agg(F.log(F.lit(overall["mass"]) - F.sum("count")).alias("log_other_terms"))
+
+    words = balanced_join(videos.select("video_id", term), everywhere, ["term"], "left_semi")
+    counted = words.withColumn("known_terms", F.count("*").over(Window.partitionBy("video_id")))
+    # Summed as decimals, so that the order of the rows cannot tip a tie.
+    sums = balanced_join(counted, evidence, ["term"]).groupBy("video_id", "known_terms", "category")
+    scores = balanced_join(sums.agg(F.sum(F.col("evidence").cast("decimal(18,12)")).alias("sum")), others, ["category"])
+    score = F.col("sum") + F.col("known_terms") * F.col("log_other_terms")
+    best = scores.groupBy("video_id").agg(F.min(F.struct(-score, "category"))["category"].alias("predicted_category"))
+    return videos.join(best, "video_id", "left")
 
 
 def classify_video_category(polls: DataFrame, bronze: DataFrame, train_until: datetime) -> DataFrame:
@@ -66,4 +72,4 @@ def classify_video_category(polls: DataFrame, bronze: DataFrame, train_until: da
         .join(archived, "video_id", "left")
         .where(~F.col("trains").eqNullSafe(True))
     )
-    return _classify(materialize(training), videos).select("video_id", "title", "known_category", "predicted_category")
+    return _classify(training, materialize(videos)).select("video_id", "title", "known_category", "predicted_category")

@@ -18,35 +18,35 @@ from trendlake.operators.joins import balanced_join
 from trendlake.operators.ranking import top_k_per_group
 from trendlake.sources.scratch import materialize, materialize_and_measure
 
-# The topic of titles that have no telling word.
+# The topic of titles without words.
 NO_TOPIC = -1
 
 _AVERAGING_STEPS = 3
 _LABEL_TERMS = 5
-# A word in more titles than both of these is taken for part of a stock phrase.
-_STOCK_SHARE = 0.05
-_STOCK_TITLES = 20
+# How sharply the inverse document frequency of a word sets its weight.
+_RARITY_POWER = 4
 
 
-def _telling_words(titles: DataFrame) -> DataFrame:
-    """One row per `title`, `source` and `term`, without stock words and words that occur only once."""
+def _weighted_words(titles: DataFrame) -> DataFrame:
+    """One row per `title`, `source` and `term`, with a `weight` that is near 0 for the words of stock phrases."""
     words = titles.withColumn("term", F.explode(title_terms("title")))
-    most = F.greatest(titles.select(F.count("*")).scalar() * _STOCK_SHARE, F.lit(_STOCK_TITLES))
-    telling = words.groupBy("term").count().where(F.col("count").between(2, most))
-    return balanced_join(words, telling, ["term"], "left_semi")
+    rarity = F.log((titles.select(F.count("*")).scalar() + 1) / F.col("count"))
+    # A word that was seen only once or twice says little about its subject, however rare it is.
+    weight = F.pow(rarity, _RARITY_POWER) * F.pow(F.col("count") / (F.col("count") + 1), _RARITY_POWER)
+    return balanced_join(words, words.groupBy("term").count().select("term", weight.alias("weight")), ["term"])
 
 
 def _title_vectors(words: DataFrame, axes: list[str]) -> DataFrame:
     def averaged(uses: DataFrame, vectors: DataFrame, over: str, per: str) -> DataFrame:
-        means = ((F.sum(F.col(axis) * F.col("count")) / F.sum("count")).alias(axis) for axis in axes)
+        means = ((F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes)
         return balanced_join(uses, vectors, [over]).groupBy(per).agg(*means)
 
-    uses = materialize(words.groupBy("source", "term").count())
+    uses = materialize(words.groupBy("source", "term").agg(F.sum("weight").alias("weight")))
     noise = ((F.xxhash64("term", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes)
     terms = uses.select("term").distinct().select("term", *noise)
     for _ in range(_AVERAGING_STEPS):
         terms = averaged(uses, averaged(uses, terms, "term", "source"), "source", "term")
-    return averaged(words.withColumn("count", F.lit(1)), terms, "term", "title")
+    return averaged(words, terms, "term", "title")
 
 
 def _cluster_titles(words: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -78,7 +78,7 @@ def title_topics(bronze: DataFrame, topics: int = 10, seed: int = 0) -> DataFram
     """Per day and topic: its videos, its chart slots, its share of the day's slots and that share's daily change."""
     listed = materialize(observations(bronze).groupBy("obs_date", "video_id", "title", "channel").count())
     titles = listed.select("title", F.coalesce("channel", "video_id").alias("source")).distinct()
-    words = materialize(_telling_words(titles))
+    words = materialize(_weighted_words(titles))
     assigned = _cluster_titles(words, topics, seed)
     yesterday = Window.partitionBy("topic_id").orderBy(F.unix_date("obs_date")).rangeBetween(-1, -1)
     return (

@@ -7,6 +7,7 @@ discounts the links that a node's size alone explains, so a hub does not pull ev
 Here all nodes move at once, which can overshoot. A sweep that lowers modularity is undone and tried with fewer nodes.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -66,11 +67,14 @@ def _assess(edges: DataFrame, members: DataFrame, total_weight: float) -> _Asses
     return _Assessment(assessed.drop("excess"), **measured)
 
 
-def _move_nodes(edges: DataFrame, members: DataFrame, total_weight: float, sweeps: int) -> tuple[DataFrame, float]:
-    """The members after up to `sweeps` sweeps, and the modularity that this gained."""
+def _move_nodes(edges: DataFrame, members: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
+    """The members once sweeps have stopped changing modularity, and the modularity that they gained.
+
+    That point is always reached: modularity cannot rise beyond 1, and every fall halves the nodes that move.
+    """
     initial = current = _assess(edges, members, total_weight)
     one_in = 1
-    for sweep in range(sweeps):
+    for sweep in count():
         if not current.movers:
             break
         moves = F.pmod(F.xxhash64("node", F.lit(sweep)), one_in) == 0
@@ -86,12 +90,11 @@ def _move_nodes(edges: DataFrame, members: DataFrame, total_weight: float, sweep
     return current.members.drop("best"), current.modularity - initial.modularity
 
 
-def communities(edges: DataFrame, sweeps: int = 6) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Assign each `node` to a `community`, which is named after some node.
 
     Args:
         edges: `src`, `dst` and a positive `weight`, with every edge in both directions.
-        sweeps: The most sweeps to spend on one level.
     """
     edges, measured = materialize_and_measure(edges.select("src", "dst", "weight"), weight=F.sum("weight"))
     members = _singletons(edges)
@@ -99,11 +102,11 @@ def communities(edges: DataFrame, sweeps: int = 6) -> DataFrame:
         return members.select("node", "community")
     level = edges
     while True:
-        merged, gained = _move_nodes(level, _singletons(level), measured["weight"], sweeps)
+        merged, gained = _move_nodes(level, _singletons(level), measured["weight"])
         if gained < _MIN_IMPROVEMENT:
             break
         members = _relabel(members, "community", merged)
         level = materialize(_add_weights(_relabel(_relabel(level, "src", merged), "dst", merged)))
     # Single nodes that were carried along with a group may fit better elsewhere.
-    refined, _ = _move_nodes(edges, materialize(members), measured["weight"], sweeps)
+    refined, _ = _move_nodes(edges, materialize(members), measured["weight"])
     return refined.select("node", "community")
