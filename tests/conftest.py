@@ -1,11 +1,14 @@
 """Fixtures: one Spark session, scratch lakes, and the exports to run on."""
 
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.find_spark_home import _find_spark_home
 
 from tests.odd_export import write_odd_export
 from trendlake import FolderTopic, Lake, build_session
+from trendlake.sources.delta import DELTA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +21,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
+    if any(Path(_find_spark_home(), "jars").glob("delta-spark*.jar")):
+        settings |= DELTA_SETTINGS
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -43,7 +48,7 @@ def settings(spark):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), key_buckets=4)
 
 
 @pytest.fixture
@@ -53,6 +58,8 @@ def topic(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample exports")
     return os.environ["TEST_DATA_DIR"]
 
 

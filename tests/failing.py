@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from trendlake.sources import files
+from trendlake.sources import files, staging
 
 
 class Interrupted(Exception):
@@ -15,25 +15,46 @@ class Interrupted(Exception):
 @contextmanager
 def interrupted_before_write(*numbers: int) -> Iterator[None]:
     """Fail the table writes with these numbers, from 1, when their files are written but not yet visible."""
-    writes, rename = count(1), files.rename
+    writes, swap_in = count(1), staging.swap_in
 
-    def rename_or_fail(*arguments):
+    def swap_or_fail(*arguments):
         if next(writes) in numbers:
             raise Interrupted("interrupted by the test")
-        rename(*arguments)
+        swap_in(*arguments)
 
-    with patch.object(files, "rename", rename_or_fail):
+    with patch.object(staging, "swap_in", swap_or_fail):
         yield
 
 
 @contextmanager
 def interrupted_after_each_write() -> Iterator[None]:
     """Fail as soon as a table write has become visible."""
-    rename = files.rename
+    swap_in = staging.swap_in
 
-    def rename_and_fail(*arguments):
-        rename(*arguments)
+    def swap_and_fail(*arguments):
+        swap_in(*arguments)
         raise Interrupted("interrupted by the test")
 
-    with patch.object(files, "rename", rename_and_fail):
+    with patch.object(staging, "swap_in", swap_and_fail):
+        yield
+
+
+@contextmanager
+def interrupted_before_move(number: int) -> Iterator[None]:
+    """Fail in the middle of a swap, at the move of a file or folder with this number, from 1."""
+    moves, move = count(1), files.move
+
+    def move_or_fail(*arguments):
+        if next(moves) == number:
+            raise Interrupted("interrupted by the test")
+        move(*arguments)
+
+    with patch.object(files, "move", move_or_fail):
+        yield
+
+
+@contextmanager
+def as_another_process() -> Iterator[None]:
+    """Write table files that the rest of the test does not take for its own."""
+    with patch.object(staging, "_OWN_PREFIX", "part-earlier-"):
         yield

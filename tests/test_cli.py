@@ -1,6 +1,7 @@
 """The command line, from raw responses to reports."""
 
 import shlex
+from unittest.mock import patch
 
 import pytest
 
@@ -8,10 +9,11 @@ from tests.comparing import assert_matches_sql
 from trendlake import Table
 from trendlake.cli import main
 from trendlake.jobs.gold import observed_growth_table
+from trendlake.jobs.operations import run_log
 from trendlake.jobs.registry import STREAMS
 from trendlake.plans.sql import statement
 from trendlake.sources.export import Export
-from trendlake.sources.responses import save_polls
+from trendlake.sources.responses import save_bodies, save_polls
 
 
 @pytest.fixture
@@ -78,6 +80,24 @@ def test_flattening_saved_polls(spark, command, lake, odd_export, tmp_path):
     assert_matches_sql(lake.table("silver", "chart_positions").read(), odd_export, statement("flatten_chart_polls"))
 
 
+def test_loading_operating_and_erasing(spark, command, lake, odd_export, tmp_path):
+    save_bodies(Export(spark, odd_export).responses, str(tmp_path / "saved"))
+    command(f"load {tmp_path / 'saved'}")
+    assert_matches_sql(lake.table("bronze", "listed_videos").read(), odd_export, statement("load_response_files"))
+    for line in ("publish {RESPONSES} {TOPIC}", "operate {TOPIC} --retention-days 1", "erase 'a '"):
+        command(line)
+    assert 0 < lake.bronze.read().count() < run_log(lake).read().first()["bronze_rows"]
+
+
+def test_delta_commands_ask_for_a_session_that_knows_delta():
+    with patch("trendlake.cli.build_session", side_effect=SystemExit) as build, pytest.raises(SystemExit):
+        main(["gold", "--base", "anywhere", "--format", "delta"])
+    assert build.call_args.kwargs["settings"] == {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
+
+
 def test_trying_a_run_on_an_export(spark, odd_export, tmp_path):
     main(["try", "top_videos", odd_export, "--output", str(tmp_path)])
     assert_matches_sql(Table(spark, str(tmp_path)).read(), odd_export, statement("top_videos"))

@@ -7,20 +7,23 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.building import at, bronze_frame, sighting
+from tests.building import at, bronze_frame, envelopes, message, sighting
 from tests.comparing import assert_rows, records_of, rows_of, sql_rows
-from tests.failing import Interrupted, interrupted_before_write
+from tests.failing import Interrupted, as_another_process, interrupted_before_write
 from trendlake.analytics.gold import top_videos
 from trendlake.analytics.growth import hourly_view_delta
 from trendlake.analytics.silver import state_as_of
 from trendlake.jobs.checks import RowCountError, require_row_count
 from trendlake.jobs.daily import refresh_all
+from trendlake.jobs.erasure import erase_channel
 from trendlake.jobs.gold import merge_observed_growth, observed_growth_table, read_gold
 from trendlake.jobs.maintenance import compact_bronze, expire_bronze, expired_summary
-from trendlake.jobs.silver import catch_up_silver, refresh_silver, upsert_silver
+from trendlake.jobs.operations import run_lake, run_log
+from trendlake.jobs.silver import catch_up_silver, refresh_silver, refresh_silver_incrementally, upsert_silver
 from trendlake.plans.ingestion import runs as ingestion
 from trendlake.plans.refinement import runs as refinement
 from trendlake.plans.sql import statement
+from trendlake.sources import staging
 
 ALPHA = {"title": "Alpha", "processing_time": at("02 11:00")}
 BETA = {"title": "Beta", "published_at": "2024-03-01T08:59:59Z", "likecount": 0}
@@ -73,6 +76,7 @@ def test_daily_runs_insert_videos_once_and_never_update_them(second_day):
     refresh_all(second_day, at("04 00:00"))
     refresh_all(second_day, at("05 00:00"))
     assert_gold_is_complete(second_day)
+    assert second_day.spark.read.parquet(second_day.gold("trending_leaderboard").path).count() == 4
     silver = second_day.silver.read()
     assert_rows(silver.groupBy("ingestion_time").count(), [(at("03 00:00"), 2), (at("04 00:00"), 2)])
     assert_rows(top_videos(silver).select("rank", "video_id"), [(1, "d"), (2, "b"), (3, "c"), (4, "a")])
@@ -138,7 +142,7 @@ def test_unreadable_silver_fails_the_job(lake):
     Path(lake.silver.path, "part-0.parquet").write_text("made up to be corrupt")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         refresh_silver(lake)
-    assert lake.silver.current_folders() == ["part-0.parquet"]
+    assert [file.name for file in Path(lake.silver.path).rglob("*.parquet")] == ["part-0.parquet"]
 
 
 @pytest.mark.parametrize("label", ["channel_performance", "../silver/videos", ""])
@@ -193,7 +197,7 @@ def test_compaction_keeps_added_columns_and_its_source(spark, lake):
     lake.bronze.append(bronze_frame(spark, FIRST_DAY_ROWS[0]).withColumn("chart_id", F.lit(4)))
     compacted = lake.table("bronze", "compacted")
     compact_bronze(lake.bronze, compacted)
-    dates = {folder.name for folder in Path(compacted.path).glob("*/obs_date=*")}
+    dates = {folder.name for folder in Path(compacted.path).glob("obs_date=*")}
     assert dates == {"obs_date=2024-03-02", "obs_date=__HIVE_DEFAULT_PARTITION__"}
     assert_rows(compacted.read().where("viewcount = 100").select("chart_id", "copies"), [(None, 2), (4, 1)])
     assert lake.bronze.read().count() == 6
@@ -228,6 +232,55 @@ def test_expiry_counts_every_dropped_row_once(lake):
     )
 
 
+def test_expiry_shrinks_bronze_for_every_reader_and_spares_rows_that_land_meanwhile(spark, lake, monkeypatch):
+    with as_another_process():
+        land(lake, FIRST_DAY_ROWS, [sighting("e", "03 01:00", 1), sighting("f", "03 02:00", 1)])
+    swap_in = staging.swap_in
+
+    def land_and_swap(*arguments):
+        monkeypatch.undo()
+        land(lake, [sighting("g", "03 03:00", 1), sighting("archived", "01 00:00", 1)])
+        swap_in(*arguments)
+
+    monkeypatch.setattr(staging, "swap_in", land_and_swap)
+    (retired,) = expire_bronze(lake.bronze, lake.expired, at("03 02:00"))
+    assert not list(Path(lake.bronze.path).glob("landed_date=2024-03-02/*")) and list(Path(retired).rglob("*.parquet"))
+    refresh_silver_incrementally(lake)
+    for rows in (lake.bronze.read(), spark.read.parquet(lake.bronze.path), lake.silver.read()):
+        assert_rows(rows.select("video_id"), [("f",), ("g",), ("archived",)])
+
+    expire_bronze(lake.bronze, lake.expired, at("03 02:00"))
+    assert lake.bronze.read().count() == 2
+    assert_rows(expired_summary(lake.expired).select(F.sum("expired_rows")), [(7,)])
+
+
+@pytest.mark.parametrize("stop", [2, 3, 5])
+def test_an_erasure_follows_videos_but_not_their_other_names(spark, lake, stop):
+    land(lake, [sighting("renamed", "02 09:00", 1, channel="old"), sighting("only in silver", "02 09:00", 1)])
+    refresh_silver(lake)
+    lake.bronze.delete(F.col("video_id") == "only in silver")
+    others = [("only in silver", "south"), ("kept", "old"), ("spaced", "north "), (None, None)]
+    land(lake, [sighting(video, "02 10:00", 2, channel=name) for video, name in [("renamed", "north"), (None, "north"), *others]])
+    refresh_all(lake)
+
+    with interrupted_before_write(stop), pytest.raises(Interrupted):
+        erase_channel(lake, "north")
+    erase_channel(lake, "north")
+    assert_rows(spark.read.parquet(lake.bronze.path).select("video_id", "channel"), others[1:])
+    for table in (lake.silver, lake.gold("trending_leaderboard")):
+        assert_rows(spark.read.parquet(table.path).select("video_id", "channel"), others[1:3])
+
+
+def test_a_run_that_was_stopped_is_logged_once_and_in_full(spark, lake, topic):
+    land(lake, [sighting("old", "01 00:00", 1), sighting("a", "02 00:00", 1)])
+    topic.mirror(envelopes(spark, [message(sighting(video, "02 10:00", 5)) for video in "aab"] + [b"junk"]))
+    with interrupted_before_write(9), pytest.raises(Interrupted):
+        run_lake(topic, lake, at("09 00:00"))
+    for run_time in ("09 00:00", "09 00:00", "10 00:00"):
+        run_lake(topic, lake, at(run_time))
+    assert_rows(run_log(lake).read(), [(at("09 00:00"), 4, 3, 1, 5, 3, 3), (at("10 00:00"), 0, 0, 5, 0, 3, 3)])
+
+
 def test_expiry_refuses_a_future_cutoff(lake):
     with pytest.raises(ValueError, match="must be in the past"):
         expire_bronze(lake.bronze, lake.table("bronze", "expired"), datetime(9999, 1, 1))

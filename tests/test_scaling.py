@@ -18,6 +18,9 @@ from trendlake.sources.topics import start_from_offsets
 
 INPUTS = {"bronze", "silver", "polls", "responses", "messages", "commits"}
 
+# Appears in a plan once for every time that messages are parsed into their fields.
+FULL_PARSE = "StructField(video_id,"
+
 
 def required_parameters(report):
     parameters = inspect.signature(report).parameters.values()
@@ -86,7 +89,7 @@ def test_streams_of_counters_do_not_read_titles(export, lake, name):
 
 @pytest.mark.parametrize("name", ["unique_messages", "current_videos", "late_messages"])
 def test_streams_parse_each_message_once(export, lake, name):
-    assert last_plan_of(STREAMS[name](export.topic, lake)).count("from_json(") == 1
+    assert last_plan_of(STREAMS[name](export.topic, lake)).count(FULL_PARSE) == 1
 
 
 def test_time_travel_filters_in_the_scan(export):
@@ -100,8 +103,14 @@ def test_saved_positions_filter_in_the_scan(spark, export):
     assert "Or(Not(EqualTo(msg_partition,7)),GreaterThanOrEqual(msg_offset,500))" in plan
 
 
+def test_many_saved_positions_still_filter_in_the_scan(spark, export):
+    positions = frame(spark, [(number, 500 + number) for number in range(200)], "msg_partition BIGINT, next_offset BIGINT")
+    pushed = re.search("PushedFilters: .*", plan_of(start_from_offsets(export.messages, positions)))[0]
+    assert "Or(Or(LessThan(msg_partition,4),GreaterThan(msg_partition,7)),GreaterThanOrEqual(msg_offset,504))" in pushed
+
+
 def test_filters_do_not_repeat_parsing(export):
-    assert plan_of(decode_messages(export.messages).dropna()).count("from_json") == 1
+    assert plan_of(decode_messages(export.messages).dropna()).count(FULL_PARSE) == 1
     assert plan_of(growth.hourly_view_delta(export.bronze)).count("RLIKE") == 1
 
 

@@ -1,6 +1,5 @@
 """Streams give the same tables however their input is batched and wherever they are stopped."""
 
-from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -81,14 +80,13 @@ def test_tables_from_the_topic(spark, odd_export, lake, topic, job, table, expec
     assert_matches_sql(table(lake).read().drop("processing_time"), odd_export, statement(expected))
 
 
-def test_a_backlog_is_cut_into_batches_and_compacted_on_the_way(spark, odd_export, lake, monkeypatch):
-    table = replace(videos.spells_table(lake), compact_after=2)
-    monkeypatch.setattr(videos, "spells_table", lambda _: table)
+def test_a_backlog_is_cut_into_batches_that_leave_no_old_files(spark, odd_export, lake):
+    table = videos.spells_table(lake)
     lake.bronze.append(Export(spark, odd_export).bronze.repartition(4))
     query = videos.maintain_spells(lake.bronze.stream(BRONZE, batch_bytes=1), lake)
     query.awaitTermination()
-    assert query.lastProgress["batchId"] == 3 and len(table.changes.current_folders()) == 2
-    assert_matches_sql(table.read(), odd_export, statement("trending_spells"))
+    assert query.lastProgress["batchId"] == 3 and not table.table.retired_folders()
+    assert_matches_sql(spark.read.parquet(table.table.path).drop("date"), odd_export, statement("trending_spells"))
 
 
 def test_new_videos(spark, odd_export, lake, topic):
@@ -192,3 +190,24 @@ def test_a_channel_without_videos_is_removed(spark, lake):
     assert_rows(channels_after(*first), [("north", 90, 2), (None, 7, 1)])
     moved = [sighting("a", "02 11:00", 80, channel="south"), sighting("c", "02 11:00", 8, channel="south")]
     assert_rows(channels_after(*moved, sighting("b", "02 09:00", 99)), [("north", 5, 1), ("south", 80, 2)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        videos.maintain_hourly_views,
+        videos.maintain_leaderboard,
+        videos.maintain_spells,
+        channels.maintain_channel_activity,
+        channels.maintain_channel_performance,
+    ],
+)
+def test_a_batch_opens_no_partition_that_it_does_not_touch(spark, lake, job):
+    lake.bronze.append(bronze_frame(spark, sighting("a", "02 10:00", 1, channel="north")))
+    job(lake.bronze.stream(BRONZE), lake).awaitTermination()
+    untouched = [file for layer in ("gold", "state") for file in Path(lake.base, layer).rglob("*.parquet")]
+    for file in untouched:
+        file.write_text("made up to fail any job that reads it")
+    lake.bronze.append(bronze_frame(spark, sighting("b", "09 10:00", 1, channel="west")))
+    job(lake.bronze.stream(BRONZE), lake).awaitTermination()
+    assert untouched and all(file.exists() for file in untouched)

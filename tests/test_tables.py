@@ -1,7 +1,9 @@
 """Stored tables and scratch space."""
 
+import os
+import time
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,13 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
+from tests.failing import Interrupted, as_another_process, interrupted_before_move
 from trendlake import Lake, Table
 from trendlake.sources import files
 from trendlake.sources.delta import DeltaTable
-from trendlake.sources.keyed import KeyedTable
+from trendlake.sources.live import LiveTable
 from trendlake.sources.scratch import materialize, materialized, shared_folder
-from trendlake.sources.tables import WriteId
+from trendlake.sources.staging import WriteId
+from trendlake.sources.tables import by_bucket
 from trendlake.streaming.sinks import append_stream
 
 PAIRS = "key STRING, value INT"
@@ -24,7 +28,7 @@ PAIRS = "key STRING, value INT"
 @pytest.fixture(params=[Table, DeltaTable])
 def table(request, spark, tmp_path):
     if request.param is DeltaTable and "delta" not in spark.conf.get("spark.sql.extensions", ""):
-        pytest.skip("the session has no Delta extension")
+        pytest.skip("the Delta connector is not among Spark's jars")
     return request.param(spark, str(tmp_path / "table"))
 
 
@@ -71,39 +75,83 @@ def test_a_failed_write_changes_nothing(spark, table, pairs, write):
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_a_stream_follows_appends_but_not_overwrites(table, pairs, lake):
-    def copy():
-        append_stream(table.stream(PAIRS), lake.bronze, lake.checkpoint("copy")).awaitTermination()
+@pytest.fixture
+def streamed(lake):
+    """A function that resumes a stream of a table, and returns all the rows that it has delivered."""
 
-    table.append(pairs(("a", 1)))
-    copy()
-    table.overwrite(table.read())
-    table.append(pairs(("b", 2)))
-    copy()
-    assert_rows(lake.bronze.read(), [("a", 1), ("b", 2)])
+    def resume(table, name="copy"):
+        append_stream(table.stream(PAIRS), lake.table("copies", name), lake.checkpoint(name)).awaitTermination()
+        return lake.table("copies", name).read()
 
+    return resume
 
-def test_an_appended_table_is_plain_parquet(spark, lake, pairs):
-    lake.bronze.append(pairs(("a", 1)))
-    lake.bronze.append(pairs(("b", 2)))
-    assert_rows(spark.read.parquet(lake.bronze.path).drop("batch"), [("a", 1), ("b", 2)])
 
+@pytest.mark.parametrize("partition_by", [[], ["value"], ["day"]])
+def test_every_reader_of_a_taken_over_folder_sees_the_same_rows(spark, lake, pairs, streamed, partition_by):
+    table, foreign = lake.silver, pairs(("a", 1), ("b", 1), ("c", 2)).withColumn("day", F.lit("mon day")).coalesce(1)
+    foreign.write.parquet(table.path, partitionBy=partition_by)
+    streamed(table, "old")
+    table.append(pairs(("d", 3)))
+    table.delete(F.col("key").isin("a", "c"))
 
-@pytest.mark.parametrize("partition_by", [[], ["value"]])
-def test_a_folder_from_another_tool_is_taken_over(lake, pairs, partition_by):
-    pairs(("a", 1), ("b", 2)).write.parquet(lake.silver.path, partitionBy=partition_by)
-    lake.silver.append(pairs(("c", 3)))
-    assert_rows(lake.silver.read(), [("a", 1), ("b", 2), ("c", 3)])
-    assert_rows(lake.silver.read(PAIRS), [("a", 1), ("b", 2), ("c", 3)])
+    for rows in (table.read(), table.read(PAIRS), spark.read.parquet(table.path), streamed(table, "new")):
+        assert_rows(rows.select("key", "value"), [("b", 1), ("d", 3)])
+    assert_rows(streamed(table, "old"), [("a", 1), ("b", 1), ("c", 2), ("d", 3)])
 
 
-def test_overwriting_removes_no_file(lake, pairs):
+def test_an_overwritten_table_holds_only_its_new_rows(spark, lake, pairs, streamed):
     lake.silver.append(pairs(("a", 1)))
-    before = set(Path(lake.base).rglob("*"))
     lake.silver.overwrite(pairs(("b", 2)), partition_by=["value"])
     lake.silver.append(pairs(("c", 3)))
-    assert before < set(Path(lake.base).rglob("*"))
-    assert_rows(lake.silver.read(), [("b", 2), ("c", 3)])
+    for rows in (lake.silver.read(), spark.read.parquet(lake.silver.path), streamed(lake.silver)):
+        assert_rows(rows, [("b", 2), ("c", 3)])
+
+
+def test_a_file_with_an_old_date_is_streamed_once(lake, pairs, streamed):
+    lake.silver.append(pairs(("a", 1)))
+    streamed(lake.silver)
+    before = set(Path(lake.silver.path).iterdir())
+    lake.silver.append(pairs(("b", 2)))
+    for new_file in set(Path(lake.silver.path).iterdir()) - before:
+        os.utime(new_file, (time.time() - 30 * 86400,) * 2)
+    streamed(lake.silver)
+    assert_rows(streamed(lake.silver), [("a", 1), ("b", 2)])
+
+
+def test_only_the_files_of_this_process_are_ever_deleted(lake, pairs):
+    with as_another_process():
+        lake.silver.append(pairs(("a", 1)))
+    earlier = {file.name: file.read_bytes() for file in Path(lake.silver.path).glob("*.parquet")}
+    for value in (2, 3, 4):
+        lake.silver.overwrite(pairs(("b", value)))
+    (retired,) = lake.silver.retired_folders()
+    assert {file.name: file.read_bytes() for file in Path(retired).glob("*.parquet")} == earlier
+    assert not Path(retired).is_relative_to(lake.silver.path)
+
+
+@pytest.mark.parametrize("move", [1, 2, 3])
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [
+        (lambda table: table.append(table.read().withColumn("value", F.lit(0))), [0, 0, 0, 0, 0, 1, 2, 3]),
+        (lambda table: table.overwrite(table.read().where("value > 0").coalesce(1)), [1, 2, 3]),
+        (lambda table: table.delete(F.col("value") % 2 == 0), [1, 3]),
+    ],
+)
+def test_a_write_that_is_stopped_counts_wholly_or_not_at_all(spark, lake, write, expected, move):
+    with as_another_process():
+        lake.silver.append(spark.range(4, numPartitions=2).select(F.col("id").cast("int").alias("value")))
+    with interrupted_before_move(move), pytest.raises(Interrupted):
+        write(lake.silver)
+    assert_rows(lake.silver.read(), zip(range(4) if move == 1 else expected))
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, lake, pairs):
+    lake.silver.append(pairs(), partition_by=["value"])
+    assert rows_of(lake.silver.read().select("key")) == []
+    lake.bronze.append(pairs(("a", 1)).withColumn("processing_time", F.current_timestamp()))
+    lake.bronze.delete(F.lit(True))
+    assert rows_of(spark.read.parquet(lake.bronze.path).select("key", "value")) == []
 
 
 def test_unreachable_storage_is_not_an_absent_table(spark):
@@ -116,19 +164,29 @@ def test_unknown_table_formats_are_rejected(spark):
         Lake(spark, "anywhere", table_format="csv")
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 100])
-def test_a_keyed_table_keeps_the_newest_version(spark, tmp_path, pairs, compact_after):
-    keyed = KeyedTable(Table(spark, str(tmp_path)), ["key"], PAIRS, compact_after)
-    assert_rows(keyed.read(), [])
-    keyed.merge(pairs(("a", 5), ("b", 5), ("c", 5), (None, 5)), once=WriteId("writer", 0))
-    keyed.merge(pairs(("a", 1), (None, None)), deletes=pairs(("b", 5), ("c", 5)))
-    keyed.merge(pairs(("c", 5)))
-    assert not keyed.merge(pairs(("a", 5)), once=WriteId("writer", 0))
-
-    assert_rows(keyed.read(), [("a", 1), ("c", 5), (None, None)])
-    assert_rows(keyed.read(matching=pairs(("b", 0), (None, 0)).select("key")), [(None, None)])
-    assert_rows(keyed.read(matching=pairs(("", 5)).select("value")), [("c", 5)])
-    assert len(keyed.changes.current_folders()) <= compact_after
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, pairs):
+    folder = tmp_path / "live"
+    live = LiveTable(Table(spark, str(folder), by_bucket("key", 8)), PAIRS)
+    assert_rows(live.read(), [])
+    keys = [None, *"abcdefghijklmnop"]
+    live.upsert(pairs(*((key, 5) for key in keys)), ["key"], WriteId("writer", 0))
+    before = set(folder.rglob("*.parquet"))
+    live.upsert(pairs((None, None)), ["key"])
+    assert not live.upsert(pairs(("a", 9)), ["key"], WriteId("writer", 0))
+
+    assert_rows(spark.read.parquet(str(folder)).select("key", "value"), [(key, key and 5) for key in keys])
+    assert len(before) > 4 and len(before - set(folder.rglob("*.parquet"))) == 1
+    with pytest.raises(ValueError, match="bucket_of_9"):
+        LiveTable(Table(spark, str(folder), by_bucket("key", 9)), PAIRS).upsert(pairs(("a", 1)), ["key"])
+
+
+def test_delta_inserts_by_its_own_merge(spark, pairs):
+    rows = pairs(("a", 1))
+    with patch.object(type(spark), "sql") as sql:
+        DeltaTable(spark, "/lake/silver").insert_unmatched(rows, ["key"])
+    merge = "MERGE INTO delta.`/lake/silver` AS stored USING {rows} AS new ON stored.`key` = new.`key`"
+    sql.assert_called_once_with(f"{merge} WHEN NOT MATCHED THEN INSERT *", rows=rows)
+    spark._jsparkSession.sessionState().sqlParser().parsePlan(sql.call_args.args[0].format(rows="source"))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, pairs):

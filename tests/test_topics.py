@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamReader
 from tests.building import at, bronze_frame, envelopes, frame, message, sighting
 from tests.comparing import assert_rows, records_of, rows_of
 from tests.failing import Interrupted, interrupted_before_write
-from trendlake import FolderTopic
-from trendlake.jobs.publish import publish_messages, publish_responses
+from trendlake import FolderTopic, KafkaTopic
+from trendlake.jobs.publish import load_response_files, publish_messages, publish_responses
 from trendlake.jobs.replay import backfill_bronze, consume, quarantine_messages, replay_messages
 from trendlake.monitoring.recovery import recovered_messages
-from trendlake.monitoring.topic import message_schema_drift, topic_offset_gaps
-from trendlake.schemas import MESSAGE_COLUMNS, RESPONSE
+from trendlake.monitoring.topic import message_schema_drift
+from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, RESPONSE
+from trendlake.sources import files
+from trendlake.sources.responses import read_bodies
+from trendlake.sources.scratch import shared_folder
 from trendlake.sources.topics import open_topic
 from trendlake.streaming.ingest import ingest_bronze
 
@@ -40,14 +43,46 @@ def test_a_faulty_item_costs_no_other(spark, topic):
     assert_rows(published.select("ingested_at").distinct(), [("2024-03-02 10:00:00",)])
 
 
-def test_publishing_again_continues_the_offsets(spark, topic):
-    for tasks in (2, 3, 1):
-        publish_messages(bronze_frame(spark, *[A, B, C] * 3).repartition(tasks), topic)
-    assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 27
-    assert topic_offset_gaps(topic.read()).isEmpty()
+def test_publishing_again_raises_the_offsets_without_reading_the_topic(spark, topic):
+    scratch = files.visible_names(spark, shared_folder(spark))
+    with patch.object(DataFrameReader, "parquet", side_effect=AssertionError("nothing needs to be read")):
+        for call, tasks in enumerate((2, 3, 1)):
+            publish_messages(bronze_frame(spark, *[{**A, "viewcount": call}] * 9).repartition(tasks), topic)
+    assert files.visible_names(spark, shared_folder(spark)) == scratch
+    published = sorted(rows_of(replay_messages(topic, POSITION_COLUMNS).select(*POSITION_COLUMNS, "viewcount")))
+    assert len({row[:2] for row in published}) == 27
+    assert published == sorted(published, key=lambda row: (row[0], row[2]))
     assert_rows(topic.read().select("topic", "msg_key").distinct(), [("charts", None)])
 
 
+def test_saved_responses_are_read_in_every_layout(spark, lake, tmp_path):
+    def body(name, **layout):
+        items = [{"id": name, "snippet": {"channelTitle": "north"}, "statistics": {"viewCount": " +7 "}}, [{"id": "x"}]]
+        return json.dumps({"kind": "list", "items": items}, **layout)
+
+    page, cut_off = "<html>\n<p>Busy</p>\n</html>", body("lost", indent=1)[:-9]
+    saved = {
+        "one line.json": body("a"),
+        "indented.json": "\N{BYTE ORDER MARK}" + body("b", indent=2).replace("\n", "\r\n"),
+        "item on a line.json": '{"items": [\n{"id": "c"}\n]}',
+        "more/lines.jsonl": "\n".join(['{"items": [', body("d"), "", '{"error": 403}', body("d"), ""]),
+        "page.json": page,
+        "cut off.json": cut_off,
+        "empty.json": "",
+    }
+    (tmp_path / "saved" / "more").mkdir(parents=True)
+    for name, text in saved.items():
+        (tmp_path / "saved" / name).write_bytes(text.encode())
+    items, rejects = lake.table("bronze", "items"), lake.table("bronze", "rejects")
+    load_response_files(str(tmp_path / "saved"), items, rejects)
+
+    expected = [*((1, name, "north", 7) for name in "abdd"), *[(2, None, None, 0)] * 4, (1, "c", None, 0)]
+    assert_rows(items.read().select("chart_position", "video_id", "channel", "viewcount"), expected)
+    assert_rows(rejects.read().select("response_body"), [(page,), (cut_off.rstrip("\n"),), ('{"items": [',)])
+    lines = str(tmp_path / "saved" / "more")
+    assert_rows(read_bodies(spark, lines, max_body_bytes=10), rows_of(read_bodies(spark, lines)))
+
+
 def test_topics_can_share_a_folder(spark, topic):
     publish_messages(bronze_frame(spark, A), topic)
     publish_messages(bronze_frame(spark, B), FolderTopic(spark, topic.path, "other"))
@@ -108,12 +143,13 @@ def test_only_unambiguous_faults_are_repaired(spark):
     values = [
         message(A),
         message(A).replace(b"viewCount", b"ViewCount"),
-        message(A, viewCount="5", likeCount=1.5),
+        message(A, viewCount="5", likeCount=1.0),
         message(A, ingested_at="2024-03-02T10:00:00"),
         message(A, published_at="2024-03-01T10:15:00.250+02:00"),
         message(A, published_at="2024-03-01T08:15:00"),
         message(A, likeCount=None),
         message(A, likeCount=-0.5),
+        message(A, likeCount=1.5),
         message(A)[:-1],
     ]
     reasons = ["bad_counter", "bad_counter", "bad_ingested_at", "bad_published_at"]
@@ -155,6 +191,16 @@ class TestKafka:
         expected = envelopes(spark, [b"{}"], partition=2, first=7)
         assert (messages.dtypes, records_of(messages)) == (expected.dtypes, records_of(expected))
 
+    def test_a_group_resumes_at_its_saved_positions(self, spark, kafka):
+        positions = frame(spark, [(0, 70), (1, 3)], "msg_partition BIGINT, next_offset BIGINT")
+        with (
+            self.recording_options(DataFrameReader) as options,
+            patch.object(DataFrameReader, "load", return_value=frame(spark, [], self.RECORD)),
+            patch.object(KafkaTopic, "oldest_offsets", return_value={0: 10, 1: 10, 2: 10}),
+        ):
+            kafka.read(positions)
+        assert json.loads(options.call_args.kwargs["startingOffsets"]) == {"charts": {"0": 70, "1": -2, "2": -2}}
+
     def test_only_values_are_sent(self, spark, kafka):
         with (
             self.recording_options(DataFrameWriter) as options,

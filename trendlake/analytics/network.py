@@ -87,3 +87,40 @@ def channel_alias_groups(bronze: DataFrame) -> DataFrame:
     )
     groups = names.groupBy("group_name").agg(F.count("*").alias("group_size"), F.sum("videos").alias("group_videos"))
     return balanced_join(names.drop("videos"), groups, ["group_name"])
+
+
+def _candidates(clues: DataFrame, listed: DataFrame, key: str, rule: str) -> DataFrame:
+    """For each video with a clue that is `listed`: how many channel ids its clues lead to, and the least of them."""
+    ids = balanced_join(clues, listed.select(key, "channel_id").distinct(), [key]).select("video_id", "channel_id")
+    found = ids.distinct().groupBy("video_id").agg(F.min("channel_id").alias("least"), F.count("*").alias("candidates"))
+    return found.withColumn("matched_by", F.lit(rule))
+
+
+def resolve_channel_ids(bronze: DataFrame, polls: DataFrame) -> DataFrame:
+    """Give each Bronze video, whose messages carry only a display name, the stable `channel_id` of the poll archive.
+
+    The first of these rules that finds any `candidates` counts, and `matched_by` names it: the archive lists the
+    "video" itself, or a "name" that the video has had, or an "alias" of one, as in `channel_alias_groups`. Otherwise it
+    is "none". The id is null unless there is exactly one candidate.
+    """
+    items = polls.select(F.explode("chart_items").alias("item")).select(
+        F.col("item.id").alias("video_id"),
+        F.col("item.snippet.channeltitle").alias("channel"),
+        F.col("item.snippet.channelid").alias("channel_id"),
+    )
+    listings = materialize(items.where(F.col("channel_id").isNotNull()).distinct())
+    seen = materialize(bronze.select("video_id", "channel").where(F.col("video_id").isNotNull()).distinct())
+    videos, named = seen.select("video_id").distinct(), seen.dropna()
+    groups = materialize(channel_alias_groups(named).select("channel", "group_name"))
+
+    by_video = _candidates(videos, listings, "video_id", "video")
+    by_name = _candidates(named.join(by_video, "video_id", "left_anti"), listings, "channel", "name")
+    direct = materialize(by_video.union(by_name))
+    open_videos = balanced_join(named.join(direct, "video_id", "left_anti"), groups, ["channel"])
+    by_alias = _candidates(open_videos, balanced_join(listings, groups, ["channel"]), "group_name", "alias")
+    return videos.join(direct.union(by_alias), "video_id", "left").select(
+        "video_id",
+        F.when(F.col("candidates") == 1, F.col("least")).alias("channel_id"),
+        F.coalesce("matched_by", F.lit("none")).alias("matched_by"),
+        F.zeroifnull("candidates").alias("candidates"),
+    )

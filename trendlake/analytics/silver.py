@@ -66,14 +66,8 @@ def state_as_of(bronze: DataFrame, at: datetime) -> DataFrame:
 
 
 def upsert_latest(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Each video's newest row among two sets of Silver rows; on a full tie the target's.
-
-    `outcome` says whether the video was "inserted", "updated" or "kept".
-    """
+    """Each video's newest row among two sets of Silver rows; on a full tie the target's."""
     both = target.select(*SILVER_COLUMNS, F.lit(True).alias("stored")).unionByName(
         source.select(*SILVER_COLUMNS, F.lit(False).alias("stored"))
     )
-    contender = F.struct(*RECENCY, "stored", "ingested_at", "processing_time", "ingestion_time")
-    newest = sightings(both).groupBy("video_id").agg(F.max(contender).alias("row"), F.max("stored").alias("known"))
-    outcome = F.when(~F.col("known"), "inserted").when(F.col("stored"), "kept").otherwise("updated")
-    return newest.select("video_id", "known", "row.*").select(*SILVER_COLUMNS, "observed_at", outcome.alias("outcome"))
+    return greatest_by_key(sightings(both), ["video_id"], [*RECENCY, "stored"]).select(*SILVER_COLUMNS)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from trendlake.cli.commands import build_parser
 from trendlake.cli.context import Context, UsageError
 from trendlake.session import build_session
+from trendlake.sources.delta import DELTA_SETTINGS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job ends the process with a non-zero status."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    settings = DELTA_SETTINGS if getattr(args, "format", None) == "delta" else {}
     try:
-        args.command(Context(build_session(), args))
+        args.command(Context(build_session(settings=settings), args))
     except UsageError as error:
         parser.error(str(error))

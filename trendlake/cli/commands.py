@@ -5,14 +5,11 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from trendlake.cli.context import Context
-from trendlake.functions.times import instant
-from trendlake.jobs import daily, gold, maintenance, publish, replay, silver
+from trendlake.jobs import daily, erasure, gold, maintenance, operations, publish, replay, silver
 from trendlake.jobs.registry import REPORTS, STREAMS
 from trendlake.plans.catalog import RUNS
-from trendlake.schemas import BRONZE, MESSAGE, RESPONSE, WIDE_MESSAGE
+from trendlake.schemas import MESSAGE, RESPONSE, WIDE_MESSAGE
 from trendlake.sources.lake import TABLE_FORMATS
 from trendlake.sources.tables import Table
 from trendlake.sources.topics import StartOffsets
@@ -52,9 +49,11 @@ _OPTIONS = {
     "--mode": dict(choices=_SILVER_MODES, default="insert", help="how to merge (default: insert)"),
     "--incremental": dict(action="store_true", help="read only the Bronze files that are new since the last such run"),
     "--retry-delay": dict(type=float, default=180, help="seconds before a failed stage is retried (default: 180)"),
+    "--retention-days": dict(type=float, default=7, help="days that Bronze keeps its rows (default: 7)"),
     "--rows": dict(type=int, default=20, help="number of rows to print (default: 20)"),
     "--output": dict(help="store the result as a table at this path instead of printing it"),
     "--set": dict(type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"),
+    "channel": dict(help="display name of the channel, exactly as stored"),
     "group": dict(help="name of the consumer group"),
     "label": dict(choices=gold.GOLD_LABELS, help="label of the Gold table"),
     "folder": dict(help="folder to read"),
@@ -117,6 +116,12 @@ def _flatten(context: Context) -> None:
     publish.flatten_saved_polls(context.args.folder, context.lake.table("silver", "chart_positions"))
 
 
+def _load(context: Context) -> None:
+    """Load a folder of raw API responses into bronze/listed_videos and bronze/rejected_responses."""
+    tables = (context.lake.table("bronze", name) for name in ("listed_videos", "rejected_responses"))
+    publish.load_response_files(context.args.folder, *tables)
+
+
 def _backfill(context: Context) -> None:
     """Add the topic's messages that Bronze has missed."""
     replay.backfill_bronze(context.topic, context.lake)
@@ -133,15 +138,29 @@ def _compact(context: Context) -> None:
     maintenance.compact_bronze(context.lake.bronze, context.lake.table("bronze", "compacted"))
 
 
+def _print_retired(folders: list[str]) -> None:
+    for folder in folders:
+        print(f"No longer part of any table, and safe to delete: {folder}")
+
+
 def _expire(context: Context) -> None:
     """Replace the Bronze rows that landed before a time by a summary in bronze/expired."""
-    maintenance.expire_bronze(context.lake.bronze, context.lake.table("bronze", "expired"), context.args.time)
+    _print_retired(maintenance.expire_bronze(context.lake.bronze, context.lake.expired, context.args.time))
+
+
+def _erase(context: Context) -> None:
+    """Remove a channel and all its videos from Bronze, Silver and Gold."""
+    _print_retired(erasure.erase_channel(context.lake, context.args.channel))
+
+
+def _operate(context: Context) -> None:
+    """Ingest, refresh Silver and Gold, expire old Bronze rows, and log the run in state/run_log."""
+    operations.run_lake(context.topic, context.lake, context.args.clock, context.args.retention_days)
 
 
 def _growth(context: Context) -> None:
     """Merge the Bronze rows that landed from a time on into gold/observed_growth."""
-    new_rows = context.lake.bronze.read(BRONZE).where(F.col("processing_time") >= instant(context.args.time))
-    gold.merge_observed_growth(context.lake, new_rows)
+    gold.merge_observed_growth(context.lake, context.lake.landed_since(context.args.time))
 
 
 def _report(context: Context) -> None:
@@ -174,10 +193,13 @@ _COMMANDS: dict[str, tuple[Callable[[Context], None], tuple[str, ...]]] = {
     "end-to-end": (_end_to_end, ("--responses", *_LAKE, "--clock")),
     "show": (_show, ("label", *_LAKE, "--rows")),
     "flatten": (_flatten, ("folder", *_LAKE)),
+    "load": (_load, ("folder", *_LAKE)),
     "backfill": (_backfill, (*_TOPIC, *_LAKE)),
     "quarantine": (_quarantine, (*_TOPIC, *_LAKE)),
     "compact": (_compact, _LAKE),
     "expire": (_expire, ("time", *_LAKE)),
+    "erase": (_erase, ("channel", *_LAKE)),
+    "operate": (_operate, (*_TOPIC, *_LAKE, "--clock", "--retention-days")),
     "growth": (_growth, ("time", *_LAKE)),
     "report": (_report, ("report", *_LAKE, *_TOPIC, "--responses", "--polls", "--set")),
     "stream": (_stream, ("table", *_LAKE, *_TOPIC, "--responses", "--every", "--set")),

@@ -16,7 +16,12 @@ from trendlake.sources.tables import Table
 from trendlake.sources.topics import Topic, open_topic
 
 # How the text of a parameter is read, by its annotation. Numbers and lists are read as JSON.
-_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, str: str}
+_READERS = {
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    date: date.fromisoformat,
+    str: str,
+}
 
 
 class UsageError(ValueError):

@@ -1,14 +1,15 @@
 """Jobs that write and serve the Gold tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.analytics import gold
 from trendlake.analytics.growth import restated_hours
 from trendlake.analytics.observations import hourly_views, observations
 from trendlake.schemas import SILVER
-from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import Lake
-from trendlake.sources.scratch import materialize
+from trendlake.sources.live import LiveTable
+from trendlake.sources.scratch import materialize, materialized
 
 # The tables that every refresh rebuilds from Silver.
 GOLD_TABLES = {
@@ -41,19 +42,27 @@ def store_report(lake: Lake, name: str, report: DataFrame) -> DataFrame:
     return lake.gold(name).read(report.schema.toDDL())
 
 
-def observed_growth_table(lake: Lake) -> KeyedTable:
+def observed_growth_table(lake: Lake) -> LiveTable:
     """Each video's views and their change for every hour in which it was observed."""
     schema = "video_id STRING, hour TIMESTAMP, max_views_hour BIGINT, view_delta BIGINT"
-    return lake.keyed("gold", "observed_growth", ["video_id", "hour"], schema)
+    return lake.dated("gold", "observed_growth", schema, "hour")
 
 
 def merge_observed_growth(lake: Lake, new_rows: DataFrame) -> DataFrame:
     """Merge new Bronze rows into the `observed_growth_table` and return the rows that this added or changed.
 
-    Older Bronze rows are not read and unchanged hours are not written. Merging the same rows again does nothing.
+    Older Bronze rows are not read. Of the stored table, only the dates since the first hour of any arriving video are
+    read, and only the dates that change are written. Merging the same rows again changes nothing.
     """
     table = observed_growth_table(lake)
-    arrived = materialize(hourly_views(observations(new_rows)))
-    changes = materialize(restated_hours(table.read(matching=arrived.select("video_id")), arrived))
-    table.merge(changes)
+    debuts = lake.bucketed("state", "first_observed_hours", "video_id STRING, hour TIMESTAMP", "video_id")
+    with materialized(lake.spark, hourly_views(observations(new_rows))) as arrived:
+        videos = arrived.groupBy("video_id").agg(F.min("hour").alias("hour"))
+        known = debuts.read(debuts.partitions_of(videos)).join(videos, "video_id", "left_semi")
+        first_hours = known.union(videos).groupBy("video_id").agg(F.min("hour").alias("hour"))
+        stored = table.read(table.partitions_from(first_hours)).join(videos, "video_id", "left_semi")
+        changes = materialize(restated_hours(stored, arrived))
+        # Saved first: after a stop, an hour that is noted but not stored only makes the next merge read more.
+        debuts.upsert(first_hours, ["video_id"])
+    table.upsert(changes, ["video_id", "hour"])
     return changes

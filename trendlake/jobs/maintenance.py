@@ -2,14 +2,13 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.analytics.observations import with_observed_at
 from trendlake.functions.times import as_utc, instant, parse_ingested_at, stamp_time, utc_date
 from trendlake.jobs.checks import require_row_count
-from trendlake.jobs.progress import latest_time
-from trendlake.sources.lake import AnyTable
+from trendlake.sources.lake import BRONZE_LAYOUT, AnyTable
 
 # The columns of the summary of expired rows, and how parts of it combine.
 _SUMMARY = {
@@ -40,8 +39,9 @@ def compact_bronze(bronze: AnyTable, compacted: AnyTable) -> None:
     require_row_count("Copies in the compacted table", copies, source.count())
 
 
-def _combine_summaries(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("video_id", "obs_date").agg(*(combine(name).alias(name) for name, combine in _SUMMARY.items()))
+def _combine_summaries(parts: DataFrame, *more: Column) -> DataFrame:
+    combined = (combine(name).alias(name) for name, combine in _SUMMARY.items())
+    return parts.groupBy("video_id", "obs_date").agg(*combined, *more)
 
 
 def _summarise(bronze: DataFrame) -> DataFrame:
@@ -56,29 +56,48 @@ def _summarise(bronze: DataFrame) -> DataFrame:
             "max_likes": F.col("likecount"),
         }
     )
-    return _combine_summaries(single_rows)
+    return _combine_summaries(single_rows, F.max("written_at").alias("written_at"))
 
 
-def expire_bronze(bronze: AnyTable, summary: AnyTable, cutoff: datetime, retained: AnyTable | None = None) -> None:
+def _is_summarised(summary: AnyTable) -> Column:
+    """Whether an earlier run has counted a row: it is before that run's cutoff, in a file that was there by then."""
+    if not summary.exists():
+        return F.lit(False)
+    runs = summary.read("written_at TIMESTAMP, cutoff TIMESTAMP")
+    # As numbers, because timestamps reach Python in the machine's own time zone.
+    (last_run,) = runs.select(F.max(F.array(F.unix_micros("written_at"), F.unix_micros("cutoff")))).first()
+    if last_run is None:
+        return F.lit(False)
+    return (F.unix_micros("written_at") <= last_run[0]) & (F.unix_micros("processing_time") < last_run[1])
+
+
+def expire_bronze(bronze: AnyTable, summary: AnyTable, cutoff: datetime, retained: AnyTable | None = None) -> list[str]:
     """Replace the rows that landed before `cutoff` by a summary per video and day; see `expired_summary`.
 
-    The summary is written first and records its cutoff, so a run that stops halfway neither loses rows nor counts
-    them twice when it is repeated. Nothing else may write to Bronze meanwhile.
+    Only the dates up to the cutoff are read, and only files that were read are replaced, so the Bronze stream can keep
+    running. The summary is written first and records how far it reaches, so a run that stops halfway neither loses rows
+    nor counts them twice when it is repeated.
 
     Args:
-        retained: Where the remaining rows go, if they are not to replace `bronze` itself.
+        retained: Where the remaining rows go, if `bronze` itself is to stay as it is.
+
+    Returns:
+        The table's `retired_folders`. Clearing them frees the space of the expired rows.
     """
     if as_utc(cutoff) > datetime.now(timezone.utc):
         raise ValueError(f"Rows can still land before {cutoff}; the cutoff must be in the past")
-    rows = bronze.read()
     expires = F.col("processing_time") < instant(cutoff)
-
-    summarised_to = latest_time(summary, "cutoff")
-    if summarised_to is None or summarised_to < as_utc(cutoff):
-        new = expires & (F.col("processing_time") >= instant(summarised_to)) if summarised_to else expires
-        summary.append(stamp_time(_summarise(rows.where(new)), "cutoff", cutoff))
-    if retained or not rows.where(expires).isEmpty():
-        (retained or bronze).overwrite(rows.where(~expires))
+    old = bronze.read(partitions=F.col(BRONZE_LAYOUT.name) <= utc_date(instant(cutoff)))
+
+    expiring = old.withColumn("written_at", F.col("_metadata.file_modification_time")).where(expires)
+    new = expiring.where(~_is_summarised(summary))
+    if not summary.exists() or not new.isEmpty():
+        summary.append(stamp_time(_summarise(new), "cutoff", cutoff))
+    if retained:
+        retained.overwrite(bronze.read().where(~expires))
+    else:
+        bronze.delete(expires, among=old)
+    return (retained or bronze).retired_folders()
 
 
 def expired_summary(summary: AnyTable) -> DataFrame:

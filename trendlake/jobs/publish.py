@@ -1,11 +1,20 @@
 """From saved API responses to the topic and to a flat table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.analytics.silver import typed
 from trendlake.sources.lake import AnyTable
 from trendlake.sources.messages import encode_messages
-from trendlake.sources.responses import flatten_items, response_items, scan_api_items
+from trendlake.sources.responses import (
+    body_items,
+    flatten_items,
+    is_object,
+    item_fields,
+    read_bodies,
+    response_items,
+    scan_poll_items,
+)
 from trendlake.sources.topics import Topic
 
 
@@ -21,6 +30,18 @@ def publish_responses(responses: DataFrame, topic: Topic) -> None:
 
 def flatten_saved_polls(folder: str, table: AnyTable) -> None:
     """Replace `table` by one typed row per chart position in a folder of JSON polls."""
-    items = scan_api_items(table.spark, folder)
+    items = scan_poll_items(table.spark, folder)
     flat = flatten_items(items, keep=["poll_id", "chart_position", "chart_id", "fetched_at"])
     table.overwrite(typed(flat).drop("ingested_at"))
+
+
+def load_response_files(folder: str, items: AnyTable, rejects: AnyTable) -> None:
+    """Load replies that were saved as the API sent them; see `read_bodies` for how files may hold them.
+
+    Args:
+        items: Is replaced by one row per listed video, with its chart position. Repeated and faulty items stay.
+        rejects: Is replaced by the file and raw text of everything that is no complete JSON object.
+    """
+    bodies = read_bodies(items.spark, folder)
+    rejects.overwrite(bodies.where(~is_object(F.col("response_body"))))
+    items.overwrite(item_fields(body_items(bodies), ["chart_position"]))

@@ -48,6 +48,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         network.channel_centrality,
         network.channel_communities,
         network.channel_alias_groups,
+        network.resolve_channel_ids,
         sketches.daily_video_sketches,
         sketches.distinct_video_estimates,
         sketches.approx_view_quantiles,

@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import expand_struct
-from trendlake.functions.times import instant, parse_ingested_at, stamp_time, utc_date
+from trendlake.functions.times import instant, parse_ingested_at, stamp_time
 from trendlake.jobs.checks import require_row_count
 from trendlake.monitoring.topic import validate_messages
-from trendlake.operators.joins import balanced_join, missing_rows
+from trendlake.operators.joins import missing_rows
 from trendlake.schemas import BRONZE, COMMIT, POSITION_COLUMNS
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.messages import decode_messages
 from trendlake.sources.scratch import materialize, materialized
-from trendlake.sources.tables import WriteId
-from trendlake.sources.topics import Topic, end_offsets, saved_positions, start_from_offsets
+from trendlake.sources.staging import WriteId
+from trendlake.sources.topics import Topic, end_offsets, saved_positions
+
+_MAX_TIME_RANGES = 32
 
 
 def replay_messages(topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,26 +31,29 @@ def replay_messages(topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
 def consume(topic: Topic, group: str, commits: AnyTable, output: AnyTable, clock: datetime | None = None) -> bool:
     """Append the messages that a consumer group has not read to `output`, decoded, and then save its positions.
 
-    The positions are taken from what was written, and the write is named after the commit it started from. A run
-    that stops between the two steps is therefore completed by the next, without repeating a message.
+    Each run writes one folder, `after_commit`, named for the commit it started from, and takes the new positions from
+    that folder alone. A run that stops between the two steps is completed by the next, without repeating a message.
 
     Returns whether there was anything to read.
     """
-    unread, last_commit, last_own_commit = topic.read(), 0, 0
+    positions, last_commit, last_own_commit = None, 0, 0
     if commits.exists():
         log, own = commits.read(COMMIT), F.col("group_name") == group
-        unread = start_from_offsets(unread, saved_positions(log.where(own)))
+        positions = saved_positions(log.where(own))
         last_commit, last_own_commit = log.select(
             F.zeroifnull(F.max("commit_id")), F.zeroifnull(F.max(F.when(own, F.col("commit_id"))))
         ).first()
-    decoded = decode_messages(unread, keep=POSITION_COLUMNS)
+    unread = topic.read(positions)
+    decoded = decode_messages(unread, keep=POSITION_COLUMNS).withColumn("after_commit", F.lit(last_own_commit).cast("long"))
     if unread.isEmpty():
-        output.create_if_absent(decoded.limit(0))
+        if not output.exists():
+            output.append(decoded.limit(0), partition_by=["after_commit"])
         return False
 
-    output.append(decoded, once=WriteId(group, last_own_commit))
+    output.append(decoded, WriteId(group, last_own_commit), partition_by=["after_commit"])
+    written = output.read("msg_partition BIGINT, msg_offset BIGINT, after_commit BIGINT")
     commits.append(
-        end_offsets(output.read("msg_partition BIGINT, msg_offset BIGINT")).select(
+        end_offsets(written.where(F.col("after_commit") == last_own_commit)).select(
             (F.col("msg_partition") + last_commit + 1).alias("commit_id"),
             F.lit(group).alias("group_name"),
             "msg_partition",
@@ -57,18 +64,29 @@ def consume(topic: Topic, group: str, commits: AnyTable, output: AnyTable, clock
     return True
 
 
+def _same_times(messages: DataFrame) -> Column:
+    """A filter that a scan can skip files by, and that passes every row with one of the messages' `ingested_at` texts.
+
+    Each day's valid texts give a range, and invalid ones a range per first character, so that a wild clock does not
+    stretch the others. If those are many, neighbouring ranges are joined.
+    """
+    text = F.col("ingested_at")
+    group = F.left(text, F.when(parse_ingested_at(text).isNull(), 1).otherwise(len("2024-03-01")))
+    ranges = messages.where(text.isNotNull()).groupBy(group).agg(F.min(text), F.max(text))
+    ordered = sorted((low, high) for _, low, high in ranges.collect())
+    size = max(-(-len(ordered) // _MAX_TIME_RANGES), 1)
+    joined = (ordered[start : start + size] for start in range(0, len(ordered), size))
+    return reduce(or_, (text.between(part[0][0], max(high for _, high in part)) for part in joined), text.isNull())
+
+
 def backfill_bronze(topic: Topic, lake: Lake, clock: datetime | None = None) -> DataFrame:
     """Append the messages that Bronze lacks, once each, and return them.
 
     Bronze keeps no offsets, so messages are matched by their fields. Those without a video id are left out.
     """
-    sent = materialize(replay_messages(topic).where(F.col("video_id").isNotNull()))
-    # Bronze reaches much further back than the topic. Only the topic's days are compared, and the
-    # calendar bounds their number.
-    day = utc_date(parse_ingested_at("ingested_at")).alias("day")
-    days = F.broadcast(sent.select(day).distinct())
-    landed = balanced_join(lake.bronze.read(BRONZE).select("*", day), days, ["day"], "left_semi")
-    missed = materialize(missing_rows(sent, landed))
+    with materialized(lake.spark, replay_messages(topic).where(F.col("video_id").isNotNull())) as sent:
+        # Bronze reaches much further back than the topic.
+        missed = materialize(missing_rows(sent, lake.bronze.read(BRONZE).where(_same_times(sent))))
     lake.bronze.append(stamp_time(missed, "processing_time", clock))
     return missed
 

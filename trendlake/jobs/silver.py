@@ -6,14 +6,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.analytics.silver import first_day_sightings, first_sightings, typed, upsert_latest
+from trendlake.analytics.silver import RECENCY, first_day_sightings, first_sightings, sightings, typed, upsert_latest
 from trendlake.functions.times import DAY, instant, stamp_time, time_bucket
 from trendlake.jobs.progress import latest_time
 from trendlake.operators.dedup import dedup_by_key
-from trendlake.operators.joins import unmatched_rows
+from trendlake.operators.joins import balanced_join, broadcast_if_small, unmatched_rows
 from trendlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from trendlake.sources.lake import AnyTable, Lake
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import materialize, materialized
 from trendlake.streaming.sinks import start_stream
 
 
@@ -23,17 +23,27 @@ def merge_insert_only(source: DataFrame, target: AnyTable, keys: Sequence[str])
     A null key matches nothing, so such rows are inserted by every merge.
     """
     if not target.create_if_absent(source):
-        stored_keys = target.read(source.select(*keys).schema.toDDL())
-        target.append(unmatched_rows(source, stored_keys, keys))
+        target.insert_unmatched(source, keys)
 
 
 def _insert_videos(videos: DataFrame, lake: Lake, clock: datetime | None) -> None:
     merge_insert_only(stamp_time(videos, "ingestion_time", clock), lake.silver, ["video_id"])
 
 
+def _insert_first_sightings(bronze: DataFrame, lake: Lake, clock: datetime | None) -> None:
+    """Find the unseen videos from the ids alone, so that only their rows are typed and compared."""
+    if not lake.silver.exists():
+        _insert_videos(first_sightings(bronze), lake, clock)
+        return
+    landed = bronze.select("video_id").dropna().distinct()
+    with materialized(lake.spark, unmatched_rows(landed, lake.silver.read("video_id STRING"), ["video_id"])) as unseen:
+        rows = balanced_join(bronze, broadcast_if_small(unseen), ["video_id"], "left_semi")
+        _insert_videos(first_sightings(rows), lake, clock)
+
+
 def refresh_silver(lake: Lake, clock: datetime | None = None) -> None:
     """Add the first sighting of every video in Bronze that Silver does not have yet. Safe to run again."""
-    _insert_videos(first_sightings(lake.bronze.read(BRONZE)), lake, clock)
+    _insert_first_sightings(lake.bronze.read(BRONZE), lake, clock)
 
 
 def refresh_silver_incrementally(lake: Lake, clock: datetime | None = None) -> None:
@@ -44,7 +54,7 @@ def refresh_silver_incrementally(lake: Lake, clock: datetime | None = None) -> N
     """
     start_stream(
         lake.bronze.stream(BRONZE, batch_bytes=None),
-        lambda new_rows, _: _insert_videos(first_sightings(new_rows), lake, clock),
+        lambda new_rows, _: _insert_first_sightings(new_rows, lake, clock),
         lake.checkpoint(f"{lake.dataset}_to_silver"),
     ).awaitTermination()
 
@@ -61,17 +71,27 @@ def catch_up_silver(lake: Lake, clock: datetime | None = None) -> None:
     """Make up, in one pass, for every midnight run that was due since the last catch-up."""
     progress = lake.table("silver", f"{lake.dataset}_catch_up")
     last_midnight = time_bucket(instant(clock or datetime.now(timezone.utc)), DAY)
-    due = lake.bronze.read(BRONZE).where(F.col("processing_time") < last_midnight)
-    if caught_up_to := latest_time(progress, "caught_up_to"):
-        due = due.where(F.col("processing_time") >= instant(caught_up_to))
+    caught_up_to = latest_time(progress, "caught_up_to")
+    landed = lake.landed_since(caught_up_to) if caught_up_to else lake.bronze.read(BRONZE)
+    due = landed.where(F.col("processing_time") < last_midnight)
     merge_insert_only(first_day_sightings(due), lake.silver, ["video_id"])
     progress.append(lake.spark.range(1, numPartitions=1).select(last_midnight.alias("caught_up_to")))
 
 
 def upsert_silver(lake: Lake, clock: datetime | None = None) -> DataFrame:
-    """Replace Silver by each video's newest row in Silver or Bronze. Returns the rows with their `outcome`."""
+    """Replace Silver by each video's newest row in Silver or Bronze.
+
+    Returns the stored rows with their `observed_at` and an `outcome`: "inserted", "updated" or "kept". To tell which,
+    only the ids and digests of the former rows are set aside.
+    """
     source = stamp_time(typed(lake.bronze.read(BRONZE)), "ingestion_time", clock)
     target = lake.silver.read(SILVER) if lake.silver.exists() else source.limit(0)
-    merged = materialize(upsert_latest(target, source))
-    lake.silver.overwrite(merged.select(*SILVER_COLUMNS))
-    return merged
+    # A hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*RECENCY, *map(F.isnull, RECENCY))
+    former = materialize(sightings(target).select("video_id", digest.alias("digest")))
+    lake.silver.overwrite(upsert_latest(target, source))
+
+    digests = former.groupBy("video_id").agg(F.collect_set("digest").alias("digests"))
+    outcome = F.when(F.isnull("digests"), "inserted").when(F.array_contains("digests", digest), "kept").otherwise("updated")
+    stored = sightings(lake.silver.read(SILVER)).join(digests, "video_id", "left")
+    return stored.select(*SILVER_COLUMNS, "observed_at", outcome.alias("outcome"))

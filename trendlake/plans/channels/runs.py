@@ -54,3 +54,9 @@ def channel_centrality(spark: SparkSession, folder: str) -> DataFrame:
 def channel_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of channels that mostly trend together."""
     return network.channel_communities(Export(spark, folder).polls)
+
+
+def resolve_channel_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The stable channel id of every Bronze video, where the poll archive leaves no doubt about it."""
+    export = Export(spark, folder)
+    return network.resolve_channel_ids(export.bronze, export.polls)

@@ -8,7 +8,7 @@ from trendlake.jobs import publish, replay
 from trendlake.plans.trial import empty_lake, empty_topic, march, split_messages
 from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, WIDE_MESSAGE
 from trendlake.sources.export import Export
-from trendlake.sources.responses import save_polls
+from trendlake.sources.responses import save_bodies, save_polls
 from trendlake.sources.topics import end_offsets
 from trendlake.streaming import ingest
 
@@ -29,6 +29,15 @@ def flatten_chart_polls(spark: SparkSession, folder: str) -> DataFrame:
     return flat.read()
 
 
+def load_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the raw API responses as files and load those into a table of listed videos, setting unreadable ones aside."""
+    lake = empty_lake(spark)
+    saved, items = lake.path("landing", "responses"), lake.table("bronze", "listed_videos")
+    save_bodies(Export(spark, folder).responses, saved)
+    publish.load_response_files(saved, items, lake.table("bronze", "rejected_responses"))
+    return items.read()
+
+
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole topic into an empty Bronze table."""
     lake = empty_lake(spark)
@@ -77,7 +86,7 @@ def replay_topic(spark: SparkSession, folder: str) -> DataFrame:
     commits, output = lake.table("state", "consumer_commits"), lake.table("consumed", "console")
     commits.append(export.commits)
     replay.consume(export.topic, "console", commits, output)
-    return output.read()
+    return output.read().drop("after_commit")
 
 
 def backfill_bronze(spark: SparkSession, folder: str) -> DataFrame:

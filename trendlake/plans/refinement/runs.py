@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from trendlake.analytics import growth, lifecycle
 from trendlake.analytics.silver import STATE_COLUMNS
 from trendlake.functions.times import instant
-from trendlake.jobs import daily, gold, maintenance, silver
+from trendlake.jobs import daily, erasure, gold, maintenance, operations, silver
 from trendlake.jobs.progress import latest_time
-from trendlake.plans.trial import empty_lake, lake_with_bronze, lake_with_silver, march
+from trendlake.plans.trial import empty_lake, empty_topic, lake_with_bronze, lake_with_copies, lake_with_silver, march
 from trendlake.schemas import BRONZE
 from trendlake.sources.export import Export
+from trendlake.sources.lake import AnyTable
 
 
 def create_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +122,39 @@ def compact_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def expire_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Write a Bronze table without the rows that landed before March 8, and return the summary of those."""
     lake = lake_with_bronze(spark, folder)
-    summary = lake.table("bronze", "expired")
-    maintenance.expire_bronze(lake.bronze, summary, march(8), retained=lake.table("bronze", lake.dataset))
-    return maintenance.expired_summary(summary)
+    maintenance.expire_bronze(lake.bronze, lake.expired, march(8), retained=lake.table("bronze", lake.dataset))
+    return maintenance.expired_summary(lake.expired)
+
+
+def operate_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily routine on copies of Bronze and Silver on March 16, 17 and 18, and return its log."""
+    messages, lake = Export(spark, folder).messages, lake_with_copies(spark, folder)
+    topic, sent = empty_topic(lake), F.col("msg_timestamp")
+    due_on = F.when(sent < instant(march(16)), 16).when(sent < instant(march(17)), 17).otherwise(18)
+    for day in (16, 17, 18):
+        topic.mirror(messages.where(due_on == day))
+        operations.run_lake(topic, lake, march(day))
+    return operations.run_log(lake).read()
+
+
+def erase_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase Silver's largest channel from copies of the tables, and count each video's erased and remaining rows."""
+    export, lake = Export(spark, folder), lake_with_copies(spark, folder)
+    gold.refresh_gold(lake)
+    sizes = export.silver.where(F.col("channel").isNotNull()).groupBy("channel").count()
+    if largest := sizes.orderBy(F.desc("count"), "channel").first():
+        erasure.erase_channel(lake, largest["channel"])
+
+    def stored(table: AnyTable) -> DataFrame:
+        return table.read("video_id STRING")
+
+    kept = {
+        "bronze_kept": stored(lake.bronze),
+        "silver_kept": stored(lake.silver),
+        "leaderboard_kept": stored(lake.gold("trending_leaderboard")),
+    }
+    tables = {"bronze_before": export.bronze, "silver_before": export.silver, **kept}
+    rows = reduce(DataFrame.union, (table.select("video_id", F.lit(name).alias("origin")) for name, table in tables.items()))
+    counts = rows.groupBy("video_id").agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
+    erased = ((F.col(f"{layer}_before") - F.col(f"{layer}_kept")).alias(f"{layer}_erased") for layer in ("bronze", "silver"))
+    return counts.select("video_id", *erased, *kept)

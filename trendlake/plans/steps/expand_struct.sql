@@ -1 +1,3 @@
-SELECT * EXCLUDE (id, viewcount, likecount) FROM {{item_texts}}
+SELECT poll_id, chart_position, title, channel AS channeltitle, published_at AS publishedat, channel_id AS channelid,
+       category AS categoryid, to_json(tags)::VARCHAR AS tags
+FROM {{poll_items}}

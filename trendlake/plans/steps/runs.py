@@ -24,11 +24,11 @@ def _item_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_api_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the polls as JSON files and scan those into one row per listed item, still as text."""
-    saved = empty_lake(spark).path("landing", "polls")
-    responses.save_polls(Export(spark, folder).polls, saved)
-    items = responses.scan_api_items(spark, saved)
-    return items.select("poll_id", "chart_position", "item.id", "item.snippet.*", "item.statistics.*").drop("tags")
+    """Save the raw API responses as files and scan those into one row per listed item, still as text."""
+    saved = empty_lake(spark).path("landing", "responses")
+    responses.save_bodies(Export(spark, folder).responses, saved)
+    items = responses.scan_api_items(spark, saved).select("chart_position", "item.*")
+    return columns.expand_struct(columns.expand_struct(items, "snippet"), "statistics")
 
 
 def flatten_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +78,10 @@ def parse_message(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_struct(spark: SparkSession, folder: str) -> DataFrame:
-    """The snippet of every item in the polls, as columns."""
+    """The snippet of every item in the polls, as columns, with its tags as a JSON list."""
     items = responses.poll_items(Export(spark, folder).polls)
-    return columns.expand_struct(items.select("poll_id", "chart_position", "item.snippet"), "snippet").drop("tags")
+    snippets = columns.expand_struct(items.select("poll_id", "chart_position", "item.snippet"), "snippet")
+    return snippets.withColumn("tags", F.to_json("tags"))
 
 
 def replay_messages(spark: SparkSession, folder: str) -> DataFrame:

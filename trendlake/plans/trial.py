@@ -44,3 +44,11 @@ def lake_with_silver(spark: SparkSession, folder: str) -> Lake:
     lake = lake_with_bronze(spark, folder)
     lake.silver.append(Export(spark, folder).silver)
     return lake
+
+
+def lake_with_copies(spark: SparkSession, folder: str) -> Lake:
+    """A new lake with writable copies of the export's Bronze and Silver tables."""
+    export, lake = Export(spark, folder), empty_lake(spark)
+    lake.bronze.append(export.bronze)
+    lake.silver.append(export.silver)
+    return lake

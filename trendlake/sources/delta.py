@@ -1,13 +1,20 @@
-"""The table operations of `Table` on Delta Lake. Needs the Delta connector on the classpath."""
+"""The operations of `Table` on Delta Lake. Needs the Delta connector on the classpath and `DELTA_SETTINGS`."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trendlake.sources import files
-from trendlake.sources.tables import DEFAULT_BATCH_BYTES, WriteId
+from trendlake.sources.staging import WriteId
+from trendlake.sources.tables import DEFAULT_BATCH_BYTES
+
+# What a session must be created with to read and write Delta tables.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
 
 
 @dataclass(frozen=True)
@@ -21,8 +28,8 @@ class DeltaTable:
         """Whether anything has been committed."""
         return bool(files.visible_names(self.spark, f"{self.path}/_delta_log"))
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The current rows, narrowed to `schema` if one is given."""
+    def read(self, schema: str | None = None, partitions: Column | None = None) -> DataFrame:
+        """The current rows, narrowed to `schema` if one is given. There are no `partitions` to skip."""
         rows = self.spark.read.format("delta").load(self.path)
         return rows.to(StructType.fromDDL(schema)) if schema else rows
 
@@ -32,10 +39,11 @@ class DeltaTable:
         reader = self.spark.readStream.format("delta").options(skipChangeCommits=True, **limit)
         return reader.load(self.path).to(StructType.fromDDL(schema))
 
-    def append(self, rows: DataFrame, once: WriteId | None = None) -> bool:
+    def append(self, rows: DataFrame, once: WriteId | None = None, *, partition_by: Sequence[str] = ()) -> bool:
         """Add rows, which may bring new columns. Delta skips the write if the one named `once` has landed."""
         identity = {"txnAppId": once.writer, "txnVersion": once.sequence} if once else {}
-        rows.write.format("delta").options(mergeSchema=True, **identity).save(self.path, mode="append")
+        writer = rows.write.format("delta").options(mergeSchema=True, **identity)
+        writer.save(self.path, mode="append", partitionBy=list(partition_by) or None)
         return True
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -43,6 +51,23 @@ class DeltaTable:
         writer = rows.write.format("delta").partitionBy(*partition_by).options(overwriteSchema=True)
         writer.save(self.path, mode="overwrite")
 
+    def delete(self, condition: Column, among: DataFrame | None = None) -> None:
+        """Remove the rows that meet a condition, as an overwrite. Delta fails it if rows land meanwhile."""
+        rows = self.read()
+        if not rows.where(condition).isEmpty():
+            self.overwrite(rows.where(~condition.eqNullSafe(True)))
+
+    def insert_unmatched(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key the table lacks, in one transaction. As in SQL, a null key matches nothing."""
+        target = self.path.replace("`", "``").replace("{", "{{").replace("}", "}}")
+        same_key = " AND ".join(f"stored.`{key}` = new.`{key}`" for key in keys)
+        merge = f"MERGE INTO delta.`{target}` AS stored USING {{rows}} AS new ON {same_key} WHEN NOT MATCHED THEN INSERT *"
+        rows.sparkSession.sql(merge, rows=rows)
+
+    def retired_folders(self) -> list[str]:
+        """None: Delta keeps replaced files in the table's own folder until they are vacuumed."""
+        return []
+
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Write rows as a new table. Returns False, and writes nothing, if there already is one."""
         return not self.exists() and self.append(rows)

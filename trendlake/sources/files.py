@@ -9,11 +9,17 @@ from trendlake.session import default_settings
 
 # Spark's default, INT96, has no Parquet statistics, so filters on times could not skip row groups.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_HIDDEN = ("_", ".")
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    # Asked for by its full name, a class takes one call to the JVM instead of one per package.
+    return getattr(spark._jvm, name)
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,10 +29,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at `path`."""
     file_system, location = resolve(spark, path)
-    return file_system.isFile(location)
+    return file_system.isDirectory(location)
 
 
 def visible_names(spark: SparkSession, path: str) -> list[str]:
@@ -34,22 +40,73 @@ def visible_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
-    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    entries = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     # Joined in the JVM, because a call from Python for each entry is slow on long listings.
-    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(entries).mkString("\n")
     names = (entry.rpartition("/")[2] for entry in listing.splitlines())
-    return [name for name in names if not name.startswith(("_", "."))]
+    return [name for name in names if not name.startswith(_HIDDEN)]
+
+
+def first_file(spark: SparkSession, path: str) -> list[str] | None:
+    """The names on the way from `path` to one of its visible files, or None. Listing stops when one is found."""
+    file_system, location = resolve(spark, path)
+
+    def search(folder: JavaObject) -> list[str] | None:
+        entries = file_system.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(_HIDDEN):
+                below = search(entry.getPath()) if entry.isDirectory() else []
+                if below is not None:
+                    return [name, *below]
+        return None
+
+    return search(location) if file_system.exists(location) else None
+
+
+def partitioned_files(spark: SparkSession, path: str) -> list[str]:
+    """What is in a folder and its `column=value` folders, relative to it."""
+    found = []
+    for name in visible_names(spark, path):
+        if "=" in name and is_folder(spark, f"{path}/{name}"):
+            found += [f"{name}/{below}" for below in partitioned_files(spark, f"{path}/{name}")]
+        else:
+            found.append(name)
+    return found
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a name that is not yet taken. Repeating a move that has been made does nothing."""
+    file_system, new = resolve(spark, destination)
+    if file_system.exists(new):
+        return
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(resolve(spark, source)[1], new) and not file_system.exists(new):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
-def rename(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a folder a name that is not yet taken."""
-    file_system, old = resolve(spark, source)
-    _, new = resolve(spark, destination)
-    if file_system.exists(new) or not file_system.rename(old, new):
-        raise OSError(f"Could not rename {source} to {destination}; is another job writing there?")
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write rows to a folder that does not exist yet."""
     with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)

@@ -1,18 +1,23 @@
 """The layout of the tables under one base path."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendlake.functions.times import instant, utc_date
+from trendlake.schemas import BRONZE
 from trendlake.sources.delta import DeltaTable
-from trendlake.sources.keyed import KeyedTable
-from trendlake.sources.tables import Table
+from trendlake.sources.live import LiveTable
+from trendlake.sources.tables import Layout, Table, by_bucket, by_date
 
-TABLE_FORMATS = {"parquet": Table, "delta": DeltaTable}
+TABLE_FORMATS = ("parquet", "delta")
 
 AnyTable = Table | DeltaTable
 
+BRONZE_LAYOUT = by_date("processing_time", "landed_date")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -22,6 +27,7 @@ class Lake:
         dataset: The name of the Bronze and Silver tables.
         table_format: "parquet" or "delta".
         bronze_path: Where Bronze is, if it is kept outside the base path.
+        key_buckets: The folders of a live table whose key has no date. It is fixed once such a table exists.
     """
 
     spark: SparkSession
@@ -29,6 +35,7 @@ class Lake:
     dataset: str = "videos"
     table_format: str = "parquet"
     bronze_path: str | None = None
+    key_buckets: int = 16
 
     def __post_init__(self) -> None:
         if self.table_format not in TABLE_FORMATS:
@@ -36,14 +43,24 @@ class Lake:
 
     @property
     def bronze(self) -> AnyTable:
-        """One row per landed message."""
-        return self._open(self.bronze_path or self.path("bronze", self.dataset))
+        """One row per landed message, in folders by date of landing."""
+        return self._open(self.bronze_path or self.path("bronze", self.dataset), BRONZE_LAYOUT)
 
     @property
     def silver(self) -> AnyTable:
         """One typed row per video."""
         return self.table("silver", self.dataset)
 
+    @property
+    def expired(self) -> AnyTable:
+        """The summary of the rows that retention has dropped from Bronze."""
+        return self.table("bronze", "expired")
+
+    def landed_since(self, time: datetime) -> DataFrame:
+        """The Bronze rows that landed at or after a time. The folders of earlier dates are not read."""
+        rows = self.bronze.read(BRONZE, F.col(BRONZE_LAYOUT.name) >= utc_date(instant(time)))
+        return rows.where(F.col("processing_time") >= instant(time))
+
     def gold(self, name: str) -> AnyTable:
         """A table that is derived for reporting."""
         return self.table("gold", name)
@@ -52,9 +69,13 @@ class Lake:
         """Any table of the lake."""
         return self._open(self.path(layer, name))
 
-    def keyed(self, layer: str, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
-        """A table that is updated by key. These are Parquet in every lake."""
-        return KeyedTable(Table(self.spark, self.path(layer, name)), keys, schema)
+    def dated(self, layer: str, name: str, schema: str, time: str) -> LiveTable:
+        """A live table in folders by the date of its column `time`. Live tables are Parquet in every lake."""
+        return LiveTable(Table(self.spark, self.path(layer, name), by_date(time)), schema)
+
+    def bucketed(self, layer: str, name: str, schema: str, key: str) -> LiveTable:
+        """A live table in folders by the hash of its column `key`."""
+        return LiveTable(Table(self.spark, self.path(layer, name), by_bucket(key, self.key_buckets)), schema)
 
     def checkpoint(self, name: str) -> str:
         """Where the stream called `name` keeps its progress."""
@@ -64,5 +85,6 @@ class Lake:
         """The location of `name` in a layer."""
         return f"{self.base.rstrip('/')}/{layer}/{name}"
 
-    def _open(self, path: str) -> AnyTable:
-        return TABLE_FORMATS[self.table_format](self.spark, path)
+    def _open(self, path: str, layout: Layout | None = None) -> AnyTable:
+        # Delta skips files by its own statistics, so it needs no folders.
+        return Table(self.spark, path, layout) if self.table_format == "parquet" else DeltaTable(self.spark, path)

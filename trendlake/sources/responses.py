@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.columns import ColumnOrName, with_value
 from trendlake.functions.counters import counter_or_zero
 from trendlake.functions.json import parse_object
 from trendlake.functions.times import format_ingested_at
-from trendlake.schemas import API_ITEM, POLL
+from trendlake.schemas import API_ITEM, MESSAGE_COLUMNS, POLL
 
 HTTP_OK = 200
 
+# Replies are a few kilobytes, so a file beyond this size holds one per line and is split over tasks.
+MAX_BODY_BYTES = 16 * 2**20
+
 # Spark's default format for JSON files stops at milliseconds.
 _JSON_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
@@ -21,15 +25,64 @@ def parse_reply(item_type: str = "STRING") -> Column:
     return parse_object("response_body", f"STRUCT<items: ARRAY<{item_type}>>")
 
 
-def response_items(responses: DataFrame) -> DataFrame:
-    """One row per listed `item` of the raw responses that succeeded and can be read."""
+def _listed_items() -> Column:
     # An element that is no object spoils the whole typed list. Only then are the elements parsed one by one.
-    items = F.coalesce(
+    return F.coalesce(
         parse_reply(f"STRUCT<{API_ITEM}>")["items"],
-        F.transform(parse_reply()["items"], lambda item: F.from_json(item, API_ITEM)),
+        F.transform(parse_reply()["items"], lambda item: parse_object(item, f"STRUCT<{API_ITEM}>")),
     )
+
+
+def is_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object."""
+    return parse_object(text, "STRUCT<kind: STRING>").isNotNull()
+
+
+def response_items(responses: DataFrame) -> DataFrame:
+    """One row per listed `item` of the raw responses that succeeded and can be read."""
     succeeded = responses.where(F.col("http_status") == HTTP_OK)
-    return succeeded.select("response_id", "chart_id", "fetched_at", F.explode(items).alias("item"))
+    return succeeded.select("response_id", "chart_id", "fetched_at", F.explode(_listed_items()).alias("item"))
+
+
+def save_bodies(responses: DataFrame, path: str) -> None:
+    """Add every `response_body` to a folder as the API sent it: one to a line, or alone in a file if it has several."""
+    bodies = responses.select("response_body").dropna()
+    several_lines = F.col("response_body").rlike(r"[\r\n]")
+    bodies.where(~several_lines).write.mode("append").text(path)
+    bodies.where(several_lines).write.mode("append").option("maxRecordsPerFile", 1).text(path)
+
+
+def read_bodies(spark: SparkSession, path: str, max_body_bytes: int = MAX_BODY_BYTES) -> DataFrame:
+    """The `file` and `response_body` of every reply saved under a path, readable or not.
+
+    A file is one body, on one line or several, unless it is no JSON object while one of its unindented lines is. Then
+    each line that is not blank is a body, and so it is in files larger than `max_body_bytes`.
+    """
+
+    def bodies_of(text: Column) -> Column:
+        lines = F.split(text, r"\r\n?|\n")
+        by_line = ~is_object(text) & F.exists(lines, lambda line: line.startswith("{") & is_object(line))
+        return F.when(by_line, lines).otherwise(F.array(F.rtrim(text, F.lit("\r\n"))))
+
+    def texts(whole: bool) -> DataFrame:
+        found = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
+        size = F.col("_metadata.file_size")
+        return found.where(size <= max_body_bytes if whole else size > max_body_bytes)
+
+    file, text = F.col("_metadata.file_path"), F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    bodies = texts(True).select(file, F.explode(with_value(text, bodies_of))).union(texts(False).select(file, "value"))
+    return bodies.toDF("file", "response_body").where(F.col("response_body").rlike(r"\S"))
+
+
+def body_items(bodies: DataFrame) -> DataFrame:
+    """One row per listed `item` of each `response_body` that can be read, with its `chart_position` from 1."""
+    items = bodies.select(F.posexplode(_listed_items()).alias("index", "item"))
+    return items.select((F.col("index") + 1).alias("chart_position"), "item")
+
+
+def scan_api_items(spark: SparkSession, path: str) -> DataFrame:
+    """`body_items` of the replies saved under a path. Missing or empty `items` give no rows."""
+    return body_items(read_bodies(spark, path))
 
 
 def poll_items(polls: DataFrame) -> DataFrame:
@@ -43,17 +96,13 @@ def save_polls(polls: DataFrame, path: str) -> None:
     polls.write.options(**_JSON_FILE_OPTIONS).json(path, mode="append")
 
 
-def scan_api_items(spark: SparkSession, path: str) -> DataFrame:
-    """`poll_items` of a folder of JSON files."""
+def scan_poll_items(spark: SparkSession, path: str) -> DataFrame:
+    """`poll_items` of a folder that `save_polls` wrote."""
     return poll_items(spark.read.schema(POLL).options(**_JSON_FILE_OPTIONS).json(path))
 
 
-def flatten_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in `keep` and the seven message fields of each `item`.
-
-    An item with missing parts is kept, with null for text and 0 for counters. The observation time is that of the
-    fetch, not of this job, so old responses can be published late.
-    """
+def item_fields(items: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The columns in `keep` and the six fields of each `item`. Missing text is null and a missing counter 0."""
     return items.select(
         *keep,
         F.col("item.id").alias("video_id"),
@@ -62,5 +111,13 @@ def flatten_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("item.snippet.publishedAt").alias("published_at"),
         counter_or_zero("item.statistics.viewCount").alias("viewcount"),
         counter_or_zero("item.statistics.likeCount").alias("likecount"),
-        format_ingested_at("fetched_at").alias("ingested_at"),
     )
+
+
+def flatten_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in `keep` and the seven message fields of each `item`, also of one with missing parts.
+
+    The observation time is that of the fetch, not of this job, so old responses can be published late.
+    """
+    fields = item_fields(items, [*keep, format_ingested_at("fetched_at").alias("ingested_at")])
+    return fields.select(*keep, *MESSAGE_COLUMNS)

@@ -1,39 +1,57 @@
 """Tables addressed by path.
 
-A `Table` is a folder of Parquet files in the usual Hive style. Each append adds a `batch=<n>` folder and each
-overwrite a `snapshot=<n>` folder; the table's rows are the newest snapshot plus the batches after it. A folder
-is written under a hidden name and renamed when it is complete, so a failed job leaves the table as it was. That
-needs a file system with atomic renames, as streaming checkpoints do. Nothing may write to a table while another
-job overwrites it. Where that is too weak, use `DeltaTable`.
+A `Table` is a plain folder of Parquet files, partitioned in the usual Hive style or not at all. It holds the current
+rows and nothing else, so any Parquet reader can be pointed at it. Writes go through `staging`. Any number of jobs may
+append, but only one at a time may replace rows, and a reader that starts during a swap can see part of it. Where that
+is too weak, use `DeltaTable`.
 """
 
 import logging
-import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trendlake.sources import files
+from trendlake.functions.times import utc_date
+from trendlake.operators.joins import unmatched_rows
+from trendlake.sources import files, staging
+from trendlake.sources.staging import WriteId
 
 _log = logging.getLogger(__name__)
 
-_BATCH = re.compile(r"batch=(\d{10})-.+")
-_SNAPSHOT = re.compile(r"snapshot=(\d{10})")
-
 # Keeps a stream that has fallen behind from taking its whole backlog as one micro-batch.
 DEFAULT_BATCH_BYTES = 256 * 2**30
+# By default a stream ignores a new file that is dated a week before the newest, as one from an archive may be.
+_ANY_FILE_AGE = "1000000d"
+# What Spark calls the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_KEY = "rewritten_file"
+
+
+class Layout(NamedTuple):
+    """Folders `name=<value>` that a table derives from its column `source`: its date, or one of `buckets` by hash."""
+
+    name: str
+    source: str
+    buckets: int | None = None
+
+    def value(self) -> Column:
+        """The partition of a row."""
+        return F.pmod(F.xxhash64(self.source), self.buckets) if self.buckets else utc_date(self.source)
+
 
+def by_date(source: str, name: str = "date") -> Layout:
+    """A folder for each date of a timestamp column."""
+    return Layout(name, source)
 
-class WriteId(NamedTuple):
-    """Names a write so that repeating it has no effect: who writes, and a number that rises with each write."""
 
-    writer: str
-    sequence: int
+def by_bucket(source: str, buckets: int) -> Layout:
+    """A fixed number of folders, by the hash of a column. The number is part of their names."""
+    return Layout(f"bucket_of_{buckets}", source, buckets)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -41,85 +59,162 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _number(name: str) -> int:
-    """The number of the write that made a folder, 0 for what another tool wrote."""
-    numbered = _BATCH.fullmatch(name) or _SNAPSHOT.fullmatch(name)
-    return int(numbered[1]) if numbered else 0
-
-
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. `path` may also be a single file or a folder that another tool wrote."""
+    """A Parquet table. `path` may also be a single file, or a folder that another tool wrote and whose layout stays."""
 
     spark: SparkSession
     path: str
+    layout: Layout | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written. An unreachable file system is an error, not an absent table."""
-        return bool(self._names())
+        return self._partition_columns() is not None
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: str | None = None, partitions: Column | None = None) -> DataFrame:
         """The current rows.
 
-        Without `schema`, the schemas of all files are merged, so older rows show later columns as null. Passing one
-        saves reading every file's footer.
+        Args:
+            schema: Without it, the schemas of all files are merged, so older rows show later columns as null. Passing
+                one saves reading every file's footer.
+            partitions: A condition on the column of the `layout`, by which folders are skipped. It does nothing to a
+                table that is laid out otherwise, so it does not replace a filter on the rows.
         """
-
-        def load(names: list[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
-            return reader.options(**options).parquet(*(f"{self.path}/{name}" for name in names))
-
-        current = self.current_folders()
-        snapshot, batches = (list(filter(kind.fullmatch, current)) for kind in (_SNAPSHOT, _BATCH))
-        if not snapshot and not batches:
-            return load([""])
-        parts = [load(names) for names in (snapshot, batches) if names]
-        if taken_over := [name for name in current if not _number(name)]:
-            parts.insert(0, load(taken_over, basePath=self.path))
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        partition_columns = self._partition_columns()
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        rows = reader.option("recursiveFileLookup", not partition_columns).parquet(self.path)
+        if self.layout and self.layout.name in (partition_columns or ()):
+            rows = (rows if partitions is None else rows.where(partitions)).drop(self.layout.name)
+        return rows.select(*StructType.fromDDL(schema).names) if schema and partition_columns else rows
 
     def stream(self, schema: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """The appended rows as a stream. Overwrites are not followed, as they would deliver old rows again."""
-        if not files.exists(self.spark, self.path):
-            _log.warning("Streaming from %s, which does not exist yet", self.path)
-        if files.is_file(self.spark, self.path):
-            # Spark only streams a single file if it is named by a pattern.
-            pattern = f"{self.path[:-1]}[{self.path[-1]}]"
-        else:
-            pattern = f"{self.path}/{{batch=*,part-*,*.parquet}}"
-        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        return self.spark.readStream.schema(schema).options(**limit).parquet(pattern)
-
-    def append(self, rows: DataFrame, once: WriteId | None = None) -> bool:
-        """Add rows, which may bring new columns. Returns False if the write named `once` had already landed."""
-        label = f"{quote(once.writer, safe='')}-{once.sequence}" if once else uuid.uuid4().hex
-        if any(name.partition("-")[2] == label for name in self._names()):
-            return False
-        self._write_folder(rows, f"batch={self.version() + 1:010d}-{label}")
-        return True
+        """A stream that starts with the rows of `read` and goes on with every file that is added, however old.
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        `delete` keeps the names of files, so a stream gets no row twice through it. `overwrite` makes new files.
+        """
+        partition_columns, names = self._partition_columns(), StructType.fromDDL(schema).names
+        if partition_columns is None:
+            _log.warning("Streaming from %s, which holds nothing yet", self.path)
+        # Spark only streams a single file, or a folder that is yet to be made, if it is named by a pattern.
+        path = self.path.rstrip("/")
+        source = path if files.is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]"
+        options = {
+            "maxFileAge": _ANY_FILE_AGE,
+            # Unless folder names hold wanted columns they are ignored, so that folders may also appear later.
+            "recursiveFileLookup": not set(partition_columns or ()) & set(names),
+            **({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}),
+        }
+        return self.spark.readStream.schema(schema).options(**options).parquet(source).select(*names)
+
+    def append(self, rows: DataFrame, *once: WriteId | None, partition_by: Sequence[str] = ()) -> bool:
+        """Add rows, which may bring new columns. Returns False if a write named `once` had already landed.
+
+        Args:
+            partition_by: For a new table. One that exists keeps its folders.
+        """
+        partition_columns = self._partition_columns()
+        return self._write(rows, self._folders(partition_by) if partition_columns is None else partition_columns, [], once)
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), once: WriteId | None = None) -> bool:
         """Replace both rows and schema. `rows` may be computed from this very table."""
-        self._write_folder(rows, f"snapshot={self.version() + 1:010d}", partition_by)
+        replaced = files.partitioned_files(self.spark, self.path) if self.exists() else []
+        return self._write(rows, self._folders(partition_by), replaced, [once])
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[str | None], once: WriteId | None = None) -> bool:
+        """Replace the folders of the `layout` that have these values by `rows`, and leave the others alone."""
+        name = self.layout.name
+        if self._partition_columns() not in (None, [name]):
+            raise ValueError(f"{self.path} is not laid out by {name}")
+        present = set(files.visible_names(self.spark, self.path))
+        folders = present & {f"{name}={_NULL_PARTITION if value is None else value}" for value in values}
+        replaced = [
+            f"{folder}/{file}" for folder in folders for file in files.visible_names(self.spark, f"{self.path}/{folder}")
+        ]
+        # Unlike a repartition, a rebalance splits a large partition over as many tasks as it needs.
+        return self._write(rows.withColumn(name, self.layout.value()).hint("rebalance", name), [name], replaced, [once])
+
+    def delete(self, condition: Column, among: DataFrame | None = None) -> None:
+        """Remove the rows that meet a condition. Only the files that hold any are rewritten, each under its old name.
+
+        Args:
+            among: An earlier `read`. Files that it does not have, such as those added since, are left alone.
+        """
+        among = self.read() if among is None else among
+        names = self._files_of(among.where(condition))
+        if not names:
+            return
+        partition_columns = self._partition_columns()
+        reader = self.spark.read.schema(among.schema).options(**({"basePath": self.path} if partition_columns else {}))
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in names.values()))
+        keyed = rows.withColumn(_FILE_KEY, F.md5("_metadata.file_path"))
+        remaining = keyed.where(~condition.eqNullSafe(True)).drop(*partition_columns)
+        staged = staging.staging_folder(self.path)
+        files.write_parquet(remaining.repartition(len(names), _FILE_KEY), staged, [_FILE_KEY], maxRecordsPerFile="0")
+
+        added = {
+            file: names[file.partition("/")[0].partition("=")[2]] for file in files.partitioned_files(self.spark, staged)
+        }
+        if not added and len(names) == len(among.inputFiles()):
+            added = {self._stage_schema(remaining.drop(_FILE_KEY), staged): min(names.values())}
+        staging.swap_in(self.spark, self.path, staged, added, list(names.values()))
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Write rows as a new table. Returns False, and writes nothing, if there already is one."""
         return not self.exists() and self.append(rows)
 
-    def version(self) -> int:
-        """The number of the last write, 0 before the first."""
-        return max(map(_number, self._names()), default=0)
-
-    def current_folders(self) -> list[str]:
-        """The names under `path` that hold the current rows. The others can be archived once no job reads them."""
-        names = self._names()
-        newest = max(map(_number, filter(_SNAPSHOT.fullmatch, names)), default=0)
-        return sorted((name for name in names if _number(name) >= newest), key=_number)
-
-    def _names(self) -> list[str]:
-        return files.visible_names(self.spark, self.path)
-
-    def _write_folder(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        files.write_parquet(rows, hidden, partition_by)
-        files.rename(self.spark, hidden, f"{self.path}/{name}")
+    def insert_unmatched(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key the table lacks. As in SQL, a null key matches nothing."""
+        self.append(unmatched_rows(rows, self.read(rows.select(*keys).schema.toDDL()), keys))
+
+    def last_sequence(self, writer: str) -> int:
+        """The number of a writer's last write that landed, or -1."""
+        staging.finish_swaps(self.spark, self.path)
+        return staging.last_sequence(self.spark, self.path, writer)
+
+    def retired_folders(self) -> list[str]:
+        """The folders that hold replaced files. No job reads or deletes them; clear them to free their space."""
+        folder = staging.retired_folder(self.path)
+        return [f"{folder}/{name}" for name in files.visible_names(self.spark, folder)]
+
+    def _partition_columns(self) -> list[str] | None:
+        """The columns in the names of the table's folders, or None if it has no file."""
+        staging.finish_swaps(self.spark, self.path)
+        way = files.first_file(self.spark, self.path)
+        return None if way is None else [folder.partition("=")[0] for folder in way[:-1] if "=" in folder]
+
+    def _files_of(self, rows: DataFrame) -> dict[str, str]:
+        """The files that rows of this table come from, relative to its folder, by the MD5 of their full paths."""
+        found = rows.select("_metadata.file_path").distinct().select(F.md5("file_path"), "file_path").collect()
+        if found and not files.is_folder(self.spark, self.path):
+            raise ValueError(f"{self.path} is a single file, which can only be read")
+        file_system, location = files.resolve(self.spark, self.path)
+        root = file_system.makeQualified(location).toUri().getPath()
+        return {key: unquote(urlparse(uri).path).removeprefix(f"{root}/") for key, uri in found}
+
+    def _folders(self, partition_by: Sequence[str]) -> Sequence[str]:
+        return partition_by or ([self.layout.name] if self.layout else [])
+
+    def _stage_schema(self, rows: DataFrame, staged: str) -> str:
+        """Stage a file without rows. It keeps the columns of a table that may be left without any other."""
+        files.write_parquet(rows.limit(0), f"{staged}/schema")
+        return f"schema/{files.visible_names(self.spark, f'{staged}/schema')[0]}"
+
+    def _write(
+        self, rows: DataFrame, partition_by: Sequence[str], replaced: Sequence[str], once: Sequence[WriteId | None]
+    ) -> bool:
+        writes = [write for write in once if write]
+        if any(write.sequence <= staging.last_sequence(self.spark, self.path, write.writer) for write in writes):
+            return False
+        for name in [name for name in partition_by if name not in rows.columns]:
+            derived = self.layout and name == self.layout.name and self.layout.source in rows.columns
+            rows = rows.withColumn(name, self.layout.value() if derived else F.lit(None).cast("string"))
+
+        staged = staging.staging_folder(self.path)
+        files.write_parquet(rows, staged, partition_by)
+        added = {name: staging.own_name(name) for name in files.partitioned_files(self.spark, staged)}
+        if not added and (replaced or not self.exists()):
+            empty = self._stage_schema(rows.drop(*partition_by), staged)
+            folders = "".join(f"{name}={_NULL_PARTITION}/" for name in partition_by)
+            added = {empty: staging.own_name(empty.replace("schema/", folders))}
+        staging.swap_in(self.spark, self.path, staged, added, replaced, writes)
+        return True

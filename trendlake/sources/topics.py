@@ -1,9 +1,10 @@
 """Topics: on Kafka, or as a folder of Parquet files that holds the same envelopes."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby
 from operator import and_
 from pathlib import PurePosixPath
 from typing import Literal
@@ -12,20 +13,23 @@ from urllib.parse import parse_qsl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import balanced_join, broadcast_if_small
+from trendlake.operators.joins import balanced_join
 from trendlake.schemas import ENVELOPE
 from trendlake.sources import files
-from trendlake.sources.scratch import materialize
-from trendlake.sources.tables import DEFAULT_BATCH_BYTES, Table, WriteId
+from trendlake.sources.staging import WriteId
+from trendlake.sources.tables import DEFAULT_BATCH_BYTES, Table
 
 # Where a stream begins on its first start. A mapping gives the first offset to read in each partition.
 StartOffsets = Literal["earliest", "latest"] | Mapping[int, int]
 
-_MAX_FILTERED_PARTITIONS = 64
+# The most conditions that saved positions add to the filter of a scan.
+_MAX_OFFSET_BOUNDS = 64
 # The `msg_timestamp_type` of a time that the topic, not the sender, has set.
 _APPEND_TIME = 1
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
-_ROW_IN_TASK = 2**33 - 1
+_ROW_BITS = 33
+# The start offset by which Kafka means the oldest message of a partition.
+_KAFKA_EARLIEST = -2
 
 
 def offset_block(offset: str) -> Column:
@@ -43,22 +47,38 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def _with_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    per_partition = broadcast_if_small(positions.select("msg_partition", "next_offset"))
-    return balanced_join(messages, per_partition, ["msg_partition"], "left")
+def _as_mapping(positions: DataFrame) -> dict[int, int]:
+    """One number per partition, which is the form in which a Kafka client holds positions too."""
+    return dict(positions.select("msg_partition", "next_offset").collect())
+
+
+def _as_rows(spark: SparkSession, positions: Mapping[int, int]) -> DataFrame:
+    offsets = spark.tvf.explode(F.from_json(F.lit(json.dumps(dict(positions))), "MAP<STRING, BIGINT>"))
+    return offsets.select(F.col("key").cast("long").alias("msg_partition"), F.col("value").alias("next_offset"))
+
+
+def _offset_bounds(positions: Mapping[int, int]) -> Iterator[Column]:
+    """Conditions that a scan can skip files by: for each band of consecutive partitions, its lowest position."""
+    partition, width = F.col("msg_partition"), -(-len(positions) // _MAX_OFFSET_BOUNDS)
+    bands = groupby(enumerate(sorted(positions)), key=lambda entry: (entry[1] - entry[0], entry[0] // width))
+    for _, (_, band) in zip(range(_MAX_OFFSET_BOUNDS), bands):
+        numbers = [number for _, number in band]
+        elsewhere = partition != numbers[0] if width == 1 else (partition < numbers[0]) | (partition > numbers[-1])
+        yield elsewhere | (F.col("msg_offset") >= min(map(positions.get, numbers)))
 
 
 def start_from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's `next_offset`. Partitions without a position are kept whole.
 
-    A few positions become a filter, which lets the scan skip the files that have been read. More of them are joined.
+    Lower bounds on the offset reach the scan, so that it skips the files that have been read. Where several partitions
+    share a bound, a join applies their exact positions to what is left.
     """
-    partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    few = positions.select("msg_partition", "next_offset").take(_MAX_FILTERED_PARTITIONS + 1)
-    if len(few) <= _MAX_FILTERED_PARTITIONS:
-        unread = ((partition != number) | (offset >= next_offset) for number, next_offset in few)
-        return messages.where(reduce(and_, unread, F.lit(True)))
-    return _with_positions(messages, positions).where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
+    saved, offset = _as_mapping(positions), F.col("msg_offset")
+    bounded = messages.where(reduce(and_, _offset_bounds(saved), F.lit(True)))
+    if len(saved) <= _MAX_OFFSET_BOUNDS:
+        return bounded
+    placed = balanced_join(bounded, _as_rows(messages.sparkSession, saved), ["msg_partition"], "left")
+    return placed.where(offset >= F.coalesce("next_offset", offset)).drop("next_offset")
 
 
 @dataclass(frozen=True)
@@ -70,30 +90,31 @@ class FolderTopic:
     name: str | None = None
 
     def publish(self, values: DataFrame, once: WriteId | None = None) -> None:
-        """Append each `msg_value` as an unkeyed message. Every writing task continues one partition."""
-        numbered = values.select(
+        """Append each `msg_value` as an unkeyed message, without reading any that are there.
+
+        A message's partition is the task that wrote it. Its offset holds the number of this call and of its row in
+        the task, so offsets rise but jump between calls.
+        """
+        call = WriteId("publish", self._table.last_sequence("publish") + 1)
+        row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+        messages = values.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("msg_offset"),
+            (row + (call.sequence << _ROW_BITS)).alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
             F.current_timestamp().alias("msg_timestamp"),
             F.lit(_APPEND_TIME).alias("msg_timestamp_type"),
         )
-        if self._table.exists():
-            numbered = (
-                _with_positions(numbered, materialize(end_offsets(self.read())))
-                .withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset"))
-                .drop("next_offset")
-            )
-        self.mirror(numbered, once)
-
-    def mirror(self, messages: DataFrame, once: WriteId | None = None) -> None:
+        self.mirror(messages, once, call)
+
+    def mirror(self, messages: DataFrame, *once: WriteId | None) -> None:
         """Append messages that already have their envelopes, such as those read from another topic."""
-        self._table.append(messages.withColumn("topic", F.lit(self.name or PurePosixPath(self.path).name)), once)
+        self._table.append(messages.withColumn("topic", F.lit(self.name or PurePosixPath(self.path).name)), *once)
 
-    def read(self) -> DataFrame:
-        """All messages that the topic holds now."""
-        return self._own(self._table.read(ENVELOPE))
+    def read(self, positions: DataFrame | None = None) -> DataFrame:
+        """The messages that the topic holds now: all, or those that `start_from_offsets` leaves."""
+        messages = self._own(self._table.read(ENVELOPE))
+        return messages if positions is None else start_from_offsets(messages, positions)
 
     def stream(self, checkpoint: str, start: StartOffsets = "earliest", in_order: bool = False) -> DataFrame:
         """The messages as a stream.
@@ -122,8 +143,7 @@ class FolderTopic:
     def _positions(self, start: StartOffsets) -> DataFrame:
         if start == "latest":
             return end_offsets(self.read()) if self._table.exists() else self._positions({})
-        offsets = self.spark.tvf.explode(F.from_json(F.lit(json.dumps(dict(start))), "MAP<STRING, BIGINT>"))
-        return offsets.select(F.col("key").cast("long").alias("msg_partition"), F.col("value").alias("next_offset"))
+        return _as_rows(self.spark, start)
 
 
 @dataclass(frozen=True)
@@ -140,10 +160,29 @@ class KafkaTopic:
         writer = values.select(F.col("msg_value").alias("value")).write.format("kafka")
         writer.options(**self._options(topic=self.name)).save(mode="append")
 
-    def read(self) -> DataFrame:
-        """All messages that the topic holds now."""
-        options = self._reader_options("earliest")
-        return self._envelopes(self.spark.read.format("kafka").options(**options).load())
+    def read(self, positions: DataFrame | None = None) -> DataFrame:
+        """The messages that the topic holds now: all, or from each partition's `next_offset` where it has one."""
+        offsets = "earliest"
+        if saved := _as_mapping(positions) if positions is not None else {}:
+            # The connector wants every partition named, and fails on a position that retention has overtaken.
+            start = {
+                number: saved[number] if saved.get(number, oldest) > oldest else _KAFKA_EARLIEST
+                for number, oldest in self.oldest_offsets().items()
+            }
+            offsets = json.dumps({self.name: start})
+        return self._envelopes(self.spark.read.format("kafka").options(**self._reader_options(offsets)).load())
+
+    def oldest_offsets(self) -> dict[int, int]:
+        """Ask the brokers, with the client that comes with the connector, where each partition begins."""
+        kafka = self.spark._jvm.org.apache.kafka
+        settings = {key[len("kafka.") :]: value for key, value in self._options().items() if key.startswith("kafka.")}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
+        try:
+            found = [kafka.common.TopicPartition(self.name, each.partition()) for each in client.partitionsFor(self.name)]
+            return {partition.partition(): offset for partition, offset in client.beginningOffsets(found).items()}
+        finally:
+            client.close()
 
     def stream(self, checkpoint: str, start: StartOffsets = "earliest", in_order: bool = False) -> DataFrame:
         """The messages as a stream, always in order. The connector saves `start`, and wants every partition in it."""

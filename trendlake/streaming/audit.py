@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.analytics.observations import timed_rows
 from trendlake.functions.times import HOUR, add_seconds, time_bucket
 from trendlake.operators.joins import balanced_join, broadcast_if_small
-from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import Lake
+from trendlake.sources.live import LiveTable
 from trendlake.sources.messages import decode_messages
 from trendlake.sources.responses import response_items
-from trendlake.sources.tables import WriteId
+from trendlake.sources.scratch import materialized
+from trendlake.sources.staging import WriteId
 from trendlake.sources.topics import Topic
-from trendlake.streaming.sinks import not_older_than, process_stream
+from trendlake.streaming.sinks import process_stream
 
 _SIGHTING = ["video_id", "observed_at"]
 _REQUEST = ["response_id", "chart_id", "fetched_at"]
@@ -30,10 +31,10 @@ _LEDGER = """
 """
 
 
-def delivery_audit_table(lake: Lake) -> KeyedTable:
+def delivery_audit_table(lake: Lake) -> LiveTable:
     """Per response: how many videos it listed, and for how many a message did or did not arrive in time."""
     schema = "response_id BIGINT, chart_id BIGINT, expected BIGINT, delivered BIGINT, undelivered BIGINT"
-    return lake.keyed("gold", "delivery_audit", ["response_id"], schema)
+    return lake.bucketed("gold", "delivery_audit", schema, "response_id")
 
 
 def _ledger_entries(responses: DataFrame, messages: DataFrame) -> DataFrame:
@@ -81,12 +82,13 @@ def audit_deliveries(
     `tolerance_seconds` of the fetch. Either stream may run ahead of the other by any amount.
     """
     checkpoint = lake.checkpoint("delivery_audit")
-    ledger = lake.table("state", "delivery_ledger")
+    ledger = lake.dated("state", "delivery_ledger", _LEDGER, "observed_at")
 
     def restate(entries: DataFrame, once: WriteId) -> None:
-        ledger.append(entries, once)
-        recent = ledger.read(_LEDGER).where(not_older_than(entries, "observed_at"))
-        delivery_audit_table(lake).merge(_verdicts(recent, entries, tolerance_seconds), once=once)
+        ledger.table.append(entries, once)
+        same_days = ledger.read(ledger.partitions_of(entries))
+        with materialized(lake.spark, _verdicts(same_days, entries, tolerance_seconds)) as verdicts:
+            delivery_audit_table(lake).upsert(verdicts, ["response_id"], once)
 
     stream = _ledger_entries(responses, topic.stream(checkpoint))
     return process_stream(stream, restate, checkpoint, every, lambda batch: _fold(batch, _SIGHTING + _REQUEST))

@@ -1,7 +1,7 @@
 """Live tables about channels.
 
 Both need two levels of aggregation, first per video and then per channel, which one stream cannot do in update
-mode. The stream does the first. Its changes are kept in a table, from which the channels that they touch are
+mode. The stream does the first. Its changes are kept in a table, from which the partitions that they touch are
 computed again.
 """
 
@@ -10,42 +10,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.analytics.gold import channel_performance
-from trendlake.analytics.observations import latest_observations, observations
-from trendlake.operators.joins import missing_rows
-from trendlake.sources.keyed import KeyedTable
+from trendlake.analytics.observations import observations
 from trendlake.sources.lake import Lake
-from trendlake.sources.tables import WriteId
-from trendlake.streaming.sinks import not_older_than, process_stream
+from trendlake.sources.live import LiveTable
+from trendlake.sources.staging import WriteId
+from trendlake.streaming.sinks import process_stream
 
 
-def channel_performance_table(lake: Lake) -> KeyedTable:
+def channel_performance_table(lake: Lake) -> LiveTable:
     """Channel performance on each video's newest counters, not on those of its first sighting."""
     schema = "channel STRING, max_views BIGINT, avg_likes DOUBLE, video_count BIGINT"
-    return lake.keyed("gold", "live_channel_performance", ["channel"], schema)
+    return lake.bucketed("gold", "live_channel_performance", schema, "channel")
 
 
 def maintain_channel_performance(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the `channel_performance_table` up to date. A video that changes its channel is withdrawn from the old."""
+    """Keep the `channel_performance_table` up to date. A video that changes its channel is withdrawn from the old.
+
+    The stream remembers the channel names that each video has had, so the buckets that a batch touches are known
+    without searching the stored counters.
+    """
     schema = "video_id STRING, viewcount BIGINT, likecount BIGINT, channel STRING"
-    videos = lake.keyed("state", "video_counters", ["video_id"], schema)
+    videos = lake.bucketed("state", "video_counters", schema, "channel")
 
     def restate(changed: DataFrame, once: WriteId) -> None:
-        replaced = videos.read(matching=changed.select("video_id"))
-        touched = replaced.select("channel").union(changed.select("channel"))
-        unchanged = videos.read(matching=touched).join(changed, "video_id", "left_anti")
-        channels = channel_performance(unchanged.unionByName(changed))
-        channel_performance_table(lake).merge(channels, deletes=missing_rows(touched, channels), once=once)
-        # Saved last, so that a repeated batch still finds the channels that its videos have left.
-        videos.merge(changed, once=once)
-
-    newest = latest_observations(observations(bronze), "likecount", "channel").drop("observed_at")
+        buckets = videos.partitions_of(changed.select(F.inline("names")))
+        unchanged = videos.read(buckets).join(changed, "video_id", "left_anti")
+        videos.replace(unchanged.unionByName(changed.drop("names")), buckets, once)
+        channel_performance_table(lake).replace(channel_performance(videos.read(buckets)), buckets, once)
+
+    newest = (
+        observations(bronze)
+        .groupBy("video_id")
+        .agg(
+            F.max(F.struct("observed_at", "viewcount", "likecount", "channel")).alias("newest"),
+            F.collect_set(F.struct("channel")).alias("names"),
+        )
+        .select("video_id", "newest.viewcount", "newest.likecount", "newest.channel", "names")
+    )
     return process_stream(newest, restate, lake.checkpoint("live_channel_performance"), every)
 
 
-def channel_activity_table(lake: Lake) -> KeyedTable:
+def channel_activity_table(lake: Lake) -> LiveTable:
     """Each channel's observations, distinct videos and highest views per sliding window."""
     schema = "channel STRING, window_start TIMESTAMP, observations BIGINT, videos BIGINT, max_views BIGINT"
-    return lake.keyed("gold", "channel_activity", ["channel", "window_start"], schema)
+    return lake.dated("gold", "channel_activity", schema, "window_start")
 
 
 def maintain_channel_activity(
@@ -54,17 +62,17 @@ def maintain_channel_activity(
     """Keep the `channel_activity_table` up to date, with an exact count of videos."""
     window = ["channel", "window_start"]
     schema = "channel STRING, window_start TIMESTAMP, video_id STRING, observations BIGINT, max_views BIGINT"
-    presence = lake.keyed("state", "video_presence", [*window, "video_id"], schema)
+    presence = lake.dated("state", "video_presence", schema, "window_start")
 
     def restate(changed: DataFrame, once: WriteId) -> None:
-        presence.merge(changed, once=once)
-        touched = presence.read(matching=changed.select(*window)).where(not_older_than(changed, "window_start"))
-        activity = touched.groupBy(*window).agg(
+        presence.upsert(changed, [*window, "video_id"], once)
+        dates = presence.partitions_of(changed)
+        activity = presence.read(dates).groupBy(*window).agg(
             F.sum("observations").alias("observations"),
             F.count("*").alias("videos"),
             F.max("max_views").alias("max_views"),
         )
-        channel_activity_table(lake).merge(activity, once=once)
+        channel_activity_table(lake).replace(activity, dates, once)
 
     per_video = (
         observations(bronze.where(F.col("channel").isNotNull()))

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.analytics.observations import with_observed_at
-from trendlake.functions.times import HOUR, seconds_between, stamp_time
+from trendlake.functions.times import HOUR, instant, seconds_between, stamp_time
 from trendlake.operators.running import earlier, with_running
 from trendlake.schemas import MESSAGE, MESSAGE_COLUMNS, POSITION_COLUMNS
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.messages import decode_messages, encode_messages
 from trendlake.sources.responses import flatten_items, response_items
 from trendlake.sources.scratch import materialized
-from trendlake.sources.tables import WriteId
+from trendlake.sources.staging import WriteId
+from trendlake.sources.tables import Table, no_rows
 from trendlake.sources.topics import StartOffsets, Topic, offset_block
 from trendlake.streaming.sinks import append_stream, process_stream, start_stream
 
@@ -37,7 +39,7 @@ def ingest_bronze(
     start: StartOffsets = "earliest",
     schema: str = MESSAGE,
     keep: Sequence[str] = (),
-    clock: datetime | None = None,
+    clock: datetime | Literal["broker"] | None = None,
 ) -> StreamingQuery:
     """Land every message in Bronze exactly once, repeated, late and unreadable ones included.
 
@@ -45,11 +47,13 @@ def ingest_bronze(
         start: Where to begin on the first start. Afterwards the checkpoint decides.
         schema: The message keys to store. Restart with more keys to widen Bronze; older rows read them as null.
         keep: Envelope columns to store as well.
-        clock: A fixed `processing_time`, instead of that of each micro-batch.
+        clock: The `processing_time`, if not that of each micro-batch: a fixed time, or the "broker" time of each message.
     """
     checkpoint = lake.checkpoint(lake.dataset)
-    rows = decode_messages(topic.stream(checkpoint, start), schema, keep)
-    return append_stream(stamp_time(rows, "processing_time", clock), lake.bronze, checkpoint, every)
+    landing = F.col("msg_timestamp") if clock == "broker" else instant(clock)
+    messages = topic.stream(checkpoint, start).withColumn("landing", landing)
+    rows = decode_messages(messages, schema, ["landing", *keep]).withColumn("processing_time", F.col("landing"))
+    return append_stream(rows.drop("landing"), lake.bronze, checkpoint, every)
 
 
 def unique_messages_table(lake: Lake) -> AnyTable:
@@ -108,16 +112,16 @@ def divert_late_messages(
     """
     checkpoint = lake.checkpoint("late_messages")
     progress_schema = "msg_partition BIGINT, msg_offset BIGINT, observed_at TIMESTAMP"
-    progress = lake.keyed("state", "partition_progress", ["msg_partition"], progress_schema)
+    progress = Table(lake.spark, lake.path("state", "partition_progress"))
 
     def route(messages: DataFrame, once: WriteId) -> None:
-        before = progress.read()
+        before = progress.read(progress_schema) if progress.exists() else no_rows(lake.spark, progress_schema)
         with materialized(lake.spark, _late_positions(messages, before, max_seconds_behind)) as late:
             late_messages_table(lake).append(messages.join(late, list(POSITION_COLUMNS)), once)
             timely_messages_table(lake).append(messages.join(late, list(POSITION_COLUMNS), "left_anti"), once)
         # Saved last, so that a repeated batch is judged against the same progress.
         seen = messages.select(*before.columns).unionByName(before).groupBy("msg_partition")
-        progress.merge(seen.agg(*(F.max(name).alias(name) for name in ("msg_offset", "observed_at"))), once=once)
+        progress.overwrite(seen.agg(*(F.max(name).alias(name) for name in ("msg_offset", "observed_at"))), once=once)
 
     decoded = with_observed_at(decode_messages(topic.stream(checkpoint, in_order=True), keep=POSITION_COLUMNS))
     return process_stream(decoded, route, checkpoint, every)

@@ -7,17 +7,16 @@ All streams take `every`, a trigger interval such as "1 minute". Without it they
 which suits a scheduler.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.session import default_settings
-from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import AnyTable
+from trendlake.sources.live import LiveTable
 from trendlake.sources.scratch import materialized
-from trendlake.sources.tables import WriteId
+from trendlake.sources.staging import WriteId
 
 # Rows count however late they come, so state is never dropped. It is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -52,13 +51,6 @@ def append_stream(stream: DataFrame, table: AnyTable, checkpoint: str, every: st
     return start_stream(stream, table.append, checkpoint, every)
 
 
-def upsert_stream(
-    aggregates: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, by merging the groups that each micro-batch changes."""
-    return start_stream(aggregates, lambda changed, once: table.merge(changed, once=once), checkpoint, every)
-
-
 def process_stream(
     stream: DataFrame,
     write: BatchWriter,
@@ -80,7 +72,8 @@ def process_stream(
     return start_stream(stream, write_batch, checkpoint, every)
 
 
-def not_older_than(batch: DataFrame, time: str) -> Column:
-    """A filter for stored rows from the batch's earliest `time` on. As a literal, it lets scans skip older files."""
-    (earliest,) = batch.select(F.unix_micros(F.min(time))).first()
-    return F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("long"))
+def upsert_stream(
+    aggregates: DataFrame, table: LiveTable, keys: Sequence[str], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregation, by upserting the groups that each micro-batch changes."""
+    return process_stream(aggregates, lambda changed, once: table.upsert(changed, keys, once), checkpoint, every)

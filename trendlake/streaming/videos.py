@@ -7,42 +7,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlake.analytics.lifecycle import merge_spells, spell_pieces
+from trendlake.analytics.lifecycle import SPELL_GAP, merge_spells, spell_pieces
 from trendlake.analytics.observations import observations, observed_hour
 from trendlake.analytics.silver import current_state
+from trendlake.functions.times import add_seconds
 from trendlake.operators.dedup import greatest_by_key
-from trendlake.operators.joins import missing_rows, unmatched_rows
 from trendlake.operators.ranking import top_k_per_group
-from trendlake.sources.keyed import KeyedTable
 from trendlake.sources.lake import Lake
+from trendlake.sources.live import LiveTable
 from trendlake.sources.messages import decode_messages
-from trendlake.sources.tables import WriteId, no_rows
+from trendlake.sources.staging import WriteId
+from trendlake.sources.tables import no_rows
 from trendlake.sources.topics import Topic
 from trendlake.streaming.sinks import process_stream, upsert_stream
 
 MILESTONES = (100_000, 1_000_000, 10_000_000)
 
 
-def current_videos_table(lake: Lake) -> KeyedTable:
+def current_videos_table(lake: Lake) -> LiveTable:
     """Each video's newest message, typed."""
     schema = """
         video_id STRING, title STRING, channel STRING, published_at TIMESTAMP,
         viewcount BIGINT, likecount BIGINT, observed_at TIMESTAMP
     """
-    return lake.keyed("silver", "current_videos", ["video_id"], schema)
+    return lake.bucketed("silver", "current_videos", schema, "video_id")
 
 
 def upsert_current_videos(topic: Topic, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the `current_videos_table` fresh straight from the topic. A late, older message replaces nothing."""
     checkpoint = lake.checkpoint("current_videos")
     newest = current_state(decode_messages(topic.stream(checkpoint)))
-    return upsert_stream(newest, current_videos_table(lake), checkpoint, every)
+    return upsert_stream(newest, current_videos_table(lake), ["video_id"], checkpoint, every)
 
 
-def new_videos_table(lake: Lake) -> KeyedTable:
+def new_videos_table(lake: Lake) -> LiveTable:
     """The videos that were unknown when they appeared in the topic."""
     schema = "video_id STRING, first_message_at TIMESTAMP, messages BIGINT"
-    return lake.keyed("gold", "new_videos", ["video_id"], schema)
+    return lake.bucketed("gold", "new_videos", schema, "video_id")
 
 
 def announce_new_videos(
@@ -65,17 +66,17 @@ def announce_new_videos(
 
     def announce(videos: DataFrame, once: WriteId) -> None:
         unknown = videos.join(known_ids.read("video_id STRING"), "video_id", "left_anti")
-        new_videos_table(lake).merge(unknown, once=once)
+        new_videos_table(lake).upsert(unknown, ["video_id"], once)
 
     return process_stream(mentions, announce, checkpoint, every)
 
 
-def hourly_views_table(lake: Lake) -> KeyedTable:
+def hourly_views_table(lake: Lake) -> LiveTable:
     """The extremes of each video's counters per hour."""
     schema = """
         video_id STRING, hour TIMESTAMP, observations BIGINT, min_views BIGINT, max_views BIGINT, max_likes BIGINT
     """
-    return lake.keyed("gold", "hourly_views", ["video_id", "hour"], schema)
+    return lake.dated("gold", "hourly_views", schema, "hour")
 
 
 def maintain_hourly_views(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -87,13 +88,14 @@ def maintain_hourly_views(bronze: DataFrame, lake: Lake, every: str | None = Non
         F.max("viewcount").alias("max_views"),
         F.max("likecount").alias("max_likes"),
     )
-    return upsert_stream(statistics, hourly_views_table(lake), lake.checkpoint("hourly_views"), every)
+    checkpoint = lake.checkpoint("hourly_views")
+    return upsert_stream(statistics, hourly_views_table(lake), ["video_id", "hour"], checkpoint, every)
 
 
-def milestones_table(lake: Lake) -> KeyedTable:
+def milestones_table(lake: Lake) -> LiveTable:
     """When each video was first seen at a number of views. `seen_below` says if the crossing itself was watched."""
     schema = "video_id STRING, milestone BIGINT, reached_at TIMESTAMP, views BIGINT, seen_below BOOLEAN"
-    return lake.keyed("gold", "view_milestones", ["video_id", "milestone"], schema)
+    return lake.bucketed("gold", "view_milestones", schema, "video_id")
 
 
 def maintain_milestones(
@@ -118,13 +120,14 @@ def maintain_milestones(
         .select("*", "crossing.reached_at", "crossing.views")
         .withColumn("seen_below", F.col("first_seen") < F.col("reached_at"))
     )
-    return upsert_stream(reached, milestones_table(lake), lake.checkpoint("view_milestones"), every)
+    checkpoint = lake.checkpoint("view_milestones")
+    return upsert_stream(reached, milestones_table(lake), ["video_id", "milestone"], checkpoint, every)
 
 
-def leaderboard_table(lake: Lake) -> KeyedTable:
+def leaderboard_table(lake: Lake) -> LiveTable:
     """The most viewed videos of every hour."""
     schema = "hour TIMESTAMP, rank BIGINT, video_id STRING, title STRING, viewcount BIGINT, likecount BIGINT"
-    return lake.keyed("gold", "hourly_leaderboard", ["hour", "rank"], schema)
+    return lake.dated("gold", "hourly_leaderboard", schema, "hour")
 
 
 def _hourly_leaders(rows: DataFrame, k: int) -> DataFrame:
@@ -142,32 +145,32 @@ def maintain_leaderboard(bronze: DataFrame, lake: Lake, every: str | None = None
     table = leaderboard_table(lake)
 
     def rerank(challengers: DataFrame, once: WriteId) -> None:
-        leaders = table.read(matching=challengers.select("hour"))
-        table.merge(_hourly_leaders(leaders.unionByName(challengers), k), once=once)
+        dates = table.partitions_of(challengers)
+        table.replace(_hourly_leaders(table.read(dates).unionByName(challengers), k), dates, once)
 
     rows = observations(bronze).select(observed_hour(), "video_id", "title", "viewcount", "likecount")
     checkpoint = lake.checkpoint("hourly_leaderboard")
     return process_stream(rows, rerank, checkpoint, every, reduce_batch=lambda batch: _hourly_leaders(batch, k))
 
 
-def spells_table(lake: Lake) -> KeyedTable:
+def spells_table(lake: Lake) -> LiveTable:
     """Each video's unbroken spells on the charts, the open ones included."""
     schema = "video_id STRING, spell_start TIMESTAMP, spell_end TIMESTAMP, observations BIGINT, peak_views BIGINT"
-    return lake.keyed("gold", "trending_spells", ["video_id", "spell_start"], schema)
+    return lake.dated("gold", "trending_spells", schema, "spell_end")
 
 
 def maintain_spells(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the `spells_table` up to date.
 
     Spark's session windows show a session only once a watermark has closed it. Merging each micro-batch with the
-    stored spells shows open ones too, and lets a row of any age extend a spell or join two.
+    stored spells shows open ones too, and lets a row of any age extend a spell or join two. Spells are stored by the
+    date of their end, so a batch reads and rewrites only the days from just before its oldest row on.
     """
     table = spells_table(lake)
 
     def extend(pieces: DataFrame, once: WriteId) -> None:
-        stored = table.read(matching=pieces.select("video_id"))
-        spells = merge_spells(stored.unionByName(pieces))
-        table.merge(missing_rows(spells, stored), deletes=unmatched_rows(stored, spells, table.keys), once=once)
+        dates = table.partitions_from(pieces.select(add_seconds("spell_start", -SPELL_GAP).alias("spell_end")))
+        table.replace(merge_spells(table.read(dates).unionByName(pieces)), dates, once)
 
     rows = observations(bronze).select("video_id", "observed_at", "viewcount")
     return process_stream(rows, extend, lake.checkpoint("trending_spells"), every, reduce_batch=spell_pieces)
