@@ -8,14 +8,14 @@
 4. Each connected group keeps its first occurrence.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,7 +27,7 @@ from trendlake.llm.pigeonhole import cell_ends, comparison_cells, table_masks
 from trendlake.llm.words import counting
 from trendlake.llm.workers import Batches, map_batches, small_batches, whole_groups
 from trendlake.operators.components import connected_components
-from trendlake.operators.joins import balanced_join, broadcast_if_small
+from trendlake.operators.joins import balanced_join, is_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
@@ -104,8 +104,8 @@ def _suspects(matching: LineMatching, batches: Batches) -> Batches:
         yield batch.select(["cell", "node"]).filter(suspect)
 
 
-def _spanning_pairs(matching: LineMatching, fingerprints: np.ndarray, lines: Sequence[str]) -> Iterator[tuple[int, int]]:
-    """Verified pairs among one cell's lines that connect just what all such pairs would."""
+def _verified_groups(matching: LineMatching, fingerprints: np.ndarray, lines: Sequence[str]) -> np.ndarray:
+    """For each of one cell's lines, the first that verified candidates connect it to."""
     groups = np.arange(len(lines))
     for line in range(1, len(lines)):
         differences = fingerprints[:line] ^ fingerprints[line]
@@ -114,22 +114,27 @@ def _spanning_pairs(matching: LineMatching, fingerprints: np.ndarray, lines: Seq
         while len(partners):
             partner, partners = partners[0], partners[1:]
             if are_similar(lines[line], lines[partner], matching.similarity):
-                groups[groups == groups[line]] = groups[partner]
+                first, second = sorted((groups[line], groups[partner]))
+                groups[groups == second] = first
                 partners = partners[groups[partners] != groups[line]]
-                yield line, partner
+    return groups
 
 
 def _verified_links(matching: LineMatching, batches: Batches) -> Batches:
     for batch in whole_groups(small_batches(batches, _BATCH_BYTES), "cell"):
         nodes, fingerprints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
         lines = [normalised_lines(text)[0].decode() for text in batch["text"].to_pylist()]
-        pairs = [
-            (start + line, start + partner)
-            for start, end in pairwise([0, *np.unique(cell_ends(batch["cell"].to_numpy()))])
-            for line, partner in _spanning_pairs(matching, fingerprints[start:end], lines[start:end])
-        ]
-        sources, targets = np.array(pairs, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"src": nodes[sources], "dst": nodes[targets]})
+        cells = pairwise([0, *np.unique(cell_ends(batch["cell"].to_numpy()))])
+        firsts = np.concatenate(
+            [start + _verified_groups(matching, fingerprints[start:end], lines[start:end]) for start, end in cells]
+        )
+        yield pa.record_batch({"src": nodes, "dst": nodes[firsts]}).filter(nodes != nodes[firsts])
+
+
+def _with_notes(rows: DataFrame, notes: DataFrame, note: Column, how: str) -> DataFrame:
+    """Give each document the sorted list of its `notes`. If there are few notes in all, no text is shuffled."""
+    lists = notes.groupBy("row").agg(F.sort_array(F.collect_list(note)).alias("notes"))
+    return rows.join(F.broadcast(lists) if is_small(notes) else lists, "row", how)
 
 
 def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
@@ -138,15 +143,17 @@ def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching)
     suspects = map_batches(cells, partial(_suspects, matching), "cell long, node long")
     wanted = materialize(balanced_join(suspects, distinct, ["node"]).select("cell", "node", "fingerprint", "first.*"))
 
-    holders = rows.join(broadcast_if_small(materialize(wanted.select("row").distinct())), "row", "left_semi")
-    lines = holders.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    with_texts = wanted.join(lines, ["row", "line"]).select("cell", "node", "fingerprint", "text")
+    holders = _with_notes(rows, wanted, F.struct("cell", "node", "fingerprint", "line"), "inner")
+    fetched = with_value(
+        F.split("text", "\n"), lambda lines: F.transform("notes", lambda note: note.withField("text", lines[note["line"]]))
+    )
+    with_texts = holders.select(F.inline(fetched))
     by_cell = with_texts.repartition("cell").sortWithinPartitions("cell", "node")
     return connected_components(map_batches(by_cell, partial(_verified_links, matching), "src long, dst long"))
 
 
 def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each `row` that loses any, the numbers of its `removed` lines."""
+    """The `row` and `line` of every occurrence that goes."""
     occurrences = materialize(map_batches(rows.select("row", "text"), _occurrences, _OCCURRENCES))
     place = F.struct("row", "line")
     folded = occurrences.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
@@ -158,20 +165,21 @@ def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
     grouped = materialize(recurring.select(*_IDENTITY, "first", F.coalesce("root", "node").alias("root")))
     keepers = balanced_join(grouped, grouped.groupBy("root").agg(F.min("first").alias("keeper")), ["root"])
     removed = balanced_join(occurrences, keepers.select(*_IDENTITY, "keeper"), _IDENTITY).where(place != F.col("keeper"))
-    return materialize(removed.groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("removed")))
+    return materialize(removed.select("row", "line"))
 
 
 def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `document` with its new text, its former `n_lines`, and the numbers of the `removed` ones."""
 
-    def remaining(lines):
+    def remaining(lines: Column) -> Column:
         kept = F.array_except(counting(F.size(lines)), F.col("removed"))
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     rows = numbered(docs)
     old = F.col("document.text")
     new = F.when(F.col("removed").isNull(), old).otherwise(with_value(F.split(old, "\n"), remaining))
-    return rows.join(_removals(rows, matching), "row", "left").select(
+    marked = _with_notes(rows, _removals(rows, matching), F.col("line"), "left").withColumnRenamed("notes", "removed")
+    return marked.select(
         F.col("document").withField("text", new).alias("document"),
         F.when(old != "", F.size(F.split(old, "\n"))).otherwise(0).cast("long").alias("n_lines"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
