@@ -41,14 +41,15 @@ def test_the_suffix_array_finds_what_brute_force_does(pages, length):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p>un<b>broken</b> word<br>next\n\t line<p>R&amp;D&nbsp;&#233;&#x41; &lt;b&gt;", "unbroken word next line R&D éA <b>"),
+        ("<p>un<b>broken</b> word<br>next\n\t line", "unbroken word next line"),
+        ("<p>R&amp;D&nbsp;&#233;&#x41; &lt;b&gt;", "R&D éA <b>"),
         ('<title>t</title><script>a="</p><p>x"</script><STYLE>p{}</STYLE><!-- <p>c --><p title="a>b">1 < 2', "1 < 2"),
         ("<div><p><b>open<p>tags</div></i></section>", "open tags"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "one two a b"),
         ("<p>shown<span hidden>not</span><svg><text>not</text></svg><svg/><p>too<script>cut off", "shown too"),
         ('<body class="has-sidebar"><header>Site</header><article><header><h1>Head</h1></header><p>Text', "Head Text"),
-        ('<article><p>Text<div class="ad-box">Buy</div><p>More<form>Mail <input></form></article><p>Below', "Text More"),
-        ('<main><p>Text</p><section id="comments"><article><p>First comment, and a long one</article></section>', "Text"),
+        ('<article><p>Text<div class="ad-box">Buy</div><p>More<form>Mail</form></article><p>Below', "Text More"),
+        ('<main><p>Text</p><section id="comments"><article><p>A rather long comment</article></section>', "Text"),
         ('<form id="page"><div class="menu">Home</div><main>Text</main></form>', "Text"),
         ("<nav>Home</nav><aside>Tip</aside><footer>Imprint</footer>", ""),
         ("plain text", "plain text"),
@@ -74,7 +75,9 @@ def test_repetition_reveals_a_template_that_the_markup_does_not():
 
 def test_rotating_adverts_and_unmarked_comments_go_but_a_shared_quotation_stays():
     random, quotation = Random(0), prose(99, 60)
-    articles = [(prose(seed, 6), prose(seed + 20, 90), quotation if seed < 4 else prose(seed + 40, 60)) for seed in range(12)]
+    articles = [
+        (prose(seed, 6), prose(seed + 20, 90), quotation if seed < 4 else prose(seed + 40, 60)) for seed in range(12)
+    ]
     pages = (
         f'<div class="a"><a href="/">Home</a></div><h1>{title}</h1><div class="b"><p>{first}</p>'
         f'<div class="c">{prose(70 + number % 4, 12)}</div><p>{second}</p></div>'

@@ -43,7 +43,8 @@ def test_normal_forms():
 
 
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
-    lines = [b"a", *(prose(seed, seed * 7).encode() for seed in range(1, 90)), prose(0, 30_000).encode(), *[b"b"] * 70_000]
+    lines = [b"a", *(prose(seed, seed * 7).encode() for seed in range(1, 90)), prose(0, 30_000).encode()]
+    lines += [b"b"] * 70_000
     alone = {line: line_fingerprints([line])[0] for line in set(lines)}
     assert line_fingerprints(lines).tolist() == [alone[line] for line in lines]
 
@@ -78,7 +79,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tile_rows):
 
 def test_the_first_occurrence_stays_as_written_and_blank_lines_survive(spark):
     long = prose(1, 12_000)
-    texts = [f"Copyright 2023 ACME.\n\nAlpha\nalpha\n{long}", f"Beta\n\n---\ncopyright 2024  Acme\n{edited(long, 1, 20)}\n---"]
+    texts = [
+        f"Copyright 2023 ACME.\n\nAlpha\nalpha\n{long}",
+        f"Beta\n\n---\ncopyright 2024  Acme\n{edited(long, 1, 20)}\n---",
+    ]
     assert_rows(
         line_dedup_report(documents(spark, texts)),
         [(0, f"Copyright 2023 ACME.\n\nAlpha\n{long}", 5, [3]), (1, "Beta\n\n---\n---", 6, [3, 4])],

@@ -13,7 +13,8 @@ from trendlake.llm.runs import source_mixture
 from trendlake.operators import running
 
 # 1,000, 100, 10 and 20 words.
-ROWS = [(number, prose(number, 10, 4), source) for number, source in enumerate(["big"] * 100 + ["mid"] * 10 + [None, "x", "x"])]
+SOURCES = ["big"] * 100 + ["mid"] * 10 + [None, "x", "x"]
+ROWS = [(number, prose(number, 10, 4), source) for number, source in enumerate(SOURCES)]
 WEIGHTS = {"big": 1, "mid": 1, None: 6, "absent": 5}
 
 

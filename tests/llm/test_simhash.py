@@ -37,7 +37,7 @@ def clustered(seed, count):
 def test_bit_sliced_comparison_equals_counting_bits(radius):
     prints = Random(radius).choices(clustered(radius, 200), k=400)
     ends = np.repeat([1, 64, 65, 128, 400], [1, 63, 1, 63, 272])
-    found = [pair for left, right in close_pairs(np.array(prints, np.uint64), ends, radius) for pair in zip(left, right)]
+    found = [pair for portion in close_pairs(np.array(prints, np.uint64), ends, radius) for pair in zip(*portion)]
     pairs = ((i, j) for i in range(400) for j in range(i + 1, ends[i]))
     assert found == [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
 
@@ -52,7 +52,8 @@ def test_close_fingerprints_share_a_key_at_every_size(count):
 
 
 def test_groups_are_not_cut_between_batches():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3], [4], [4], [5])]
+    cut = ([1, 2], [], [2], [2, 3], [4], [4], [5])
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in cut]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2], [3], [4, 4], [5]]
 
 
@@ -72,7 +73,8 @@ def test_components_equal_those_of_comparing_all_pairs(spark, tile_rows):
 
 
 def test_groups_of_texts_equal_plain_ones(spark, tmp_path):
-    texts = [*ODD_TEXTS, "A b", "a\tB", "a b c d e", "É é", *(edited(prose(seed % 3, 900), seed, seed % 5) for seed in range(40))]
+    texts = [*ODD_TEXTS, "A b", "a\tB", "a b c d e", "É é"]
+    texts += [edited(prose(seed % 3, 900), seed, seed % 5) for seed in range(40)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     prints = list(map(plain_fingerprint, texts))
     least = least_reachable(len(texts), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 4)

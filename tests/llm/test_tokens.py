@@ -108,7 +108,8 @@ def test_ids_take_exactly_their_bits(bits):
 
 @pytest.mark.parametrize(("end_id", "bits"), [(0, 16), (70_000, 17)])
 def test_odd_rows_survive_the_trip_through_files(spark, tmp_path, settings, end_id, bits):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     folder = str(tmp_path / "token files é")
     write_token_files(odd_documents(spark), folder, vocabulary_file(BYTES), end_id, shard_tokens=100)
     ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))

@@ -89,8 +89,8 @@ def _article(page: Sequence[_Measured], slots: dict[int, Counter]) -> tuple[Sequ
     for level in (2, 1):
         declared = [item for item in page if item.block.declared >= level]
         if declared and 4 * weight(best := max(declared, key=weight))[1] >= weight(richest)[1]:
-            has_headline = any(item.block.headline for item in declared)
-            inside = [item for item in page if item.block.declared >= level or (item.block.headline and not has_headline)]
+            untitled = not any(item.block.headline for item in declared)
+            inside = [item for item in page if item.block.declared >= level or (untitled and item.block.headline)]
             return inside, best.block.slot
     body = [place for place, item in enumerate(page) if item.block.slot == richest.block.slot]
     start = max((place for place in range(body[0] + 1) if page[place].block.headline), default=body[0])
@@ -110,7 +110,8 @@ def _main_text(page: Sequence[_Measured], slots: dict[int, Counter]) -> str:
         return slots[slot]["repeated"] >= _MOSTLY * slots[slot]["words"]
 
     def is_boilerplate(item: _Measured) -> bool:
-        in_template = item.repeated >= _MOSTLY * item.words and holds_repeats(item.block.slot) and not holds_repeats(body)
+        template_slot = holds_repeats(item.block.slot) and not holds_repeats(body)
+        in_template = template_slot and item.repeated >= _MOSTLY * item.words
         link_list = item.block.mostly_links and item.block.slot != body and not item.block.headline
         return item.sitewide >= _MOSTLY * item.words or in_template or link_list
 

@@ -1,4 +1,7 @@
-"""A two-class quadratic discriminant with shrunken covariances (Friedman, "Regularized Discriminant Analysis", 1989)."""
+"""A two-class quadratic discriminant with shrunken covariances.
+
+See Friedman, "Regularized Discriminant Analysis", JASA 1989.
+"""
 
 from dataclasses import dataclass
 from typing import NamedTuple

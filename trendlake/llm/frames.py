@@ -17,9 +17,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """A document's text, with null as empty and bytes that are not UTF-8 as U+FFFD."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def boxed(docs: DataFrame, **derived: Column) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """`boxed` documents with their `whole_text` as `text` and a unique `row` that ascends with id (nulls last), then text.
+    """`boxed` documents with their `whole_text` and a unique `row` that ascends with id (nulls last), then text.
 
     Ids that are unique and filled serve as they are. Otherwise nothing tells the rows apart, so they are sorted,
     numbered and stored.
@@ -45,4 +45,5 @@ def numbered(docs: DataFrame) -> DataFrame:
     if ambiguous.isEmpty():
         return boxed(docs, row=F.col("doc_id").cast("long"), text=whole_text())
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text")
-    return materialize(boxed(ordered, row=F.monotonically_increasing_id(), text=whole_text()))
+    stored = materialize(boxed(ordered, row=F.monotonically_increasing_id()))
+    return stored.withColumn("text", whole_text("document.text"))

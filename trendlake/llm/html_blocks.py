@@ -67,11 +67,11 @@ class _Element(NamedTuple):
     breaks_flow: bool = True
 
 
-@lru_cache(maxsize=2**12)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+    attributes = "" if tag in ("html", "body") else attributes
     names = [name for value in _NAMES.findall(attributes.lower()) for name in value.strip("\"'").split()]
     # These names describe the state of the layout, as in "has-sidebar", and not the element.
-    names = [] if tag in ("html", "body") else [name for name in names if not name.startswith(("has-", "no-", "with-"))]
+    names = [name for name in names if not name.startswith(("has-", "no-", "with-"))]
     words = set(re.findall("[a-z]+", " ".join(names)))
 
     declared = 2 if tag == "article" or "articlebody" in names else int(tag == "main" or "main" in names)
@@ -91,6 +91,11 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     )
 
 
+# Pages of one template open the same elements over and over. Long attributes, such as inline images, are not kept.
+_remembered_child = lru_cache(maxsize=2**12)(_child)
+_REMEMBERED_CHARS = 256
+
+
 class _Page:
     """The open elements of a page that is being read, and the blocks so far."""
 
@@ -119,7 +124,8 @@ class _Page:
             self.close("p")
         if tag in _CLOSED_BY_A_SIBLING and self._open[-1].tag == tag:
             self.close(tag)
-        element = _child(self._open[-1], tag, attributes)
+        child = _remembered_child if len(attributes) <= _REMEMBERED_CHARS else _child
+        element = child(self._open[-1], tag, attributes)
         if element.breaks_flow:
             self.end_block()
         if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):

@@ -69,7 +69,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Prune and verify pairs of index rows, the second of which is the struct `other`."""
     needed = (F.col("size") + F.col("other.size")) * (threshold / (1 + threshold) - _SLACK)
     viable = pairs.where((F.col("node") != F.col("other.node")) & (F.least("left", "other.left") >= needed))
-    candidates = viable.select(F.greatest("node", "other.node").alias("src"), F.least("node", "other.node").alias("dst"))
+    candidates = viable.select(F.greatest("node", "other.node"), F.least("node", "other.node")).toDF("src", "dst")
     compared = candidates.distinct()
     for end in ("src", "dst"):
         compared = balanced_join(compared, sets.toDF(end, f"{end}_elements"), [end])
@@ -77,7 +77,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _unsettled_pairs(index: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs within a list that are in different classes. One of the two is then outside the list's largest class."""
+    """The pairs within a list that are in different classes. One of the two is outside the list's largest class."""
     placed = materialize(index.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed_lists = (
         placed.groupBy(*_LIST, "root")

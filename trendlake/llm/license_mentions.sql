@@ -11,7 +11,7 @@ WITH texts AS (
                WHEN 'cc by' THEN 'cc-by'
                WHEN 'mit license' THEN 'mit'
                WHEN 'gnu general' THEN
-                   CASE WHEN lead(word, 2) OVER in_text = 'public' AND lead(word, 3) OVER in_text = 'license' THEN 'gpl' END
+                   if(lead(word, 2) OVER in_text = 'public' AND lead(word, 3) OVER in_text = 'license', 'gpl', NULL)
            END AS label
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS start FROM texts)
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)

@@ -44,7 +44,8 @@ def _blocks(words: Column, vocabulary: Collection[str], stride: int) -> Column:
 
     def cut(known: Column) -> Column:
         starts = counting(F.size(known), stride)
-        return F.transform(starts, lambda start: F.array_distinct(F.array_compact(F.slice(known, start + 1, 2 * stride))))
+        blocks = F.transform(starts, lambda start: F.slice(known, start + 1, 2 * stride))
+        return F.transform(blocks, lambda block: F.array_distinct(F.array_compact(block)))
 
     return with_value(F.transform(words, lambda word: F.when(word.isin(*vocabulary), word)), cut)
 

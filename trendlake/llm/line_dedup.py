@@ -145,7 +145,8 @@ def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching)
 
     holders = _with_notes(rows, wanted, F.struct("cell", "node", "fingerprint", "line"), "inner")
     fetched = with_value(
-        F.split("text", "\n"), lambda lines: F.transform("notes", lambda note: note.withField("text", lines[note["line"]]))
+        F.split("text", "\n"),
+        lambda lines: F.transform("notes", lambda note: note.withField("text", lines[note["line"]])),
     )
     with_texts = holders.select(F.inline(fetched))
     by_cell = with_texts.repartition("cell").sortWithinPartitions("cell", "node")
@@ -164,7 +165,8 @@ def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
     recurring = distinct.join(members, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(recurring.select(*_IDENTITY, "first", F.coalesce("root", "node").alias("root")))
     keepers = balanced_join(grouped, grouped.groupBy("root").agg(F.min("first").alias("keeper")), ["root"])
-    removed = balanced_join(occurrences, keepers.select(*_IDENTITY, "keeper"), _IDENTITY).where(place != F.col("keeper"))
+    judged = balanced_join(occurrences, keepers.select(*_IDENTITY, "keeper"), _IDENTITY)
+    removed = judged.where(place != F.col("keeper"))
     return materialize(removed.select("row", "line"))
 
 
@@ -190,14 +192,14 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     """Every row with all its columns, and its text without the lines that repeat or resemble an earlier one.
 
     Of each group of lines, the first by `doc_id` (nulls last, ties by text) and line number stays, exactly as it was
-    written. Lines without letters always stay. A null or empty text stays as it is, and a text that loses all its lines,
-    as the second of two repeated rows does, becomes empty. Lines of any length are compared whole.
+    written. Lines without letters always stay. A null or empty text stays as it is, and a text that loses all its
+    lines, as the second of two repeated rows does, becomes empty. Lines of any length are compared whole.
     """
     return _cleaned(docs, matching).select("document.*")
 
 
 def line_dedup_report(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """What `drop_repeated_lines` does to each row: `doc_id`, the new `text`, the former `n_lines`, and `removed_lines`."""
+    """Per row of `drop_repeated_lines`: `doc_id`, the new `text`, the former `n_lines`, and the `removed_lines`."""
     return _cleaned(docs, matching).select(
         "document.doc_id", "document.text", "n_lines", F.col("removed").alias("removed_lines")
     )

@@ -58,7 +58,8 @@ def comparison_cells(items: DataFrame, masks: np.ndarray, tile_rows: int) -> Dat
     )
     # The cell is worked out again after the shuffle, which is cheaper than sending it.
     cell = F.xxhash64(bucket, "tile_pair")
-    return paired.repartition(cell).select(cell.alias("cell"), "table", "node", "fingerprint").sortWithinPartitions("cell")
+    dealt = paired.repartition(cell).select(cell.alias("cell"), "table", "node", "fingerprint")
+    return dealt.sortWithinPartitions("cell")
 
 
 def cell_ends(cells: np.ndarray) -> np.ndarray:

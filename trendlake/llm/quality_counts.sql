@@ -4,7 +4,8 @@ WITH texts AS (
            [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ), windows AS (
-    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
+    SELECT doc_id, start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered

@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators on a corpus: a folder with `documents`, `pages` and `labels` as `<table>.parquet`."""
+"""Ready-made runs on a corpus: a folder with `documents`, `pages` and `labels` as `<table>.parquet`."""
 
 import os
 
@@ -108,7 +108,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_words")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated_words")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, tile_rows
     """
     masks = table_masks(blocks_for(fingerprints.count(), max_distance, _BUCKET_ROWS), max_distance)
     cells = comparison_cells(fingerprints.select(F.col("fingerprint").alias("node"), "fingerprint"), masks, tile_rows)
-    links = map_batches(cells.select("cell", "fingerprint"), partial(_spanning_links, max_distance), "src long, dst long")
+    links = map_batches(cells.drop("table", "node"), partial(_spanning_links, max_distance), "src long, dst long")
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
@@ -82,7 +82,7 @@ def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = materialize(
         map_batches(texts, partial(_fingerprint, shingle_words), "row long, doc_id long, fingerprint long")
     )
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(*(F.min(name).alias(name) for name in ("doc_id", "row"))))
     rooted = distinct.join(fingerprint_components(distinct, max_distance), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("row").alias("first_row"))
@@ -100,13 +100,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Every input row gives one row, and repeated rows share a group. Other columns are ignored.
 
     Returns:
-        `doc_id`, the `fingerprint` as a signed long, and `component_id`: the least id in the group, null if it has none.
+        `doc_id`, the `fingerprint` as a signed long, and `component_id`: the group's least id, null if it has none.
     """
     return _grouped(numbered(docs), shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep exactly one row of each of the `simhash_groups`, with all its columns: the first by id, nulls last, then text."""
+    """Keep one whole row of each of the `simhash_groups`: the first by id, nulls last, and then by text."""
     rows = numbered(docs)
     groups = _grouped(rows, shingle_words, max_distance)
     copies = materialize(groups.where(F.col("row") != F.col("first_row")).select("row"))

@@ -67,11 +67,13 @@ def with_signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFra
     # Two hashes with different seeds stand for a set.
     identity = {"high": F.xxhash64(signatures), "low": F.xxhash64(F.lit(1), signatures)}
     rows = materialize(boxed(signed, row=F.monotonically_increasing_id(), **identity))
-    distinct = materialize(rows.groupBy(*identity).agg(F.min("row").alias("node"), F.min("document.doc_id").alias("id")))
+    firsts = (F.min("row").alias("node"), F.min("document.doc_id").alias("id"))
+    distinct = materialize(rows.groupBy(*identity).agg(*firsts))
     sets = rows.select(F.col("row").alias("node"), F.col("document.signatures").alias("elements"))
     sets = sets.join(broadcast_if_small(distinct.select("node")), "node", "left_semi")
 
-    rooted = distinct.join(jaccard_classes(sets, threshold), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = distinct.join(jaccard_classes(sets, threshold), "node", "left")
+    rooted = linked.withColumn("root", F.coalesce("root", "node"))
     classes = balanced_join(rooted, rooted.groupBy("root").agg(F.min("id").alias("class_id")), ["root"])
     classified = balanced_join(rows, classes.select(*identity, "class_id"), list(identity))
     return classified.select(F.col("document").withField("class_id", F.col("class_id")).alias("row")).select("row.*")

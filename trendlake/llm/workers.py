@@ -30,12 +30,8 @@ def _ship_package(context: SparkContext) -> None:
     spark = SparkSession.active()
     folder = scratch_folder(spark)
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
     file_system, location = files.resolve(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
     context.addPyFile(file_system.makeQualified(location).toUri().toString())
 
 
