@@ -42,7 +42,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight the sources 1, 2, 3 in turn, keeping the number of words. A document gets a row per epoch that takes it."""
+    """Weight the sources 1, 2, 3 in turn, keeping the number of words. A document has a row per epoch it is in."""
     return _recounted(mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=3))
 
 
