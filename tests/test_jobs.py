@@ -260,7 +260,8 @@ def test_an_erasure_follows_videos_but_not_their_other_names(spark, lake, stop):
     refresh_silver(lake)
     lake.bronze.delete(F.col("video_id") == "only in silver")
     others = [("only in silver", "south"), ("kept", "old"), ("spaced", "north "), (None, None)]
-    land(lake, [sighting(video, "02 10:00", 2, channel=name) for video, name in [("renamed", "north"), (None, "north"), *others]])
+    later = [("renamed", "north"), (None, "north"), *others]
+    land(lake, [sighting(video, "02 10:00", 2, channel=name) for video, name in later])
     refresh_all(lake)
 
     with interrupted_before_write(stop), pytest.raises(Interrupted):

@@ -42,7 +42,7 @@ def test_each_response_has_one_outcome(spark):
     bodies = {
         "unreadable": [None, '{"items": [1]', "[]"],
         "empty_charts": ["{}", '{"items": null}', '{"items": [ ]}', '{"Items": [1]}'],
-        "good": ['{"items": "x"}', '{"items": "[]"}', '{"items": {"id": "c"}}', '{"items": ""}', '{"items": [1, null]}'],
+        "good": ['{"items": "x"}', '{"items": "[]"}', '{"items": {"id": 1}}', '{"items": ""}', '{"items": [1, null]}'],
     }
     replies = [(None, "{}"), (403, "{}"), (500, None), *((200, body) for kind in bodies.values() for body in kind)]
     responses = frame(spark, [(1, 7, at("02 10:00"), *reply) for reply in replies], RESPONSE)
@@ -68,7 +68,11 @@ def test_a_life_of_two_spells_under_three_names(spark):
     assert_rows(lifecycle.video_lifecycle(rows), [("a", at("01 10:15"), at("01 15:45"), 2, 9000, 9, 7200)])
     assert_rows(
         lifecycle.video_metadata_history(rows).select("version_no", "title", "valid_from", "valid_to"),
-        [(1, "A", at("01 10:15"), at("01 12:15")), (2, "B", at("01 12:15"), at("01 15:45")), (3, "A", at("01 15:45"), None)],
+        [
+            (1, "A", at("01 10:15"), at("01 12:15")),
+            (2, "B", at("01 12:15"), at("01 15:45")),
+            (3, "A", at("01 15:45"), None),
+        ],
     )
 
 
@@ -82,7 +86,7 @@ def test_cohorts_count_returning_videos(spark):
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_early_curves_take_the_highest_views_of_a_second(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
-    seen = [("01 18:00", 90), ("01 18:00", 100), ("01 21:00", 110), ("02 00:00", 150), ("02 06:00", 200), ("02 07:00", 900)]
+    seen = zip(["01 18:00", "01 18:00", "01 21:00", "02 00:00", "02 06:00", "02 07:00"], [90, 100, 110, 150, 200, 900])
     assert_rows(early_curves(bronze_frame(spark, *(sighting("a", *each) for each in seen))), [("a", 0.1, 0.5, 0.5)])
 
 
@@ -93,13 +97,16 @@ def listing(video_id, channel_id, name=None):
 def test_channels_that_share_polls(spark):
     line_ups = [(1, "xy"), (1, "xxy"), (2, "yx"), (2, "xz")]
     rows = [(1, chart, at("01 00:00"), [listing("v", channel) for channel in listed]) for chart, listed in line_ups]
-    assert_rows(network.co_trending_channels(frame(spark, rows, POLL)), [("x", "y", 3, 2, 0.75), ("x", "z", 1, 1, 0.25)])
+    pairs = network.co_trending_channels(frame(spark, rows, POLL))
+    assert_rows(pairs, [("x", "y", 3, 2, 0.75), ("x", "z", 1, 1, 0.25)])
 
 
 def test_the_first_rule_with_candidates_resolves_a_channel(spark):
-    items = [listing("listed", "c1", "shared"), listing("x", "c2", "shared"), listing("y", "c3", "old"), listing("z", None, "z")]
+    archived = [("listed", "c1", "shared"), ("x", "c2", "shared"), ("y", "c3", "old"), ("z", None, "z")]
+    items = [listing(*entry) for entry in archived]
     names = {"listed": ["shared"], "vague": ["shared"], "renamed": ["old", "new"], "later": ["new"], "z": ["z", None]}
-    rows = bronze_frame(spark, *(sighting(video, "02 10:00", 1, channel=name) for video in names for name in names[video]))
+    seen = (sighting(video, "02 10:00", 1, channel=name) for video in names for name in names[video])
+    rows = bronze_frame(spark, *seen)
     assert_rows(
         network.resolve_channel_ids(rows, frame(spark, [(1, 1, at("01 00:00"), items)], POLL)),
         [
@@ -114,7 +121,10 @@ def test_the_first_rule_with_candidates_resolves_a_channel(spark):
 
 def test_movements_tenure_and_spread_of_two_charts(spark):
     listed = [(1, "10:00", "ab"), (1, "10:30", "bac"), (1, "15:00", "bc"), (2, "11:00", "ac")]
-    rows = [(n, chart, at(f"01 {time}"), [listing(video, "x") for video in ids]) for n, (chart, time, ids) in enumerate(listed)]
+    rows = [
+        (number, chart, at(f"01 {time}"), [listing(video, "x") for video in ids])
+        for number, (chart, time, ids) in enumerate(listed)
+    ]
     archive = frame(spark, rows, POLL)
     assert_rows(
         charts.chart_movements(archive).select("poll_id", "video_id", "movement"),

@@ -104,7 +104,7 @@ def test_saved_positions_filter_in_the_scan(spark, export):
 
 
 def test_many_saved_positions_still_filter_in_the_scan(spark, export):
-    positions = frame(spark, [(number, 500 + number) for number in range(200)], "msg_partition BIGINT, next_offset BIGINT")
+    positions = frame(spark, enumerate(range(500, 700)), "msg_partition BIGINT, next_offset BIGINT")
     pushed = re.search("PushedFilters: .*", plan_of(start_from_offsets(export.messages, positions)))[0]
     assert "Or(Or(LessThan(msg_partition,4),GreaterThan(msg_partition,7)),GreaterThanOrEqual(msg_offset,504))" in pushed
 

@@ -82,8 +82,9 @@ def test_tables_from_the_topic(spark, odd_export, lake, topic, job, table, expec
 
 def test_a_backlog_is_cut_into_batches_that_leave_no_old_files(spark, odd_export, lake):
     table = videos.spells_table(lake)
-    lake.bronze.append(Export(spark, odd_export).bronze.repartition(4))
-    query = videos.maintain_spells(lake.bronze.stream(BRONZE, batch_bytes=1), lake)
+    backlog = lake.table("landing", "backlog")
+    backlog.append(Export(spark, odd_export).bronze.repartition(4))
+    query = videos.maintain_spells(backlog.stream(BRONZE, batch_bytes=1), lake)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 3 and not table.table.retired_folders()
     assert_matches_sql(spark.read.parquet(table.table.path).drop("date"), odd_export, statement("trending_spells"))

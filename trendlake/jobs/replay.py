@@ -44,7 +44,8 @@ def consume(topic: Topic, group: str, commits: AnyTable, output: AnyTable, clock
             F.zeroifnull(F.max("commit_id")), F.zeroifnull(F.max(F.when(own, F.col("commit_id"))))
         ).first()
     unread = topic.read(positions)
-    decoded = decode_messages(unread, keep=POSITION_COLUMNS).withColumn("after_commit", F.lit(last_own_commit).cast("long"))
+    after_commit = F.lit(last_own_commit).cast("long")
+    decoded = decode_messages(unread, keep=POSITION_COLUMNS).withColumn("after_commit", after_commit)
     if unread.isEmpty():
         if not output.exists():
             output.append(decoded.limit(0), partition_by=["after_commit"])

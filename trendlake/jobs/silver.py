@@ -92,6 +92,7 @@ def upsert_silver(lake: Lake, clock: datetime | None = None) -> DataFrame:
     lake.silver.overwrite(upsert_latest(target, source))
 
     digests = former.groupBy("video_id").agg(F.collect_set("digest").alias("digests"))
-    outcome = F.when(F.isnull("digests"), "inserted").when(F.array_contains("digests", digest), "kept").otherwise("updated")
+    was_stored = F.array_contains("digests", digest)
+    outcome = F.when(F.isnull("digests"), "inserted").when(was_stored, "kept").otherwise("updated")
     stored = sightings(lake.silver.read(SILVER)).join(digests, "video_id", "left")
     return stored.select(*SILVER_COLUMNS, "observed_at", outcome.alias("outcome"))

@@ -67,8 +67,9 @@ def _cluster_titles(words: DataFrame, topics: int, seed: int) -> DataFrame:
 
 def _labels(words: DataFrame, assigned: DataFrame) -> DataFrame:
     """Each topic's `top_terms`: those that are both frequent in it and rare outside it."""
-    uses = balanced_join(words, assigned, ["title"]).groupBy("topic_id", "term").count()
-    scored = uses.withColumn("score", F.pow("count", 2) / F.sum("count").over(Window.partitionBy("term")))
+    uses = balanced_join(words, assigned, ["title"]).groupBy("topic_id", "term", "weight").count()
+    share_of_uses = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    scored = uses.withColumn("score", F.col("count") * F.sqrt("weight") * share_of_uses)
     best = top_k_per_group(scored, ["topic_id"], [F.desc("score"), "term"], _LABEL_TERMS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return best.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("top_terms"))

@@ -120,7 +120,8 @@ def bronze_volume_drops(
 
     def judge(so_far: Column, hour: Column) -> Column:
         healthy, drops = so_far["healthy"], so_far["drops"]
-        as_healthy = so_far.withField("healthy", F.slice(F.array_prepend(healthy, hour["row_count"]), 1, lookback_hours))
+        newest_first = F.array_prepend(healthy, hour["row_count"])
+        as_healthy = so_far.withField("healthy", F.slice(newest_first, 1, lookback_hours))
         return with_value(
             F.when(F.size(healthy) >= min(3, lookback_hours), array_median(healthy)),
             lambda usual: F.when(

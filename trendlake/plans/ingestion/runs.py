@@ -30,7 +30,7 @@ def flatten_chart_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the raw API responses as files and load those into a table of listed videos, setting unreadable ones aside."""
+    """Save the raw API responses as files and load their videos into a table, setting unreadable ones aside."""
     lake = empty_lake(spark)
     saved, items = lake.path("landing", "responses"), lake.table("bronze", "listed_videos")
     save_bodies(Export(spark, folder).responses, saved)

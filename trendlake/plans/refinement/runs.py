@@ -154,7 +154,8 @@ def erase_channel(spark: SparkSession, folder: str) -> DataFrame:
         "leaderboard_kept": stored(lake.gold("trending_leaderboard")),
     }
     tables = {"bronze_before": export.bronze, "silver_before": export.silver, **kept}
-    rows = reduce(DataFrame.union, (table.select("video_id", F.lit(name).alias("origin")) for name, table in tables.items()))
+    labelled = (table.select("video_id", F.lit(name).alias("origin")) for name, table in tables.items())
+    rows = reduce(DataFrame.union, labelled)
     counts = rows.groupBy("video_id").agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
-    erased = ((F.col(f"{layer}_before") - F.col(f"{layer}_kept")).alias(f"{layer}_erased") for layer in ("bronze", "silver"))
+    erased = (F.expr(f"{layer}_before - {layer}_kept AS {layer}_erased") for layer in ("bronze", "silver"))
     return counts.select("video_id", *erased, *kept)

@@ -1,6 +1,7 @@
 WITH spells AS (
     SELECT date_diff('second', spell_start, spell_end) // 3600 AS hours,
-           spell_end + INTERVAL 3 HOUR <= (SELECT max(least(observed_at, processing_time)) FROM {{observations}}) AS is_over
+           spell_end + INTERVAL 3 HOUR
+               <= (SELECT max(least(observed_at, processing_time)) FROM {{observations}}) AS is_over
     FROM {{trending_spells}}
     QUALIFY spell_start - INTERVAL 3 HOUR >= min(spell_start) OVER ()
 ), lengths AS (

@@ -61,8 +61,8 @@ class DeltaTable:
         """Append the rows whose key the table lacks, in one transaction. As in SQL, a null key matches nothing."""
         target = self.path.replace("`", "``").replace("{", "{{").replace("}", "}}")
         same_key = " AND ".join(f"stored.`{key}` = new.`{key}`" for key in keys)
-        merge = f"MERGE INTO delta.`{target}` AS stored USING {{rows}} AS new ON {same_key} WHEN NOT MATCHED THEN INSERT *"
-        rows.sparkSession.sql(merge, rows=rows)
+        merge = f"MERGE INTO delta.`{target}` AS stored USING {{rows}} AS new ON {same_key}"
+        rows.sparkSession.sql(f"{merge} WHEN NOT MATCHED THEN INSERT *", rows=rows)
 
     def retired_folders(self) -> list[str]:
         """None: Delta keeps replaced files in the table's own folder until they are vacuumed."""

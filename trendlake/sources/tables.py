@@ -113,7 +113,8 @@ class Table:
             partition_by: For a new table. One that exists keeps its folders.
         """
         partition_columns = self._partition_columns()
-        return self._write(rows, self._folders(partition_by) if partition_columns is None else partition_columns, [], once)
+        folders = self._folders(partition_by) if partition_columns is None else partition_columns
+        return self._write(rows, folders, [], once)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), once: WriteId | None = None) -> bool:
         """Replace both rows and schema. `rows` may be computed from this very table."""
@@ -128,7 +129,9 @@ class Table:
         present = set(files.visible_names(self.spark, self.path))
         folders = present & {f"{name}={_NULL_PARTITION if value is None else value}" for value in values}
         replaced = [
-            f"{folder}/{file}" for folder in folders for file in files.visible_names(self.spark, f"{self.path}/{folder}")
+            f"{folder}/{file}"
+            for folder in folders
+            for file in files.visible_names(self.spark, f"{self.path}/{folder}")
         ]
         # Unlike a repartition, a rebalance splits a large partition over as many tasks as it needs.
         return self._write(rows.withColumn(name, self.layout.value()).hint("rebalance", name), [name], replaced, [once])
@@ -151,9 +154,8 @@ class Table:
         staged = staging.staging_folder(self.path)
         files.write_parquet(remaining.repartition(len(names), _FILE_KEY), staged, [_FILE_KEY], maxRecordsPerFile="0")
 
-        added = {
-            file: names[file.partition("/")[0].partition("=")[2]] for file in files.partitioned_files(self.spark, staged)
-        }
+        written = files.partitioned_files(self.spark, staged)
+        added = {file: names[file.partition("/")[0].removeprefix(f"{_FILE_KEY}=")] for file in written}
         if not added and len(names) == len(among.inputFiles()):
             added = {self._stage_schema(remaining.drop(_FILE_KEY), staged): min(names.values())}
         staging.swap_in(self.spark, self.path, staged, added, list(names.values()))

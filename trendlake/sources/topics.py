@@ -179,7 +179,8 @@ class KafkaTopic:
         as_bytes = kafka.common.serialization.ByteArrayDeserializer()
         client = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
         try:
-            found = [kafka.common.TopicPartition(self.name, each.partition()) for each in client.partitionsFor(self.name)]
+            numbers = (description.partition() for description in client.partitionsFor(self.name))
+            found = [kafka.common.TopicPartition(self.name, number) for number in numbers]
             return {partition.partition(): offset for partition, offset in client.beginningOffsets(found).items()}
         finally:
             client.close()

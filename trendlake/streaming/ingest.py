@@ -47,7 +47,7 @@ def ingest_bronze(
         start: Where to begin on the first start. Afterwards the checkpoint decides.
         schema: The message keys to store. Restart with more keys to widen Bronze; older rows read them as null.
         keep: Envelope columns to store as well.
-        clock: The `processing_time`, if not that of each micro-batch: a fixed time, or the "broker" time of each message.
+        clock: The `processing_time`, if not that of each micro-batch: a fixed one, or each message's "broker" time.
     """
     checkpoint = lake.checkpoint(lake.dataset)
     landing = F.col("msg_timestamp") if clock == "broker" else instant(clock)
