@@ -192,6 +192,17 @@ def test_a_late_hour_restates_the_next(spark, lake):
     assert_rows(observed_growth_table(lake).read(), rows_of(rebuilt.drop("hours_elapsed")))
 
 
+def test_a_merge_opens_only_the_dates_around_its_rows(spark, lake):
+    history = [sighting("a", f"{day:02} 10:00", day * day) for day in (1, 3, 7, 9, 11)]
+    merge_observed_growth(lake, bronze_frame(spark, *history))
+    for day in ("01", "09"):
+        (far_file,) = Path(observed_growth_table(lake).table.path).glob(f"date=2024-03-{day}/*.parquet")
+        far_file.write_text("made up to fail any job that reads it")
+    new_rows = bronze_frame(spark, sighting("a", "05 10:00", 25), sighting("a", "12 10:00", 144))
+    changes = merge_observed_growth(lake, new_rows)
+    assert_rows(changes.select(F.day("hour"), "view_delta"), [(5, 16), (7, 24), (12, 23)])
+
+
 def test_compaction_keeps_added_columns_and_its_source(spark, lake):
     land(lake, FIRST_DAY_ROWS)
     lake.bronze.append(bronze_frame(spark, FIRST_DAY_ROWS[0]).withColumn("chart_id", F.lit(4)))

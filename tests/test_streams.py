@@ -116,7 +116,8 @@ def test_either_side_of_the_audit_may_come_first(spark, odd_export, lake, topic)
 
     parts = zip(instalments(spark, odd_export, "api_responses"), instalments(spark, odd_export, "topic_messages"))
     feed(parts, deliver, lambda: audit.audit_deliveries(responses.stream(RESPONSE), topic, lake))
-    assert_matches_sql(audit.delivery_audit_table(lake).read(), odd_export, statement("stream_delivery_audit"))
+    verdicts = audit.delivery_audit_table(lake).read().drop("fetched_at")
+    assert_matches_sql(verdicts, odd_export, statement("stream_delivery_audit"))
 
 
 def test_streamed_responses_are_published_once(spark, odd_export, lake, topic):

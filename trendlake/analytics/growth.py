@@ -44,19 +44,22 @@ def hourly_view_delta(bronze: DataFrame) -> DataFrame:
 def restated_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of a growth table that newly `arrived` hourly views add or change, with their `outcome`.
 
-    `stored` needs the complete series of the videos that arrived, since a late hour changes the next one's delta.
+    `stored` needs the hours that arrived and their neighbours on both sides, as a late hour changes the next one's
+    delta. Other hours may be missing.
     """
     before = F.struct("max_views_hour", "view_delta").alias("before")
+    is_new = F.bool_or(F.isnull("before"))
     return (
         stored.select("video_id", "hour", F.col("max_views_hour").alias("views"), before)
         .unionByName(arrived, allowMissingColumns=True)
         .repartition("video_id")
         .groupBy("video_id", "hour")
-        .agg(F.max("views").alias("max_views_hour"), F.max("before").alias("before"))
+        .agg(F.max("views").alias("max_views_hour"), F.max("before").alias("before"), is_new.alias("arrived"))
         .withColumn("view_delta", view_change("max_views_hour"))
-        .where(~F.struct("max_views_hour", "view_delta").eqNullSafe(F.col("before")))
+        .withColumn("concerned", F.max("arrived").over(video_hours().rowsBetween(-1, 0)))
+        .where(F.col("concerned") & ~F.struct("max_views_hour", "view_delta").eqNullSafe(F.col("before")))
         .withColumn("outcome", F.when(F.col("before").isNull(), "inserted").otherwise("updated"))
-        .drop("before")
+        .drop("before", "arrived", "concerned")
     )
 
 

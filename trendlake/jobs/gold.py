@@ -1,11 +1,12 @@
 """Jobs that write and serve the Gold tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics import gold
 from trendlake.analytics.growth import restated_hours
 from trendlake.analytics.observations import hourly_views, observations
+from trendlake.functions.times import DAY, time_bucket
 from trendlake.schemas import SILVER
 from trendlake.sources.lake import Lake
 from trendlake.sources.live import LiveTable
@@ -48,21 +49,31 @@ def observed_growth_table(lake: Lake) -> LiveTable:
     return lake.dated("gold", "observed_growth", schema, "hour")
 
 
+def _with_neighbours(new_days: DataFrame, known_days: DataFrame) -> DataFrame:
+    """Each video's new days, and its nearest day before and after each of them."""
+    days = new_days.withColumn("is_new", F.lit(True)).union(known_days.withColumn("is_new", F.lit(False)))
+    around = Window.partitionBy("video_id").orderBy("day").rowsBetween(-1, 1)
+    folded = days.groupBy("video_id", "day").agg(F.max("is_new").alias("is_new"))
+    return folded.withColumn("is_near", F.max("is_new").over(around)).where("is_near").select("video_id", "day")
+
+
 def merge_observed_growth(lake: Lake, new_rows: DataFrame) -> DataFrame:
     """Merge new Bronze rows into the `observed_growth_table` and return the rows that this added or changed.
 
-    Older Bronze rows are not read. Of the stored table, only the dates since the first hour of any arriving video are
-    read, and only the dates that change are written. Merging the same rows again changes nothing.
+    Older Bronze rows are not read. A list of each video's days says which dates of the table hold the neighbours of the
+    new hours. Only those are read, and only those that change are written. Merging the same rows again changes nothing,
+    and completes a merge that was stopped.
     """
-    table = observed_growth_table(lake)
-    debuts = lake.bucketed("state", "first_observed_hours", "video_id STRING, hour TIMESTAMP", "video_id")
+    table, key = observed_growth_table(lake), ["video_id", "day"]
+    day_list = lake.bucketed("state", "observed_days", "video_id STRING, day TIMESTAMP", "video_id")
+    day = time_bucket("hour", DAY).alias("day")
     with materialized(lake.spark, hourly_views(observations(new_rows))) as arrived:
-        videos = arrived.groupBy("video_id").agg(F.min("hour").alias("hour"))
-        known = debuts.read(debuts.partitions_of(videos)).join(videos, "video_id", "left_semi")
-        first_hours = known.union(videos).groupBy("video_id").agg(F.min("hour").alias("hour"))
-        stored = table.read(table.partitions_from(first_hours)).join(videos, "video_id", "left_semi")
-        changes = materialize(restated_hours(stored, arrived))
-        # Saved first: after a stop, an hour that is noted but not stored only makes the next merge read more.
-        debuts.upsert(first_hours, ["video_id"])
-    table.upsert(changes, ["video_id", "hour"])
+        new_days = arrived.select("video_id", day).distinct()
+        known_days = day_list.read(day_list.partitions_of(new_days)).join(new_days, "video_id", "left_semi")
+        with materialized(lake.spark, _with_neighbours(new_days, known_days)) as days:
+            dates = table.partitions_of(days.withColumnRenamed("day", "hour"))
+            stored = table.read(dates).select("*", day).join(days, key, "left_semi")
+            changes = materialize(restated_hours(stored, arrived))
+        table.upsert(changes, ["video_id", "hour"])
+        day_list.upsert(new_days, key)
     return changes

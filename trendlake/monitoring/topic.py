@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from trendlake.functions.json import decode_utf8, object_shape, parse_message
 from trendlake.functions.times import parse_ingested_at, parse_published_at
-from trendlake.operators.running import earlier, with_running
+from trendlake.operators.running import earlier, later, with_running
 from trendlake.schemas import MESSAGE
 from trendlake.sources.scratch import materialize
 from trendlake.sources.topics import offset_block, saved_positions
@@ -77,30 +77,38 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """
     rows = messages.select("msg_partition", "msg_offset", "msg_timestamp", offset_block("msg_offset").alias("block"))
     waiting = (F.count("*").alias("pending"), F.min("msg_timestamp").alias("oldest_pending_at"))
-    blocks = rows.groupBy("msg_partition", "block").agg(*waiting, (F.max("msg_offset") + 1).alias("end_offset"))
-    positions = materialize(saved_positions(commits))
+    end_offset = (F.max("msg_offset") + 1).alias("end_offset")
+    blocks = materialize(rows.groupBy("msg_partition", "block").agg(*waiting, end_offset))
+    positions = materialize(saved_positions(commits).withColumn("block", offset_block("next_offset")))
 
-    # A group is also reported for the partitions in which it has never saved a position.
-    group_names = positions.select(F.collect_set("group_name")).scalar()
-    unread = F.col("next_offset").isNull() | (F.col("block") > offset_block("next_offset"))
-    whole_blocks = (
-        blocks.withColumn("group_names", group_names)
-        .withColumn("group_name", F.explode("group_names"))
-        .join(positions, ["group_name", "msg_partition"], "left")
-        .withColumns({name: F.when(unread, F.col(name)) for name in ("pending", "oldest_pending_at")})
-    )
+    # A position has a group's name, so it sorts after the summary of its own block.
+    later_blocks = with_running(
+        blocks.unionByName(positions, allowMissingColumns=True),
+        ["msg_partition"],
+        ["block", "group_name"],
+        offset_block("block"),
+        pending=later(F.sum, "pending"),
+        oldest_pending_at=later(F.min, "oldest_pending_at"),
+    ).where(F.col("group_name").isNotNull())
     started_blocks = (
-        rows.join(positions.withColumn("block", offset_block("next_offset")), ["msg_partition", "block"])
+        rows.join(positions, ["msg_partition", "block"])
         .where(F.col("msg_offset") >= F.col("next_offset"))
         .groupBy("group_name", "msg_partition", "next_offset")
         .agg(*waiting)
     )
+    backlog = F.struct(
+        F.zeroifnull(F.sum("pending")).alias("pending"), F.min("oldest_pending_at").alias("oldest_pending_at")
+    )
+    both = later_blocks.unionByName(started_blocks, allowMissingColumns=True)
+    unread = both.groupBy("group_name", "msg_partition", "next_offset").agg(backlog.alias("unread"))
+
+    # A group is also reported for the partitions in which it has never saved a position.
     return (
-        whole_blocks.unionByName(started_blocks, allowMissingColumns=True)
-        .groupBy("group_name", "msg_partition", "next_offset")
-        .agg(
-            F.max("end_offset").alias("end_offset"),
-            F.zeroifnull(F.sum("pending")).alias("pending"),
-            F.min("oldest_pending_at").alias("oldest_pending_at"),
-        )
+        blocks.groupBy("msg_partition")
+        .agg(F.max("end_offset").alias("end_offset"), backlog.alias("everything"))
+        .withColumn("group_names", positions.select(F.collect_set("group_name")).scalar())
+        .withColumn("group_name", F.explode("group_names"))
+        .join(unread, ["group_name", "msg_partition"], "left")
+        .withColumn("backlog", F.coalesce("unread", "everything"))
+        .select("group_name", "msg_partition", "next_offset", "end_offset", "backlog.*")
     )

@@ -44,7 +44,7 @@ def stream_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each API response, how many of its videos reached the topic within an hour."""
     export, lake = Export(spark, folder), empty_lake(spark)
     audit.audit_deliveries(export.stream("api_responses"), export.topic, lake).awaitTermination()
-    return audit.delivery_audit_table(lake).read()
+    return audit.delivery_audit_table(lake).read().drop("fetched_at")
 
 
 def stream_hourly_views(spark: SparkSession, folder: str) -> DataFrame:

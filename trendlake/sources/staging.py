@@ -109,7 +109,7 @@ def swap_in(
 
 def finish_swaps(spark: SparkSession, table: str) -> None:
     """Complete the swaps that other jobs have begun."""
-    for swap in files.visible_names(spark, f"{table}/_ready"):
+    for swap in files.visible_names(spark, f"{table}/_ready") if files.is_folder(spark, table) else []:
         ready = f"{table}/_ready/{swap}"
         try:
             _swap(spark, table, swap, json.loads(files.read_bytes(spark, f"{ready}/_swap.json")))

@@ -33,8 +33,10 @@ _LEDGER = """
 
 def delivery_audit_table(lake: Lake) -> LiveTable:
     """Per response: how many videos it listed, and for how many a message did or did not arrive in time."""
-    schema = "response_id BIGINT, chart_id BIGINT, expected BIGINT, delivered BIGINT, undelivered BIGINT"
-    return lake.bucketed("gold", "delivery_audit", schema, "response_id")
+    schema = """
+        response_id BIGINT, chart_id BIGINT, fetched_at TIMESTAMP, expected BIGINT, delivered BIGINT, undelivered BIGINT
+    """
+    return lake.dated("gold", "delivery_audit", schema, "fetched_at")
 
 
 def _ledger_entries(responses: DataFrame, messages: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _verdicts(ledger: DataFrame, changed: DataFrame, tolerance_seconds: int) ->
     )
     return (
         balanced_join(expectations, arrivals, _SIGHTING, "left")
-        .groupBy("response_id", "chart_id")
+        .groupBy(*_REQUEST)
         .agg(F.count("*").alias("expected"), F.count_if(in_time).alias("delivered"))
         .withColumn("undelivered", F.col("expected") - F.col("delivered"))
     )
