@@ -52,6 +52,8 @@ def test_the_suffix_array_finds_what_brute_force_does(pages, length):
         ('<main><p>Text</p><section id="comments"><article><p>A rather long comment</article></section>', "Text"),
         ('<form id="page"><div class="menu">Home</div><main>Text</main></form>', "Text"),
         ("<nav>Home</nav><aside>Tip</aside><footer>Imprint</footer>", ""),
+        ('Skip<div class="text-and-sidebar"><article><h1>Head</h1>Text<aside>Tip</aside></article>', "Head Text"),
+        ("<table><tr><td><a>Home</a><td><p>One<li><a>x</a><li><a>y</a><li><a>z</a></li><p>Two<td><a>Up</a>", "One Two"),
         ("plain text", "plain text"),
         ("<a " * 20_000, ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),

@@ -24,6 +24,8 @@ _MOSTLY = 0.7
 _SITEWIDE_SHARE, _SITEWIDE_PAGES, _SITEWIDE_ARTICLES = 0.7, 3, 6
 # Sitewide runs of so many words are cut even out of a block that stays.
 _LONG_RUN = 8
+# So many blocks of links in a row are a menu.
+_MENU_LINKS = 3
 
 
 class _Measured(NamedTuple):
@@ -92,13 +94,27 @@ def _article(page: Sequence[_Measured], slots: dict[int, Counter]) -> tuple[Sequ
             untitled = not any(item.block.headline for item in declared)
             inside = [item for item in page if item.block.declared >= level or (untitled and item.block.headline)]
             return inside, best.block.slot
-    body = [place for place, item in enumerate(page) if item.block.slot == richest.block.slot]
+    in_slot = [place for place, item in enumerate(page) if item.block.slot == richest.block.slot]
+    body = [place for place in in_slot if not page[place].block.mostly_links] or in_slot
     start = max((place for place in range(body[0] + 1) if page[place].block.headline), default=body[0])
     return page[start : body[-1] + 1], richest.block.slot
 
 
+def _unmarked(page: Sequence[_Measured]) -> list[_Measured]:
+    """The blocks that neither the markup nor a run of links shows to be furniture.
+
+    A mark around a titled article, as from a wrapper named "content-and-sidebar", says nothing and is discounted.
+    """
+    titles = [item.block for item in page if item.block.headline]
+    all_marked = all(item.block.furniture for item in page)
+    discount = min((title.furniture for title in titles if title.declared or all_marked), default=0)
+    runs = ((links, list(run)) for links, run in groupby(page, key=lambda item: item.block.mostly_links))
+    no_menus = (item for links, run in runs if not links or len(run) < _MENU_LINKS for item in run)
+    return [item for item in no_menus if item.block.furniture <= discount]
+
+
 def _main_text(page: Sequence[_Measured], slots: dict[int, Counter]) -> str:
-    unmarked = [item for item in page if not item.block.furniture]
+    unmarked = _unmarked(page)
     if not unmarked:
         return ""
     article, body = _article(unmarked, slots)
@@ -112,7 +128,7 @@ def _main_text(page: Sequence[_Measured], slots: dict[int, Counter]) -> str:
     def is_boilerplate(item: _Measured) -> bool:
         template_slot = holds_repeats(item.block.slot) and not holds_repeats(body)
         in_template = template_slot and item.repeated >= _MOSTLY * item.words
-        link_list = item.block.mostly_links and item.block.slot != body and not item.block.headline
+        link_list = item.block.mostly_links and item.block.slot != body
         return item.sitewide >= _MOSTLY * item.words or in_template or link_list
 
     return " ".join(_without_long_runs(item) for item in article if not is_boilerplate(item))

@@ -50,17 +50,18 @@ class Block(NamedTuple):
     """A hash of the containers around it. Pages made from one template have the same slots."""
     declared: int
     """2 inside an article, 1 elsewhere in the main region, else 0."""
-    furniture: bool
-    """Whether the markup calls it a menu, an advert, a comment or the like."""
+    furniture: int
+    """How many of the elements around it are marked as a menu, an advert, a comment or the like."""
     headline: bool
     mostly_links: bool
 
 
 class _Element(NamedTuple):
     tag: str = ""
+    step: str = ""
     slot: int = 0
     declared: int = 0
-    furniture: bool = False
+    furniture: int = 0
     headline: bool = False
     link: bool = False
     hidden: bool = False
@@ -79,11 +80,16 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     furniture = tag in _FURNITURE or page_header or bool(words & _FURNITURE_NAMES)
     is_container = furniture or (tag not in _INLINE and (tag not in _PROSE or bool(names)))
     step = re.sub(r"\d+", "", f"{tag}.{names[0]}") if names else tag
+    slot = zlib.crc32(step.encode(), parent.slot) if is_container else parent.slot
+    if parent.step == "div" and step in _PROSE:
+        # All that tells one nameless container from the next is whether its text is set in paragraphs.
+        slot = zlib.crc32(b"prose", slot)
     return _Element(
         tag=tag,
-        slot=zlib.crc32(step.encode(), parent.slot) if is_container else parent.slot,
+        step=step,
+        slot=slot,
         declared=max(parent.declared, declared),
-        furniture=tag != "main" and (parent.furniture or furniture),
+        furniture=0 if tag == "main" else parent.furniture + furniture,
         headline=parent.headline or tag == "h1",
         link=parent.link or tag == "a",
         hidden=parent.hidden or tag in _INVISIBLE or bool(_HIDING.search(attributes)),
@@ -113,7 +119,7 @@ class _Page:
         if self._pieces:
             around = self._open[-1]
             if text := " ".join("".join(self._pieces).split()):
-                mostly_links = 2 * self._link_chars > len(text)
+                mostly_links = 2 * self._link_chars > len(text) and not around.headline
                 self.blocks.append(
                     Block(text, around.slot, around.declared, around.furniture, around.headline, mostly_links)
                 )
