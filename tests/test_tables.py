@@ -146,6 +146,12 @@ def test_a_write_that_is_stopped_counts_wholly_or_not_at_all(spark, lake, write,
     assert_rows(lake.silver.read(), zip(range(4) if move == 1 else expected))
 
 
+def test_the_folder_of_a_file_sink_is_not_written_to(lake, pairs):
+    Path(lake.silver.path, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="streaming file sink"):
+        lake.silver.append(pairs(("a", 1)))
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, lake, pairs):
     lake.silver.append(pairs(), partition_by=["value"])
     assert rows_of(lake.silver.read().select("key")) == []

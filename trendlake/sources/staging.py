@@ -36,8 +36,10 @@ def retired_folder(table: str) -> str:
     return f"{parent}{slash}_retired/{name}"
 
 
-def staging_folder(table: str) -> str:
+def staging_folder(spark: SparkSession, table: str) -> str:
     """A new name for Spark to write to, which readers of the table do not see."""
+    if files.exists(spark, f"{table}/_spark_metadata"):
+        raise ValueError(f"{table} belongs to a streaming file sink, whose readers would not see the change")
     return f"{table}/_staging-{uuid.uuid4().hex}"
 
 

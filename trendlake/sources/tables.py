@@ -151,7 +151,7 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in names.values()))
         keyed = rows.withColumn(_FILE_KEY, F.md5("_metadata.file_path"))
         remaining = keyed.where(~condition.eqNullSafe(True)).drop(*partition_columns)
-        staged = staging.staging_folder(self.path)
+        staged = staging.staging_folder(self.spark, self.path)
         files.write_parquet(remaining.repartition(len(names), _FILE_KEY), staged, [_FILE_KEY], maxRecordsPerFile="0")
 
         written = files.partitioned_files(self.spark, staged)
@@ -211,7 +211,7 @@ class Table:
             derived = self.layout and name == self.layout.name and self.layout.source in rows.columns
             rows = rows.withColumn(name, self.layout.value() if derived else F.lit(None).cast("string"))
 
-        staged = staging.staging_folder(self.path)
+        staged = staging.staging_folder(self.spark, self.path)
         files.write_parquet(rows, staged, partition_by)
         added = {name: staging.own_name(name) for name in files.partitioned_files(self.spark, staged)}
         if not added and (replaced or not self.exists()):
