@@ -23,7 +23,7 @@ _NEXT_DECIMAL = (
 _MAY_HAVE_DECIMAL = r"[:,\[]\s*+-?\d++[.eE]"
 
 # Drawn anew by every process, so that no text can imitate what it marks.
-_MARK = f"m{secrets.token_hex(8)}"
+_MARK = f"Q{secrets.token_hex(8)}"
 
 
 def encode_json(*fields: ColumnOrName) -> Column:
@@ -84,17 +84,20 @@ def parse_message(value: ColumnOrName, schema: str = MESSAGE) -> Column:
     parser as marked strings.
     """
 
-    def unmarked(text: Column) -> Column:
-        return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
-
     def restored(message: Column) -> Column:
-        fields = (
-            (unmarked(message[field.name]) if field.dataType == StringType() else message[field.name]).alias(field.name)
-            for field in StructType.fromDDL(schema)
+        def unmarked(field: StructField) -> Column:
+            found = message[field.name]
+            return F.regexp_replace(found, f'"?{_MARK}"?', "") if field.dataType == StringType() else found
+
+        return F.struct(*(unmarked(field).alias(field.name) for field in StructType.fromDDL(schema)))
+
+    def parsed(text: Column) -> Column:
+        return with_value(
+            parse_object(text, f"STRUCT<{schema}>"),
+            lambda message: F.when(message.isNotNull() & text.contains(_MARK), restored(message)).otherwise(message),
         )
-        return F.when(message.isNotNull(), F.struct(*fields))
 
-    return with_value(parse_object(quote_decimals(decode_utf8(value), _MARK), f"STRUCT<{schema}>"), restored)
+    return with_value(quote_decimals(decode_utf8(value), _MARK), parsed)
 
 
 def _type_of(marked: Column) -> Column:

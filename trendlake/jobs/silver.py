@@ -38,7 +38,12 @@ def _insert_first_sightings(bronze: DataFrame, lake: Lake, clock: datetime | Non
     landed = bronze.select("video_id").dropna().distinct()
     with materialized(lake.spark, unmatched_rows(landed, lake.silver.read("video_id STRING"), ["video_id"])) as unseen:
         rows = balanced_join(bronze, broadcast_if_small(unseen), ["video_id"], "left_semi")
-        _insert_videos(first_sightings(rows), lake, clock)
+        videos = stamp_time(first_sightings(rows), "ingestion_time", clock)
+        if lake.table_format == "delta":
+            # Delta allows a second run at the same time, which its merge guards against.
+            lake.silver.insert_unmatched(videos, ["video_id"])
+        else:
+            lake.silver.append(videos)
 
 
 def refresh_silver(lake: Lake, clock: datetime | None = None) -> None:
