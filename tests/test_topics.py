@@ -16,9 +16,8 @@ from trendlake.jobs.replay import backfill_bronze, consume, quarantine_messages,
 from trendlake.monitoring.recovery import recovered_messages
 from trendlake.monitoring.topic import message_schema_drift
 from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, RESPONSE
-from trendlake.sources import files
+from trendlake.sources import scratch
 from trendlake.sources.responses import read_bodies
-from trendlake.sources.scratch import shared_folder
 from trendlake.sources.topics import open_topic
 from trendlake.streaming.ingest import ingest_bronze
 
@@ -43,12 +42,12 @@ def test_a_faulty_item_costs_no_other(spark, topic):
     assert_rows(published.select("ingested_at").distinct(), [("2024-03-02 10:00:00",)])
 
 
-def test_publishing_again_raises_the_offsets_without_reading_the_topic(spark, topic):
-    scratch = files.visible_names(spark, shared_folder(spark))
+def test_publishing_again_raises_the_offsets_without_reading_the_topic(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
     with patch.object(DataFrameReader, "parquet", side_effect=AssertionError("nothing needs to be read")):
         for call, tasks in enumerate((2, 3, 1)):
             publish_messages(bronze_frame(spark, *[{**A, "viewcount": call}] * 9).repartition(tasks), topic)
-    assert files.visible_names(spark, shared_folder(spark)) == scratch
+    assert not (tmp_path / "scratch").exists()
     published = sorted(rows_of(replay_messages(topic, POSITION_COLUMNS).select(*POSITION_COLUMNS, "viewcount")))
     assert len({row[:2] for row in published}) == 27
     assert published == sorted(published, key=lambda row: (row[0], row[2]))
