@@ -16,7 +16,7 @@ from trendlake.llm.boilerplate import main_texts
 from trendlake.llm.html_blocks import page_blocks
 from trendlake.llm.html_extraction import extract_main_text
 from trendlake.llm.runs import page_texts, read_table
-from trendlake.llm.suffix_array import pages_sharing, suffix_array
+from trendlake.llm.suffix_array import covering_maximum, pages_sharing, suffix_array
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
@@ -35,7 +35,8 @@ def test_the_suffix_array_finds_what_brute_force_does(pages, length):
     assert [grams[start] for start in order] == sorted(grams)
     spread = [len({owner for other, owner in zip(grams, owners) if other == gram}) for gram in grams]
     expected = [max(spread[max(place - length + 1, 0) : place + 1]) for place in range(len(stream))]
-    assert pages_sharing(np.array(stream), np.array(owners), length).tolist() == expected
+    sharing = pages_sharing(np.array(stream), np.array(owners), length)
+    assert sharing.tolist() == spread and covering_maximum(sharing, length).tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -106,6 +107,38 @@ def test_a_large_host_is_split_without_changing_the_result(spark):
     assert_rows(extracted.select("page_id", "text"), expected)
 
 
+def test_a_flood_of_copies_does_not_hide_the_template_of_the_other_pages(spark):
+    stories = [*(prose(seed, 30) for seed in range(6)), *[prose(9, 30)] * 300]
+    rows = [(number, "//a.example", f"<p>All the news of the day<p>{story}") for number, story in enumerate(stories)]
+    extracted = extract_main_text(frame(spark, rows, PAGES), panel_pages=20)
+    assert_rows(extracted.select("page_id", "text"), list(enumerate(stories)))
+
+
+@pytest.mark.parametrize("panel_pages", [1, 50, 1000])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, panel_pages):
+    # Of 100 distinct pages, the first advert is on exactly the 10 that make a repeat, and the second on one fewer.
+    adverts = [*[prose(200, 8)] * 10, *[prose(201, 8)] * 9, *(prose(202 + number % 3, 8) for number in range(81))]
+    pages = [
+        f'<div class="b">{prose(number, 40)}<div class="c">{advert}</div>{prose(number + 100, 40)}</div>'
+        for number, advert in enumerate(adverts)
+    ]
+    pages += [*[pages[10]] * 30, "", None]
+    rows = [(number, "//a.example", page) for number, page in enumerate(pages)]
+    at_once = main_texts([page_blocks(page or "") for page in pages], min_repeat=4, min_share=0.1)
+    assert [number for number, advert in enumerate(adverts) if advert in at_once[number][0]] == [*range(10, 19)]
+    extracted = extract_main_text(frame(spark, rows, PAGES).repartition(3), panel_pages=panel_pages, min_share=0.1)
+    assert_rows(extracted.drop("url"), [(number, *result) for number, result in enumerate(at_once)])
+
+
+def test_all_passes_over_a_large_host_share_one_parse_and_one_shuffle(spark, tmp_path):
+    rows = [(number, "//a.example", f"<p>All the news of the day<p>{prose(number, 30)}") for number in range(40)]
+    frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages"))
+    extracted = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), panel_pages=10)
+    extracted.collect()
+    plan = extracted._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert [plan.count(f"{step}(") for step in ("_parse_and_deal", "nominate", "recount", "weigh_slots")] == [1] * 4
+
+
 def test_odd_pages_each_get_a_text(spark):
     long = prose(1, 200_000)
     rows = [(1, None, None), (None, "no url", ""), (3, "", "<p>é🎉"), *[(4, "http://a.example/", f"<p>{long}")] * 2]

@@ -6,16 +6,20 @@ reader comments or anything on a host's only page, is recognised by its markup o
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import compress, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from trendlake.llm.html_blocks import Block
-from trendlake.llm.suffix_array import pages_sharing
+from trendlake.llm.page_stream import PageStream, Substrings
+
+# What is on a smaller share of a host's pages is a quotation or a coincidence, and no part of its template.
+MIN_SHARE = 0.02
+# What is added up for each slot of a host's layout.
+SLOT_COUNTS = ("words", "repeated", "sitewide", "own_prose")
+Slots = Mapping[int, Mapping[str, int]]
 
 # The share of its words from which a block or a slot counts as repeated.
 _MOSTLY = 0.7
@@ -36,39 +40,21 @@ class _Measured(NamedTuple):
     is_sitewide: np.ndarray
 
 
-def _measure(pages: Sequence[Sequence[Block]], min_repeat: int) -> list[list[_Measured]]:
-    """Count each block's words that repeats cover. In the stream, a block is its slot, its words and its slot again."""
+def _measure(pages: Sequence[Sequence[Block]], spread: np.ndarray, host_pages: int) -> list[list[_Measured]]:
+    """Count each block's words that repeats cover, from the number of pages that each word is `spread` over."""
+    if not pages:
+        return []
     blocks = [block for page in pages for block in page]
-    # Marks begin with a line break, which no word holds.
-    streams = [
-        " ".join([*(f"\n{block.slot} {block.text} \n{block.slot}" for block in page), f"\n\n{number}"])
-        for number, page in enumerate(pages)
-    ]
-    split = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
-    tokens = split.values.dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(tokens, pc.list_parent_indices(split).to_numpy(), min_repeat)
-    sharing = sharing[~pc.starts_with(split.values, "\n").to_numpy(zero_copy_only=False)]
-
     sizes = [block.text.count(" ") + 1 for block in blocks]
     starts = np.cumsum(sizes) - sizes
     least_pages = np.repeat([_SITEWIDE_ARTICLES if block.declared else _SITEWIDE_PAGES for block in blocks], sizes)
-    is_sitewide = sharing >= np.maximum(least_pages, _SITEWIDE_SHARE * len(pages))
-    repeated, sitewide = (np.add.reduceat(flags, starts).tolist() for flags in (sharing > 1, is_sitewide))
-    measured = map(_Measured, blocks, sizes, repeated, sitewide, np.split(is_sitewide, starts[1:]))
+    is_sitewide = spread >= np.maximum(least_pages, _SITEWIDE_SHARE * host_pages)
+    repeated, sitewide = (np.add.reduceat(flags, starts).tolist() for flags in (spread > 1, is_sitewide))
+    flags = (is_sitewide[start : start + size] for start, size in zip(starts.tolist(), sizes))
+    measured = map(_Measured, blocks, sizes, repeated, sitewide, flags)
     return [[next(measured) for _ in page] for page in pages]
 
 
-def _slot_totals(pages: Sequence[Sequence[_Measured]]) -> dict[int, Counter]:
-    totals = defaultdict(Counter)
-    for block, words, repeated, sitewide, _ in (measured for page in pages for measured in page):
-        slot = totals[block.slot]
-        slot["words"] += words
-        slot["repeated"] += repeated
-        slot["sitewide"] += sitewide
-        slot["own_prose"] += 0 if block.mostly_links else words - repeated
-    return totals
-
-
 def _without_long_runs(measured: _Measured) -> str:
     if measured.sitewide < _LONG_RUN:
         return measured.block.text
@@ -77,7 +63,7 @@ def _without_long_runs(measured: _Measured) -> str:
     return " ".join(word for sitewide, run in runs if not sitewide or len(run) < _LONG_RUN for word in run)
 
 
-def _article(page: Sequence[_Measured], slots: dict[int, Counter]) -> tuple[Sequence[_Measured], int]:
+def _article(page: Sequence[_Measured], slots: Slots) -> tuple[Sequence[_Measured], int]:
     """The blocks where a page's article is, and the slot of its body: the one in which pages say most of their own.
 
     That is the region that the markup declares, unless it is a mere teaser. Otherwise the article runs from its
@@ -113,7 +99,7 @@ def _unmarked(page: Sequence[_Measured]) -> list[_Measured]:
     return [item for item in no_menus if item.block.furniture <= discount]
 
 
-def _main_text(page: Sequence[_Measured], slots: dict[int, Counter]) -> str:
+def _main_text(page: Sequence[_Measured], slots: Slots) -> str:
     unmarked = _unmarked(page)
     if not unmarked:
         return ""
@@ -134,16 +120,56 @@ def _main_text(page: Sequence[_Measured], slots: dict[int, Counter]) -> str:
     return " ".join(_without_long_runs(item) for item in article if not is_boilerplate(item))
 
 
-def main_texts(pages: Sequence[Sequence[Block]], min_repeat: int) -> list[tuple[str, int]]:
-    """Each page's main text, and how many of all its visible words are repeated on other pages.
+class Panel:
+    """Some or all pages of one host. Those with the same visible text count as one.
 
-    Pages with the same visible text count as one.
+    Args:
+        counted: For each page, whether it adds to the host's counts. A copy of a page in another panel does not.
     """
-    distinct = list(dict.fromkeys(tuple(page) for page in pages if page))
-    measured = _measure(distinct, min_repeat) if distinct else []
-    slots = _slot_totals(measured)
-    results = {
-        blocks: (_main_text(page, slots), sum(item.repeated for item in page))
-        for blocks, page in zip(distinct, measured)
-    }
-    return [results.get(tuple(page), ("", 0)) for page in pages]
+
+    def __init__(self, pages: Iterable[Sequence[Block]], counted: Iterable[bool], min_repeat: int):
+        self._pages = [tuple(page) for page in pages]
+        own = dict.fromkeys(filter(None, compress(self._pages, counted)))
+        self._counted = len(own)
+        self._distinct = list(own | dict.fromkeys(filter(None, self._pages)))
+        self._stream = PageStream(self._distinct, min_repeat)
+
+    def common_substrings(self, share: float, least: int = 1) -> Substrings:
+        """The substrings that are on this share of the counted pages or more, and on `least` of them."""
+        return self._stream.substrings(self._counted, least=max(least, share * self._counted))
+
+    def recount(self, substrings: Substrings) -> Substrings:
+        """On how many of the counted pages these substrings are."""
+        return self._stream.substrings(self._counted, among=substrings.hashes)
+
+    def slot_totals(self, repeats: Substrings) -> Slots:
+        """The `SLOT_COUNTS` of the counted pages, given the host's repeats, for every slot of any page."""
+        totals = defaultdict(Counter)
+        for page in self._measured(repeats)[: self._counted]:
+            for block, words, repeated, sitewide, _ in page:
+                slot = totals[block.slot]
+                slot["words"] += words
+                slot["repeated"] += repeated
+                slot["sitewide"] += sitewide
+                slot["own_prose"] += 0 if block.mostly_links else words - repeated
+        return {block.slot: totals[block.slot] for page in self._distinct for block in page}
+
+    def main_texts(self, repeats: Substrings, slots: Slots) -> list[tuple[str, int]]:
+        """Each page's main text, and how many of all its visible words lie in the host's repeats."""
+        results = {
+            blocks: (_main_text(page, slots), sum(item.repeated for item in page))
+            for blocks, page in zip(self._distinct, self._measured(repeats))
+        }
+        return [results.get(page, ("", 0)) for page in self._pages]
+
+    def _measured(self, repeats: Substrings) -> list[list[_Measured]]:
+        return _measure(self._distinct, self._stream.word_spread(repeats), repeats.pages.max())
+
+
+def main_texts(
+    pages: Iterable[Sequence[Block]], min_repeat: int, min_share: float = MIN_SHARE
+) -> list[tuple[str, int]]:
+    """`Panel.main_texts` for a host that has only these pages."""
+    panel = Panel(pages, repeat(True), min_repeat)
+    repeats = panel.common_substrings(min_share, least=2)
+    return panel.main_texts(repeats, panel.slot_totals(repeats))

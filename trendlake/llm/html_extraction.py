@@ -2,25 +2,43 @@
 
 Pages are parsed where they are read, so scripts, styles and markup never reach the shuffle that brings each host's
 pages together. There `boilerplate` builds a suffix array over them and removes what their template repeats.
+
+A host that is too large for one task is dealt into panels with a suffix array each. Its counts stay exact, by the two
+scans of Savasere et al., "An Efficient Algorithm for Mining Association Rules in Large Databases", VLDB 1995: what is
+common on a host is common in some of its panels, so the panels nominate substrings, and then all count the nominees.
+The passes are part of one plan, so they all read the same shuffle of the texts.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_intdigest
 
-from trendlake.llm.boilerplate import main_texts
+from trendlake.llm.boilerplate import MIN_SHARE, SLOT_COUNTS, Panel, main_texts
+from trendlake.llm.frames import literal_rows
 from trendlake.llm.html_blocks import Block, page_blocks
-from trendlake.llm.workers import Batches, map_batches, small_batches
-from trendlake.operators.joins import broadcast_if_small
+from trendlake.llm.page_stream import Substrings
+from trendlake.llm.workers import Batches, map_batches, small_batches, whole_groups
+from trendlake.operators.joins import balanced_join, broadcast_if_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
-_PANEL_CHARS = 2**23
-_PARSED = "page_id long, url string, host string, panel long, blocks string"
+_PANEL_HTML_BYTES = 2**25
+# So many panels are sent their host's repeats by one task.
+_FAN_OUT = 4096
+
+_HOST = ["host", "panels"]
+_PANEL = [*_HOST, "panel"]
+_KEYS = "host long, panels long, panel long"
+_PARSED = "page_id long, url string, host long, panels long, blocks string"
+_SUBSTRINGS = f"{_KEYS}, hash long, pages long"
+_SLOTS = ", ".join([_KEYS, *(f"{name} long" for name in ("slot", *SLOT_COUNTS))])
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long"
 
 
@@ -30,41 +48,121 @@ def _parse(batches: Batches) -> Batches:
         yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.string()))
 
 
-def _panels(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """The rows of each panel. One of unusually long pages is cut further, which bounds the memory of a task."""
-    panel, chars = [], 0
-    for row in rows:
-        if panel and (chars >= _PANEL_CHARS or (row["host"], row["panel"]) != (panel[0]["host"], panel[0]["panel"])):
-            yield panel
-            panel, chars = [], 0
-        panel.append(row)
-        chars += len(row["blocks"])
-    if panel:
-        yield panel
-
-
-def _extract(min_repeat: int, batches: Batches) -> Batches:
-    for panel in _panels(row for batch in small_batches(batches, _BATCH_BYTES, "blocks") for row in batch.to_pylist()):
-        pages = [[Block(*fields) for fields in json.loads(row["blocks"])] for row in panel]
-        texts, repeated = zip(*main_texts(pages, min_repeat))
-        yield pa.record_batch(
-            {
-                "page_id": pa.array([row["page_id"] for row in panel], pa.int64()),
-                "url": pa.array([row["url"] for row in panel], pa.string()),
-                "text": pa.array(texts, pa.string()),
-                "n_repeated_words": pa.array(repeated, pa.int64()),
-            }
-        )
-
-
-def extract_main_text(pages: DataFrame, min_repeat: int = 4, panel_pages: int = 256) -> DataFrame:
+def _parse_and_deal(batches: Batches) -> Batches:
+    """Give each page a `panel` by its visible text, so that its copies meet there and are `counted` as one.
+
+    Only a task's first copy goes there. The others are scattered uncounted, so that no flood of copies fills a panel.
+    """
+    seen, task = Counter(), TaskContext.get().partitionId()
+    for batch in _parse(batches):
+        places, counted = [], []
+        for host, panels, blocks in zip(*(batch[name].to_pylist() for name in (*_HOST, "blocks"))):
+            digest = xxh3_128_intdigest(f"{host} {blocks}".encode())
+            copy = seen[digest]
+            seen[digest] += 1
+            places.append((xxh3_128_intdigest(f"{digest} {task} {copy}".encode()) if copy else digest) % panels)
+            counted.append(not copy)
+        yield batch.append_column("panel", pa.array(places, pa.int64())).append_column("counted", pa.array(counted))
+
+
+def _blocks(pages: pa.Table | pa.RecordBatch) -> Iterator[list[Block]]:
+    return (list(map(Block._make, json.loads(blocks))) for blocks in pages["blocks"].to_pylist())
+
+
+def _extracted(pages: pa.Table | pa.RecordBatch, results: Sequence[tuple[str, int]]) -> dict:
+    return {
+        "page_id": pages["page_id"],
+        "url": pages["url"],
+        "text": pa.array([text for text, _ in results], pa.string()),
+        "n_repeated_words": pa.array([words for _, words in results], pa.int64()),
+    }
+
+
+def _extract_hosts(min_repeat: int, min_share: float, batches: Batches) -> Batches:
+    for batch in whole_groups(small_batches(batches, _BATCH_BYTES, "blocks"), "host"):
+        results = []
+        for size in Counter(batch["host"].to_pylist()).values():
+            results += main_texts(_blocks(batch.slice(len(results), size)), min_repeat, min_share)
+        yield pa.record_batch(_extracted(batch, results))
+
+
+def _panel(pages: pa.Table, min_repeat: int) -> Panel:
+    return Panel(_blocks(pages), pages["counted"].to_pylist(), min_repeat)
+
+
+def _report(key: Sequence[pa.Scalar], **counts: Sequence[int]) -> pa.Table:
+    """Columns of counts after the key of the panel that they are from."""
+    columns = {name: pa.array(values, pa.int64()) for name, values in counts.items()}
+    (rows,) = set(map(len, columns.values()))
+    return pa.table({name: pa.repeat(value, rows) for name, value in zip(_PANEL, key)} | columns)
+
+
+def _listed_substrings(notes: pa.Table) -> Substrings:
+    listed = notes["substrings"].combine_chunks().flatten()
+    return Substrings(listed.field("hash").to_numpy(), listed.field("pages").to_numpy())
+
+
+def _common_on_host(reports: DataFrame, share: float) -> DataFrame:
+    """For every panel, the `substrings` that were reported on this share of its host's pages or more.
+
+    However large the host, there are at most as many as `1 / share` of its average pages have tokens.
+    """
+    totals = reports.groupBy(*_HOST, "hash").agg(F.sum("pages").alias("pages"))
+    # The empty substring is on every page, so the greatest count is the number of pages.
+    sizes = totals.groupBy(*_HOST).agg(F.max("pages").alias("host_pages"))
+    salts = F.ceil(F.col("panels") / _FAN_OUT)
+    salted = balanced_join(
+        totals.withColumn("salt", F.pmod("hash", salts)),
+        sizes.withColumn("salt", F.explode_outer(F.sequence(F.lit(0), salts - 1))),
+        [*_HOST, "salt"],
+    )
+    common = salted.where(F.col("pages") >= share * F.col("host_pages"))
+    lists = common.groupBy(*_HOST).agg(F.collect_list(F.struct("hash", "pages")).alias("substrings"))
+    firsts = F.sequence(F.lit(0), F.col("panels") - 1, F.lit(_FAN_OUT))
+    served = F.sequence("first", F.least(F.col("first") + _FAN_OUT, "panels") - 1)
+    senders = lists.withColumn("first", F.explode_outer(firsts)).repartition("host", "first")
+    return senders.select(*_HOST, F.explode_outer(served).alias("panel"), "substrings")
+
+
+def _extract_by_panels(hosted: DataFrame, min_repeat: int, min_share: float) -> DataFrame:
+    dealt = map_batches(hosted, _parse_and_deal, f"{_PARSED}, panel long, counted boolean")
+
+    def each_panel(step: Callable, notes: DataFrame, schema: str) -> DataFrame:
+        return dealt.groupBy(*_PANEL).cogroup(notes.groupBy(*_PANEL)).applyInArrow(step, schema)
+
+    def nominate(key, pages, notes):
+        found = _panel(pages, min_repeat).common_substrings(min_share / 2)
+        return _report(key, hash=found.hashes, pages=found.pages)
+
+    def recount(key, pages, notes):
+        found = _panel(pages, min_repeat).recount(_listed_substrings(notes))
+        return _report(key, hash=found.hashes, pages=found.pages)
+
+    def weigh_slots(key, pages, notes):
+        slots = _panel(pages, min_repeat).slot_totals(_listed_substrings(notes))
+        return _report(key, slot=list(slots), **{name: [slot[name] for slot in slots.values()] for name in SLOT_COUNTS})
+
+    def extract(pages, notes):
+        slots = {row["slot"]: row for row in notes.select(["slot", *SLOT_COUNTS]).to_pylist()}
+        return pa.table(_extracted(pages, _panel(pages, min_repeat).main_texts(_listed_substrings(notes), slots)))
+
+    # Panels keep silent about less than half the share. So of a repeat, more than the other half is reported.
+    no_notes = literal_rows(hosted.sparkSession, [], _KEYS)
+    nominees = _common_on_host(each_panel(nominate, no_notes, _SUBSTRINGS), min_share / 2)
+    repeats = _common_on_host(each_panel(recount, nominees, _SUBSTRINGS), min_share)
+    # One row per panel enters each sum.
+    on_host = {name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in SLOT_COUNTS}
+    slots = each_panel(weigh_slots, repeats, _SLOTS).withColumns(on_host)
+    return each_panel(extract, repeats.unionByName(slots, allowMissingColumns=True), _EXTRACTED)
+
+
+def extract_main_text(
+    pages: DataFrame, min_repeat: int = 4, panel_pages: int = 1024, min_share: float = MIN_SHARE
+) -> DataFrame:
     """The article of every page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in order by a space.
 
-    A host with more than `panel_pages` pages is dealt at random into panels of about that size, each with its own
-    suffix array. A template shows in every such panel, and no host, however large, weighs on one task.
-
     Every input row gives one row. Null or empty HTML gives an empty text, and so does a page without an article. Pages
     whose URL is null or has no host are compared with each other. Pages with the same visible text, repeated rows among
     them, count as one, so copies do not erase each other. Pages are read whole, and other columns are ignored.
@@ -72,24 +170,28 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 4, panel_pages: int =
     Args:
         pages: `page_id`, `url` and `html`.
         min_repeat: The fewest tokens that make a repeat. Tokens are words, and the start and end of each block.
+        panel_pages: About how many pages a task holds at once; fewer if they are long. It does not change the result.
+        min_share: A repeat is on two pages of a host or more, and on this share of them or more.
 
     Returns:
         `page_id`, `url`, `text`, and `n_repeated_words`: the visible words that were found in repeats.
     """
-    if min_repeat < 1 or panel_pages < 1:
-        raise ValueError("min_repeat and panel_pages must be positive")
+    if min_repeat < 1 or panel_pages < 1 or not 0 < min_share <= 1:
+        raise ValueError("min_repeat and panel_pages must be positive, and min_share above 0 and at most 1")
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     hosted = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8("url").alias("url"),
-        F.coalesce(F.make_valid_utf8(host), F.lit("")).alias("host"),
+        F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"),
         F.coalesce(F.make_valid_utf8("html"), F.lit("")).alias("html"),
     )
-    counts = hosted.groupBy("host").agg(F.ceil(F.count("*") / panel_pages).alias("panels"))
-    large_hosts = broadcast_if_small(materialize(counts.where(F.col("panels") > 1)))
-    panel = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), "panels"), F.lit(0))
-    dealt = hosted.join(large_hosts, "host", "left").select("page_id", "url", "host", panel.alias("panel"), "html")
-
-    parsed = map_batches(dealt, _parse, _PARSED)
-    together = parsed.repartition("host", "panel").sortWithinPartitions("host", "panel", "page_id", "url", "blocks")
-    return map_batches(together, partial(_extract, min_repeat), _EXTRACTED)
+    panels = F.ceil(F.greatest(F.count("*") / panel_pages, F.sum(F.octet_length("html")) / _PANEL_HTML_BYTES))
+    large_hosts = materialize(hosted.groupBy("host").agg(panels.alias("panels")).where(F.col("panels") > 1))
+    sized = hosted.join(broadcast_if_small(large_hosts), "host", "left").select("page_id", "url", *_HOST, "html")
+
+    parsed = map_batches(sized.where(F.col("panels").isNull()), _parse, _PARSED)
+    together = parsed.repartition("host").sortWithinPartitions("host")
+    extracted = map_batches(together, partial(_extract_hosts, min_repeat, min_share), _EXTRACTED)
+    if large_hosts.isEmpty():
+        return extracted
+    return extracted.union(_extract_by_panels(sized.where(F.col("panels").isNotNull()), min_repeat, min_share))

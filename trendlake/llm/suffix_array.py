@@ -22,23 +22,28 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_by += step
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages on which a substring of `min_length` tokens or more that covers it is found.
+def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, on how many pages the substring of `length` tokens that starts with it is found.
 
-    A longer repeat is covered by its parts of `min_length`, which are at least as widespread, so suffixes need not be
-    sorted any deeper. Each page must end with a token of its own, so that no repeat runs into the next.
+    A longer repeat is covered by its parts of that length, which are at least as widespread, so suffixes need not be
+    sorted any deeper.
 
     Args:
         pages: The number of the page that each token is on.
     """
-    order, intervals = suffix_array(tokens, min_length)
+    order, intervals = suffix_array(tokens, length)
     repeated = np.bincount(intervals)[intervals] > 1
     page_count = pages.max(initial=0) + 1
     sightings = np.sort(intervals[repeated] * page_count + pages[order[repeated]])
     distinct_pages = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] // page_count, minlength=len(tokens))
     starting_here = np.empty(len(tokens), np.int64)
     starting_here[order] = np.maximum(distinct_pages[intervals], 1)
+    return starting_here
+
+
+def covering_maximum(starting_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest value among the substrings of `length` tokens that cover it."""
     covering = starting_here.copy()
-    for shift in range(1, min_length):
+    for shift in range(1, length):
         np.maximum(covering[shift:], starting_here[:-shift], out=covering[shift:])
     return covering
