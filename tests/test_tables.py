@@ -2,6 +2,7 @@
 
 import os
 import time
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -14,10 +15,11 @@ from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.failing import Interrupted, as_another_process, interrupted_before_move
 from trendlake import Lake, Table
+from trendlake.session import default_settings
 from trendlake.sources import files
 from trendlake.sources.delta import DeltaTable
 from trendlake.sources.live import LiveTable
-from trendlake.sources.scratch import materialize, materialized, shared_folder
+from trendlake.sources.scratch import materialize, materialized, shared_folder, stepwise
 from trendlake.sources.staging import WriteId
 from trendlake.sources.tables import by_bucket
 from trendlake.streaming.sinks import append_stream
@@ -203,6 +205,34 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, pairs):
     assert not any(files.exists(spark, path) for path in copy.inputFiles())
 
 
+def test_each_step_frees_what_the_steps_before_it_stored(spark, pairs):
+    def still_there(*tables):
+        return [all(files.exists(spark, path) for path in table.inputFiles()) for table in tables]
+
+    before = materialize(pairs(("a", 1)))
+    with stepwise() as store_step:
+        first = store_step(before)
+        with stepwise() as store_inner_step:
+            helper = materialize(first)
+            inner = store_inner_step(helper)
+        with pytest.raises(PySparkException):
+            store_step(inner.select(F.raise_error("stop").cast("int").alias("never")))
+        assert still_there(before, first, helper, inner) == [True, True, False, True]
+        last = store_step(first.union(inner))
+    assert still_there(before, first, inner, last) == [True, False, False, True]
+    assert_rows(last, [("a", 1)] * 2)
+
+
+def test_a_default_setting_stays_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as earlier:
+        earlier.enter_context(default_settings(spark, {name: "7"}))
+        with default_settings(spark, {name: "7"}):
+            earlier.close()
+            assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import balanced_join
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import stepwise
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     oriented = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
-    links = materialize(oriented.where(F.col("node") != F.col("parent")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    with stepwise() as store_step:
+        links = store_step(oriented.where(F.col("node") != F.col("parent")).distinct())
+        while not _are_stars(links):
+            links = store_step(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "root")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import balanced_join
-from trendlake.sources.scratch import materialize, materialize_and_measure
+from trendlake.sources.scratch import materialize_and_measure, stepwise
 
 # A hub's edges are dealt into shards of about this size, so that they are spread over tasks.
 _EDGES_PER_SHARD = 5_000
@@ -59,11 +59,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         # Isolated nodes share their score with everyone and all have the same, so one number tracks them.
         base = uniform
         scores = degrees.where(F.col("neighbours") > 0).withColumn("score", F.lit(uniform))
-        for iteration in range(1, iterations + 1):
-            base = (1 - damping + damping * base * counts["isolated"]) * uniform
-            scores = _pass_scores(scores, shards, base, damping)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = materialize(scores)
+        with stepwise() as store_step:
+            for iteration in range(1, iterations + 1):
+                base = (1 - damping + damping * base * counts["isolated"]) * uniform
+                scores = _pass_scores(scores, shards, base, damping)
+                if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                    scores = store_step(scores)
     finally:
         shards.unpersist()
     isolated = degrees.where(F.col("neighbours") == 0).withColumn("score", F.lit(base))

@@ -1,7 +1,9 @@
 """Creating a Spark session and adjusting its settings."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and setting, how many `default_settings` blocks rely on it.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs of this library. Any other session works too, in any time zone."""
@@ -21,12 +27,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the session's owner has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of the block, those of `settings` that the session's owner has left unset.
+
+    Blocks in several threads may overlap. A setting then stays until the last of them ends.
+    """
+    with _open_blocks_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        applied = [name for name in settings if name in unset or (spark, name) in _open_blocks]
+        _open_blocks.update((spark, name) for name in applied)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _open_blocks_lock:
+            for name in applied:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)

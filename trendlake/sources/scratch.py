@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from trendlake.sources import files
 # Once rows are stored, nothing reads the shuffles behind them again. Spark would keep those until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders that `materialize` has made within the innermost `stepwise` block of this thread.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -41,6 +45,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         files.write_parquet(rows, f"{folder}/rows")
@@ -53,7 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the planner the true size, so that
     the result is broadcast in joins if, and only if, it is below the session's broadcast threshold.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    _step_folders.get([]).append(folder)
+    return _write_and_read(rows.sparkSession, rows, folder)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -69,6 +81,27 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(spark, rows, folder)
     finally:
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove_scratch_folder(spark, folder)
+
+
+@contextmanager
+def stepwise() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops and chains of stages, whose space then does not grow with the number of steps.
+
+    Once it has stored a result, it removes all that was materialized earlier in the block, also by the functions that
+    a step called. The last result outlasts the block, and so does whatever was stored before the block began.
+    """
+    folders = []
+
+    def store_step(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        while len(folders) > 1:
+            _remove_scratch_folder(rows.sparkSession, folders.pop(0))
+        return stored
+
+    token = _step_folders.set(folders)
+    try:
+        yield store_step
+    finally:
+        _step_folders.reset(token)
+        _step_folders.get([]).extend(folders)
