@@ -1,5 +1,8 @@
 """Jobs that write and serve the Gold tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +27,20 @@ GOLD_LABELS = {name.replace("_", " ").title(): name for name in GOLD_TABLES}
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Rebuild the `GOLD_TABLES`, all from the same state of Silver."""
+    """Rebuild the `GOLD_TABLES`, all from the same state of Silver.
+
+    They are written side by side, so that executors do not idle while the last tasks of one table finish. If a write
+    fails, its error is raised once the others have ended.
+    """
     silver = lake.silver.read(SILVER)
-    for name, build in GOLD_TABLES.items():
-        lake.gold(name).overwrite(build(silver))
+    with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
+        # Each thread needs a copy of its own of the caller's job group and other local properties.
+        writes = [
+            pool.submit(inheritable_thread_target(lake.spark)(lake.gold(name).overwrite), build(silver))
+            for name, build in GOLD_TABLES.items()
+        ]
+    for write in writes:
+        write.result()
 
 
 def read_gold(lake: Lake, label: str) -> DataFrame:
