@@ -4,7 +4,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last return
 the columns of the documents table. Each result is stored as Parquet before the next stage reads it, so a lost executor
-never costs more than the stage that is running.
+never costs more than the stage that is running. A stage's stored input and working tables are removed when it is done.
 """
 
 import argparse
@@ -18,7 +18,7 @@ from trendlake.llm.mixing import cyclic_weights, mix_sources
 from trendlake.llm.quality_rules import drop_low_quality
 from trendlake.llm.runs import SOURCE_WEIGHTS, read_table, training_sequences
 from trendlake.llm.simhash import drop_near_duplicates
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import stepwise
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -63,8 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a corpus folder. An empty table gives no sequences."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with stepwise() as store_step:
+        for _, stage in STAGES:
+            docs = store_step(stage(spark, docs, sf_dir))
     return docs
 
 

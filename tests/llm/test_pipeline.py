@@ -1,12 +1,15 @@
 """The stages from raw documents to training sequences, one after the other."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.building import frame
 from tests.comparing import records_of, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import materialize, shared_folder
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -41,6 +44,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sum(row["start"] == 0 for row in packed) == len(mixed) and ids(packed) == ids(mixed)
 
 
+def test_a_run_leaves_only_its_result_in_scratch_space(spark, tmp_path):
+    documents(spark, [prose(1, 50), prose(1, 50), prose(2, 50)]).write.parquet(str(tmp_path / "documents.parquet"))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("*/rows"))
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(scratch.glob("*/rows")) - before) == 1
+    assert {row["doc_id"] for row in records_of(sequences)} == {0, 2}
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == 3
+
+
 def test_a_run_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     sequences = corpus_pipeline.run(spark, str(tmp_path))
