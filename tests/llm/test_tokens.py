@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.building import frame
 from tests.comparing import assert_rows, records_of, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
 from trendlake.llm import tokenizing
 from trendlake.llm.packing import pack_documents
 from trendlake.llm.runs import packed_sequences, read_table, stored_tokens, vocabulary_file
@@ -125,6 +126,16 @@ def test_odd_rows_survive_the_trip_through_files(spark, tmp_path, settings, end_
         assert read_token_range(spark, folder, start, stop).tolist() == stream[start:stop]
 
 
+def test_rows_without_ids_are_spread_over_tasks_in_the_order_of_their_texts(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [f"{prose(seed % 30, 40)} {seed}" for seed in range(90)]
+    docs = frame(spark, [(None, text, "web") for text in texts], DOCUMENTS)
+    write_token_files(docs, str(tmp_path), vocabulary_file(BYTES), 0)
+    assert max(shard["n_docs"] for shard in records_of(read_manifest(spark, str(tmp_path)))) < 45
+    stream = [token for text in sorted(texts) for token in plain_ids(BYTES, text, 0)]
+    assert read_token_range(spark, str(tmp_path), 0, len(stream)).tolist() == stream
+
+
 def test_stray_files_are_ignored_and_damage_is_noticed(spark, tmp_path):
     write_token_files(documents(spark, ["some text"]), str(tmp_path), vocabulary_file(BYTES), 0)
     (shard,) = tmp_path.glob("*.bin")

@@ -24,6 +24,8 @@ from trendlake.sources.scratch import materialize
 
 _SHARDS = "file string, bits long, n_docs long, n_tokens long"
 _READ_TOKENS = 2**21
+# The start of a text orders rows as the whole does. It splits a crowded id, such as null, with range bounds kept short.
+_BOUND_CHARS = 128
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -67,7 +69,8 @@ def write_token_files(
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     vocabulary = Vocabulary.load(spark, vocabulary_path, end_id)
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = ids_and_texts(docs).repartitionByRange("doc_id", F.substring("text", 1, _BOUND_CHARS))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     written = map_batches(ordered, partial(_write_shards, vocabulary, _uri(spark, folder), shard_tokens), _SHARDS)
     shards = materialize(written.withColumn("place", F.monotonically_increasing_id()))
     manifest = with_running(shards, [], ["place"], start=earlier(F.sum, "n_tokens"))
