@@ -49,13 +49,26 @@ def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     assert line_fingerprints(lines).tolist() == [alone[line] for line in lines]
 
 
-@pytest.mark.parametrize(("words", "least_recall"), [(15, 0.45), (35, 0.8), (70, 0.9)])
+@pytest.mark.parametrize(("words", "least_recall"), [(8, 0.6), (15, 0.88), (35, 0.98), (70, 0.99)])
 def test_most_lines_with_a_typo_become_candidates(words, least_recall):
     lines = [prose(seed, words) for seed in range(400)]
     prints, misspelt = (line_fingerprints([(line[:40] + typo + line[41:]).encode() for line in lines]) for typo in "xy")
     assert np.mean(LineMatching().meeting_table(prints ^ misspelt) >= 0) >= least_recall
 
 
+@pytest.mark.parametrize(("words", "count"), [(3, 300), (15, 300), (200, 300), (20_000, 20)])
+def test_unrelated_lines_of_any_length_are_hardly_ever_candidates(words, count):
+    prints = line_fingerprints(sorted({prose(seed, words).encode() for seed in range(count)}))
+    left, right = np.triu_indices(len(prints), 1)
+    assert np.mean(LineMatching().meeting_table(prints[left] ^ prints[right]) >= 0) < 1e-4
+
+
+def test_a_line_of_one_gram_votes_on_every_bit():
+    prints = line_fingerprints([f"{number:x}".encode() for number in range(4000)])
+    assert len(set(prints)) == 4000
+    assert all(0.45 < np.mean(prints >> bit & 1) < 0.55 for bit in range(64))
+
+
 @pytest.mark.parametrize("tile_rows", [4, 2048])
 def test_groups_equal_those_of_comparing_all_pairs(spark, tile_rows):
     random, matching = Random(2), LineMatching(similarity=0.96, tile_rows=tile_rows)

@@ -1,4 +1,9 @@
-"""The normal form of a line and its SimHash."""
+"""The normal form of a line and its SimHash.
+
+With equal votes, a typo sways every bit whose tally is close, which in a short line is many. Here the votes have
+random, heavy-tailed weights, so few tallies are close and the bits that change are in proportion to the grams that do.
+See Li, "Sign Stable Random Projections for Large-Scale Learning", 2015.
+"""
 
 import re
 import string
@@ -7,13 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from trendlake.llm.bit_slices import majority_bits
 from trendlake.llm.workers import chunks
 
-GRAM_BYTES = 6
-
-# Lines take `GRAM_BYTES` at least, so a chunk has few enough for their numbers to fit above a gram in 64 bits.
-_CHUNK_BYTES = 2**16
+_SHORT_GRAM, _LONG_GRAM = 5, 8
+_LONG_ONE_IN = 64
+_LONG_WEIGHT = 1e12
+_CHUNK_BYTES = 2**15
 # The punctuation of Latin-1, the General Punctuation block, and CJK stops and brackets.
 _WIDE_PUNCTUATION = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3001-\u3003\u3008-\u301f]")
 _ASCII_FOLDING = bytes.maketrans(
@@ -42,19 +46,48 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _grams(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line number, hash and weight of the gram at each position. A line that is too short for one is padded.
+
+    Short grams suffer least from a typo, but any two long lines share most of them. So a few grams, chosen by their
+    hash, are long and outweigh the others. The longer the line, the more of its bits they decide.
+    """
+    padded = [line.ljust(_SHORT_GRAM) + bytes(_LONG_GRAM - _SHORT_GRAM) for line in lines]
+    sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+    inside = np.ones(sizes.sum(), bool)
+    inside[np.cumsum(sizes)[:, None] - np.arange(1, _LONG_GRAM)] = False
+    windows = np.ndarray(len(inside), "<u8", b"".join(padded) + bytes(_LONG_GRAM), strides=(1,))[inside]
+    short, long = _mixed(windows & (2 ** (8 * _SHORT_GRAM) - 1)), _mixed(windows)
+    is_long = long < 2**64 // _LONG_ONE_IN
+    owners = np.repeat(np.arange(len(lines)), sizes - (_LONG_GRAM - 1))
+    return owners, np.where(is_long, long, short), np.where(is_long, _LONG_WEIGHT, 1.0)
+
+
+def _tallies(lines: Sequence[bytes]) -> np.ndarray:
+    """The sum of the votes on each of a line's 64 bits.
+
+    A gram first votes on one bit. Bits that got no vote are settled in further rounds, each of which doubles the bits
+    that a gram has voted on. Its odd stride takes it to all 64 by the last.
+    """
+    owners, hashes, weights = _grams(lines)
+    tallies = np.zeros((len(lines), 64))
+    for reach in (1, 2, 4, 8, 16, 32, 64):
+        turns = np.arange(reach // 2, reach, dtype=np.uint64)[:, None]
+        bits = ((hashes + turns * (hashes >> 6 | 1)) & 63).view(np.int64)
+        uniform = _mixed(hashes + turns).view(np.int64) + 0.5
+        votes = weights / (uniform * uniform * uniform)
+        cast = np.bincount((64 * owners + bits).ravel(), votes.ravel(), tallies.size)
+        tallies = np.where(tallies == 0, cast.reshape(tallies.shape), tallies)
+        unsettled = np.flatnonzero((tallies == 0).any(axis=1)[owners])
+        if not len(unsettled):
+            break
+        owners, hashes, weights = owners[unsettled], hashes[unsettled], weights[unsettled]
+    return tallies
+
+
 def line_fingerprints(lines: Sequence[bytes]) -> np.ndarray:
-    """The SimHash of each line over its distinct runs of `GRAM_BYTES` bytes. A shorter line is one such run."""
-    padded = [line.ljust(GRAM_BYTES) for line in lines]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    gram_mask = np.uint64(2 ** (8 * GRAM_BYTES) - 1)
+    """The SimHash of each line: a bit is set if the weighted votes of the line's grams on it add up to over zero."""
     fingerprints = np.empty(len(lines), np.uint64)
-    for part in chunks(lengths, _CHUNK_BYTES):
-        sizes = lengths[part]
-        tags = np.arange(len(sizes) + 1, dtype=np.uint64) << (8 * GRAM_BYTES)
-        windows = np.ndarray(sizes.sum(), "<u8", b"".join(padded[part]) + bytes(8), strides=(1,))
-        inside = np.ones(len(windows), bool)
-        inside[np.cumsum(sizes)[:, None] - np.arange(1, GRAM_BYTES)] = False
-        tagged = np.sort(((windows & gram_mask) | np.repeat(tags[:-1], sizes))[inside])
-        distinct = tagged[np.append(True, tagged[1:] != tagged[:-1])]
-        fingerprints[part] = majority_bits(_mixed(distinct & gram_mask), np.diff(np.searchsorted(distinct, tags)))
+    for part in chunks(np.fromiter(map(len, lines), np.int64, len(lines)) + 64, _CHUNK_BYTES):
+        fingerprints[part] = np.packbits(_tallies(lines[part]) > 0, bitorder="little").view("<u8")
     return fingerprints
