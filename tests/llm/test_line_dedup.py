@@ -37,9 +37,22 @@ def test_similarity_is_exact_on_either_side_of_the_threshold():
         assert are_similar(line, other, similarity) and not are_similar(line, other, similarity + 0.001)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(
+    parts=st.lists(st.tuples(st.text("ab", max_size=30), *[st.text("abé", max_size=6)] * 2), max_size=5),
+    allowed=st.integers(0, 12),
+)
+def test_similarity_is_exact_for_texts_that_share_repetitive_passages(parts, allowed):
+    first, second = ("".join(part[0] + part[side] for part in parts) for side in (1, 2))
+    similarity = 1 - allowed / max(len(first), len(second), 1)
+    assert are_similar(first, second, similarity) == (plain_distance(first, second) <= allowed)
+
+
 def test_normal_forms():
     text = "  © 2023,  ACME\tInc.!\r\n“Straße” — ﬁne\n12:30\n---\n"
     assert normalised_lines(text) == [b"0000 acme inc", b"strasse fine", b"", b"", b""]
+    assert normalised_lines("") == [b""]
+    assert normalised_lines("a  ", "", " \vB\f c\n d") == [b"a", b"", b"b c", b"d"]
 
 
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
@@ -106,3 +119,8 @@ def test_odd_rows_all_stay_and_a_repeated_one_is_emptied(spark):
     expected = [(*row, *CLASHING) for row in [*dict.fromkeys(ODD_ROWS), (-7, "", "books")]]
     assert_rows(drop_repeated_lines(odd_documents(spark)), expected)
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
+
+
+def test_a_corpus_without_any_worded_line_stays_as_it_is(spark):
+    report = line_dedup_report(documents(spark, [None, "", "12\n--\n", "12"]))
+    assert_rows(report, [(0, None, 0, []), (1, "", 0, []), (2, "12\n--\n", 3, []), (3, "12", 1, [])])

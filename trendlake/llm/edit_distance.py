@@ -1,7 +1,9 @@
 """Levenshtein distance, fast enough for lines of many thousand characters."""
 
+from bisect import bisect_left
+from itertools import starmap
+
 _ANCHOR = 12
-_SHORT = 256
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -24,24 +26,40 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of some alignment, found by splitting both texts at passages that they share."""
-    if first == second:
-        return 0
+def _without_shared_ends(first: str, second: str) -> tuple[str, str]:
+    """Both texts from where they first differ to where they last do, which leaves their distance as it is."""
+    shorter = min(len(first), len(second))
+    head = bisect_left(range(1, shorter + 1), True, key=lambda length: first[:length] != second[:length])
+    tail = bisect_left(range(1, shorter - head + 1), True, key=lambda length: first[-length:] != second[-length:])
+    return first[head : len(first) - tail], second[head : len(second) - tail]
+
+
+def _gaps(first: str, second: str) -> list[tuple[str, str]]:
+    """The stretches that remain to be aligned once both texts have been split at passages that they share."""
     drift = abs(len(first) - len(second)) + 2 * _ANCHOR + len(first) // 256
-    for eighth in (4, 3, 5, 2, 6, 1) if len(first) >= 4 * _ANCHOR else ():
-        start = len(first) * eighth // 8
+    for eighth in (4, 3, 5, 2, 6, 1) if len(first) >= 2 * _ANCHOR else ():
+        start = (len(first) - _ANCHOR) * eighth // 8
         found = second.find(first[start : start + _ANCHOR], max(start - drift, 0), start + drift + _ANCHOR)
         if found >= 0:
-            before = _upper_bound(first[:start], second[:found])
-            return before + _upper_bound(first[start + _ANCHOR :], second[found + _ANCHOR :])
-    longer = max(len(first), len(second))
-    return edit_distance(first, second) if longer <= _SHORT else longer
+            before = _without_shared_ends(first[:start], second[:found])
+            return _gaps(*before) + _gaps(*_without_shared_ends(first[start:], second[found:]))
+    return [(first, second)]
 
 
 def are_similar(first: str, second: str, similarity: float) -> bool:
-    """Whether one minus the edit distance over the longer length is at least `similarity`. The answer is exact."""
+    """Whether one minus the edit distance over the longer length is at least `similarity`. The answer is exact.
+
+    Any alignment that is cheap enough proves it, so ever better ones are tried, and the best only if none will do.
+    """
     allowed = (1 - similarity) * max(len(first), len(second)) + 1e-9
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second) <= allowed or edit_distance(first, second) <= allowed
+    first, second = _without_shared_ends(first, second)
+    if max(len(first), len(second)) <= allowed:
+        return True
+    gaps = _gaps(first, second)
+    return (
+        sum(max(map(len, gap)) for gap in gaps) <= allowed
+        or (len(gaps) > 1 and sum(starmap(edit_distance, gaps)) <= allowed)
+        or edit_distance(first, second) <= allowed
+    )

@@ -72,22 +72,20 @@ class LineMatching:
 
 def _occurrences(batches: Batches) -> Batches:
     for batch in small_batches(batches, _BATCH_BYTES):
-        found = [
-            (row, number, line)
-            for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist())
-            for number, line in enumerate(normalised_lines(text))
-            if line
-        ]
-        if found:
-            rows, numbers, lines = zip(*found)
-            yield pa.record_batch(
-                {
-                    "row": pa.array(rows, pa.int64()),
-                    "line": pa.array(numbers, pa.int32()),
-                    "digest": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                    "fingerprint": line_fingerprints(lines).view(np.int64),
-                }
-            )
+        texts = batch["text"].to_pylist()
+        sizes = np.array([text.count("\n") + 1 for text in texts])
+        normalised = normalised_lines(*texts)
+        places = np.flatnonzero(np.fromiter(map(len, normalised), np.int64))
+        owners = np.repeat(np.arange(len(texts)), sizes)[places]
+        lines = list(filter(None, normalised))
+        yield pa.record_batch(
+            {
+                "row": batch["row"].take(owners),
+                "line": (places - (np.cumsum(sizes) - sizes)[owners]).astype(np.int32),
+                "digest": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
+                "fingerprint": line_fingerprints(lines).view(np.int64),
+            }
+        )
 
 
 def _suspects(matching: LineMatching, batches: Batches) -> Batches:
@@ -123,7 +121,7 @@ def _verified_groups(matching: LineMatching, fingerprints: np.ndarray, lines: Se
 def _verified_links(matching: LineMatching, batches: Batches) -> Batches:
     for batch in whole_groups(small_batches(batches, _BATCH_BYTES), "cell"):
         nodes, fingerprints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-        lines = [normalised_lines(text)[0].decode() for text in batch["text"].to_pylist()]
+        lines = [line.decode() for line in normalised_lines(*batch["text"].to_pylist())]
         cells = pairwise([0, *np.unique(cell_ends(batch["cell"].to_numpy()))])
         firsts = np.concatenate(
             [start + _verified_groups(matching, fingerprints[start:end], lines[start:end]) for start, end in cells]

@@ -17,24 +17,33 @@ from trendlake.llm.workers import chunks
 _SHORT_GRAM, _LONG_GRAM = 5, 8
 _LONG_ONE_IN = 64
 _LONG_WEIGHT = 1e12
-_CHUNK_BYTES = 2**15
+_CHUNK_BYTES = 2**16
+# The odd number nearest to 2**64 over the golden ratio, and its first 64 powers.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = _MULTIPLIER ** np.arange(64, dtype=np.uint64)
 # The punctuation of Latin-1, the General Punctuation block, and CJK stops and brackets.
 _WIDE_PUNCTUATION = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3001-\u3003\u3008-\u301f]")
+_SEPARATORS = string.punctuation + "\t\v\f\r"
 _ASCII_FOLDING = bytes.maketrans(
-    (string.digits + string.punctuation).encode(), b"0" * len(string.digits) + b" " * len(string.punctuation)
+    (string.digits + _SEPARATORS).encode(), b"0" * len(string.digits) + b" " * len(_SEPARATORS)
 )
 
 
-def normalised_lines(text: str) -> list[bytes]:
-    """Each line in UTF-8, with case folded, digits as 0, and punctuation and white space as single spaces.
+def _folded(text: str) -> bytes:
+    if not text.isascii():
+        text = _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
+    return text.casefold().encode().translate(_ASCII_FOLDING)
+
+
+def normalised_lines(*texts: str) -> list[bytes]:
+    """The lines of the texts in UTF-8, with case folded, digits as 0, and punctuation and white space as single spaces.
 
     A line of nothing but digits and punctuation becomes empty.
     """
-    if not text.isascii():
-        text = _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
-    lines = text.casefold().encode().translate(_ASCII_FOLDING).split(b"\n")
-    spaced = (b" ".join(line.split()) for line in lines)
-    return [line if line.strip(b"0 ") else b"" for line in spaced]
+    folded = np.frombuffer(b"\n".join(map(_folded, texts)), np.uint8)
+    is_space = folded == ord(" ")
+    spaced = folded[~(is_space & np.append(is_space[1:], True))].tobytes()
+    return [line.strip() if line.strip(b"0 ") else b"" for line in spaced.split(b"\n")]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -47,7 +56,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _grams(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line number, hash and weight of the gram at each position. A line that is too short for one is padded.
+    """How many grams each line has, and each gram's hash and whether it is long. A line has one gram at least.
 
     Short grams suffer least from a typo, but any two long lines share most of them. So a few grams, chosen by their
     hash, are long and outweigh the others. The longer the line, the more of its bits they decide.
@@ -57,31 +66,40 @@ def _grams(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.ones(sizes.sum(), bool)
     inside[np.cumsum(sizes)[:, None] - np.arange(1, _LONG_GRAM)] = False
     windows = np.ndarray(len(inside), "<u8", b"".join(padded) + bytes(_LONG_GRAM), strides=(1,))[inside]
-    short, long = _mixed(windows & (2 ** (8 * _SHORT_GRAM) - 1)), _mixed(windows)
-    is_long = long < 2**64 // _LONG_ONE_IN
-    owners = np.repeat(np.arange(len(lines)), sizes - (_LONG_GRAM - 1))
-    return owners, np.where(is_long, long, short), np.where(is_long, _LONG_WEIGHT, 1.0)
+    is_long = windows * _MULTIPLIER < 2**64 // _LONG_ONE_IN
+    grams = windows & (2 ** (8 * _SHORT_GRAM) - 1)
+    grams[is_long] = windows[is_long]
+    return sizes - (_LONG_GRAM - 1), _mixed(grams), is_long
+
+
+def _cast_votes(counts: np.ndarray, hashes: np.ndarray, is_long: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Each line's tallies if in each of the `turns`, numbered 0 to 63, every gram votes on another bit."""
+    bits = np.repeat(64 * np.arange(len(counts)), counts)
+    bits += hashes.view(np.int64) & 63
+    votes = (hashes * _POWERS[turns, None]).view(np.int64) + 0.5
+    votes *= np.square(votes)
+    np.reciprocal(votes, out=votes)
+    votes[:, np.flatnonzero(is_long)] *= _LONG_WEIGHT
+    return np.bincount((bits ^ turns[:, None]).ravel(), votes.ravel(), 64 * len(counts)).reshape(-1, 64)
 
 
 def _tallies(lines: Sequence[bytes]) -> np.ndarray:
     """The sum of the votes on each of a line's 64 bits.
 
     A gram first votes on one bit. Bits that got no vote are settled in further rounds, each of which doubles the bits
-    that a gram has voted on. Its odd stride takes it to all 64 by the last.
+    that a gram has voted on.
     """
-    owners, hashes, weights = _grams(lines)
-    tallies = np.zeros((len(lines), 64))
+    counts, hashes, is_long = _grams(lines)
+    tallies, voting = np.zeros((len(lines), 64)), np.arange(len(lines))
     for reach in (1, 2, 4, 8, 16, 32, 64):
-        turns = np.arange(reach // 2, reach, dtype=np.uint64)[:, None]
-        bits = ((hashes + turns * (hashes >> 6 | 1)) & 63).view(np.int64)
-        uniform = _mixed(hashes + turns).view(np.int64) + 0.5
-        votes = weights / (uniform * uniform * uniform)
-        cast = np.bincount((64 * owners + bits).ravel(), votes.ravel(), tallies.size)
-        tallies = np.where(tallies == 0, cast.reshape(tallies.shape), tallies)
-        unsettled = np.flatnonzero((tallies == 0).any(axis=1)[owners])
-        if not len(unsettled):
+        standing = tallies[voting]
+        standing += (standing == 0) * _cast_votes(counts, hashes, is_long, np.arange(reach // 2, reach))
+        tallies[voting] = standing
+        unsettled = (standing == 0).any(axis=1)
+        if not unsettled.any():
             break
-        owners, hashes, weights = owners[unsettled], hashes[unsettled], weights[unsettled]
+        again = np.repeat(unsettled, counts)
+        voting, counts, hashes, is_long = voting[unsettled], counts[unsettled], hashes[again], is_long[again]
     return tallies
 
 
