@@ -48,6 +48,20 @@ def test_similarity_is_exact_for_texts_that_share_repetitive_passages(parts, all
     assert are_similar(first, second, similarity) == (plain_distance(first, second) <= allowed)
 
 
+def test_a_very_long_line_with_a_moved_passage_needs_no_full_table(monkeypatch):
+    monkeypatch.setattr("trendlake.llm.edit_distance.edit_distance", lambda *texts: pytest.fail("compared in full"))
+    line = prose(1, 100_000)
+    moved = len(line) // 20
+    assert are_similar(line, edited(line[moved:] + line[:moved], 1, 500), 0.85)
+
+
+def test_a_long_line_with_a_moved_passage_is_judged_exactly():
+    line = prose(1, 400)
+    other = line[300:] + line[:300]
+    similarity = 1 - edit_distance(line, other) / len(line)
+    assert are_similar(line, other, similarity) and not are_similar(line, other, similarity + 0.001)
+
+
 def test_normal_forms():
     text = "  © 2023,  ACME\tInc.!\r\n“Straße” — ﬁne\n12:30\n---\n"
     assert normalised_lines(text) == [b"0000 acme inc", b"strasse fine", b"", b"", b""]
@@ -62,7 +76,7 @@ def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     assert line_fingerprints(lines).tolist() == [alone[line] for line in lines]
 
 
-@pytest.mark.parametrize(("words", "least_recall"), [(8, 0.6), (15, 0.88), (35, 0.98), (70, 0.99)])
+@pytest.mark.parametrize(("words", "least_recall"), [(8, 0.75), (15, 0.93), (35, 0.98), (70, 0.99)])
 def test_most_lines_with_a_typo_become_candidates(words, least_recall):
     lines = [prose(seed, words) for seed in range(400)]
     prints, misspelt = (line_fingerprints([(line[:40] + typo + line[41:]).encode() for line in lines]) for typo in "xy")

@@ -1,9 +1,11 @@
 """Levenshtein distance, fast enough for lines of many thousand characters."""
 
 from bisect import bisect_left
-from itertools import starmap
+from itertools import product, starmap
 
-_ANCHOR = 12
+# Texts are aligned at shared passages of these lengths. In a long text, a short passage often recurs by chance.
+_ANCHOR, _LONG_ANCHOR = 12, 48
+_LONG_TEXT = 1024
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -36,10 +38,12 @@ def _without_shared_ends(first: str, second: str) -> tuple[str, str]:
 
 def _gaps(first: str, second: str) -> list[tuple[str, str]]:
     """The stretches that remain to be aligned once both texts have been split at passages that they share."""
-    drift = abs(len(first) - len(second)) + 2 * _ANCHOR + len(first) // 256
-    for eighth in (4, 3, 5, 2, 6, 1) if len(first) >= 2 * _ANCHOR else ():
-        start = (len(first) - _ANCHOR) * eighth // 8
-        found = second.find(first[start : start + _ANCHOR], max(start - drift, 0), start + drift + _ANCHOR)
+    nearby = abs(len(first) - len(second)) + 2 * _ANCHOR + len(first) // 256
+    searches = [(_LONG_ANCHOR, nearby), (_LONG_ANCHOR, len(second))] if len(first) >= _LONG_TEXT else []
+    searches += [(_ANCHOR, nearby)] if len(first) >= 2 * _ANCHOR else []
+    for (anchor, drift), eighth in product(searches, (4, 3, 5, 2, 6, 1)):
+        start = (len(first) - anchor) * eighth // 8
+        found = second.find(first[start : start + anchor], max(start - drift, 0), start + drift + anchor)
         if found >= 0:
             before = _without_shared_ends(first[:start], second[:found])
             return _gaps(*before) + _gaps(*_without_shared_ends(first[start:], second[found:]))
@@ -50,6 +54,7 @@ def are_similar(first: str, second: str, similarity: float) -> bool:
     """Whether one minus the edit distance over the longer length is at least `similarity`. The answer is exact.
 
     Any alignment that is cheap enough proves it, so ever better ones are tried, and the best only if none will do.
+    Only that last step takes time in proportion to the product of the lengths.
     """
     allowed = (1 - similarity) * max(len(first), len(second)) + 1e-9
     if abs(len(first) - len(second)) > allowed:
