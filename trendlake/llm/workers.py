@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,10 +35,25 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(file_system.makeQualified(location).toUri().toString())
 
 
+def returning_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run a task on the system's allocator, and hand the memory that it has freed back when it ends.
+
+    Arrow's own allocator keeps over 100 MB in every worker, which an executor then lacks in all later stages.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield from function(batches)
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     _ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(returning_memory, function), schema)
 
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
