@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -51,9 +51,14 @@ def returning_memory(function: Callable[[Batches], Batches], batches: Batches) -
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
+    """`mapInArrow` for a function of this package, or a `partial` of one. Query plans show the function's name."""
+
+    def task(batches: Batches) -> Batches:
+        return returning_memory(function, batches)
+
+    task.__name__ = getattr(function, "func", function).__name__
     _ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(partial(returning_memory, function), schema)
+    return rows.mapInArrow(task, schema)
 
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
