@@ -116,20 +116,31 @@ def test_a_flood_of_copies_does_not_hide_the_template_of_the_other_pages(spark):
 
 @pytest.mark.parametrize("panel_pages", [1, 50, 1000])
 def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, panel_pages):
-    # Of 100 distinct pages, the first advert is on exactly the 10 that make a repeat, and the second on one fewer.
-    adverts = [*[prose(200, 8)] * 10, *[prose(201, 8)] * 9, *(prose(202 + number % 3, 8) for number in range(81))]
+    # Of 100 distinct pages, the first advert is on exactly the 2 that make a repeat, and the second on one fewer.
+    adverts = [*[prose(200, 8)] * 2, prose(201, 8), *(prose(202 + number % 3, 8) for number in range(97))]
     pages = [
         f'<div class="b">{prose(number, 40)}<div class="c">{advert}</div>{prose(number + 100, 40)}</div>'
         for number, advert in enumerate(adverts)
     ]
-    pages += [*[pages[10]] * 30, "", None]
+    pages += [*[pages[0], pages[2]] * 30, "", None]
     rows = [(number, "//a.example", page) for number, page in enumerate(pages)]
-    at_once = main_texts([page_blocks(page or "") for page in pages], min_repeat=4, min_share=0.1)
-    assert [number for number, advert in enumerate(adverts) if advert in at_once[number][0]] == [*range(10, 19)]
-    extracted = extract_main_text(frame(spark, rows, PAGES).repartition(3), panel_pages=panel_pages, min_share=0.1)
+    at_once = main_texts([page_blocks(page or "") for page in pages], min_repeat=4)
+    assert [number for number, advert in enumerate(adverts) if advert in at_once[number][0]] == [2]
+    extracted = extract_main_text(frame(spark, rows, PAGES).repartition(3), panel_pages=panel_pages)
     assert_rows(extracted.drop("url"), [(number, *result) for number, result in enumerate(at_once)])
 
 
+@pytest.mark.parametrize("panel_pages", [40, 1000])
+def test_adverts_on_a_tiny_share_of_a_host_go_but_as_rare_a_quotation_stays(spark, panel_pages):
+    articles = [(prose(number, 40), prose(1000 + max(number, 1), 40)) for number in range(400)]
+    rows = [
+        (number, "//a.example", f'<div>{first}<div class="c">{prose(2000 + number // 2, 8)}</div>{second}</div>')
+        for number, (first, second) in enumerate(articles)
+    ]
+    extracted = extract_main_text(frame(spark, rows, PAGES), panel_pages=panel_pages)
+    assert_rows(extracted.select("page_id", "text"), list(enumerate(map(" ".join, articles))))
+
+
 def test_all_passes_over_a_large_host_share_one_parse_and_one_shuffle(spark, tmp_path):
     rows = [(number, "//a.example", f"<p>All the news of the day<p>{prose(number, 30)}") for number in range(40)]
     frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages"))

@@ -15,8 +15,8 @@ import numpy as np
 from trendlake.llm.html_blocks import Block
 from trendlake.llm.page_stream import PageStream, Substrings
 
-# What is on a smaller share of a host's pages is a quotation or a coincidence, and no part of its template.
-MIN_SHARE = 0.02
+# A substring is a repeat if it is on so many of a host's distinct pages, however large the host.
+REPEAT_PAGES = 2
 # What is added up for each slot of a host's layout.
 SLOT_COUNTS = ("words", "repeated", "sitewide", "own_prose")
 Slots = Mapping[int, Mapping[str, int]]
@@ -134,13 +134,9 @@ class Panel:
         self._distinct = list(own | dict.fromkeys(filter(None, self._pages)))
         self._stream = PageStream(self._distinct, min_repeat)
 
-    def common_substrings(self, share: float, least: int = 1) -> Substrings:
-        """The substrings that are on this share of the counted pages or more, and on `least` of them."""
-        return self._stream.substrings(self._counted, least=max(least, share * self._counted))
-
-    def recount(self, substrings: Substrings) -> Substrings:
-        """On how many of the counted pages these substrings are."""
-        return self._stream.substrings(self._counted, among=substrings.hashes)
+    def substrings(self, least: int = 0) -> Substrings:
+        """The substrings of any page, with the number of counted pages that each is on, if that is `least` or more."""
+        return self._stream.substrings(self._counted, least)
 
     def slot_totals(self, repeats: Substrings) -> Slots:
         """The `SLOT_COUNTS` of the counted pages, given the host's repeats, for every slot of any page."""
@@ -166,10 +162,8 @@ class Panel:
         return _measure(self._distinct, self._stream.word_spread(repeats), repeats.pages.max())
 
 
-def main_texts(
-    pages: Iterable[Sequence[Block]], min_repeat: int, min_share: float = MIN_SHARE
-) -> list[tuple[str, int]]:
+def main_texts(pages: Iterable[Sequence[Block]], min_repeat: int) -> list[tuple[str, int]]:
     """`Panel.main_texts` for a host that has only these pages."""
     panel = Panel(pages, repeat(True), min_repeat)
-    repeats = panel.common_substrings(min_share, least=2)
+    repeats = panel.substrings(REPEAT_PAGES)
     return panel.main_texts(repeats, panel.slot_totals(repeats))

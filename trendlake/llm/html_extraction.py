@@ -3,9 +3,8 @@
 Pages are parsed where they are read, so scripts, styles and markup never reach the shuffle that brings each host's
 pages together. There `boilerplate` builds a suffix array over them and removes what their template repeats.
 
-A host that is too large for one task is dealt into panels with a suffix array each. Its counts stay exact, by the two
-scans of Savasere et al., "An Efficient Algorithm for Mining Association Rules in Large Databases", VLDB 1995: what is
-common on a host is common in some of its panels, so the panels nominate substrings, and then all count the nominees.
+A host that is too large for one task is dealt into panels with a suffix array each. Its counts stay exact: the panels
+nominate all their substrings, these are added up by hash, and each repeat is sent back to the panels that hold it.
 The passes are part of one plan, so they all read the same shuffle of the texts.
 """
 
@@ -14,30 +13,30 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
-from trendlake.llm.boilerplate import MIN_SHARE, SLOT_COUNTS, Panel, main_texts
+from trendlake.llm.boilerplate import REPEAT_PAGES, SLOT_COUNTS, Panel, main_texts
 from trendlake.llm.frames import literal_rows
 from trendlake.llm.html_blocks import Block, page_blocks
 from trendlake.llm.page_stream import Substrings
 from trendlake.llm.workers import Batches, map_batches, small_batches, whole_groups
-from trendlake.operators.joins import balanced_join, broadcast_if_small
+from trendlake.operators.joins import broadcast_if_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
 _PANEL_HTML_BYTES = 2**25
-# So many panels are sent their host's repeats by one task.
-_FAN_OUT = 4096
 
 _HOST = ["host", "panels"]
 _PANEL = [*_HOST, "panel"]
+_SHARD = [*_HOST, "shard"]
 _KEYS = "host long, panels long, panel long"
 _PARSED = "page_id long, url string, host long, panels long, blocks string"
-_SUBSTRINGS = f"{_KEYS}, hash long, pages long"
+_SUBSTRINGS = f"{_KEYS}, shard long, hashes array<long>, pages array<long>"
 _SLOTS = ", ".join([_KEYS, *(f"{name} long" for name in ("slot", *SLOT_COUNTS))])
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long"
 
@@ -78,11 +77,11 @@ def _extracted(pages: pa.Table | pa.RecordBatch, results: Sequence[tuple[str, in
     }
 
 
-def _extract_hosts(min_repeat: int, min_share: float, batches: Batches) -> Batches:
+def _extract_hosts(min_repeat: int, batches: Batches) -> Batches:
     for batch in whole_groups(small_batches(batches, _BATCH_BYTES, "blocks"), "host"):
         results = []
         for size in Counter(batch["host"].to_pylist()).values():
-            results += main_texts(_blocks(batch.slice(len(results), size)), min_repeat, min_share)
+            results += main_texts(_blocks(batch.slice(len(results), size)), min_repeat)
         yield pa.record_batch(_extracted(batch, results))
 
 
@@ -98,45 +97,38 @@ def _report(key: Sequence[pa.Scalar], **counts: Sequence[int]) -> pa.Table:
 
 
 def _listed_substrings(notes: pa.Table) -> Substrings:
-    listed = notes["substrings"].combine_chunks().flatten()
-    return Substrings(listed.field("hash").to_numpy(), listed.field("pages").to_numpy())
+    return Substrings(*(notes[name].combine_chunks().flatten().to_numpy() for name in Substrings._fields))
 
 
-def _common_on_host(reports: DataFrame, share: float) -> DataFrame:
-    """For every panel, the `substrings` that were reported on this share of its host's pages or more.
+def _in_lists(substrings: Substrings, by: str, places: np.ndarray, key: dict[str, pa.Scalar]) -> pa.Table:
+    """A row for each of the `places` that substrings go to, with that place in the column `by`."""
+    order = np.argsort(places, kind="stable")
+    distinct, sizes = np.unique(places, return_counts=True)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in substrings._asdict().items()}
+    keys = {name: pa.repeat(value, len(distinct)) for name, value in key.items()} | {by: distinct}
+    return pa.table({name: keys[name] for name in (*_PANEL, "shard")} | lists)
 
-    However large the host, there are at most as many as `1 / share` of its average pages have tokens.
-    """
-    totals = reports.groupBy(*_HOST, "hash").agg(F.sum("pages").alias("pages"))
-    # The empty substring is on every page, so the greatest count is the number of pages.
-    sizes = totals.groupBy(*_HOST).agg(F.max("pages").alias("host_pages"))
-    salts = F.ceil(F.col("panels") / _FAN_OUT)
-    salted = balanced_join(
-        totals.withColumn("salt", F.pmod("hash", salts)),
-        sizes.withColumn("salt", F.explode_outer(F.sequence(F.lit(0), salts - 1))),
-        [*_HOST, "salt"],
-    )
-    common = salted.where(F.col("pages") >= share * F.col("host_pages"))
-    lists = common.groupBy(*_HOST).agg(F.collect_list(F.struct("hash", "pages")).alias("substrings"))
-    firsts = F.sequence(F.lit(0), F.col("panels") - 1, F.lit(_FAN_OUT))
-    served = F.sequence("first", F.least(F.col("first") + _FAN_OUT, "panels") - 1)
-    senders = lists.withColumn("first", F.explode_outer(firsts)).repartition("host", "first")
-    return senders.select(*_HOST, F.explode_outer(served).alias("panel"), "substrings")
 
-
-def _extract_by_panels(hosted: DataFrame, min_repeat: int, min_share: float) -> DataFrame:
+def _extract_by_panels(hosted: DataFrame, min_repeat: int) -> DataFrame:
     dealt = map_batches(hosted, _parse_and_deal, f"{_PARSED}, panel long, counted boolean")
 
     def each_panel(step: Callable, notes: DataFrame, schema: str) -> DataFrame:
         return dealt.groupBy(*_PANEL).cogroup(notes.groupBy(*_PANEL)).applyInArrow(step, schema)
 
     def nominate(key, pages, notes):
-        found = _panel(pages, min_repeat).common_substrings(min_share / 2)
-        return _report(key, hash=found.hashes, pages=found.pages)
-
-    def recount(key, pages, notes):
-        found = _panel(pages, min_repeat).recount(_listed_substrings(notes))
-        return _report(key, hash=found.hashes, pages=found.pages)
+        # A host has as many shards as panels, so a shard gets about as many substrings as one panel has.
+        found, key = _panel(pages, min_repeat).substrings(), dict(zip(_PANEL, key))
+        return _in_lists(found, "shard", found.hashes % key["panels"].as_py(), key)
+
+    def recount(key, nominees):
+        hashes, pages = _listed_substrings(nominees)
+        holders = nominees["panel"].take(nominees["hashes"].combine_chunks().value_parent_indices()).to_numpy()
+        _, numbers = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+        # The empty substring tells every panel how many pages its host has.
+        kept = (totals >= REPEAT_PAGES) | (hashes == 0)
+        return _in_lists(Substrings(hashes[kept], totals[kept]), "panel", holders[kept], dict(zip(_SHARD, key)))
 
     def weigh_slots(key, pages, notes):
         slots = _panel(pages, min_repeat).slot_totals(_listed_substrings(notes))
@@ -146,22 +138,19 @@ def _extract_by_panels(hosted: DataFrame, min_repeat: int, min_share: float) ->
         slots = {row["slot"]: row for row in notes.select(["slot", *SLOT_COUNTS]).to_pylist()}
         return pa.table(_extracted(pages, _panel(pages, min_repeat).main_texts(_listed_substrings(notes), slots)))
 
-    # Panels keep silent about less than half the share. So of a repeat, more than the other half is reported.
-    no_notes = literal_rows(hosted.sparkSession, [], _KEYS)
-    nominees = _common_on_host(each_panel(nominate, no_notes, _SUBSTRINGS), min_share / 2)
-    repeats = _common_on_host(each_panel(recount, nominees, _SUBSTRINGS), min_share)
+    nominees = each_panel(nominate, literal_rows(hosted.sparkSession, [], _KEYS), _SUBSTRINGS)
+    repeats = nominees.groupBy(*_SHARD).applyInArrow(recount, _SUBSTRINGS).repartition(*_PANEL)
     # One row per panel enters each sum.
     on_host = {name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in SLOT_COUNTS}
     slots = each_panel(weigh_slots, repeats, _SLOTS).withColumns(on_host)
     return each_panel(extract, repeats.unionByName(slots, allowMissingColumns=True), _EXTRACTED)
 
 
-def extract_main_text(
-    pages: DataFrame, min_repeat: int = 4, panel_pages: int = 1024, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_repeat: int = 4, panel_pages: int = 1024) -> DataFrame:
     """The article of every page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in order by a space.
+    A repeat is a passage on two or more of a host's distinct pages, however many pages the host has.
 
     Every input row gives one row. Null or empty HTML gives an empty text, and so does a page without an article. Pages
     whose URL is null or has no host are compared with each other. Pages with the same visible text, repeated rows among
@@ -171,13 +160,12 @@ def extract_main_text(
         pages: `page_id`, `url` and `html`.
         min_repeat: The fewest tokens that make a repeat. Tokens are words, and the start and end of each block.
         panel_pages: About how many pages a task holds at once; fewer if they are long. It does not change the result.
-        min_share: A repeat is on two pages of a host or more, and on this share of them or more.
 
     Returns:
         `page_id`, `url`, `text`, and `n_repeated_words`: the visible words that were found in repeats.
     """
-    if min_repeat < 1 or panel_pages < 1 or not 0 < min_share <= 1:
-        raise ValueError("min_repeat and panel_pages must be positive, and min_share above 0 and at most 1")
+    if min_repeat < 1 or panel_pages < 1:
+        raise ValueError("min_repeat and panel_pages must be positive")
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     hosted = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -191,7 +179,7 @@ def extract_main_text(
 
     parsed = map_batches(sized.where(F.col("panels").isNull()), _parse, _PARSED)
     together = parsed.repartition("host").sortWithinPartitions("host")
-    extracted = map_batches(together, partial(_extract_hosts, min_repeat, min_share), _EXTRACTED)
+    extracted = map_batches(together, partial(_extract_hosts, min_repeat), _EXTRACTED)
     if large_hosts.isEmpty():
         return extracted
-    return extracted.union(_extract_by_panels(sized.where(F.col("panels").isNotNull()), min_repeat, min_share))
+    return extracted.union(_extract_by_panels(sized.where(F.col("panels").isNotNull()), min_repeat))

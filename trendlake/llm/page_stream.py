@@ -47,16 +47,14 @@ class PageStream:
             hashes = (hashes ^ hashes >> 29) * _MULTIPLIER + padded[shift : shift + len(hashes)]
         self._hashes = hashes.view(np.int64)
 
-    def substrings(self, first_pages: int, least: float = 1, among: np.ndarray | None = None) -> Substrings:
-        """The substrings that are on `least` or more of the `first_pages`, and if asked only those `among` some."""
+    def substrings(self, first_pages: int, least: int) -> Substrings:
+        """The substrings that are on `least` or more of the `first_pages`. With 0, those of the other pages too."""
         end = self._page_starts[first_pages]
-        pages, hashes = self._pages[:end], self._hashes[:end]
-        sharing = pages_sharing(self._tokens[:end], pages, self._length)
-        wanted = (sharing >= least) & (np.arange(end) + self._length < self._page_starts[pages + 1])
-        if among is not None:
-            wanted &= pc.is_in(hashes, pa.array(among)).to_numpy(zero_copy_only=False)
-        distinct, places = np.unique(hashes[wanted], return_index=True)
-        return Substrings(np.append(distinct, 0), np.append(sharing[wanted][places], first_pages))
+        sharing = np.zeros(len(self._tokens), np.int64)
+        sharing[:end] = pages_sharing(self._tokens[:end], self._pages[:end], self._length)
+        wanted = (sharing >= least) & (np.arange(len(sharing)) + self._length < self._page_starts[self._pages + 1])
+        distinct, firsts = np.unique(self._hashes[wanted], return_index=True)
+        return Substrings(np.append(distinct, 0), np.append(sharing[wanted][firsts], first_pages))
 
     def word_spread(self, repeats: Substrings) -> np.ndarray:
         """For each word, the most pages that any of the `repeats` that cover it is on, or 0."""
