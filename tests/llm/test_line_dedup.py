@@ -103,11 +103,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tile_rows):
     while len(lines) < 180:
         lines.append(edited(random.choice([lines[0], random.choice(lines)]), len(lines), random.randrange(4)))
     random.shuffle(lines)
-    prints = line_fingerprints([line.encode() for line in lines]).tolist()
+    prints = [line_fingerprints([line.encode() for line in lines], seed).tolist() for seed in range(matching.seeds)]
+
+    def close(differing):
+        return differing.bit_count() <= matching.max_bits and any(not differing & int(mask) for mask in matching.masks)
 
     def linked(i, j):
-        differing = prints[i] ^ prints[j]
-        meet = differing.bit_count() <= matching.max_bits and any(not differing & int(mask) for mask in matching.masks)
+        meet = any(close(seeded[i] ^ seeded[j]) for seeded in prints)
         return meet and 25 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
 
     least = least_reachable(len(lines), linked)
@@ -117,6 +119,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tile_rows):
     assert_rows(line_dedup_report(docs, matching).select("doc_id", "removed_lines"), expected)
 
 
+def test_many_lines_with_several_edits_that_one_fingerprint_misses_are_merged(spark):
+    pairs = [(prose(seed, 60), edited(prose(seed, 60), seed, 4)) for seed in range(400)]
+    first, second = (line_fingerprints([line.encode() for line in side]) for side in zip(*pairs))
+    missed = [pair for pair, table in zip(pairs, LineMatching().meeting_table(first ^ second)) if table < 0]
+    assert len(missed) > 40 and all(are_similar(*pair, 0.85) for pair in missed)
+    report = line_dedup_report(documents(spark, map("\n".join, missed)))
+    assert report.where("removed_lines = array(1)").count() > len(missed) / 2
+
+
 def test_the_first_occurrence_stays_as_written_and_blank_lines_survive(spark):
     long = prose(1, 12_000)
     texts = [

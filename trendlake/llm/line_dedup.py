@@ -1,6 +1,6 @@
 """Removing lines that recur across a corpus, exactly or with small changes.
 
-1. Every line is normalised and gets a digest and a SimHash. Equal lines are folded, so a line in a third of all
+1. Every line is normalised and gets a digest and SimHashes. Equal lines are folded, so a line in a third of all
    documents costs one row from here on.
 2. The distinct lines meet in the cells of `pigeonhole`, where their fingerprints alone single out the suspects.
 3. Only the suspects' texts are fetched, and their edit similarity decides on links. Lines that are already connected
@@ -10,7 +10,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +31,7 @@ from trendlake.operators.joins import balanced_join, is_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
-_OCCURRENCES = "row long, line int, digest long, fingerprint long"
+_OCCURRENCES = "row long, line int, digest long"
 # Together these 128 bits stand for a normalised line.
 _IDENTITY = ["digest", "fingerprint"]
 
@@ -40,10 +40,11 @@ _IDENTITY = ["digest", "fingerprint"]
 class LineMatching:
     """When two different normalised lines count as the same.
 
-    They are candidates if their fingerprints differ in at most `radius` of `blocks` blocks and in at most `max_bits`
-    bits. That takes in every pair within `radius` bits and many beyond. Candidates are linked if their edit similarity
-    is at least `similarity`. The defaults give keys of 21 bits, which suit up to some billion distinct lines; each
-    further block makes keys longer and tables more.
+    Each line has a fingerprint for each of `seeds` seeds. Two are candidates if for any seed their fingerprints differ
+    in at most `radius` of `blocks` blocks and in at most `max_bits` bits. That takes in every pair within `radius` bits
+    and many beyond, and each further seed finds some that the others miss. Candidates are linked if their edit
+    similarity is at least `similarity`. The defaults give keys of 21 bits, which suit up to some billion distinct
+    lines; each further block makes keys longer and tables more.
     """
 
     similarity: float = 0.85
@@ -51,10 +52,18 @@ class LineMatching:
     blocks: int = 6
     max_bits: int = 11
     tile_rows: int = 2048
+    seeds: int = 2
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or not 0 <= self.radius <= min(self.max_bits, self.blocks - 1):
             raise ValueError("similarity must be above 0 and at most 1, and radius at most max_bits and below blocks")
+        if self.seeds < 1:
+            raise ValueError("seeds must be positive")
+
+    @cached_property
+    def print_columns(self) -> list[str]:
+        """The name of each seed's fingerprint."""
+        return ["fingerprint", *(f"fingerprint_{seed}" for seed in range(1, self.seeds))]
 
     @cached_property
     def masks(self) -> np.ndarray:
@@ -70,7 +79,7 @@ class LineMatching:
         return tables
 
 
-def _occurrences(batches: Batches) -> Batches:
+def _occurrences(matching: LineMatching, batches: Batches) -> Batches:
     for batch in small_batches(batches, _BATCH_BYTES):
         texts = batch["text"].to_pylist()
         sizes = np.array([text.count("\n") + 1 for text in texts])
@@ -78,12 +87,13 @@ def _occurrences(batches: Batches) -> Batches:
         places = np.flatnonzero(np.fromiter(map(len, normalised), np.int64))
         owners = np.repeat(np.arange(len(texts)), sizes)[places]
         lines = list(filter(None, normalised))
+        prints = (line_fingerprints(lines, seed).view(np.int64) for seed in range(matching.seeds))
         yield pa.record_batch(
             {
                 "row": batch["row"].take(owners),
                 "line": (places - (np.cumsum(sizes) - sizes)[owners]).astype(np.int32),
                 "digest": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                "fingerprint": line_fingerprints(lines).view(np.int64),
+                **dict(zip(matching.print_columns, prints)),
             }
         )
 
@@ -135,11 +145,18 @@ def _with_notes(rows: DataFrame, notes: DataFrame, note: Column, how: str) -> Da
     return rows.join(F.broadcast(lists) if is_small(notes) else lists, "row", how)
 
 
+def _suspects_by(name: str, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The suspects by one of the fingerprints, with their `cell` and where they first occur."""
+    lines = distinct.select("node", F.col(name).alias("fingerprint"), "first")
+    cells = comparison_cells(lines, matching.masks, matching.tile_rows)
+    suspects = map_batches(cells, partial(_suspects, matching), "cell long, node long")
+    cell = F.xxhash64(F.lit(name), "cell").alias("cell")
+    return materialize(balanced_join(suspects, lines, ["node"]).select(cell, "node", "fingerprint", "first.*"))
+
+
 def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `node` that is connected to a lesser one, with the least as its `root`."""
-    cells = comparison_cells(distinct, matching.masks, matching.tile_rows)
-    suspects = map_batches(cells, partial(_suspects, matching), "cell long, node long")
-    wanted = materialize(balanced_join(suspects, distinct, ["node"]).select("cell", "node", "fingerprint", "first.*"))
+    wanted = reduce(DataFrame.union, (_suspects_by(name, distinct, matching) for name in matching.print_columns))
 
     holders = _with_notes(rows, wanted, F.struct("cell", "node", "fingerprint", "line"), "inner")
     fetched = with_value(
@@ -153,9 +170,11 @@ def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching)
 
 def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
     """The `row` and `line` of every occurrence that goes."""
-    occurrences = materialize(map_batches(rows.select("row", "text"), _occurrences, _OCCURRENCES))
+    schema = ", ".join([_OCCURRENCES, *(f"{name} long" for name in matching.print_columns)])
+    occurrences = materialize(map_batches(rows.select("row", "text"), partial(_occurrences, matching), schema))
     place = F.struct("row", "line")
-    folded = occurrences.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    equal_lines = occurrences.groupBy("digest", *matching.print_columns)
+    folded = equal_lines.agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     linked = _similar_lines(rows, distinct, matching)

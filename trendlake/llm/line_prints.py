@@ -55,7 +55,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _grams(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grams(lines: Sequence[bytes], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many grams each line has, and each gram's hash and whether it is long. A line has one gram at least.
 
     Short grams suffer least from a typo, but any two long lines share most of them. So a few grams, chosen by their
@@ -66,10 +66,11 @@ def _grams(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.ones(sizes.sum(), bool)
     inside[np.cumsum(sizes)[:, None] - np.arange(1, _LONG_GRAM)] = False
     windows = np.ndarray(len(inside), "<u8", b"".join(padded) + bytes(_LONG_GRAM), strides=(1,))[inside]
-    is_long = windows * _MULTIPLIER < 2**64 // _LONG_ONE_IN
+    salt = np.uint64(seed * int(_MULTIPLIER) % 2**64)
+    is_long = (windows ^ salt) * _MULTIPLIER < 2**64 // _LONG_ONE_IN
     grams = windows & (2 ** (8 * _SHORT_GRAM) - 1)
     grams[is_long] = windows[is_long]
-    return sizes - (_LONG_GRAM - 1), _mixed(grams), is_long
+    return sizes - (_LONG_GRAM - 1), _mixed(grams ^ salt), is_long
 
 
 def _cast_votes(counts: np.ndarray, hashes: np.ndarray, is_long: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -83,13 +84,13 @@ def _cast_votes(counts: np.ndarray, hashes: np.ndarray, is_long: np.ndarray, tur
     return np.bincount((bits ^ turns[:, None]).ravel(), votes.ravel(), 64 * len(counts)).reshape(-1, 64)
 
 
-def _tallies(lines: Sequence[bytes]) -> np.ndarray:
+def _tallies(lines: Sequence[bytes], seed: int) -> np.ndarray:
     """The sum of the votes on each of a line's 64 bits.
 
     A gram first votes on one bit. Bits that got no vote are settled in further rounds, each of which doubles the bits
     that a gram has voted on.
     """
-    counts, hashes, is_long = _grams(lines)
+    counts, hashes, is_long = _grams(lines, seed)
     tallies, voting = np.zeros((len(lines), 64)), np.arange(len(lines))
     for reach in (1, 2, 4, 8, 16, 32, 64):
         standing = tallies[voting]
@@ -103,9 +104,12 @@ def _tallies(lines: Sequence[bytes]) -> np.ndarray:
     return tallies
 
 
-def line_fingerprints(lines: Sequence[bytes]) -> np.ndarray:
-    """The SimHash of each line: a bit is set if the weighted votes of the line's grams on it add up to over zero."""
+def line_fingerprints(lines: Sequence[bytes], seed: int = 0) -> np.ndarray:
+    """The SimHash of each line: a bit is set if the weighted votes of the line's grams on it add up to over zero.
+
+    Each `seed` draws the votes and the long grams anew.
+    """
     fingerprints = np.empty(len(lines), np.uint64)
     for part in chunks(np.fromiter(map(len, lines), np.int64, len(lines)) + 64, _CHUNK_BYTES):
-        fingerprints[part] = np.packbits(_tallies(lines[part]) > 0, bitorder="little").view("<u8")
+        fingerprints[part] = np.packbits(_tallies(lines[part], seed) > 0, bitorder="little").view("<u8")
     return fingerprints
