@@ -57,6 +57,18 @@ def test_near_copies_share_a_class_whatever_frames_them(spark):
     assert_rows(classes, [*((number, 0) for number in range(61)), (61, 61), (62, 62)])
 
 
+def test_texts_with_few_chains_are_classed_by_all_their_words(spark):
+    def listing(name, words):
+        return " ".join(f"{name}{number}" for number in range(words))
+
+    # The notice is made up for this test.
+    notice = "the terms apply without exception"
+    texts = [f"{listing(name, words)} {notice}" for name, words in (("a", 500), ("b", 250), ("c", 8), ("d", 8))]
+    texts += [edited(texts[0], 1, 2), listing("e", 300), edited(listing("e", 300), 1, 2)]
+    classes = fingerprint_documents(documents(spark, texts)).select("doc_id", "class_id")
+    assert_rows(classes, list(enumerate([0, 1, 2, 3, 0, 5, 5])))
+
+
 def test_odd_rows_each_get_a_fingerprint(spark):
     found = records_of(fingerprint_documents(odd_documents(spark)))
     expected = [(doc_id, doc_id if (text or "").strip() else 0) for doc_id, text, _ in ODD_ROWS]

@@ -25,16 +25,21 @@ ANCHORS = frozenset(
     el los las una del es son
     """.split()
 )
+# Chains stand for a text if they can cover this share of its words; in running prose they reach over half.
+_LEAST_COVER = 0.25
+# Fewer chains than this may all come from a stock phrase, so they must be able to cover the whole text.
+_FEW_CHAINS = 8
 
 
 def spot_signatures(text: Column, chain_words: int = 4, anchors: Collection[str] = ANCHORS) -> Column:
     """The sorted, distinct 64-bit hashes of each anchor together with the next `chain_words` content words.
 
     Words are runs of letters and digits, lower-cased; stop words and anchors are not content. A chain may be cut short
-    by the end of the text. A text without anchors, such as a null or empty one, has one signature: the hash of all its
-    words. So there is always at least one, and equal texts have equal signatures.
+    by the end of the text. If the distinct chains are too few to stand for the text, every run of `chain_words` + 1
+    words is a signature too, and a shorter text, even a null or empty one, is one such run. So there is always at
+    least one, and equal texts have equal signatures.
     """
-    common = sorted({*STOP_WORDS, *anchors})
+    common, span = sorted({*STOP_WORDS, *anchors}), chain_words + 1
 
     def chains(words: Column, content: Column) -> Column:
         def chain(place: Column, earlier_stops: Column) -> Column:
@@ -45,9 +50,18 @@ def spot_signatures(text: Column, chain_words: int = 4, anchors: Collection[str]
         stops = F.filter(counting(F.size(words)), lambda place: words[place].isin(*common))
         return F.sort_array(F.array_distinct(F.array_compact(F.transform(stops, chain))))
 
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - span, F.lit(0)))
+        return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(span))))
+
     def signatures(words: Column) -> Column:
+        def completed(found: Column) -> Column:
+            needed = F.when(F.size(found) < _FEW_CHAINS, 1.0).otherwise(_LEAST_COVER) * F.size(words)
+            enough = (F.size(found) > 0) & (F.size(found) * span >= needed)
+            return F.when(enough, found).otherwise(F.sort_array(F.array_union(found, shingles(words))))
+
         spots = with_value(F.filter(words, lambda word: ~word.isin(*common)), lambda content: chains(words, content))
-        return with_value(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(words))))
+        return with_value(spots, completed)
 
     return with_value(words_of(F.lower(text), r"[\p{L}\p{M}\p{N}]+"), signatures)
 
