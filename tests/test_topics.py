@@ -17,7 +17,7 @@ from trendlake.monitoring.recovery import recovered_messages
 from trendlake.monitoring.topic import message_schema_drift
 from trendlake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, RESPONSE
 from trendlake.sources import scratch
-from trendlake.sources.responses import read_bodies
+from trendlake.sources.responses import body_items, read_bodies
 from trendlake.sources.topics import open_topic
 from trendlake.streaming.ingest import ingest_bronze
 
@@ -82,6 +82,22 @@ def test_saved_responses_are_read_in_every_layout(spark, lake, tmp_path):
     assert_rows(read_bodies(spark, lines, max_body_bytes=10), rows_of(read_bodies(spark, lines)))
 
 
+def test_the_size_of_a_file_does_not_change_its_bodies(spark, tmp_path):
+    # The replies, whole and broken, are made up for this test.
+    saved = {
+        "indented file.json": json.dumps({"items": [{"id": "a"}]}, indent=2),
+        "items.json": '{"items": [\n{"id": "b"}\n,\n{"id": "c"}\n\n ,\n{"id": "d"}\n]}',
+        "many lines.jsonl": '{"items": [\n' + '{"items": [{"id": "e"}]}\n' * 3,
+        "broken.jsonl": ']}\n{"items": [{"id": "f"}]}\n]}',
+        "page.json": "<html>\n<p>Busy</p>\n</html>",
+    }
+    for name, text in saved.items():
+        (tmp_path / name).write_text(text)
+    as_large = read_bodies(spark, str(tmp_path), max_body_bytes=10)
+    assert_rows(body_items(as_large).select("item.id"), [(name,) for name in "abcdeeef"])
+    assert_rows(as_large, rows_of(read_bodies(spark, str(tmp_path))))
+
+
 def test_topics_can_share_a_folder(spark, topic):
     publish_messages(bronze_frame(spark, A), topic)
     publish_messages(bronze_frame(spark, B), FolderTopic(spark, topic.path, "other"))

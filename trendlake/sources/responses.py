@@ -13,7 +13,7 @@ from trendlake.schemas import API_ITEM, MESSAGE_COLUMNS, POLL
 
 HTTP_OK = 200
 
-# Replies are a few kilobytes, so a file beyond this size holds one per line and is split over tasks.
+# A file beyond this size is split over tasks if its lines show that it holds one reply per line.
 MAX_BODY_BYTES = 16 * 2**20
 
 # Spark's default format for JSON files stops at milliseconds.
@@ -56,21 +56,29 @@ def read_bodies(spark: SparkSession, path: str, max_body_bytes: int = MAX_BODY_B
     """The `file` and `response_body` of every reply saved under a path, readable or not.
 
     A file is one body, on one line or several, unless it is no JSON object while one of its unindented lines is. Then
-    each line that is not blank is a body, and so it is in files larger than `max_body_bytes`.
+    each line that is not blank is a body. Files larger than `max_body_bytes` are scanned once beforehand, so that those
+    with a body per line need not fit in one task. That size does not change the result.
     """
 
+    def is_body(line: Column) -> Column:
+        return line.startswith("{") & is_object(line)
+
     def bodies_of(text: Column) -> Column:
         lines = F.split(text, r"\r\n?|\n")
-        by_line = ~is_object(text) & F.exists(lines, lambda line: line.startswith("{") & is_object(line))
+        by_line = ~is_object(text) & F.exists(lines, is_body)
         return F.when(by_line, lines).otherwise(F.array(F.rtrim(text, F.lit("\r\n"))))
 
-    def texts(whole: bool) -> DataFrame:
-        found = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-        size = F.col("_metadata.file_size")
-        return found.where(size <= max_body_bytes if whole else size > max_body_bytes)
-
+    whole, lines = (spark.read.text(path, wholetext=flag, recursiveFileLookup=True) for flag in (True, False))
     file, text = F.col("_metadata.file_path"), F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    bodies = texts(True).select(file, F.explode(with_value(text, bodies_of))).union(texts(False).select(file, "value"))
+    large = F.col("_metadata.file_size") > max_body_bytes
+    # Inside a larger object, a line that is an object is followed by one that starts with a comma or a closing bracket.
+    # So a file with too few of those cannot be one object.
+    surplus = F.count_if(is_body(F.col("value"))) - F.count_if(F.col("value").rlike(r"^\s*[,\]}]"))
+    undecided = lines.where(large).groupBy(file.alias("file")).agg(surplus.alias("surplus")).where("surplus <= 1")
+    split = large & ~file.isin([row["file"] for row in undecided.collect()])
+
+    bodies = whole.where(~split).select(file, F.explode(with_value(text, bodies_of)))
+    bodies = bodies.union(lines.where(split).select(file, "value"))
     return bodies.toDF("file", "response_body").where(F.col("response_body").rlike(r"\S"))
 
 
