@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.measuring import recorded_stages
 from trendlake.llm.boilerplate import main_texts
 from trendlake.llm.html_blocks import page_blocks
 from trendlake.llm.html_extraction import extract_main_text
@@ -150,6 +151,15 @@ def test_all_passes_over_a_large_host_share_one_parse_and_one_shuffle(spark, tmp
     assert [plan.count(f"{step}(") for step in ("_parse_and_deal", "nominate", "recount", "weigh_slots")] == [1] * 4
 
 
+def test_a_large_host_shuffles_less_than_its_html(spark, tmp_path):
+    rows = [(number, "//a.example", f"<p>All the news of the day<p>{prose(number, 1500)}") for number in range(80)]
+    frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages"))
+    with recorded_stages(spark) as stages:
+        extracted = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), panel_pages=20)
+        assert_rows(extracted.select("page_id", "text"), [(number, prose(number, 1500)) for number in range(80)])
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(len(page) for *_, page in rows)
+
+
 def test_odd_pages_each_get_a_text(spark):
     long = prose(1, 200_000)
     rows = [(1, None, None), (None, "no url", ""), (3, "", "<p>é🎉"), *[(4, "http://a.example/", f"<p>{long}")] * 2]

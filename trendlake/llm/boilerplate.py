@@ -134,6 +134,10 @@ class Panel:
         self._distinct = list(own | dict.fromkeys(filter(None, self._pages)))
         self._stream = PageStream(self._distinct, min_repeat)
 
+    def hashes(self) -> np.ndarray:
+        """The hashes of all `substrings`, in the same order, without counting their pages."""
+        return self._stream.hashes()
+
     def substrings(self, least: int = 0) -> Substrings:
         """The substrings of any page, with the number of counted pages that each is on, if that is `least` or more."""
         return self._stream.substrings(self._counted, least)

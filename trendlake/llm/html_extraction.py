@@ -3,12 +3,15 @@
 Pages are parsed where they are read, so scripts, styles and markup never reach the shuffle that brings each host's
 pages together. There `boilerplate` builds a suffix array over them and removes what their template repeats.
 
-A host that is too large for one task is dealt into panels with a suffix array each. Its counts stay exact: the panels
-nominate all their substrings, these are added up by hash, and each repeat is sent back to the panels that hold it.
+A host that is too large for one task is dealt into panels with a suffix array each. Its counts stay exact. Most
+substrings are on one page only, so the panels first compare short prefixes of all their hashes, which proves that for
+nearly all of those. They nominate the rest in full, these are added up by hash, and each repeat is sent back to the
+panels that hold it. See Sanders et al., "Communication Efficient Algorithms for Fundamental Big Data Problems", 2013.
 The passes are part of one plan, so they all read the same shuffle of the texts.
 """
 
 import json
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -24,19 +27,22 @@ from trendlake.llm.boilerplate import REPEAT_PAGES, SLOT_COUNTS, Panel, main_tex
 from trendlake.llm.frames import literal_rows
 from trendlake.llm.html_blocks import Block, page_blocks
 from trendlake.llm.page_stream import Substrings
+from trendlake.llm.varints import decode_lists, encode_lists
 from trendlake.llm.workers import Batches, map_batches, small_batches, whole_groups
 from trendlake.operators.joins import broadcast_if_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
 _PANEL_HTML_BYTES = 2**25
+# A host has as many shards as panels. Each owns so many prefixes, far more than a panel has substrings.
+_SHARD_PREFIXES = 2**25
 
 _HOST = ["host", "panels"]
 _PANEL = [*_HOST, "panel"]
 _SHARD = [*_HOST, "shard"]
 _KEYS = "host long, panels long, panel long"
-_PARSED = "page_id long, url string, host long, panels long, blocks string"
-_SUBSTRINGS = f"{_KEYS}, shard long, hashes array<long>, pages array<long>"
+_PARSED = "page_id long, url string, host long, panels long, blocks binary"
+_ROUTE = f"{_KEYS}, shard long"
 _SLOTS = ", ".join([_KEYS, *(f"{name} long" for name in ("slot", *SLOT_COUNTS))])
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long"
 
@@ -44,7 +50,8 @@ _EXTRACTED = "page_id long, url string, text string, n_repeated_words long"
 def _parse(batches: Batches) -> Batches:
     for batch in small_batches(batches, _BATCH_BYTES, "html"):
         blocks = [json.dumps(page_blocks(html), ensure_ascii=False) for html in batch["html"].to_pylist()]
-        yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.string()))
+        deflated = [zlib.compress(page.encode()) for page in blocks]
+        yield batch.drop_columns("html").append_column("blocks", pa.array(deflated, pa.binary()))
 
 
 def _parse_and_deal(batches: Batches) -> Batches:
@@ -56,7 +63,7 @@ def _parse_and_deal(batches: Batches) -> Batches:
     for batch in _parse(batches):
         places, counted = [], []
         for host, panels, blocks in zip(*(batch[name].to_pylist() for name in (*_HOST, "blocks"))):
-            digest = xxh3_128_intdigest(f"{host} {blocks}".encode())
+            digest = xxh3_128_intdigest(f"{host} ".encode() + zlib.decompress(blocks))
             copy = seen[digest]
             seen[digest] += 1
             places.append((xxh3_128_intdigest(f"{digest} {task} {copy}".encode()) if copy else digest) % panels)
@@ -65,7 +72,7 @@ def _parse_and_deal(batches: Batches) -> Batches:
 
 
 def _blocks(pages: pa.Table | pa.RecordBatch) -> Iterator[list[Block]]:
-    return (list(map(Block._make, json.loads(blocks))) for blocks in pages["blocks"].to_pylist())
+    return (list(map(Block._make, json.loads(zlib.decompress(blocks)))) for blocks in pages["blocks"].to_pylist())
 
 
 def _extracted(pages: pa.Table | pa.RecordBatch, results: Sequence[tuple[str, int]]) -> dict:
@@ -96,50 +103,84 @@ def _report(key: Sequence[pa.Scalar], **counts: Sequence[int]) -> pa.Table:
     return pa.table({name: pa.repeat(value, rows) for name, value in zip(_PANEL, key)} | columns)
 
 
-def _listed_substrings(notes: pa.Table) -> Substrings:
-    return Substrings(*(notes[name].combine_chunks().flatten().to_numpy() for name in Substrings._fields))
+def _prefixes(hashes: np.ndarray, panels: pa.Scalar) -> np.ndarray:
+    """Hashes scaled down, in the same order, to the prefixes that the shards of a host own."""
+    return hashes // np.uint64(2**64 // (_SHARD_PREFIXES * panels.as_py()) + 1)
 
 
-def _in_lists(substrings: Substrings, by: str, places: np.ndarray, key: dict[str, pa.Scalar]) -> pa.Table:
-    """A row for each of the `places` that substrings go to, with that place in the column `by`."""
-    order = np.argsort(places, kind="stable")
-    distinct, sizes = np.unique(places, return_counts=True)
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in substrings._asdict().items()}
-    keys = {name: pa.repeat(value, len(distinct)) for name, value in key.items()} | {by: distinct}
+def _in_lists(key: dict[str, pa.Scalar], by: str, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each of the `targets` that numbers go to, with that target in the column `by`."""
+    order = np.argsort(targets, kind="stable")
+    distinct, sizes = np.unique(targets, return_counts=True)
+    lists = {name: encode_lists(values[order], sizes, ascending=name != "pages") for name, values in columns.items()}
+    keys = {name: pa.repeat(value, len(distinct)) for name, value in key.items()} | {by: distinct.astype(np.int64)}
     return pa.table({name: keys[name] for name in (*_PANEL, "shard")} | lists)
 
 
+def _listed(notes: pa.Table, name: str) -> np.ndarray:
+    return decode_lists(notes[name], ascending=name != "pages")[0]
+
+
+def _listed_repeats(panel: Panel, notes: pa.Table) -> Substrings:
+    """A panel is told of its repeats by their `places` among its own hashes."""
+    return Substrings(panel.hashes()[_listed(notes, "places")], _listed(notes, "pages").astype(np.int64))
+
+
 def _extract_by_panels(hosted: DataFrame, min_repeat: int) -> DataFrame:
     dealt = map_batches(hosted, _parse_and_deal, f"{_PARSED}, panel long, counted boolean")
 
     def each_panel(step: Callable, notes: DataFrame, schema: str) -> DataFrame:
         return dealt.groupBy(*_PANEL).cogroup(notes.groupBy(*_PANEL)).applyInArrow(step, schema)
 
+    def sketch(key, pages, notes):
+        key = dict(zip(_PANEL, key))
+        prefixes = _prefixes(_panel(pages, min_repeat).hashes(), key["panels"])
+        shards = prefixes // _SHARD_PREFIXES
+        first_places = pa.array(np.unique(shards, return_index=True)[1])
+        return _in_lists(key, "shard", shards, prefixes=prefixes).append_column("first_place", first_places)
+
+    def compare(key, sketches):
+        prefixes, sizes = decode_lists(sketches["prefixes"], ascending=True)
+        shifts = sketches["first_place"].to_numpy() - (np.cumsum(sizes) - sizes)
+        _, numbers, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(counts[numbers] > 1)
+        rows = np.repeat(np.arange(len(sizes)), sizes)[shared]
+        holders = sketches["panel"].to_numpy()[rows]
+        return _in_lists(dict(zip(_SHARD, key)), "panel", holders, places=shared + shifts[rows])
+
     def nominate(key, pages, notes):
-        # A host has as many shards as panels, so a shard gets about as many substrings as one panel has.
         found, key = _panel(pages, min_repeat).substrings(), dict(zip(_PANEL, key))
-        return _in_lists(found, "shard", found.hashes % key["panels"].as_py(), key)
+        wanted = found.pages >= REPEAT_PAGES
+        wanted[0] = wanted[_listed(notes, "places")] = True
+        hashes = found.hashes[wanted]
+        shards = _prefixes(hashes, key["panels"]) // _SHARD_PREFIXES
+        return _in_lists(key, "shard", shards, places=np.flatnonzero(wanted), hashes=hashes, pages=found.pages[wanted])
 
     def recount(key, nominees):
-        hashes, pages = _listed_substrings(nominees)
-        holders = nominees["panel"].take(nominees["hashes"].combine_chunks().value_parent_indices()).to_numpy()
+        hashes, sizes = decode_lists(nominees["hashes"], ascending=True)
+        holders, places = np.repeat(nominees["panel"].to_numpy(), sizes), _listed(nominees, "places")
         _, numbers = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+        totals = np.bincount(numbers, _listed(nominees, "pages")).astype(np.int64)[numbers]
         # The empty substring tells every panel how many pages its host has.
         kept = (totals >= REPEAT_PAGES) | (hashes == 0)
-        return _in_lists(Substrings(hashes[kept], totals[kept]), "panel", holders[kept], dict(zip(_SHARD, key)))
+        return _in_lists(dict(zip(_SHARD, key)), "panel", holders[kept], places=places[kept], pages=totals[kept])
 
     def weigh_slots(key, pages, notes):
-        slots = _panel(pages, min_repeat).slot_totals(_listed_substrings(notes))
+        panel = _panel(pages, min_repeat)
+        slots = panel.slot_totals(_listed_repeats(panel, notes))
         return _report(key, slot=list(slots), **{name: [slot[name] for slot in slots.values()] for name in SLOT_COUNTS})
 
     def extract(pages, notes):
         slots = {row["slot"]: row for row in notes.select(["slot", *SLOT_COUNTS]).to_pylist()}
-        return pa.table(_extracted(pages, _panel(pages, min_repeat).main_texts(_listed_substrings(notes), slots)))
-
-    nominees = each_panel(nominate, literal_rows(hosted.sparkSession, [], _KEYS), _SUBSTRINGS)
-    repeats = nominees.groupBy(*_SHARD).applyInArrow(recount, _SUBSTRINGS).repartition(*_PANEL)
+        panel = _panel(pages, min_repeat)
+        return pa.table(_extracted(pages, panel.main_texts(_listed_repeats(panel, notes), slots)))
+
+    nothing = literal_rows(hosted.sparkSession, [], _KEYS)
+    sketches = each_panel(sketch, nothing, f"{_ROUTE}, prefixes binary, first_place long")
+    shared = sketches.groupBy(*_SHARD).applyInArrow(compare, f"{_ROUTE}, places binary")
+    nominees = each_panel(nominate, shared, f"{_ROUTE}, places binary, hashes binary, pages binary")
+    recounted = nominees.groupBy(*_SHARD).applyInArrow(recount, f"{_ROUTE}, places binary, pages binary")
+    repeats = recounted.repartition(*_PANEL)
     # One row per panel enters each sum.
     on_host = {name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in SLOT_COUNTS}
     slots = each_panel(weigh_slots, repeats, _SLOTS).withColumns(on_host)

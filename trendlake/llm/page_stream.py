@@ -18,7 +18,7 @@ _MARK = "\n"
 
 
 class Substrings(NamedTuple):
-    """Substrings by their 64-bit hashes, and on how many pages each is. The empty one, 0, is there and is on all."""
+    """Substrings by ascending 64-bit hash, and on how many pages each is. The empty one, 0, is first and on all."""
 
     hashes: np.ndarray
     pages: np.ndarray
@@ -45,16 +45,22 @@ class PageStream:
         hashes = np.zeros(len(self._tokens), np.uint64)
         for shift in range(length):
             hashes = (hashes ^ hashes >> 29) * _MULTIPLIER + padded[shift : shift + len(hashes)]
-        self._hashes = hashes.view(np.int64)
+        self._hashes = hashes
+        self._within_page = np.arange(len(hashes)) + length < self._page_starts[self._pages + 1]
+
+    def hashes(self) -> np.ndarray:
+        """The distinct hashes of the substrings of all pages, after that of the empty one."""
+        hashes = np.sort(self._hashes[self._within_page])
+        return np.concatenate([np.zeros(1, np.uint64), hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def substrings(self, first_pages: int, least: int) -> Substrings:
         """The substrings that are on `least` or more of the `first_pages`. With 0, those of the other pages too."""
         end = self._page_starts[first_pages]
         sharing = np.zeros(len(self._tokens), np.int64)
         sharing[:end] = pages_sharing(self._tokens[:end], self._pages[:end], self._length)
-        wanted = (sharing >= least) & (np.arange(len(sharing)) + self._length < self._page_starts[self._pages + 1])
+        wanted = (sharing >= least) & self._within_page
         distinct, firsts = np.unique(self._hashes[wanted], return_index=True)
-        return Substrings(np.append(distinct, 0), np.append(sharing[wanted][firsts], first_pages))
+        return Substrings(np.append(np.uint64(0), distinct), np.append(first_pages, sharing[wanted][firsts]))
 
     def word_spread(self, repeats: Substrings) -> np.ndarray:
         """For each word, the most pages that any of the `repeats` that cover it is on, or 0."""
