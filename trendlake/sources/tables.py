@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from trendlake.functions.times import utc_date
 from trendlake.operators.joins import unmatched_rows
+from trendlake.session import default_settings
 from trendlake.sources import files, staging
 from trendlake.sources.staging import WriteId
 
@@ -30,6 +31,8 @@ _ANY_FILE_AGE = "1000000d"
 # What Spark calls the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_KEY = "rewritten_file"
+# With a file open for each folder, a task need not hold and sort its rows first. It only sorts beyond so many folders.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class Layout(NamedTuple):
@@ -114,7 +117,8 @@ class Table:
         """
         partition_columns = self._partition_columns()
         folders = self._folders(partition_by) if partition_columns is None else partition_columns
-        return self._write(rows, folders, [], once)
+        with default_settings(rows.sparkSession, _OPEN_FILES):
+            return self._write(rows, folders, [], once)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), once: WriteId | None = None) -> bool:
         """Replace both rows and schema. `rows` may be computed from this very table."""
