@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.measuring import recorded_stages
+from trendlake import session
 from trendlake.plans.catalog import RUNS
 from trendlake.plans.trial import march
 
 ROWS = 12_000
 JOBS = [
     "append_stream",
+    "backfill_bronze",
 ]
 
 
@@ -33,11 +35,12 @@ def observation(number):
 
 
 @pytest.fixture
-def long_export(odd_export, tmp_path, settings):
+def long_export(odd_export, tmp_path, settings, monkeypatch):
     settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
     folder = shutil.copytree(odd_export, tmp_path / "export", ignore=shutil.ignore_patterns("bronze_observations*"))
     bronze = folder / "bronze_observations.parquet"
     pq.write_table(pa.Table.from_pylist(list(map(observation, range(ROWS)))), bronze, row_group_size=ROWS // 20)
+    monkeypatch.setattr(session, "SPLIT_BYTES", bronze.stat().st_size // 4, raising=False)
     return str(folder)
 
 
@@ -47,3 +50,14 @@ def test_tasks_that_hold_their_rows_scan_a_small_part(spark, long_export, name):
         RUNS[name](spark, long_export).write.format("noop").save(mode="append")
     held = [stage.inputRecords() / stage.numTasks() for stage in stages if stage.peakExecutionMemory()]
     assert sum(stage.inputRecords() for stage in stages) >= ROWS and max(held, default=0) < ROWS / 3
+
+
+@pytest.mark.parametrize(("own", "inside"), [(None, 2**24), ("1g", 2**24), ("1m", 2**20)])
+def test_the_split_size_is_only_lowered_and_then_restored(spark, settings, own, inside):
+    name = "spark.sql.files.maxPartitionBytes"
+    settings({name: own} if own else {})
+    with session.small_splits(spark):
+        with session.small_splits(spark):
+            assert int(spark.conf.get(name)) == inside
+        assert int(spark.conf.get(name)) == inside
+    assert spark.conf.get(name, None) == own

@@ -14,6 +14,7 @@ from trendlake.jobs.checks import require_row_count
 from trendlake.monitoring.topic import validate_messages
 from trendlake.operators.joins import missing_rows
 from trendlake.schemas import BRONZE, COMMIT, POSITION_COLUMNS
+from trendlake.session import small_tasks
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.messages import decode_messages
 from trendlake.sources.scratch import materialize, materialized
@@ -87,7 +88,9 @@ def backfill_bronze(topic: Topic, lake: Lake, clock: datetime | None = None) ->
     """
     with materialized(lake.spark, replay_messages(topic).where(F.col("video_id").isNotNull())) as sent:
         # Bronze reaches much further back than the topic.
-        missed = materialize(missing_rows(sent, lake.bronze.read(BRONZE).where(_same_times(sent))))
+        landed = lake.bronze.read(BRONZE).where(_same_times(sent)).select(*sent.columns)
+        with small_tasks(sent.union(landed)):
+            missed = materialize(missing_rows(sent, landed))
     lake.bronze.append(stamp_time(missed, "processing_time", clock))
     return missed
 

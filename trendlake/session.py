@@ -5,7 +5,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark cuts files by their stored size, and Bronze is some twenty times larger in a task that sorts or groups it.
+SPLIT_BYTES = 16 * 2**20
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,9 +18,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# By session and setting, how many `default_settings` blocks rely on it.
+# By session and setting, how many blocks rely on it.
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
 _open_blocks_lock = Lock()
+# By session, the split size that its owner had set before the first of the open `small_splits` blocks.
+_own_split_sizes: dict[SparkSession, str | None] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,3 +52,37 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 if not _open_blocks[spark, name]:
                     del _open_blocks[spark, name]
                     spark.conf.unset(name)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """For the length of the block, a task scans `SPLIT_BYTES` at most, or one row group if that is larger.
+
+    A smaller size that the session has stays. Blocks in several threads may overlap.
+    """
+    with _open_blocks_lock:
+        if spark not in _own_split_sizes:
+            _own_split_sizes[spark] = spark.conf.get(_SPLIT_SIZE, None)
+            spark.conf.set(_SPLIT_SIZE, min(spark._jconf.filesMaxPartitionBytes(), SPLIT_BYTES))
+        _open_blocks[spark, _SPLIT_SIZE] += 1
+    try:
+        yield
+    finally:
+        with _open_blocks_lock:
+            _open_blocks[spark, _SPLIT_SIZE] -= 1
+            if not _open_blocks[spark, _SPLIT_SIZE]:
+                del _open_blocks[spark, _SPLIT_SIZE]
+                if (own := _own_split_sizes.pop(spark)) is None:
+                    spark.conf.unset(_SPLIT_SIZE)
+                else:
+                    spark.conf.set(_SPLIT_SIZE, own)
+
+
+@contextmanager
+def small_tasks(scanned: DataFrame) -> Iterator[None]:
+    """`small_splits` for grouping rows that are mostly distinct: shuffles also get a partition for every split."""
+    spark = scanned.sparkSession
+    with small_splits(spark):
+        partitions = max(scanned.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}):
+            yield
