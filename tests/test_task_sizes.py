@@ -16,6 +16,7 @@ ROWS = 12_000
 JOBS = [
     "append_stream",
     "backfill_bronze",
+    "incremental_silver",
 ]
 
 

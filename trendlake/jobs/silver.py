@@ -12,6 +12,7 @@ from trendlake.jobs.progress import latest_time
 from trendlake.operators.dedup import dedup_by_key
 from trendlake.operators.joins import balanced_join, broadcast_if_small, unmatched_rows
 from trendlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
+from trendlake.session import small_splits
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.scratch import materialize, materialized
 from trendlake.streaming.sinks import start_stream
@@ -57,11 +58,12 @@ def refresh_silver_incrementally(lake: Lake, clock: datetime | None = None) -> N
     The result is the same, since every video in those files is in Silver already. But the cost follows the day's
     new rows instead of the whole history.
     """
-    start_stream(
-        lake.bronze.stream(BRONZE, batch_bytes=None),
-        lambda new_rows, _: _insert_first_sightings(new_rows, lake, clock),
-        lake.checkpoint(f"{lake.dataset}_to_silver"),
-    ).awaitTermination()
+    with small_splits(lake.spark):
+        start_stream(
+            lake.bronze.stream(BRONZE, batch_bytes=None),
+            lambda new_rows, _: _insert_first_sightings(new_rows, lake, clock),
+            lake.checkpoint(f"{lake.dataset}_to_silver"),
+        ).awaitTermination()
 
 
 def refresh_silver_unordered(lake: Lake, clock: datetime | None = None) -> None:

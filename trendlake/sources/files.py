@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.session import default_settings
+from trendlake.session import SPLIT_BYTES, default_settings
 
 # Spark's default, INT96, has no Parquet statistics, so filters on times could not skip row groups.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A row group cannot be split, so it is the least that a later task reads.
+_PARQUET_OPTIONS = {"parquet.block.size": str(SPLIT_BYTES)}
 _HIDDEN = ("_", ".")
 
 
@@ -109,4 +111,4 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write rows to a folder that does not exist yet."""
     with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
-        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+        rows.write.options(**_PARQUET_OPTIONS | options).partitionBy(*partition_by).parquet(path)
