@@ -17,6 +17,7 @@ JOBS = [
     "append_stream",
     "backfill_bronze",
     "incremental_silver",
+    "bronze_quality_report",
 ]
 
 

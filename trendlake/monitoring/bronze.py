@@ -22,6 +22,8 @@ from trendlake.functions.times import (
 from trendlake.operators.ranking import order_statistics, percentile_position
 from trendlake.operators.running import earlier, with_running
 from trendlake.schemas import MESSAGE_COLUMNS
+from trendlake.session import small_tasks
+from trendlake.sources.scratch import materialize
 
 
 def quality_rules() -> dict[str, Column]:
@@ -48,11 +50,13 @@ def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """Per day of landing: the rows, those that break each of the `quality_rules`, and those that repeat another."""
     copies = F.col("count")
     distinct = bronze.groupBy(utc_date("processing_time").alias("landed_date"), *MESSAGE_COLUMNS).count()
-    return distinct.groupBy("landed_date").agg(
+    report = distinct.groupBy("landed_date").agg(
         F.sum(copies).alias("total_rows"),
         *(F.sum(F.when(broken, copies).otherwise(0)).alias(rule) for rule, broken in quality_rules().items()),
         F.sum(copies - 1).alias("repeats"),
     )
+    with small_tasks(bronze):
+        return materialize(report)
 
 
 def ingest_latency(bronze: DataFrame) -> DataFrame:
