@@ -18,6 +18,8 @@ JOBS = [
     "backfill_bronze",
     "incremental_silver",
     "bronze_quality_report",
+    "dedup_by_key",
+    "channel_engagement",
 ]
 
 

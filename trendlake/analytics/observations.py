@@ -59,7 +59,7 @@ def views_on_days(observed: DataFrame, video_days: DataFrame) -> DataFrame:
 def latest_observations(observed: DataFrame, *columns: str) -> DataFrame:
     """Each video's newest `observed_at` and `viewcount`, with `columns` from the same row; higher values win ties."""
     order = ["observed_at", "viewcount", *columns]
-    return greatest_by_key(observed.select("video_id", *order), ["video_id"], order)
+    return materialize(greatest_by_key(observed.select("video_id", *order), ["video_id"], order))
 
 
 def video_hours() -> WindowSpec:

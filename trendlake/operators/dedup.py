@@ -2,6 +2,8 @@
 
 These are aggregates, not windows: every task reduces its rows to one per key before the shuffle, so a key with
 a third of all rows costs no more than any other. Null keys form one group.
+
+To do so a task sorts its split. Write or `materialize` a result from a large table, which keeps the splits small.
 """
 
 from collections.abc import Sequence

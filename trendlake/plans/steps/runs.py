@@ -12,6 +12,7 @@ from trendlake.schemas import POSITION_COLUMNS, WIDE_MESSAGE
 from trendlake.sources import responses, topics
 from trendlake.sources.export import Export
 from trendlake.sources.messages import decode_messages, encode_messages
+from trendlake.sources.scratch import materialize
 from trendlake.streaming import sinks
 
 
@@ -177,4 +178,4 @@ def stamp_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze row that landed first for each video, and one for all rows without a video id."""
-    return dedup.dedup_by_key(Export(spark, folder).bronze, ["video_id"], ["processing_time"])
+    return materialize(dedup.dedup_by_key(Export(spark, folder).bronze, ["video_id"], ["processing_time"]))

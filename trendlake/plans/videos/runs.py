@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlake.analytics import gold, growth, lifecycle, silver, titles
 from trendlake.plans.trial import march
 from trendlake.sources.export import Export
+from trendlake.sources.scratch import materialize
 
 
 def trending_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def publish_slot_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's newest observation as of the start of March 8."""
-    return silver.state_as_of(Export(spark, folder).bronze, march(8))
+    return materialize(silver.state_as_of(Export(spark, folder).bronze, march(8)))
 
 
 def hourly_view_delta(spark: SparkSession, folder: str) -> DataFrame:

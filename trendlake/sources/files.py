@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.session import SPLIT_BYTES, default_settings
+from trendlake.session import SPLIT_BYTES, default_settings, small_splits
 
 # Spark's default, INT96, has no Parquet statistics, so filters on times could not skip row groups.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -109,6 +109,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
-    """Write rows to a folder that does not exist yet."""
-    with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
+    """Write rows to a folder that does not exist yet. The files that they come from are read in `small_splits`."""
+    with default_settings(rows.sparkSession, _PARQUET_SETTINGS), small_splits(rows.sparkSession):
         rows.write.options(**_PARQUET_OPTIONS | options).partitionBy(*partition_by).parquet(path)
