@@ -20,6 +20,7 @@ JOBS = [
     "bronze_quality_report",
     "dedup_by_key",
     "channel_engagement",
+    "merge_insert_only",
 ]
 
 
