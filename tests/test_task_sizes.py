@@ -21,6 +21,7 @@ JOBS = [
     "dedup_by_key",
     "channel_engagement",
     "merge_insert_only",
+    "upsert_latest",
 ]
 
 
