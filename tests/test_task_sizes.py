@@ -22,6 +22,7 @@ JOBS = [
     "channel_engagement",
     "merge_insert_only",
     "upsert_latest",
+    "compact_bronze",
 ]
 
 
@@ -58,6 +59,15 @@ def test_tasks_that_hold_their_rows_scan_a_small_part(spark, long_export, name):
     assert sum(stage.inputRecords() for stage in stages) >= ROWS and max(held, default=0) < ROWS / 3
 
 
+@pytest.mark.parametrize("name", ["bronze_quality_report", "compact_bronze"])
+def test_distinct_rows_are_grouped_by_as_many_tasks_as_scan_them(spark, long_export, settings, name):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    with recorded_stages(spark) as stages:
+        RUNS[name](spark, long_export).write.format("noop").save(mode="append")
+    assert 0 < max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < ROWS / 3
+
+
 @pytest.mark.parametrize(("own", "inside"), [(None, 2**24), ("1g", 2**24), ("1m", 2**20)])
 def test_the_split_size_is_only_lowered_and_then_restored(spark, settings, own, inside):
     name = "spark.sql.files.maxPartitionBytes"

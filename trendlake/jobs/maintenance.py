@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.analytics.observations import with_observed_at
 from trendlake.functions.times import as_utc, instant, parse_ingested_at, stamp_time, utc_date
 from trendlake.jobs.checks import require_row_count
+from trendlake.session import small_tasks
 from trendlake.sources.lake import BRONZE_LAYOUT, AnyTable
 
 # The columns of the summary of expired rows, and how parts of it combine.
@@ -34,7 +35,8 @@ def compact_bronze(bronze: AnyTable, compacted: AnyTable) -> None:
     )
     # Unlike a repartition, a rebalance splits a large date over as many tasks as it needs.
     laid_out = folded.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", "video_id", "ingested_at")
-    compacted.overwrite(laid_out, partition_by=["obs_date"])
+    with small_tasks(source):
+        compacted.overwrite(laid_out, partition_by=["obs_date"])
     (copies,) = compacted.read("copies BIGINT").select(F.zeroifnull(F.sum("copies"))).first()
     require_row_count("Copies in the compacted table", copies, source.count())
 
