@@ -23,6 +23,7 @@ JOBS = [
     "merge_insert_only",
     "upsert_latest",
     "compact_bronze",
+    "silver_catch_up",
 ]
 
 
