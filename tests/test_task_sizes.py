@@ -24,6 +24,7 @@ JOBS = [
     "upsert_latest",
     "compact_bronze",
     "silver_catch_up",
+    "operate_lake",
 ]
 
 
