@@ -25,6 +25,7 @@ JOBS = [
     "compact_bronze",
     "silver_catch_up",
     "operate_lake",
+    "create_silver",
 ]
 
 
