@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, least_reachable, odd_documents, prose
+from tests.measuring import recorded_stages
+from trendlake.llm import line_dedup
 from trendlake.llm.edit_distance import are_similar, edit_distance
 from trendlake.llm.line_dedup import LineMatching, drop_repeated_lines, line_dedup_report
 from trendlake.llm.line_prints import line_fingerprints, normalised_lines
@@ -128,6 +130,26 @@ def test_many_lines_with_several_edits_that_one_fingerprint_misses_are_merged(sp
     assert report.where("removed_lines = array(1)").count() > len(missed) / 2
 
 
+def test_lines_without_a_close_one_are_not_shuffled_once_per_table(spark):
+    docs = documents(spark, ("\n".join(prose(100 * doc + line, 12) for line in range(100)) for doc in range(30)))
+    with recorded_stages(spark) as stages:
+        assert line_dedup_report(docs).where("size(removed_lines) = 0").count() == 30
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 3000
+
+
+def test_a_pair_that_both_fingerprints_find_is_verified_once(spark, monkeypatch):
+    links, connect = [], line_dedup.connected_components
+
+    def record_and_connect(verified):
+        links.extend(rows_of(verified))
+        return connect(verified)
+
+    monkeypatch.setattr(line_dedup, "connected_components", record_and_connect)
+    docs = documents(spark, (f"{prose(seed, 200)}\n{prose(seed, 200)}x" for seed in range(40)))
+    assert_rows(line_dedup_report(docs).select("removed_lines"), [([1],)] * 40)
+    assert len(links) == 40
+
+
 def test_the_first_occurrence_stays_as_written_and_blank_lines_survive(spark):
     long = prose(1, 12_000)
     texts = [

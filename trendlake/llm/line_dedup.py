@@ -2,7 +2,8 @@
 
 1. Every line is normalised and gets a digest and SimHashes. Equal lines are folded, so a line in a third of all
    documents costs one row from here on.
-2. The distinct lines meet in the cells of `pigeonhole`, where their fingerprints alone single out the suspects.
+2. The distinct lines are screened for close fingerprints. Those that have one meet in the cells of `pigeonhole`, where
+   their fingerprints alone single out the suspects.
 3. Only the suspects' texts are fetched, and their edit similarity decides on links. Lines that are already connected
    are not compared, so a large family of variants costs about one comparison per member.
 4. Each connected group keeps its first occurrence.
@@ -22,12 +23,12 @@ from xxhash import xxh3_64_intdigest
 from trendlake.functions.columns import with_value
 from trendlake.llm.edit_distance import are_similar
 from trendlake.llm.frames import numbered
-from trendlake.llm.line_prints import line_fingerprints, normalised_lines
-from trendlake.llm.pigeonhole import cell_ends, comparison_cells, table_masks
+from trendlake.llm.line_prints import normalised_lines, seeded_fingerprints
+from trendlake.llm.pigeonhole import cell_ends, comparison_cells, screened_fingerprints, table_masks
 from trendlake.llm.words import counting
 from trendlake.llm.workers import Batches, map_batches, small_batches, whole_groups
 from trendlake.operators.components import connected_components
-from trendlake.operators.joins import balanced_join, is_small
+from trendlake.operators.joins import balanced_join, broadcast_if_small, is_small
 from trendlake.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
@@ -87,7 +88,7 @@ def _occurrences(matching: LineMatching, batches: Batches) -> Batches:
         places = np.flatnonzero(np.fromiter(map(len, normalised), np.int64))
         owners = np.repeat(np.arange(len(texts)), sizes)[places]
         lines = list(filter(None, normalised))
-        prints = (line_fingerprints(lines, seed).view(np.int64) for seed in range(matching.seeds))
+        prints = seeded_fingerprints(lines, range(matching.seeds)).view(np.int64)
         yield pa.record_batch(
             {
                 "row": batch["row"].take(owners),
@@ -98,15 +99,18 @@ def _occurrences(matching: LineMatching, batches: Batches) -> Batches:
         )
 
 
-def _suspects(matching: LineMatching, batches: Batches) -> Batches:
-    """The rows with a candidate in their cell. A pair counts in its first table only, so it is verified once."""
+def _suspects(matching: LineMatching, seed: int, batches: Batches) -> Batches:
+    """The rows with a candidate in their cell. A pair counts for its first seed and table only, to be verified once."""
     for batch in whole_groups(batches, "cell"):
         fingerprints, tables = batch["fingerprint"].to_numpy().view(np.uint64), batch["table"].to_numpy()
+        earlier = [batch[f"earlier_{other}"].to_numpy().view(np.uint64) for other in range(seed)]
         ends = cell_ends(batch["cell"].to_numpy())
         suspect = np.zeros(len(batch), bool)
         left, gap = np.arange(len(batch)), 1
         while len(left := left[left + gap < ends[left]]):
             met = left[matching.meeting_table(fingerprints[left] ^ fingerprints[left + gap]) == tables[left]]
+            for prints in earlier:
+                met = met[matching.meeting_table(prints[met] ^ prints[met + gap]) < 0]
             suspect[met] = suspect[met + gap] = True
             gap += 1
         yield batch.select(["cell", "node"]).filter(suspect)
@@ -114,6 +118,9 @@ def _suspects(matching: LineMatching, batches: Batches) -> Batches:
 
 def _verified_groups(matching: LineMatching, fingerprints: np.ndarray, lines: Sequence[str]) -> np.ndarray:
     """For each of one cell's lines, the first that verified candidates connect it to."""
+    if len(lines) == 2:
+        # Most cells are like this, and the only two suspects of a cell are each other's candidates.
+        return np.array([0, 0 if are_similar(lines[1], lines[0], matching.similarity) else 1])
     groups = np.arange(len(lines))
     for line in range(1, len(lines)):
         differences = fingerprints[:line] ^ fingerprints[line]
@@ -145,18 +152,21 @@ def _with_notes(rows: DataFrame, notes: DataFrame, note: Column, how: str) -> Da
     return rows.join(F.broadcast(lists) if is_small(notes) else lists, "row", how)
 
 
-def _suspects_by(name: str, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+def _suspects_by(seed: int, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """The suspects by one of the fingerprints, with their `cell` and where they first occur."""
-    lines = distinct.select("node", F.col(name).alias("fingerprint"), "first")
-    cells = comparison_cells(lines, matching.masks, matching.tile_rows)
-    suspects = map_batches(cells, partial(_suspects, matching), "cell long, node long")
-    cell = F.xxhash64(F.lit(name), "cell").alias("cell")
+    earlier = (F.col(name).alias(f"earlier_{other}") for other, name in enumerate(matching.print_columns[:seed]))
+    all_lines = distinct.select("node", F.col(matching.print_columns[seed]).alias("fingerprint"), *earlier, "first")
+    close = materialize(screened_fingerprints(all_lines, matching.masks, matching.max_bits, matching.tile_rows))
+    lines = materialize(balanced_join(all_lines, broadcast_if_small(close), ["fingerprint"], "left_semi"))
+    cells = comparison_cells(lines.drop("first"), matching.masks, matching.tile_rows)
+    suspects = map_batches(cells, partial(_suspects, matching, seed), "cell long, node long")
+    cell = F.xxhash64(F.lit(seed), "cell").alias("cell")
     return materialize(balanced_join(suspects, lines, ["node"]).select(cell, "node", "fingerprint", "first.*"))
 
 
 def _similar_lines(rows: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `node` that is connected to a lesser one, with the least as its `root`."""
-    wanted = reduce(DataFrame.union, (_suspects_by(name, distinct, matching) for name in matching.print_columns))
+    wanted = reduce(DataFrame.union, (_suspects_by(seed, distinct, matching) for seed in range(matching.seeds)))
 
     holders = _with_notes(rows, wanted, F.struct("cell", "node", "fingerprint", "line"), "inner")
     fetched = with_value(

@@ -55,61 +55,80 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _grams(lines: Sequence[bytes], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many grams each line has, and each gram's hash and whether it is long. A line has one gram at least.
-
-    Short grams suffer least from a typo, but any two long lines share most of them. So a few grams, chosen by their
-    hash, are long and outweigh the others. The longer the line, the more of its bits they decide.
-    """
+def _windows(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many grams each line has, which is one at least, and the eight bytes from where each gram starts."""
     padded = [line.ljust(_SHORT_GRAM) + bytes(_LONG_GRAM - _SHORT_GRAM) for line in lines]
     sizes = np.fromiter(map(len, padded), np.int64, len(padded))
     inside = np.ones(sizes.sum(), bool)
     inside[np.cumsum(sizes)[:, None] - np.arange(1, _LONG_GRAM)] = False
     windows = np.ndarray(len(inside), "<u8", b"".join(padded) + bytes(_LONG_GRAM), strides=(1,))[inside]
-    salt = np.uint64(seed * int(_MULTIPLIER) % 2**64)
-    is_long = (windows ^ salt) * _MULTIPLIER < 2**64 // _LONG_ONE_IN
-    grams = windows & (2 ** (8 * _SHORT_GRAM) - 1)
-    grams[is_long] = windows[is_long]
-    return sizes - (_LONG_GRAM - 1), _mixed(grams ^ salt), is_long
+    return sizes - (_LONG_GRAM - 1), windows
 
 
-def _cast_votes(counts: np.ndarray, hashes: np.ndarray, is_long: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """Each line's tallies if in each of the `turns`, numbered 0 to 63, every gram votes on another bit."""
-    bits = np.repeat(64 * np.arange(len(counts)), counts)
-    bits += hashes.view(np.int64) & 63
-    votes = (hashes * _POWERS[turns, None]).view(np.int64) + 0.5
+def _grams(windows: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's hash and whether it is long.
+
+    Short grams suffer least from a typo, but any two long lines share most of them. So a few grams, chosen by their
+    hash, are long and outweigh the others. The longer the line, the more of its bits they decide.
+    """
+    salt = np.uint64(seed * int(_MULTIPLIER) % 2**64)
+    grams = windows ^ salt
+    grams *= _MULTIPLIER
+    is_long = grams < 2**64 // _LONG_ONE_IN
+    long = np.flatnonzero(is_long)
+    np.bitwise_and(windows, 2 ** (8 * _SHORT_GRAM) - 1, out=grams)
+    grams[long] = windows[long]
+    grams ^= salt
+    return _mixed(grams), is_long
+
+
+def _votes(draws: np.ndarray, is_long: np.ndarray) -> np.ndarray:
+    votes = draws.view(np.int64) + 0.5
     votes *= np.square(votes)
     np.reciprocal(votes, out=votes)
-    votes[:, np.flatnonzero(is_long)] *= _LONG_WEIGHT
-    return np.bincount((bits ^ turns[:, None]).ravel(), votes.ravel(), 64 * len(counts)).reshape(-1, 64)
+    votes[np.flatnonzero(is_long)] *= _LONG_WEIGHT
+    return votes
 
 
-def _tallies(lines: Sequence[bytes], seed: int) -> np.ndarray:
+def _tallies(counts: np.ndarray, hashes: np.ndarray, is_long: np.ndarray) -> np.ndarray:
     """The sum of the votes on each of a line's 64 bits.
 
     A gram first votes on one bit. Bits that got no vote are settled in further rounds, each of which doubles the bits
-    that a gram has voted on.
+    that a gram has voted on. Only the votes on those bits are worked out.
     """
-    counts, hashes, is_long = _grams(lines, seed)
-    tallies, voting = np.zeros((len(lines), 64)), np.arange(len(lines))
-    for reach in (1, 2, 4, 8, 16, 32, 64):
-        standing = tallies[voting]
-        standing += (standing == 0) * _cast_votes(counts, hashes, is_long, np.arange(reach // 2, reach))
-        tallies[voting] = standing
-        unsettled = (standing == 0).any(axis=1)
+    bits = np.repeat(64 * np.arange(len(counts)), counts)
+    bits += hashes.view(np.int64) & 63
+    tallies, voting = np.bincount(bits, _votes(hashes, is_long), 64 * len(counts)), np.arange(len(counts))
+    for reach in (2, 4, 8, 16, 32, 64):
+        is_open = tallies == 0
+        unsettled = np.packbits(is_open).view(np.uint64)[voting] != 0
         if not unsettled.any():
             break
         again = np.repeat(unsettled, counts)
-        voting, counts, hashes, is_long = voting[unsettled], counts[unsettled], hashes[again], is_long[again]
+        voting, counts = voting[unsettled], counts[unsettled]
+        bits, hashes, is_long = bits[again], hashes[again], is_long[again]
+        targets = (bits ^ np.arange(reach // 2, reach)[:, None]).ravel()
+        cast = np.flatnonzero(is_open.take(targets))
+        turns = cast // len(bits)
+        grams = cast - turns * len(bits)
+        votes = _votes(hashes.take(grams) * _POWERS[reach // 2 :].take(turns), is_long.take(grams))
+        np.add.at(tallies, targets.take(cast), votes)
     return tallies
 
 
+def seeded_fingerprints(lines: Sequence[bytes], seeds: Sequence[int]) -> np.ndarray:
+    """The `line_fingerprints` for each of the `seeds`, from one reading of the lines."""
+    fingerprints = np.empty((len(seeds), len(lines)), np.uint64)
+    for part in chunks(np.fromiter(map(len, lines), np.int64, len(lines)) + 64, _CHUNK_BYTES):
+        counts, windows = _windows(lines[part])
+        for seeded, seed in zip(fingerprints, seeds):
+            seeded[part] = np.packbits(_tallies(counts, *_grams(windows, seed)) > 0, bitorder="little").view("<u8")
+    return fingerprints
+
+
 def line_fingerprints(lines: Sequence[bytes], seed: int = 0) -> np.ndarray:
     """The SimHash of each line: a bit is set if the weighted votes of the line's grams on it add up to over zero.
 
     Each `seed` draws the votes and the long grams anew.
     """
-    fingerprints = np.empty(len(lines), np.uint64)
-    for part in chunks(np.fromiter(map(len, lines), np.int64, len(lines)) + 64, _CHUNK_BYTES):
-        fingerprints[part] = np.packbits(_tallies(lines[part], seed) > 0, bitorder="little").view("<u8")
-    return fingerprints
+    return seeded_fingerprints(lines, [seed])[0]

@@ -5,17 +5,24 @@ them, so they share a bucket in at least one of the tables that are keyed by suc
 "Detecting Near-Duplicates for Web Crawling", WWW 2007.
 """
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.workers import Batches, large_batches, map_batches, small_batches, whole_groups
 from trendlake.operators.joins import broadcast_if_small
 from trendlake.sources.scratch import materialize
 
 # Buckets are sized from so many rows per tile. The estimate decides how work is spread, never what is compared.
 _PROBES_PER_TILE = 32
+# About so many fingerprints are sorted at a time.
+_SHARD_ROWS = 2**18
+# The odd number nearest to 2**64 over the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def table_masks(blocks: int, radius: int) -> np.ndarray:
@@ -39,7 +46,7 @@ def comparison_cells(items: DataFrame, masks: np.ndarray, tile_rows: int) -> Dat
     cell. So no cell is much larger than two tiles, and no pair is lost.
 
     Returns:
-        `cell`, `table`, `node` and `fingerprint`, with each cell in one partition and partitions sorted by cell.
+        `cell`, `table` and the columns of `items`, with each cell in one partition and partitions sorted by cell.
     """
     bucket = F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.lit(masks.view(np.int64))[F.col("table")]))
     tables = F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("table")
@@ -49,19 +56,76 @@ def comparison_cells(items: DataFrame, masks: np.ndarray, tile_rows: int) -> Dat
     sizes = probes.groupBy(bucket.alias("bucket")).agg(F.ceil(F.count("*") * step / tile_rows).alias("tiles"))
     crowded = broadcast_if_small(materialize(sizes.where(F.col("tiles") > 2)))
 
-    entries = items.select("node", "fingerprint", tables).withColumn("bucket", bucket).join(crowded, "bucket", "left")
+    entries = items.select("*", tables).withColumn("bucket", bucket).join(crowded, "bucket", "left")
     tiles = F.col("tiles")
     own = F.pmod(F.xxhash64("node"), tiles)
     others = F.array_remove(F.sequence(F.lit(0), tiles - 1), own)
     paired = entries.withColumn("other", F.explode_outer(others)).select(
-        "table", "node", "fingerprint", (F.least(own, "other") * tiles + F.greatest(own, "other")).alias("tile_pair")
+        "table", *items.columns, (F.least(own, "other") * tiles + F.greatest(own, "other")).alias("tile_pair")
     )
     # The cell is worked out again after the shuffle, which is cheaper than sending it.
     cell = F.xxhash64(bucket, "tile_pair")
-    dealt = paired.repartition(cell).select(cell.alias("cell"), "table", "node", "fingerprint")
+    dealt = paired.repartition(cell).select(cell.alias("cell"), "table", *items.columns)
     return dealt.sortWithinPartitions("cell")
 
 
 def cell_ends(cells: np.ndarray) -> np.ndarray:
     """For each row of a sorted column, the position after the last row of its cell."""
     return np.searchsorted(cells, cells, side="right")
+
+
+def _deal_lists(masks: np.ndarray, shards: int, crowd: int, batches: Batches) -> Batches:
+    """For each table, the fingerprints in a list per shard of its buckets.
+
+    Only `crowd` of a bucket's go to its shard, which is enough to show there that it is crowded. The others are
+    scattered over negative shards, which keep all that they get.
+    """
+    for batch in large_batches(batches, _SHARD_ROWS):
+        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
+        for table, mask in enumerate(masks):
+            ordered = fingerprints[np.argsort((fingerprints & mask) * _MULTIPLIER)]
+            keys = ordered & mask
+            surplus = np.flatnonzero(keys[crowd:] == keys[:-crowd]) + crowd
+            keys[surplus] = ordered[surplus] + surplus.astype(np.uint64)
+            targets = ((keys * _MULTIPLIER >> 32) * np.uint64(shards) >> 32).astype(np.int64) + table * shards
+            targets[surplus] = ~targets[surplus]
+            distinct, sizes = np.unique(targets, return_counts=True)
+            offsets = np.append(0, 8 * np.cumsum(sizes)).astype(np.int32)
+            packed = ordered[np.argsort(targets, kind="stable")].astype("<u8")
+            lists = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+            yield pa.record_batch({"shard": distinct, "fingerprints": lists})
+
+
+def _screen_shards(masks: np.ndarray, shards: int, crowd: int, max_bits: int, batches: Batches) -> Batches:
+    for batch in whole_groups(small_batches(batches, 8 * _SHARD_ROWS, "fingerprints"), "shard"):
+        for shard, start, size in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)):
+            fingerprints = np.frombuffer(b"".join(batch["fingerprints"].slice(start, size).to_pylist()), "<u8")
+            if shard >= 0:
+                fingerprints = _accompanied(fingerprints, masks[shard // shards], crowd, max_bits)
+            yield pa.record_batch({"fingerprint": np.unique(fingerprints).astype(np.int64)})
+
+
+def _accompanied(fingerprints: np.ndarray, mask: np.uint64, crowd: int, max_bits: int) -> np.ndarray:
+    """Those in a bucket of `crowd` or more, and those with another of their bucket within `max_bits`."""
+    ordered = fingerprints[np.argsort(fingerprints & mask)]
+    _, sizes = np.unique(ordered & mask, return_counts=True)
+    kept, ends = np.repeat(sizes >= crowd, sizes), np.repeat(np.cumsum(sizes), sizes)
+    left, gap = np.flatnonzero(~kept), 1
+    while len(left := left[left + gap < ends[left]]):
+        met = left[np.bitwise_count(ordered[left] ^ ordered[left + gap]) <= max_bits]
+        kept[met] = kept[met + gap] = True
+        gap += 1
+    return ordered[kept]
+
+
+def screened_fingerprints(items: DataFrame, masks: np.ndarray, max_bits: int, tile_rows: int) -> DataFrame:
+    """The distinct values of `fingerprint` that are worth dealing into `comparison_cells`.
+
+    They include all that share a bucket with another row's within `max_bits`. A bucket of `tile_rows` or more is kept
+    whole without comparing. Fingerprints travel in lists here, at a fraction of the cost of a row for each table.
+    """
+    shards = items.count() // _SHARD_ROWS + 1
+    deal = partial(_deal_lists, masks, shards, tile_rows)
+    lists = map_batches(items.select("fingerprint"), deal, "shard long, fingerprints binary")
+    screen = partial(_screen_shards, masks, shards, tile_rows, max_bits)
+    return map_batches(lists.repartition("shard").sortWithinPartitions("shard"), screen, "fingerprint long").distinct()

@@ -75,6 +75,18 @@ def small_batches(batches: Batches, max_bytes: int, column: str = "text") -> Ite
             yield batch[rows]
 
 
+def large_batches(batches: Batches, min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have `min_rows`. The last one may have fewer, but none is empty."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer `key`, so that no key is spread over two of them."""
     waiting = []
