@@ -27,6 +27,9 @@ JOBS = [
     "operate_lake",
     "create_silver",
 ]
+JOBS_BY_VIDEO = [
+    "merge_insert_only",
+]
 
 
 def observation(number):
@@ -54,6 +57,25 @@ def long_export(odd_export, tmp_path, settings, monkeypatch):
     return str(folder)
 
 
+@pytest.fixture
+def many_videos(long_export, settings):
+    """`long_export` with a video of its own in every row, and a session that treats it as a large table."""
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    rows = [observation(number) | {"video_id": f"video {number}"} for number in range(ROWS)]
+    pq.write_table(pa.Table.from_pylist(rows), f"{long_export}/bronze_observations.parquet", row_group_size=ROWS // 20)
+    return long_export
+
+
+def most_shuffled_to_a_task(stages):
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_tasks_that_hold_their_rows_scan_a_small_part(spark, long_export, name):
     with recorded_stages(spark) as stages:
@@ -71,6 +93,13 @@ def test_distinct_rows_are_grouped_by_as_many_tasks_as_scan_them(spark, long_exp
     assert 0 < max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < ROWS / 3
 
 
+@pytest.mark.parametrize("name", JOBS_BY_VIDEO)
+def test_many_videos_are_merged_by_as_many_tasks_as_scan_them(spark, many_videos, name):
+    with recorded_stages(spark) as stages:
+        RUNS[name](spark, many_videos).write.format("noop").save(mode="append")
+    assert 0 < most_shuffled_to_a_task(stages) < ROWS / 3
+
+
 @pytest.mark.parametrize(("own", "inside"), [(None, 2**24), ("1g", 2**24), ("1m", 2**20)])
 def test_the_split_size_is_only_lowered_and_then_restored(spark, settings, own, inside):
     name = "spark.sql.files.maxPartitionBytes"

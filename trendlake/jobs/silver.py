@@ -1,6 +1,7 @@
 """Jobs that write the Silver table."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from trendlake.jobs.progress import latest_time
 from trendlake.operators.dedup import dedup_by_key
 from trendlake.operators.joins import balanced_join, broadcast_if_small, unmatched_rows
 from trendlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
-from trendlake.session import small_splits
+from trendlake.session import small_splits, small_tasks
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.scratch import materialize, materialized
 from trendlake.streaming.sinks import start_stream
@@ -27,6 +28,11 @@ def merge_insert_only(source: DataFrame, target: AnyTable, keys: Sequence[str])
         target.insert_unmatched(source, keys)
 
 
+def _small_merge_tasks(bronze: DataFrame, lake: Lake) -> AbstractContextManager[None]:
+    """`small_tasks` for a merge, whose shuffles can carry as many videos as Bronze and Silver have rows."""
+    return small_tasks(bronze, lake.silver.read(SILVER)) if lake.silver.exists() else small_tasks(bronze)
+
+
 def _insert_videos(videos: DataFrame, lake: Lake, clock: datetime | None) -> None:
     merge_insert_only(stamp_time(videos, "ingestion_time", clock), lake.silver, ["video_id"])
 
@@ -71,7 +77,9 @@ def refresh_silver_unordered(lake: Lake, clock: datetime | None = None) -> None:
 
     Every run therefore adds one more row without a video id, as long as Bronze has unreadable rows.
     """
-    _insert_videos(typed(dedup_by_key(lake.bronze.read(BRONZE), ["video_id"])), lake, clock)
+    bronze = lake.bronze.read(BRONZE)
+    with _small_merge_tasks(bronze, lake):
+        _insert_videos(typed(dedup_by_key(bronze, ["video_id"])), lake, clock)
 
 
 def catch_up_silver(lake: Lake, clock: datetime | None = None) -> None:

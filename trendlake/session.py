@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark cuts files by their stored size, and Bronze is some twenty times larger in a task that sorts or groups it.
 SPLIT_BYTES = 16 * 2**20
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -78,11 +79,16 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(_SPLIT_SIZE, own)
 
 
+def _split_count(scanned: DataFrame) -> int:
+    with small_splits(scanned.sparkSession):
+        return scanned.rdd.getNumPartitions()
+
+
 @contextmanager
-def small_tasks(scanned: DataFrame) -> Iterator[None]:
+def small_tasks(*scanned: DataFrame) -> Iterator[None]:
     """`small_splits` for grouping rows that are mostly distinct: shuffles also get a partition for every split."""
-    spark = scanned.sparkSession
+    spark = scanned[0].sparkSession
     with small_splits(spark):
-        partitions = max(scanned.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(sum(map(_split_count, scanned)), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
         with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}):
             yield
