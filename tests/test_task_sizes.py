@@ -29,6 +29,7 @@ JOBS = [
 ]
 JOBS_BY_VIDEO = [
     "merge_insert_only",
+    "upsert_latest",
 ]
 
 

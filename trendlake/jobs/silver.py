@@ -13,7 +13,7 @@ from trendlake.jobs.progress import latest_time
 from trendlake.operators.dedup import dedup_by_key
 from trendlake.operators.joins import balanced_join, broadcast_if_small, unmatched_rows
 from trendlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
-from trendlake.session import small_splits, small_tasks
+from trendlake.session import small_splits, small_tasks, spread_by_key
 from trendlake.sources.lake import AnyTable, Lake
 from trendlake.sources.scratch import materialize, materialized
 from trendlake.streaming.sinks import start_stream
@@ -99,15 +99,16 @@ def upsert_silver(lake: Lake, clock: datetime | None = None) -> DataFrame:
     Returns the stored rows with their `observed_at` and an `outcome`: "inserted", "updated" or "kept". To tell which,
     only the ids and digests of the former rows are set aside.
     """
-    source = stamp_time(typed(lake.bronze.read(BRONZE)), "ingestion_time", clock)
+    bronze = lake.bronze.read(BRONZE)
+    source = stamp_time(typed(bronze), "ingestion_time", clock)
     target = lake.silver.read(SILVER) if lake.silver.exists() else source.limit(0)
     # A hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*RECENCY, *map(F.isnull, RECENCY))
-    former = materialize(sightings(target).select("video_id", digest.alias("digest")))
-    lake.silver.overwrite(upsert_latest(target, source))
+    with _small_merge_tasks(bronze, lake):
+        digests = materialize(sightings(target).groupBy("video_id").agg(F.collect_set(digest).alias("digests")))
+        lake.silver.overwrite(upsert_latest(target, source))
 
-    digests = former.groupBy("video_id").agg(F.collect_set("digest").alias("digests"))
     was_stored = F.array_contains("digests", digest)
     outcome = F.when(F.isnull("digests"), "inserted").when(was_stored, "kept").otherwise("updated")
-    stored = sightings(lake.silver.read(SILVER)).join(digests, "video_id", "left")
+    stored = sightings(spread_by_key(lake.silver.read(SILVER), "video_id")).join(digests, "video_id", "left")
     return stored.select(*SILVER_COLUMNS, "observed_at", outcome.alias("outcome"))

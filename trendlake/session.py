@@ -92,3 +92,10 @@ def small_tasks(*scanned: DataFrame) -> Iterator[None]:
         partitions = max(sum(map(_split_count, scanned)), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
         with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}):
             yield
+
+
+def spread_by_key(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Give a later join on `keys` a partition for every split, also if it runs outside any `small_tasks` block."""
+    splits = _split_count(scanned)
+    too_few = int(scanned.sparkSession.conf.get(_SHUFFLE_PARTITIONS)) < splits
+    return scanned.repartition(splits, *keys) if too_few else scanned
