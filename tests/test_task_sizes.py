@@ -30,6 +30,7 @@ JOBS = [
 JOBS_BY_VIDEO = [
     "merge_insert_only",
     "upsert_latest",
+    "silver_catch_up",
 ]
 
 

@@ -89,7 +89,8 @@ def catch_up_silver(lake: Lake, clock: datetime | None = None) -> None:
     caught_up_to = latest_time(progress, "caught_up_to")
     landed = lake.landed_since(caught_up_to) if caught_up_to else lake.bronze.read(BRONZE)
     due = landed.where(F.col("processing_time") < last_midnight)
-    merge_insert_only(first_day_sightings(due), lake.silver, ["video_id"])
+    with _small_merge_tasks(due, lake):
+        merge_insert_only(first_day_sightings(due), lake.silver, ["video_id"])
     progress.append(lake.spark.range(1, numPartitions=1).select(last_midnight.alias("caught_up_to")))
 
 
