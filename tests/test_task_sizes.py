@@ -9,8 +9,10 @@ import pytest
 
 from tests.measuring import recorded_stages
 from trendlake import session
+from trendlake.jobs.maintenance import expire_bronze
+from trendlake.operators import joins
 from trendlake.plans.catalog import RUNS
-from trendlake.plans.trial import march
+from trendlake.plans.trial import lake_with_bronze, march
 
 ROWS = 12_000
 JOBS = [
@@ -31,6 +33,7 @@ JOBS_BY_VIDEO = [
     "merge_insert_only",
     "upsert_latest",
     "silver_catch_up",
+    "operate_lake",
 ]
 
 
@@ -102,6 +105,22 @@ def test_many_videos_are_merged_by_as_many_tasks_as_scan_them(spark, many_videos
     assert 0 < most_shuffled_to_a_task(stages) < ROWS / 3
 
 
+def test_more_new_videos_than_can_be_broadcast_are_joined_by_many_tasks(spark, many_videos, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", ROWS // 2)
+    with recorded_stages(spark) as stages:
+        silver = RUNS["refresh_silver"](spark, many_videos)
+    rows_and_ids = 2 * ROWS
+    assert 0 < most_shuffled_to_a_task(stages) < rows_and_ids / 3
+    assert silver.where("video_id LIKE 'video %'").count() == ROWS
+
+
+def test_many_expiring_videos_are_summarised_by_many_tasks(spark, many_videos):
+    lake = lake_with_bronze(spark, many_videos)
+    with recorded_stages(spark) as stages:
+        expire_bronze(lake.bronze, lake.expired, march(15), retained=lake.table("bronze", "retained"))
+    assert 0 < most_shuffled_to_a_task(stages) < ROWS / 3 and lake.expired.read().count() == ROWS
+
+
 @pytest.mark.parametrize(("own", "inside"), [(None, 2**24), ("1g", 2**24), ("1m", 2**20)])
 def test_the_split_size_is_only_lowered_and_then_restored(spark, settings, own, inside):
     name = "spark.sql.files.maxPartitionBytes"

@@ -11,6 +11,7 @@ from trendlake.analytics.growth import restated_hours
 from trendlake.analytics.observations import hourly_views, observations
 from trendlake.functions.times import DAY, time_bucket
 from trendlake.schemas import SILVER
+from trendlake.session import small_tasks
 from trendlake.sources.lake import Lake
 from trendlake.sources.live import LiveTable
 from trendlake.sources.scratch import materialize, materialized
@@ -33,7 +34,7 @@ def refresh_gold(lake: Lake) -> None:
     fails, its error is raised once the others have ended.
     """
     silver = lake.silver.read(SILVER)
-    with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
+    with small_tasks(silver), ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
         # Each thread needs a copy of its own of the caller's job group and other local properties.
         writes = [
             pool.submit(inheritable_thread_target(lake.spark)(lake.gold(name).overwrite), build(silver))

@@ -94,7 +94,8 @@ def expire_bronze(bronze: AnyTable, summary: AnyTable, cutoff: datetime, retaine
     expiring = old.withColumn("written_at", F.col("_metadata.file_modification_time")).where(expires)
     new = expiring.where(~_is_summarised(summary))
     if not summary.exists() or not new.isEmpty():
-        summary.append(stamp_time(_summarise(new), "cutoff", cutoff))
+        with small_tasks(old):
+            summary.append(stamp_time(_summarise(new), "cutoff", cutoff))
     if retained:
         retained.overwrite(bronze.read().where(~expires))
     else:

@@ -43,7 +43,8 @@ def _insert_first_sightings(bronze: DataFrame, lake: Lake, clock: datetime | Non
         _insert_videos(first_sightings(bronze), lake, clock)
         return
     landed = bronze.select("video_id").dropna().distinct()
-    with materialized(lake.spark, unmatched_rows(landed, lake.silver.read("video_id STRING"), ["video_id"])) as unseen:
+    new_ids = unmatched_rows(landed, lake.silver.read("video_id STRING"), ["video_id"])
+    with _small_merge_tasks(bronze, lake), materialized(lake.spark, new_ids) as unseen:
         rows = balanced_join(bronze, broadcast_if_small(unseen), ["video_id"], "left_semi")
         videos = stamp_time(first_sightings(rows), "ingestion_time", clock)
         if lake.table_format == "delta":
