@@ -34,6 +34,7 @@ JOBS_BY_VIDEO = [
     "upsert_latest",
     "silver_catch_up",
     "operate_lake",
+    "create_silver",
 ]
 
 
